@@ -9,10 +9,9 @@ from pyspark.sql import functions as F
 
 from foliotrace.functions.columns import any_of, let
 
-WORD = r"[\p{L}\p{N}]+"
-BETWEEN_WORDS = r"[^\p{L}\p{N}]+"
+WORD = r"[\p{L}\p{N}]++"
 NUMBER = r"[0-9]++(?:,[0-9]{3})*+(?:\.[0-9]++)?"
-CLIENT_ID = r"(?<![\p{L}\p{N}])C[0-9]++(?![\p{L}\p{N}])"
+CLIENT_ID = "^C[0-9]+$"
 
 
 def text_or_empty(text: Column | str) -> Column:
@@ -25,17 +24,9 @@ def words(text: Column | str) -> Column:
     return F.regexp_extract_all(text_or_empty(text), F.lit(WORD), 0)
 
 
-def plain_text(text: Column | str) -> Column:
-    """The lower-cased words joined by single spaces.
-
-    Words are found first because lower-casing can produce combining marks, which would split them.
-    """
-    return F.lower(F.array_join(words(text), " "))
-
-
 def lower_words(text: Column | str) -> Column:
-    """The words, lower-cased, repeats included."""
-    return F.array_remove(F.split(plain_text(text), " "), "")
+    """The words, lower-cased. They are found first because lower-casing can add marks that would split them."""
+    return F.transform(words(text), lambda word: F.lower(word))
 
 
 def word_counts(text: Column | str) -> Column:
@@ -61,9 +52,14 @@ def has_words(text: Column | str) -> Column:
     return text_or_empty(text).rlike(WORD)
 
 
+def is_client_id(word: Column) -> Column:
+    """Whether the word is a ``C`` followed by digits."""
+    return word.startswith("C") & word.rlike(CLIENT_ID)
+
+
 def client_ids(text: Column | str) -> Column:
-    """The distinct words made of ``C`` and digits, in order of first appearance."""
-    return F.array_distinct(F.regexp_extract_all(text_or_empty(text), F.lit(CLIENT_ID), 0))
+    """The distinct client ids among the words, in order of first appearance."""
+    return F.array_distinct(F.filter(words(text), is_client_id))
 
 
 def numbers(text: Column | str) -> Column:

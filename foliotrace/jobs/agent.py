@@ -78,9 +78,13 @@ class Transcript:
             F.max("error").alias("error"),
         )
 
-    def tool_exchanges(self) -> DataFrame:
-        """Every tool call, by ``conv_id``, ``turn`` and ``call_no``, with its reply."""
-        return lookup_join(_calls(self.turns.read()).drop("tool_name", "arguments"), self.replies.read(), ["call_key"])
+    def tool_exchanges(self, content: Column | None = None) -> DataFrame:
+        """Every tool call, by ``conv_id``, ``turn`` and ``call_no``, with its reply.
+
+        ``content`` is an expression to put in place of each reply's text before it is copied to its calls.
+        """
+        replies = self.replies.read() if content is None else self.replies.read().withColumn("content", content)
+        return lookup_join(_calls(self.turns.read()).drop("tool_name", "arguments"), replies, ["call_key"])
 
     def messages(self) -> DataFrame:
         """All new messages in full. In each turn the model's has ``call_no`` 0, and the replies follow it."""
@@ -191,8 +195,8 @@ def _model_turn(waiting: DataFrame, n_waiting: int, replies: DataFrame, agent: A
     schema = StructType.fromDDL(TURN_SCHEMA)
     arrow_schema = to_arrow_schema(schema)
 
-    def write_messages(batch: pa.Table, batch_replies: pa.Table) -> pa.Table:
-        known = {(reply["tool_name"], reply["arguments"]): reply["content"] for reply in batch_replies.to_pylist()}
+    def write_messages(batch: pa.Table, batch_replies: list[dict]) -> pa.Table:
+        known = {(reply["tool_name"], reply["arguments"]): reply["content"] for reply in batch_replies}
         rows = batch.to_pylist()
         outcomes = call_each(lambda row: _checked(model(_prompt(system_prompt, row["history"], known), offered)), rows, threads)
         for row, outcome in zip(rows, outcomes):
@@ -201,10 +205,13 @@ def _model_turn(waiting: DataFrame, n_waiting: int, replies: DataFrame, agent: A
 
     n_batches = max(waiting.sparkSession.sparkContext.defaultParallelism, math.ceil(n_waiting / agent.batch_size))
     batched = waiting.withColumn("batch", F.pmod(F.hash("conv_id"), F.lit(n_batches)))
+    # Each batch gets a task of its own: the rows are small, but a model call takes far longer than reading one.
+    batches = batched.repartitionById(n_batches, "batch").groupBy("batch")
+    if turn == 1:
+        return batches.applyInArrow(lambda batch: write_messages(batch, []), schema)
+
     made = batched.select("batch", F.explode(F.flatten(F.array_compact("history.tool_calls"))).alias("call"))
     needed = lookup_join(made.select("batch", _call_key(F.col("call"))).distinct(), replies, ["call_key"])
     needed = needed.selectExpr("batch AS reply_batch", "tool_name", "arguments", "content")
-    # Each batch gets a task of its own: the rows are small, but a model call takes far longer than reading one.
-    left = batched.repartitionById(n_batches, "batch").groupBy("batch")
-    right = needed.repartitionById(n_batches, "reply_batch").groupBy("reply_batch")
-    return left.cogroup(right).applyInArrow(write_messages, schema)
+    paired = batches.cogroup(needed.repartitionById(n_batches, "reply_batch").groupBy("reply_batch"))
+    return paired.applyInArrow(lambda batch, found: write_messages(batch, found.to_pylist()), schema)

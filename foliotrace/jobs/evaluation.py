@@ -85,7 +85,11 @@ def answer_and_evaluate(
     market: DataFrame | None = None,
     model: JudgeModel | None = None,
 ) -> DataFrame:
-    """Have the agent answer each case afresh, trace that, and evaluate the answer. Verdicts carry the ``trace_id``."""
+    """Have the agent answer each case afresh, trace that, and evaluate the answer.
+
+    Cases that ask the same thing are answered and judged once. Each still gets its own trace, whose id is
+    returned with its verdicts.
+    """
     trace_id = F.md5(F.concat_ws("/", "run_id", "case_id")).alias("trace_id")
     requests = cases.select(
         trace_id,
@@ -102,5 +106,8 @@ def answer_and_evaluate(
     results = results.agg(collect_in_order(result, ["turn", "call_no"]).alias("tool_results"))
     answers = transcript.answers().selectExpr("conv_id", "answer AS response").join(results, "conv_id", "left")
     keyed = cases.select("case_id", "run_id", "inputs", question_id("inputs.query").alias("conv_id"))
-    answered = materialize(lookup_join(keyed, answers, ["conv_id"]), "answered")
-    return evaluate(answered, judges, store_dir, market, model, agent.threads).select("*", trace_id)
+    questions = keyed.select("conv_id", "inputs").dropDuplicates(["conv_id"])
+    answered = materialize(questions.join(answers, "conv_id").withColumnRenamed("conv_id", "case_id"), "answered")
+    judged = with_verdicts(answered, judges, market, model, agent.threads).selectExpr("case_id AS conv_id", "verdicts")
+    verdicts = lookup_join(keyed, materialize(judged, "judged"), ["conv_id"]).select("*", F.inline("verdicts"))
+    return EvaluationStore(cases.sparkSession, store_dir).save(verdicts, len(judges)).select("*", trace_id)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from functools import reduce
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foliotrace.functions.text import sql_name, sql_string
@@ -34,12 +34,13 @@ def _location(spark: SparkSession, schema: str, name: str) -> str:
 
 def load_table(spark: SparkSession, landing_dir: str, dataset: str, schema: str) -> DataFrame:
     """Replace the table ``<schema>.<dataset>`` with the dataset's CSV files, log its size and return it."""
-    name, stored = sql_name(schema, dataset), Observation()
-    rows = read_dataset(spark, landing_dir, dataset, schemas.BY_TABLE[dataset]).observe(stored, F.count("*").alias("n"))
+    name = sql_name(schema, dataset)
+    rows = read_dataset(spark, landing_dir, dataset, schemas.BY_TABLE[dataset])
     # With an explicit path, files left by a stopped run or by an earlier catalog do not block the write.
     rows.write.saveAsTable(name, format="parquet", mode="overwrite", path=_location(spark, schema, dataset))
-    log.info("Stored %d rows in %s", stored.get["n"], name)
-    return spark.table(name)
+    stored = spark.table(name)
+    log.info("Stored %d rows in %s", stored.count(), name)
+    return stored
 
 
 def report_index(spark: SparkSession, schema: str, embedder: Embedder = DEFAULT_EMBEDDER) -> ReportIndex:

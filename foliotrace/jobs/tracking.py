@@ -16,6 +16,7 @@ from foliotrace.sources.commits import KeyedLog
 from foliotrace.sources.tables import replace_table
 
 RUN_SCHEMA = "run_id STRING, experiment STRING, run_name STRING, start_time TIMESTAMP, params MAP<STRING, STRING>"
+MAX_INLINE_OUTPUT_BYTES = 64 << 10
 
 
 class RunStore:
@@ -41,7 +42,10 @@ class RunStore:
 
 
 class TraceStore:
-    """Runs, traces and spans under one folder, in the layouts that the trace operators read."""
+    """Runs, traces and spans under one folder, in the layouts that the trace operators read.
+
+    A very long tool output is stored once in ``long_outputs``, and each of its spans holds a reference.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
@@ -49,6 +53,12 @@ class TraceStore:
         self.traces = KeyedLog(spark, f"{path}/traces", schemas.TRACES, ["trace_id"])
         # Keyed by trace, because all spans of a trace are committed together.
         self.spans = KeyedLog(spark, f"{path}/spans", schemas.SPANS, ["trace_id"])
+        self.long_outputs = KeyedLog(spark, f"{path}/long_outputs", "outputs STRING, content STRING", ["outputs"])
+
+    def spans_in_full(self) -> DataFrame:
+        """The spans, with every reference replaced by the output that it stands for."""
+        spans = lookup_join(self.spans.read(), self.long_outputs.read(), ["outputs"], "left")
+        return spans.withColumn("outputs", F.coalesce("content", "outputs")).select(*self.spans.schema.names)
 
     def trace(self, requests: DataFrame, agent: Agent) -> Transcript:
         """Answer ``(trace_id, experiment, run_id, query, request_metadata)`` and record a trace for each.
@@ -57,14 +67,22 @@ class TraceStore:
         """
         transcript = run_questions(requests, "query", agent, f"{self.path}/transcripts")
         keyed = requests.withColumn("conv_id", question_id("query"))
+        long_replies = transcript.replies.read().select(_reference().alias("outputs"), "content").dropna()
         run_together(
             requests.sparkSession,
+            lambda: self.long_outputs.append_new(long_replies),
             lambda: self.spans.append(_spans(self.spans.unseen(keyed), transcript)),
             lambda: self.traces.append(_traces(self.traces.unseen(keyed), transcript)),
         )
         return transcript
 
 
+def _reference() -> Column:
+    """What stands in for a reply's ``content`` in a span; null if it is short enough to stand there itself."""
+    reference = F.to_json(F.struct(F.sha2("content", 256).alias("long_output")))
+    return F.when(F.octet_length("content") > MAX_INLINE_OUTPUT_BYTES, reference)
+
+
 def _traces(requests: DataFrame, transcript: Transcript) -> DataFrame:
     outcomes = transcript.turns.read().groupBy("conv_id")
     outcomes = outcomes.agg(
@@ -86,7 +104,7 @@ def _spans(requests: DataFrame, transcript: Transcript) -> DataFrame:
         "to_json(history) AS inputs",
         "to_json(struct(content, tool_calls, error)) AS outputs",
     )
-    tool_calls = transcript.tool_exchanges().selectExpr(
+    tool_calls = transcript.tool_exchanges(content=F.coalesce(_reference(), "content")).selectExpr(
         *shared,
         "call_no",
         f"'{TOOL}' AS span_type",

@@ -4,31 +4,27 @@ from __future__ import annotations
 
 from types import ModuleType
 
-from pyspark.ml import PipelineModel
+from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame
 
-from foliotrace.jobs.concurrency import run_together
 from foliotrace.operators import quality_model, tool_model, topics
+from foliotrace.operators.skew import spread
 from foliotrace.sources.tables import replace_table
 from foliotrace.sources.workspace import materialize
 
 
-def load_model(store_dir: str) -> PipelineModel:
+def load_model(store_dir: str) -> LogisticRegressionModel:
     """The model that a training job left in ``store_dir``."""
-    return PipelineModel.load(f"{store_dir}/model")
+    return LogisticRegressionModel.load(f"{store_dir}/model")
 
 
 def _train(kind: ModuleType, examples: DataFrame, store_dir: str) -> DataFrame:
     """Fit and store ``model``, ``scores`` for all examples and ``quality`` on the held-out ones."""
     examples = materialize(examples, "examples")
-    model = kind.fit(examples)
-
-    def score() -> DataFrame:
-        scores = replace_table(kind.score(examples, model), f"{store_dir}/scores")
-        replace_table(kind.quality(scores), f"{store_dir}/quality")
-        return scores
-
-    scores, _ = run_together(examples.sparkSession, score, lambda: model.write().overwrite().save(f"{store_dir}/model"))
+    kind.fit(examples).write().overwrite().save(f"{store_dir}/model")
+    # A model fresh from fitting drags its training summary, and with it the session, into every task.
+    scores = replace_table(kind.score(examples, load_model(store_dir)), f"{store_dir}/scores")
+    replace_table(kind.quality(scores), f"{store_dir}/quality")
     return scores
 
 
@@ -39,12 +35,12 @@ def train_quality_judge(traces: DataFrame, assessments: DataFrame, store_dir: st
 
 def train_tool_expectation(cases: DataFrame, store_dir: str) -> DataFrame:
     """Learn which tools questions lead to and return a score for every case and tool."""
-    return _train(tool_model, tool_model.examples(cases), store_dir)
+    return _train(tool_model, tool_model.examples(spread(cases)), store_dir)
 
 
 def find_topics(cases: DataFrame, store_dir: str, k: int = 20) -> DataFrame:
     """Return each case's ``terms`` and ``topic``. ``<store_dir>/topics`` describes the topics."""
-    assigned = topics.assign_topics(cases.select("case_id", "inputs.query"), "query", k).drop("query")
+    assigned = topics.assign_topics(spread(cases.select("case_id", "inputs.query")), "query", k).drop("query")
     assigned = replace_table(assigned, f"{store_dir}/questions")
     replace_table(topics.describe_topics(assigned), f"{store_dir}/topics")
     return assigned

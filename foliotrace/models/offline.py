@@ -10,6 +10,7 @@ from foliotrace.models.calls import Message, ToolSpec
 from foliotrace.operators.tools import MARKET_TOOL, RISK_TOOL, SEARCH_TOOL, SUMMARY_TOOL
 
 LONG_REPLY = 50_000
+READABLE_POSITIONS = 200
 
 
 def _question(messages: list[Message]) -> tuple[str, list[Message]]:
@@ -65,21 +66,28 @@ class HoldingsCounter(_ReplyReader):
 
 
 class KeywordAnalyst(_ReplyReader):
-    """Picks among all four tools by the words of the question, then reads out the leading row of each reply."""
+    """Picks among all four tools by the words of the question, then reads out the leading row of each reply.
+
+    Like a model with a finite context, it checks a portfolio's size before asking for all its holdings.
+    """
 
     def __call__(self, messages: list[Message], tools: list[ToolSpec]) -> Message:
         question, since = _question(messages)
-        if since:
-            findings = [self._describe(message) for message in since if message["role"] == "tool"]
-            return {"content": " ".join(findings)}
-        lowered = question.lower()
-        client_tools = [SUMMARY_TOOL, RISK_TOOL] if re.search("risk|concentrat", lowered) else [SUMMARY_TOOL]
-        requests = [(tool, {"client_id": client}) for client in _words_like("C[0-9]+", question) for tool in client_tools]
-        requests += [(MARKET_TOOL, {"ticker": ticker}) for ticker in _words_like("[A-Z]{2,5}", question)]
-        if re.search("earnings|revenue|guidance|quarter", lowered):
-            requests.append((SEARCH_TOOL, {"query": question}))
+        clients = _words_like("C[0-9]+", question)
+        replies = [message for message in since if message["role"] == "tool"]
+        turn, requests = 1 + len(since) - len(replies), []
+        if turn == 1:
+            requests += [(RISK_TOOL, {"client_id": client}) for client in clients]
+            requests += [(MARKET_TOOL, {"ticker": ticker}) for ticker in _words_like("[A-Z]{2,5}", question)]
+            if re.search("earnings|revenue|guidance|quarter", question.lower()):
+                requests.append((SEARCH_TOOL, {"query": question}))
+        elif turn == 2:
+            sizes = ((client, row["total_positions"]) for client, reply in zip(clients, replies) for row in self.rows(reply))
+            requests += [(SUMMARY_TOOL, {"client_id": client}) for client, size in sizes if size <= READABLE_POSITIONS]
         if requests:
-            return _call(1, requests)
+            return _call(turn, requests)
+        if replies:
+            return {"content": " ".join(map(self._describe, replies))}
         return {"content": "That is not available here. All investing carries risk, so ask a financial advisor."}
 
     def _describe(self, reply: Message) -> str:

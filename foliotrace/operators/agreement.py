@@ -14,10 +14,8 @@ from pyspark.sql import functions as F
 from foliotrace.functions.columns import or_zero
 from foliotrace.operators.skew import lookup_join
 from foliotrace.operators.verdicts import latest_verdicts
-from foliotrace.sources.workspace import materialize
 
 ITEM = ("trace_id", "criterion")
-MAX_BROADCAST_EXPERTS = 100_000
 
 
 class Pairing(NamedTuple):
@@ -87,45 +85,6 @@ def expert_agreement(labels: DataFrame) -> DataFrame:
     )
 
 
-def consensus(labels: DataFrame, iterations: int = 10, max_broadcast_experts: int = MAX_BROADCAST_EXPERTS) -> DataFrame:
-    """Settle each item by a vote in which experts count for more the more often others side with them.
-
-    Weights start at 1. Each iteration sets an expert's weight to the mean support of their own ratings on
-    shared items, smoothed towards one half. Ties go to the later choice.
-
-    The experts are counted first. If they are few, that bounds both the weights, which are then broadcast,
-    and the size of an item, so the labels are shuffled once for all iterations. Otherwise each iteration
-    is a chain of aggregations and joins.
-    """
-    labels = materialize(labels.select(*ITEM, "reviewer", "rating", "choice_no"), "labels")
-    few_experts = labels.select("reviewer").distinct().count() <= max_broadcast_experts
-    labels = labels.repartition(*ITEM) if few_experts else labels
-    item, side = Window.partitionBy(*ITEM), Window.partitionBy(*ITEM, "choice_no")
-
-    def with_support(weighted: DataFrame) -> DataFrame:
-        if few_experts:
-            support = F.sum("weight").over(side) / F.sum("weight").over(item)
-            return weighted.withColumns({"support": support, "reviewers": F.count("*").over(item)})
-        sides = weighted.groupBy(*ITEM, "choice_no").agg(F.sum("weight").alias("weight"), F.count("*").alias("n"))
-        support = F.col("weight") / F.sum("weight").over(item)
-        sides = sides.select(*ITEM, "choice_no", support.alias("support"), F.sum("n").over(item).alias("reviewers"))
-        return lookup_join(labels, sides, [*ITEM, "choice_no"])
-
-    supported = with_support(labels.withColumn("weight", F.lit(1.0)))
-    when_shared = F.when(F.col("reviewers") > 1, F.col("support"))
-    new_weight = (1 + or_zero(F.sum(when_shared))) / (2 + F.count(when_shared))
-    for _ in range(iterations):
-        weights = supported.groupBy("reviewer").agg(new_weight.alias("weight"))
-        if few_experts:
-            supported = with_support(labels.join(F.broadcast(weights), "reviewer", "left"))
-        else:
-            supported = with_support(lookup_join(labels, materialize(weights, "weights"), ["reviewer"]))
-
-    best = F.max_by(F.struct("rating", "support"), F.struct(F.round("support", 9), "choice_no"))
-    items = supported.groupBy(*ITEM).agg(best.alias("best"), F.count("*").cast("int").alias("reviewers"))
-    return items.select(*ITEM, F.col("best.rating").alias("consensus"), "best.support", "reviewers")
-
-
 def tune_length_threshold(traces: DataFrame, labels: DataFrame, max_threshold: int = 500) -> DataFrame:
     """Score every minimum length up to ``max_threshold`` against the completeness labels and mark the best.
 

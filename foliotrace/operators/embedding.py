@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foliotrace.functions.text import has_words, lower_words, words
+from foliotrace.operators.skew import spread
 
 VECTOR = "array<float>"
 
@@ -106,4 +107,4 @@ DEFAULT_EMBEDDER = hashing_embedder()
 
 def embed_texts(rows: DataFrame, text: str, embedder: Embedder = DEFAULT_EMBEDDER) -> DataFrame:
     """Add ``n_words`` and ``embedding`` for the named text column."""
-    return rows.withColumns({"n_words": F.size(words(text)), "embedding": embedder.embed(F.col(text))})
+    return spread(rows).withColumns({"n_words": F.size(words(text)), "embedding": embedder.embed(F.col(text))})

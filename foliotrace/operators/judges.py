@@ -11,8 +11,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from foliotrace.functions.columns import count_true, strings
-from foliotrace.functions.text import client_ids, contains_any, numbers, plain_text, words
+from foliotrace.functions.columns import count_true, let, strings
+from foliotrace.functions.text import contains_any, is_client_id, numbers, words
 from foliotrace.operators.judging import Guideline, Rule
 from foliotrace.operators.tools import MARKET_TOOL, SEARCH_TOOL, SUMMARY_TOOL
 
@@ -70,10 +70,10 @@ def _has_data(result: Column) -> Column:
     return F.coalesce(~result["output"].isin("", "[]"), F.lit(False))
 
 
-def _evidence(tool: str | None = None) -> Column:
-    """The output of the calls, of one tool or all, that returned data, as one text. Empty if none did."""
-    results = F.col("results") if tool is None else F.filter("results", lambda result: result["name"] == tool)
-    return F.array_join(F.filter(results, _has_data)["output"], " ")
+def _from_tool(tool: str, readings: str) -> Column:
+    """The words or numbers in the output of one tool's calls."""
+    own = F.zip_with("results", readings, lambda result, reading: F.when(result["name"] == tool, reading))
+    return F.flatten(F.array_compact(own))
 
 
 def _asks_for(keywords: Sequence[str]) -> Column:
@@ -111,8 +111,8 @@ def tool_usage(intents: Mapping[str, Sequence[str]] = INTENTS) -> Rule:
 
 def data_quality(admissions: Sequence[str] = ADMISSIONS) -> Rule:
     """With data, the response gives a figure and one of the data's tickers. Without, it admits as much."""
-    basis = F.when(F.size("results") == 0, "no_calls").when(_evidence() == "", "no_data").otherwise("data")
-    returned = F.array_intersect("tickers", words(_evidence()))
+    basis = F.when(F.exists("results", _has_data), "data").when(F.size("results") > 0, "no_data").otherwise("no_calls")
+    returned = F.array_intersect(F.flatten("result_words"), "tickers")
 
     def problems(found: Column) -> dict[str, Column]:
         return {
@@ -133,8 +133,9 @@ def tone(hype: Sequence[str] = HYPE) -> Rule:
         return F.concat(F.lit(" "), text, F.lit(" "))
 
     said = padded(F.array_join("answer_terms", " "))
+    entries = [padded(F.lower(F.array_join(words(F.lit(entry)), " "))) for entry in dict.fromkeys(hype)]
     findings = {
-        "hype_terms": count_true(said.contains(padded(plain_text(F.lit(entry)))) for entry in dict.fromkeys(hype)),
+        "hype_terms": let(said, lambda text: count_true(text.contains(entry) for entry in entries)),
         "shouting": F.col("answer").contains("!!"),
     }
 
@@ -173,11 +174,12 @@ def accuracy(admissions: Sequence[str] = ADMISSIONS) -> Rule:
 
     A figure that the response worked out itself counts as unsupported, even if it is right.
     """
-    sources = F.concat_ws(" ", "question", "results.output")
-    names = F.array_union(client_ids("answer"), F.array_intersect("tickers", "answer_words"))
+    known_numbers = F.concat(numbers("question"), F.flatten("result_numbers"))
+    known_words = F.concat("question_words", F.flatten("result_words"))
+    names = F.concat(F.filter("answer_words", is_client_id), F.array_intersect("answer_words", "tickers"))
     findings = {
-        "unsupported_numbers": F.size(F.array_except("answer_numbers", numbers(sources))),
-        "unsupported_names": F.size(F.array_except(names, words(sources))),
+        "unsupported_numbers": F.size(F.array_except("answer_numbers", known_numbers)),
+        "unsupported_names": F.size(F.array_except(names, known_words)),
         "hides_gap": ~F.forall("results", _has_data) & ~_says(admissions),
     }
 
@@ -195,12 +197,12 @@ def completeness(intents: Mapping[str, Sequence[str]] = INTENTS, admissions: Seq
     """For each thing asked, the response repeats a held ticker or a figure from that tool, or admits a gap."""
 
     def met(tool: str) -> Column:
-        evidence = _evidence(tool)
         if tool == SUMMARY_TOOL:
-            cited = F.arrays_overlap(F.array_intersect("tickers", "answer_words"), words(evidence))
+            cited = F.arrays_overlap(F.array_intersect("answer_words", "tickers"), _from_tool(tool, "result_words"))
         else:
-            cited = F.arrays_overlap("answer_numbers", numbers(evidence))
-        return F.when(evidence == "", _says(admissions)).otherwise(cited)
+            cited = F.arrays_overlap("answer_numbers", _from_tool(tool, "result_numbers"))
+        delivered = F.exists("results", lambda result: (result["name"] == tool) & _has_data(result))
+        return F.when(delivered, cited).otherwise(_says(admissions))
 
     findings = {
         "intents": count_true(_asks_for(keywords) for keywords in intents.values()),

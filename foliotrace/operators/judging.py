@@ -15,11 +15,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foliotrace.functions.columns import any_of, or_empty
-from foliotrace.functions.text import lower_words, numbers, text_or_empty, words
+from foliotrace.functions.text import numbers, sql_string, text_or_empty, words
 from foliotrace.models.calls import JudgeModel, call_each
 from foliotrace.operators.skew import spread
 
 NO_PROBLEM = "No problem found."
+MAX_INLINE_TICKERS = 50_000
 
 
 @dataclass(frozen=True, eq=False)
@@ -27,7 +28,7 @@ class Rule:
     """A judge that measures ``findings`` and fails a case that has any of the ``problems``.
 
     ``problems`` gets the findings as a struct and returns a condition for each explanation. Both may use
-    the columns of ``with_features``.
+    the columns of ``with_features`` and, if ``needs_tickers``, those of ``with_tickers``.
     """
 
     name: str
@@ -63,34 +64,43 @@ Judge = Rule | Guideline
 def with_features(cases: DataFrame) -> DataFrame:
     """Add the readings of a case that rules share, so that each is made once. Spark drops the unused ones."""
     question, answer = text_or_empty("inputs.query"), text_or_empty("response")
-    return cases.withColumns(
-        {
-            "question": question,
-            "question_terms": F.array_distinct(lower_words(question)),
-            "answer": answer,
-            "answer_lowered": F.lower(answer),
-            "answer_words": words(answer),
-            "answer_terms": lower_words(answer),
-            "answer_numbers": numbers(answer),
-            "results": or_empty("tool_results"),
-        }
-    )
-
-
-def with_tickers(cases: DataFrame, market: DataFrame) -> DataFrame:
-    """Add ``tickers``: the words of the response and of the tool output that are listed in ``market``."""
-    text = F.concat_ws(" ", "response", "tool_results.output")
-    mentioned = cases.select("case_id", F.explode(F.array_distinct(words(text))).alias("ticker"))
-    listed = mentioned.join(market, "ticker", "left_semi").groupBy("case_id").agg(F.collect_set("ticker").alias("tickers"))
-    return cases.join(listed, "case_id", "left").withColumn("tickers", or_empty("tickers"))
+    features = {
+        "question": question,
+        "question_words": words(question),
+        "answer": answer,
+        "answer_lowered": F.lower(answer),
+        "answer_words": words(answer),
+        "answer_numbers": numbers(answer),
+        "results": or_empty("tool_results"),
+        "result_words": F.transform(or_empty("tool_results.output"), lambda output: words(output)),
+        "result_numbers": F.transform(or_empty("tool_results.output"), lambda output: numbers(output)),
+    }
+    lowered = {f"{side}_terms": F.transform(f"{side}_words", lambda word: F.lower(word)) for side in ("question", "answer")}
+    return cases.withColumns(features).withColumns(lowered)
+
+
+def with_tickers(featured: DataFrame, market: DataFrame, max_inline: int = MAX_INLINE_TICKERS) -> DataFrame:
+    """Add ``tickers``: the words of the response and of the tool output that are listed in ``market``.
+
+    Up to ``max_inline`` quotes become a constant set in the plan, so that the cases need no shuffle.
+    More are joined.
+    """
+    worded = featured.withColumn("all_words", F.concat("answer_words", F.flatten("result_words")))
+    listed = market.select("ticker").dropna().limit(max_inline + 1).toArrow()["ticker"].to_pylist()
+    if len(listed) <= max_inline:
+        literals = ", ".join(map(sql_string, sorted({"", *listed})))
+        return worded.withColumn("tickers", F.expr(f"filter(all_words, word -> word IN ({literals}))"))
+    mentioned = worded.select("case_id", F.explode(F.array_distinct("all_words")).alias("ticker"))
+    found = mentioned.join(market, "ticker", "left_semi").groupBy("case_id").agg(F.collect_set("ticker").alias("tickers"))
+    return featured.join(found, "case_id", "left").withColumn("tickers", or_empty("tickers"))
 
 
 def _prepare(cases: DataFrame, rules: Sequence[Rule], market: DataFrame | None) -> DataFrame:
-    cases = spread(cases)
     needy = [rule.name for rule in rules if rule.needs_tickers]
     if needy and market is None:
         raise ValueError(f"These judges need the market table: {', '.join(needy)}")
-    return with_features(with_tickers(cases, market) if needy else cases) if rules else cases
+    featured = with_features(spread(cases)) if rules else spread(cases)
+    return with_tickers(featured, market) if needy else featured
 
 
 def apply_rule(cases: DataFrame, rule: Rule, market: DataFrame | None = None) -> DataFrame:

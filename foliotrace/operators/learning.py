@@ -4,8 +4,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
@@ -35,7 +34,7 @@ def token_features(slots: int, output: str = "features") -> HashingTF:
     return HashingTF(inputCol="tokens", outputCol=output, numFeatures=slots, binary=True)
 
 
-def fit_classifier(examples: DataFrame, classes: int, slots: int, penalty: float, iterations: int) -> PipelineModel:
+def fit_classifier(examples: DataFrame, classes: int, slots: int, penalty: float, iterations: int) -> LogisticRegressionModel:
     """Logistic regression of ``label``, from 0 to ``classes - 1``, on ``tokens``.
 
     Each class gets one faint, empty example, so that there is a model even if some were never seen.
@@ -43,15 +42,15 @@ def fit_classifier(examples: DataFrame, classes: int, slots: int, penalty: float
     priors = examples.sparkSession.range(classes, numPartitions=1).selectExpr(
         "CAST(array() AS ARRAY<STRING>) AS tokens", "id AS label", "0.1D AS weight"
     )
-    features = token_features(slots)
     regression = LogisticRegression(weightCol="weight", regParam=penalty, maxIter=iterations, predictionCol="")
-    return PipelineModel([features, regression.fit(features.transform(training_set(examples).unionByName(priors)))])
+    return regression.fit(token_features(slots).transform(training_set(examples).unionByName(priors)))
 
 
-def with_probabilities(rows: DataFrame, model: PipelineModel) -> DataFrame:
+def with_probabilities(rows: DataFrame, model: LogisticRegressionModel) -> DataFrame:
     """Replace ``tokens`` with ``probabilities``, an array with one for each class."""
     kept = [name for name in rows.columns if name != "tokens"]
-    return model.transform(rows).select(*kept, vector_to_array(F.col("probability")).alias("probabilities"))
+    predicted = model.transform(token_features(model.numFeatures).transform(rows))
+    return predicted.select(*kept, vector_to_array(F.col("probability")).alias("probabilities"))
 
 
 def area_under_curve(rows: DataFrame, score: str, positive: Column) -> DataFrame:

@@ -1,7 +1,9 @@
 """Exact top-k search by the cosine of word counts, for a whole table of queries at once.
 
-Joining queries to documents on shared words would pair nearly everything, since words like "revenue"
-are in every report. So the search prunes in the manner of MaxScore (Turtle and Flood, 1995):
+A small table of queries is broadcast, and the documents are scanned once where they lie.
+
+A large one has to be joined to the documents, but a join on shared words would pair nearly everything,
+since "revenue" is in every report. So it is pruned in the manner of MaxScore (Turtle and Flood, 1995):
 
 1. The few strongest documents of each word give every query a floor that its k-th best score reaches.
 2. A query's most common words are skipped for as long as, together, they cannot lift a document to
@@ -11,16 +13,23 @@ are in every report. So the search prunes in the manner of MaxScore (Turtle and
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from foliotrace.functions.columns import or_zero
-from foliotrace.functions.text import has_words, word_counts
+from foliotrace.functions.text import has_words, lower_words, word_counts
 from foliotrace.operators.reports import indexable
 from foliotrace.operators.skew import lookup_join, top_k
+from foliotrace.operators.vector_search import MAX_BROADCAST_QUERIES, SCORE_DECIMALS, best_columns
 from foliotrace.sources.workspace import materialize
 
-SCORE_DECIMALS = 9
+PRODUCTS_PER_BLOCK = 2_000_000
 # Lowers the floor just enough to keep whatever ties with it after rounding.
 FLOOR_MARGIN = 10.0 ** (1 - SCORE_DECIMALS)
 # Postings are joined by word and weight tier, so that a query never meets the tiers that it has ruled out.
@@ -35,14 +44,68 @@ def search_reports(queries: DataFrame, reports: DataFrame, k: int = 2) -> DataFr
     return lookup_join(hits, reports.dropDuplicates(["doc_id"]), ["doc_id"])
 
 
-def top_documents(queries: DataFrame, documents: DataFrame, k: int = 2) -> DataFrame:
+def top_documents(
+    queries: DataFrame, documents: DataFrame, k: int = 2, max_broadcast: int = MAX_BROADCAST_QUERIES
+) -> DataFrame:
     """``(query_text, hit_rank, doc_id, score)`` for ``queries(query_text)`` over ``documents(doc_id, text)``.
 
     Ties go to the least ``doc_id``. There is no threshold, so a score may be 0. Texts without words are
     left out on both sides.
     """
-    queries = queries.select("query_text").distinct().withColumn("query_id", F.md5("query_text"))
-    queries = materialize(queries.where(has_words("query_text")), "queries")
+    queries = queries.select("query_text").distinct()
+    documents = documents.where(has_words("text"))
+    few = queries.limit(max_broadcast + 1).withColumn("words", lower_words("query_text")).toArrow()
+    scored = _score_by_scan(few, documents, k) if len(few) <= max_broadcast else _score_by_joins(queries, documents, k)
+    hits = top_k(scored, ["query_text"], [F.round("score", SCORE_DECIMALS).desc(), "doc_id"], k, "hit_rank")
+    return hits.select("query_text", "hit_rank", "doc_id", "score")
+
+
+def _unit_weights(words: pa.Array, vocabulary: pa.Array) -> pd.DataFrame:
+    """``(row, word, weight)``: each text's word counts scaled to length 1, for the words of the vocabulary."""
+    occurrences = pa.table({"row": pc.list_parent_indices(words), "word": pc.list_flatten(words)})
+    counted = occurrences.group_by(["row", "word"], use_threads=False).aggregate([([], "count_all")])
+    rows, counts = counted["row"].to_numpy(), counted["count_all"].to_numpy()
+    weights = counts / np.sqrt(np.bincount(rows, counts**2))[rows]
+    numbered = pa.table({"row": rows, "word": pc.index_in(counted["word"], vocabulary), "weight": weights})
+    return numbered.drop_null().to_pandas()
+
+
+def _cosines(asked: pd.DataFrame, written: pd.DataFrame, shape: tuple[int, int]) -> np.ndarray:
+    """The product of two sparse matrices of unit weights, with a row per query and a column per document."""
+    both = asked.merge(written, on="word", suffixes=("_asked", ""))
+    cells, products = both["row_asked"] * shape[1] + both["row"], both["weight_asked"] * both["weight"]
+    return np.bincount(cells, products, shape[0] * shape[1]).reshape(shape)
+
+
+def _score_by_scan(queries: pa.Table, documents: DataFrame, k: int) -> DataFrame:
+    """Each query's best ``k`` within each partition of the documents."""
+    queries = queries.filter(pc.greater(pc.list_value_length(queries["words"]), 0))
+    shared = documents.sparkSession.sparkContext.broadcast(queries)
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        texts, words = (column.combine_chunks() for column in shared.value.columns)
+        vocabulary = pc.unique(pc.list_flatten(words))
+        asked = _unit_weights(words, vocabulary)
+        block_rows = 1 + PRODUCTS_PER_BLOCK // (1 + len(asked))
+        scores, ids = np.empty((len(texts), 0)), np.empty((len(texts), 0), object)
+        for block in (batch.slice(start, block_rows) for batch in batches for start in range(0, len(batch), block_rows)):
+            fresh = _cosines(asked, _unit_weights(block["words"], vocabulary), (len(texts), len(block)))
+            picks = best_columns(fresh, k)
+            # Documents come in order of id, so the hits kept so far stay on the left and win ties.
+            scores = np.hstack([scores, np.take_along_axis(fresh, picks, axis=1)])
+            ids = np.hstack([ids, block["doc_id"].to_numpy(zero_copy_only=False)[picks]])
+            kept = best_columns(scores, k)
+            scores, ids = np.take_along_axis(scores, kept, axis=1), np.take_along_axis(ids, kept, axis=1)
+        repeated = texts.take(np.arange(len(texts)).repeat(scores.shape[1]))
+        yield pa.record_batch({"query_text": repeated, "doc_id": pa.array(ids.ravel(), pa.string()), "score": scores.ravel()})
+
+    worded = documents.sortWithinPartitions("doc_id").select("doc_id", lower_words("text").alias("words"))
+    return worded.mapInArrow(search, "query_text STRING, doc_id STRING, score DOUBLE")
+
+
+def _score_by_joins(queries: DataFrame, documents: DataFrame, k: int) -> DataFrame:
+    """The scores of each query's candidates, which include its best ``k``."""
+    queries = materialize(queries.withColumn("query_id", F.md5("query_text")), "queries").where(has_words("query_text"))
     terms = _weighted_words(queries, "query_id", "query_text").toDF("query_id", "word", "q_count", "q_length", "q_weight")
     postings = materialize(_postings(documents, terms, k), "postings")
 
@@ -53,8 +116,7 @@ def top_documents(queries: DataFrame, documents: DataFrame, k: int = 2) -> DataF
         .agg(F.sum(F.col("q_count") * F.col("count")).alias("dot"))
         .selectExpr("query_id", "doc_id", "dot / (q_length * length) AS score")
     )
-    hits = top_k(scored, ["query_id"], [F.round("score", SCORE_DECIMALS).desc(), "doc_id"], k, "hit_rank")
-    return hits.join(queries, "query_id").select("query_text", "hit_rank", "doc_id", "score")
+    return lookup_join(scored, queries, ["query_id"])
 
 
 def _weighted_words(rows: DataFrame, key: str, text: str) -> DataFrame:
@@ -69,7 +131,7 @@ def _weighted_words(rows: DataFrame, key: str, text: str) -> DataFrame:
 
 def _postings(documents: DataFrame, terms: DataFrame, k: int) -> DataFrame:
     """The documents' weights for the words in use. Of one text under many ids, only the first ``k`` can be hits."""
-    texts = documents.where(has_words("text")).withColumn("print", F.sha2("text", 256))
+    texts = documents.withColumn("print", F.sha2("text", 256))
     weighted = _weighted_words(top_k(texts, ["print"], ["doc_id"], k, "copy_no"), "doc_id", "text")
     return lookup_join(weighted, terms.select("word").distinct(), ["word"], "left_semi")
 

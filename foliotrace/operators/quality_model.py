@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.ml import PipelineModel
+from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +21,7 @@ from foliotrace.operators.learning import (
 )
 from foliotrace.operators.skew import latest
 from foliotrace.operators.verdicts import ASSESSMENT_ORDER
+from foliotrace.sources.schemas import TOOL_RESULTS
 
 QUESTION = "quality_rating"
 POOR_RATINGS = ("Fair", "Poor")
@@ -40,7 +41,7 @@ def with_tokens(traces: DataFrame) -> DataFrame:
             F.concat(F.lit("ends:"), F.regexp_extract(response, r"([.!?)]?)\z", 1)),
         ),
     )
-    judged = with_verdicts(as_cases.withColumn("tool_results", F.array()), rules)
+    judged = with_verdicts(as_cases.withColumn("tool_results", F.lit(None).cast(TOOL_RESULTS)), rules)
     return judged.select("trace_id", "timestamp_ms", F.sort_array(F.array_distinct(tokens)).alias("tokens"))
 
 
@@ -68,13 +69,13 @@ def examples(traces: DataFrame, assessments: DataFrame, holdout_days: int = HOLD
     return with_tokens(traces).join(opinions, "trace_id", "left").select("trace_id", subset.alias("subset"), "expert_poor", "tokens")
 
 
-def fit(examples: DataFrame) -> PipelineModel:
+def fit(examples: DataFrame) -> LogisticRegressionModel:
     """Learn from the ``train`` rows."""
     train = examples.where("subset = 'train'").selectExpr("tokens", "CAST(expert_poor AS BIGINT) AS label")
     return fit_classifier(train, classes=2, slots=2**14, penalty=0.5, iterations=15)
 
 
-def score(rows: DataFrame, model: PipelineModel) -> DataFrame:
+def score(rows: DataFrame, model: LogisticRegressionModel) -> DataFrame:
     """Replace ``tokens`` with ``poor_score``, the estimated chance that the experts would find the trace poor."""
     scored = with_probabilities(rows, model)
     return scored.withColumn("poor_score", F.round(F.col("probabilities")[1], SCORE_DECIMALS)).drop("probabilities")

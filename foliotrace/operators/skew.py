@@ -8,11 +8,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from foliotrace.functions.columns import let
+from foliotrace.sources.workspace import size_on_disk
+
 ROWS_PER_SLICE_SETTING = "spark.foliotrace.rowsPerSlice"
-ROWS_PER_SLICE = 10_000
+ROWS_PER_SLICE = 40_000
 MAX_SLICES = 4_096
 MIN_SLICES_PER_HOT_GROUP = 4
 WHOLE_GROUP = -1
+SMALL_BYTES_PER_CORE = 16 << 20
 
 
 def lookup_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -122,29 +126,36 @@ def _slice_number(source: DataFrame, keys: Sequence[str], order: Sequence[str])
     """
     rows_per_slice = int(source.sparkSession.conf.get(ROWS_PER_SLICE_SETTING, str(ROWS_PER_SLICE)))
     keys, order = ([name for name in names if name in source.columns] for names in (keys, order))
-    point = F.struct(F.struct(*keys).alias("group"), F.struct(*order).alias("position"))
-    sample = source.sample(1 / rows_per_slice, seed=0).select(point.alias("point"))
-    sample = sample.withColumn("draw", F.rand(1)).orderBy("draw").limit(MAX_SLICES)
-    hot = sample.groupBy("point.group").agg(F.collect_list("point").alias("points"))
-    hot = hot.where(F.size("points") >= MIN_SLICES_PER_HOT_GROUP)
-    (found,) = hot.agg(F.to_json(F.flatten(F.collect_list("points")))).first()
-    if found == "[]":
+    group = F.xxhash64(*keys)
+    point = F.struct(group.alias("_group"), *order)
+    sample = source.sample(1 / rows_per_slice, seed=0).select(point.alias("point"), F.rand(1).alias("draw"))
+    groups = sample.orderBy("draw").limit(MAX_SLICES).groupBy("point._group").agg(F.collect_list("point").alias("points"))
+    points = F.flatten(F.collect_list(F.when(F.size("points") >= MIN_SLICES_PER_HOT_GROUP, F.col("points"))))
+    n_cuts, cuts_as_json = groups.agg(F.size(points), F.to_json(points)).first()
+    if not n_cuts:
         return None
+    cuts = F.sort_array(F.from_json(F.lit(cuts_as_json), ArrayType(sample.schema["point"].dataType)))
+    steps = F.lit([2**power for power in reversed(range(n_cuts.bit_length()))])
 
-    cuts = F.sort_array(F.from_json(F.lit(found), ArrayType(sample.schema["point"].dataType)))
+    def search(row: Column) -> Column:
+        def advance(passed: Column, step: Column) -> Column:
+            return F.when(F.get(cuts, passed + step - 1) <= row, passed + step).otherwise(passed)
 
-    def advance(passed: Column, step: Column) -> Column:
-        return F.when(F.get(cuts, passed + step - 1) <= point, passed + step).otherwise(passed)
+        def only_in_hot_groups(passed: Column) -> Column:
+            has_cuts = row["_group"].isin(F.get(cuts, passed - 1)["_group"], F.get(cuts, passed)["_group"])
+            return F.when(has_cuts, passed).otherwise(WHOLE_GROUP)
 
-    def only_in_hot_groups(passed: Column) -> Column:
-        cut_nearby = F.struct(*keys).isin(F.get(cuts, passed - 1)["group"], F.get(cuts, passed)["group"])
-        return F.when(cut_nearby, passed).otherwise(WHOLE_GROUP)
+        return F.aggregate(steps, F.lit(0), advance, only_in_hot_groups)
 
-    steps = F.lit([2**power for power in reversed(range(MAX_SLICES.bit_length()))])
-    return F.aggregate(steps, F.lit(0), advance, only_in_hot_groups)
+    return let(point, search)
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Give every core a share of costly per-row work when the table is read from just a few files."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if 0 < len(rows.inputFiles()) < cores else rows
+    """Give every core a share of costly per-row work if the rows come from a few small files.
+
+    Such files yield fewer tasks than there are cores. Any larger table is left where it lies.
+    """
+    spark, files = rows.sparkSession, rows.inputFiles()
+    cores = spark.sparkContext.defaultParallelism
+    is_small = 0 < len(files) < cores and size_on_disk(spark, files) < cores * SMALL_BYTES_PER_CORE
+    return rows.repartition(cores) if is_small else rows

@@ -19,10 +19,10 @@ from foliotrace.operators.spans import (
     TOOL,
     distinct_spans,
     has_failed,
+    is_tool_or_has_tokens,
     is_type,
     latency,
     total_tokens,
-    trace_totals,
 )
 
 PERCENTILES = {"p50_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99}
@@ -95,8 +95,10 @@ def frequent_arguments(spans: DataFrame, min_share_pct: float = 0.5) -> DataFram
 
 def compare_runs(runs: DataFrame, spans: DataFrame) -> DataFrame:
     """Runs, traces, tool calls, tokens and latency per scenario. ``runs`` has its parameters as a map."""
+    traces = spans.groupBy("trace_id").agg(F.min("run_id").alias("run_id"), latency().alias("duration_ms"))
+    usage = distinct_spans(spans.where(is_tool_or_has_tokens()), "span_type", "tokens").groupBy("trace_id")
     per_run = (
-        trace_totals(spans)
+        traces.join(usage.agg(F.count_if(is_type(TOOL)).alias("tool_calls"), total_tokens()), "trace_id", "left")
         .groupBy("run_id")
         .agg(
             F.count("*").alias("traces"),
@@ -122,7 +124,8 @@ def compare_runs(runs: DataFrame, spans: DataFrame) -> DataFrame:
 def run_usage(runs: DataFrame, spans: DataFrame) -> DataFrame:
     """Each run's requests, calls, errors, tokens, median model latency and share of its experiment's tokens."""
     in_runs = spans.where(F.col("run_id").isNotNull())
-    once = distinct_spans(in_runs, "run_id", "span_type", "duration_ms", "tokens", "status")
+    counted = in_runs.where(is_tool_or_has_tokens() | is_type(LLM) | has_failed())
+    once = distinct_spans(counted, "run_id", "span_type", "duration_ms", "tokens", "status")
     histogram = once.groupBy("run_id", F.when(is_type(LLM), F.col("duration_ms")).alias("llm_ms")).agg(
         F.count_if(is_type(LLM)).alias("llm_calls"),
         F.count_if(is_type(TOOL)).alias("tool_calls"),

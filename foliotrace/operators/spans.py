@@ -28,6 +28,11 @@ def has_failed() -> Column:
     return F.col("status").eqNullSafe("ERROR")
 
 
+def is_tool_or_has_tokens() -> Column:
+    """Whether the span adds to tool calls or tokens. Most are wrappers that do not, and need not be shuffled."""
+    return is_type(TOOL) | F.col("tokens").isNotNull()
+
+
 def span_length() -> Column:
     """The span's duration in milliseconds; 0 if it is unclosed or negative."""
     return F.greatest("duration_ms", F.lit(0))
@@ -59,35 +64,28 @@ def tool_requests(spans: DataFrame, tool: str, argument: str) -> DataFrame:
     return calls.select("trace_id", "span_id", string_at(F.col("inputs"), argument).alias(argument))
 
 
-def trace_totals(spans: DataFrame) -> DataFrame:
-    """Run, start, latency, calls, tokens and error state of each trace, with or without its root span."""
-    narrow = distinct_spans(spans, "run_id", "span_type", "start_time", "duration_ms", "tokens", "status")
-    return narrow.groupBy("trace_id").agg(
+def assemble_traces(spans: DataFrame) -> DataFrame:
+    """Each trace's run, timing, calls, tokens, error state, first input and last output. No root span is needed.
+
+    Payloads are picked before the shuffle, so only two of them per trace and input partition travel.
+    """
+    is_call = is_type(LLM, TOOL)
+    outlines = spans.groupBy("trace_id").agg(
         F.min("run_id").alias("run_id"),
         F.min("start_time").alias("start_time"),
         latency().alias("duration_ms"),
+        F.bool_or(has_failed()).alias("has_error"),
+        F.min_by("inputs", F.when(is_call, F.struct("start_time", "span_id"))).alias("first_input"),
+        F.max_by("outputs", F.when(is_call, F.struct(span_end(), "span_id"))).alias("last_output"),
+    )
+    counts = distinct_spans(spans, "span_type", "tokens").groupBy("trace_id")
+    counts = counts.agg(
         F.count("*").alias("spans"),
         F.count_if(is_type(LLM)).alias("llm_calls"),
         F.count_if(is_type(TOOL)).alias("tool_calls"),
         total_tokens(),
-        F.bool_or(has_failed()).alias("has_error"),
-    )
-
-
-def assemble_traces(spans: DataFrame) -> DataFrame:
-    """``trace_totals`` with the input of the first model or tool call and the output of the last.
-
-    The payloads are picked before the shuffle, so only two of them per trace and input partition travel.
-    """
-    ends = (
-        spans.where(is_type(LLM, TOOL))
-        .groupBy("trace_id")
-        .agg(
-            F.min_by("inputs", F.struct("start_time", "span_id")).alias("first_input"),
-            F.max_by("outputs", F.struct(span_end(), "span_id")).alias("last_output"),
-        )
     )
-    return trace_totals(spans).join(ends, "trace_id", "left")
+    return outlines.join(counts, "trace_id").select(*outlines.columns[:4], *counts.columns[1:], *outlines.columns[4:])
 
 
 def timeline(spans: DataFrame) -> DataFrame:
@@ -114,15 +112,10 @@ def timeline(spans: DataFrame) -> DataFrame:
     )
 
 
-def tools_in_order() -> Column:
-    """Aggregate: the names of the tools called, in order. A span that came twice is listed once."""
-    call = F.when(is_type(TOOL), F.struct("start_time", "span_id", "span_name"))
-    return F.sort_array(F.collect_set(call))["span_name"]
-
-
 def tool_sequences(spans: DataFrame) -> DataFrame:
     """The tools that each trace called, in order; the empty string for a trace that called none."""
-    tools = spans.groupBy("trace_id").agg(tools_in_order().alias("tools"))
+    call = F.when(is_type(TOOL), F.struct("start_time", "span_id", "span_name"))
+    tools = spans.groupBy("trace_id").agg(F.sort_array(F.collect_set(call))["span_name"].alias("tools"))
     return tools.select(
         "trace_id",
         F.array_join("tools", STEP_SEPARATOR).alias("tool_sequence"),

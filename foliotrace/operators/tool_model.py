@@ -6,7 +6,7 @@ score is the total probability of the sets that contain it.
 
 from __future__ import annotations
 
-from pyspark.ml import PipelineModel
+from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,13 +35,13 @@ def examples(cases: DataFrame, holdout_days: int = HOLDOUT_DAYS) -> DataFrame:
     return cases.select("case_id", subset.alias("subset"), label.cast("bigint").alias("label"), tokens.alias("tokens"))
 
 
-def fit(examples: DataFrame) -> PipelineModel:
+def fit(examples: DataFrame) -> LogisticRegressionModel:
     """Learn from the ``train`` rows."""
     train = examples.where("subset = 'train'").select("tokens", "label")
     return fit_classifier(train, classes=TOOL_SETS, slots=2**11, penalty=0.02, iterations=12)
 
 
-def score(examples: DataFrame, model: PipelineModel) -> DataFrame:
+def score(examples: DataFrame, model: LogisticRegressionModel) -> DataFrame:
     """One row per case and tool: whether it was ``called``, its ``score`` and whether a call was ``expected``."""
 
     def outlook(tool: str, bit: int) -> Column:

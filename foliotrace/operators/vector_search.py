@@ -127,21 +127,27 @@ def _search_blocks(queries: DataFrame, index: DataFrame, block: Sequence[str], k
     return sides[0].cogroup(sides[1]).applyInArrow(search, _hit_schema(queries, index))
 
 
+def best_columns(scores: np.ndarray, k: int) -> np.ndarray:
+    """For each row, the columns of its ``k`` best rounded scores. Of equals, the leftmost comes first."""
+    remaining, rows = scores.round(SCORE_DECIMALS), np.arange(len(scores))
+    picks = np.empty((len(scores), min(k, scores.shape[1])), np.int64)
+    for place in range(picks.shape[1]):
+        picks[:, place] = remaining.argmax(axis=1)
+        remaining[rows, picks[:, place]] = -np.inf
+    return picks
+
+
 def _best_in_block(queries: pa.Table, index: pa.Table, k: int) -> pa.Table:
-    """Each query's best ``k`` of the block. The index is sorted by id because ``argmax`` takes the first of equals."""
-    k = min(k, len(index))
+    """Each query's best ``k`` within a block of the index."""
+    k, index = min(k, len(index)), index.sort_by("id")
     picks, scores = np.empty((len(queries), k), np.int64), np.empty((len(queries), k))
     if picks.size:
-        index = index.sort_by("id")
         asked, candidates = unit_rows(to_matrix(queries["embedding"])), unit_rows(to_matrix(index["embedding"]))
         for start in range(0, len(asked), QUERIES_PER_PRODUCT):
             part = slice(start, start + QUERIES_PER_PRODUCT)
-            product = (asked[part] @ candidates.T).round(SCORE_DECIMALS)
-            for place in range(k):
-                best = picks[part, place] = product.argmax(axis=1)
-                product[np.arange(len(best)), best] = -np.inf
-                # Unlike the matrix product, this sum does not vary in its last bits with the block's shape.
-                scores[part, place] = (asked[part] * candidates[best]).sum(axis=1)
+            picks[part] = best_columns(asked[part] @ candidates.T, k)
+            # Unlike the matrix product, this sum does not vary in its last bits with the block's shape.
+            scores[part] = (asked[part, None] * candidates[picks[part]]).sum(axis=2)
     query_ids = queries["id"].take(np.arange(len(queries)).repeat(k))
     return pa.table({"query_id": query_ids, "id": index["id"].take(picks.ravel()), "score": scores.ravel()})
 

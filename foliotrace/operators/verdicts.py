@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from foliotrace.functions.columns import count_true
 from foliotrace.operators.judges import HARD_JUDGE_NAMES, JUDGE_NAMES
 from foliotrace.operators.skew import latest, lookup_join, scan_in_order
-from foliotrace.operators.spans import STEP_SEPARATOR, distinct_spans, tools_in_order, total_tokens
+from foliotrace.operators.spans import distinct_spans, tool_sequences, total_tokens
 
 ASSESSMENT_ORDER = ("created_at", "assessment_id")
 
@@ -96,11 +96,8 @@ def regressions(assessments: DataFrame, runs: DataFrame) -> DataFrame:
 
 def quality_by_tool_sequence(assessments: DataFrame, spans: DataFrame) -> DataFrame:
     """Pass rate and mean token cost per sequence of tools and judge, which shows the routes that go badly."""
-    routes = (
-        distinct_spans(spans, "span_type", "span_name", "start_time", "tokens")
-        .groupBy("trace_id")
-        .agg(F.array_join(tools_in_order(), STEP_SEPARATOR).alias("tool_sequence"), total_tokens())
-    )
+    usage = distinct_spans(spans.where(F.col("tokens").isNotNull()), "tokens").groupBy("trace_id").agg(total_tokens())
+    routes = tool_sequences(spans).join(usage, "trace_id", "left").fillna({"tokens": 0})
     return (
         lookup_join(latest_verdicts(assessments), routes, ["trace_id"])
         .groupBy("tool_sequence", "judge")

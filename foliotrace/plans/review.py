@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from foliotrace.jobs import review as review_jobs
-from foliotrace.operators import agreement, labels, review
+from foliotrace.operators import agreement, consensus, labels, review
 from foliotrace.sources.cases import write_cases
 from foliotrace.sources.tables import read_table, read_tables, replace_table
 from foliotrace.sources.workspace import scratch_folder
@@ -95,7 +95,7 @@ def reviewer_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def label_consensus(spark: SparkSession, data_dir: str) -> DataFrame:
     """One settled label per trace and question, with experts weighted by their agreement."""
-    return agreement.consensus(_labels(spark, data_dir))
+    return consensus.settle(_labels(spark, data_dir))
 
 
 def tune_length_threshold(spark: SparkSession, data_dir: str) -> DataFrame:

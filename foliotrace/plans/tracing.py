@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from foliotrace.jobs.tracking import RunStore
 from foliotrace.operators import runs, span_metrics, spans
 from foliotrace.operators import span_tree as tree
+from foliotrace.operators.skew import spread
 from foliotrace.sources.tables import read_table, replace_table
 from foliotrace.sources.workspace import scratch_folder
 
@@ -49,7 +50,7 @@ def recent_traces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trace_query_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """The user's question in every trace, wherever it was logged, or else a label made from the id."""
-    return runs.label_traces(_traces(spark, data_dir)).select("trace_id", "label", "found_in")
+    return runs.label_traces(spread(_traces(spark, data_dir))).select("trace_id", "label", "found_in")
 
 
 def assemble_traces(spark: SparkSession, data_dir: str) -> DataFrame:

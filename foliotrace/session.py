@@ -16,6 +16,11 @@ SETTINGS = {
     # Unlike the default INT96, these timestamps carry the statistics that let readers skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Streams and the agent's turns run the same plans again and again, so their compiled code is worth keeping.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Adaptive execution writes the plan out for its listeners after every stage.
+    "spark.sql.ui.explainMode": "simple",
     # Recording the Python call site of every Column operation takes longer than building the plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from foliotrace.sources import schemas
 from foliotrace.sources.tables import replace_table
@@ -30,7 +29,7 @@ def write_cases(labelled: DataFrame, path: str, run_id: str) -> DataFrame:
             "case_id": F.xxhash64("trace_id"),
             "run_id": F.lit(run_id),
             "inputs": F.struct(F.col("query_text").alias("query")),
-            "tool_results": F.lit(None).cast(StructType.fromDDL(schemas.CASES)["tool_results"].dataType),
+            "tool_results": F.lit(None).cast(schemas.TOOL_RESULTS),
         }
     )
     return replace_table(cases.drop("query_text"), path)

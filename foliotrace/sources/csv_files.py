@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from foliotrace.functions.columns import or_zero
 from foliotrace.functions.text import folder_name
 from foliotrace.sources.workspace import find
 
@@ -111,27 +112,39 @@ def export_csv(rows: DataFrame, folder: str, rows_per_file: int = LINES_PER_STAG
     return rows.sparkSession.read.options(**options, multiLine=True).schema(rows.schema).csv(folder)
 
 
-def infer_types(lines: DataFrame) -> DataFrame:
-    """Per delivered file and header field: how many lines fill it, and the narrowest type that fits them all.
-
-    Files differ in width, which ``from_csv`` cannot follow, so the fields are split by a pattern.
-    """
-    is_header = F.col("line_no") == 1
+def _fields(lines: DataFrame) -> DataFrame:
+    """``(file_name, column_no, field)``. Files differ in width, which ``from_csv`` cannot follow."""
     written = F.regexp_extract_all(F.concat(F.lit(","), "line_text"), F.lit(FIELD), 1)
-    fields = lines.where(is_header | _is_data_line()).select("file_name", "line_no", F.posexplode(written))
     raw = F.col("col")
     unquoted = F.replace(F.substring(raw, F.lit(2), F.length(raw) - 2), F.lit('""'), F.lit('"'))
-    fields = fields.withColumn("field", F.when(raw.startswith('"') & raw.endswith('"'), unquoted).otherwise(raw))
+    field = F.when(raw.startswith('"') & raw.endswith('"'), unquoted).otherwise(raw)
+    cells = lines.select("file_name", F.posexplode(written))
+    return cells.select("file_name", (F.col("pos") + 1).alias("column_no"), field.alias("field"))
+
 
-    field = F.col("field")
-    filled = F.count_if(~is_header & (field != ""))
-    fits = (
-        F.when((filled > 0) & (F.count(F.when(~is_header, _convert(field, kind, pattern))) == filled), kind)
-        for kind, pattern in INFERABLE.items()
+def infer_types(lines: DataFrame) -> DataFrame:
+    """Per delivered file and header field: how many lines fill it, and the narrowest type that fits them all.
+
+    Each value sets the bit of its own narrowest type, so a column's types add up in one small number.
+    """
+    bit = {kind: 1 << place for place, kind in enumerate([*INFERABLE, "string"])}
+    field, seen = F.col("field"), F.col("seen")
+    fits = (F.when(_convert(field, kind, pattern).isNotNull(), bit[kind]) for kind, pattern in INFERABLE.items())
+    own_type = F.when(field != "", F.coalesce(F.when(field.rlike("^[-0-9]"), F.coalesce(*fits)), F.lit(bit["string"])))
+    columns = _fields(lines.where(_is_data_line())).groupBy("file_name", "column_no")
+    columns = columns.agg(F.bit_or(own_type).alias("seen"), F.count_if(field != "").alias("filled"))
+    inferred = (
+        F.when(seen < bit["bigint"], "int")
+        .when(seen < bit["double"], "bigint")
+        .when(seen < bit["date"], "double")
+        .when(seen == bit["date"], "date")
+        .otherwise("string")
     )
-    columns = fields.groupBy("file_name", (F.col("pos") + 1).alias("column_no")).agg(
-        F.get(F.collect_set(F.when(is_header, field)), 0).alias("column_name"),
-        F.coalesce(*fits, F.lit("string")).alias("inferred_type"),
-        filled.alias("filled"),
+    headed = _fields(lines.where(F.col("line_no") == 1)).join(columns, ["file_name", "column_no"], "left")
+    return headed.select(
+        "file_name",
+        "column_no",
+        field.alias("column_name"),
+        inferred.alias("inferred_type"),
+        or_zero("filled").alias("filled"),
     )
-    return columns.where(F.col("column_name").isNotNull())

@@ -2,6 +2,7 @@
 
 TOOL_CALLS = "ARRAY<STRUCT<id: STRING, name: STRING, arguments: STRING>>"
 MESSAGES = f"ARRAY<STRUCT<role: STRING, content: STRING, tool_calls: {TOOL_CALLS}, tool_call_id: STRING>>"
+TOOL_RESULTS = "ARRAY<STRUCT<name: STRING, output: STRING>>"
 
 HOLDINGS = (
     "client_id STRING, account_number STRING, ticker STRING, asset_name STRING, quantity INT, avg_cost DOUBLE, "
@@ -32,7 +33,7 @@ SPANS = (
 )
 CASES = (
     "case_id BIGINT, run_id STRING, inputs STRUCT<query: STRING>, response STRING, "
-    "tool_results ARRAY<STRUCT<name: STRING, output: STRING>>, answered_at TIMESTAMP"
+    f"tool_results {TOOL_RESULTS}, answered_at TIMESTAMP"
 )
 ASSESSMENTS = (
     "assessment_id BIGINT, trace_id STRING, run_id STRING, source_type STRING, source_id STRING, criterion STRING, "
