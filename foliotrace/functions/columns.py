@@ -50,6 +50,20 @@ def entries(array: Column | str) -> Column:
     return F.array_distinct(F.array_compact(or_empty(array)))
 
 
+def tally(array: Column | str) -> Column:
+    """``array<struct<value, count>>`` of the array's non-null elements, counted within the row."""
+
+    def count_runs(ordered: Column) -> Column:
+        def run(ends: Column, end: Column, i: Column) -> Column:
+            length = end - F.coalesce(F.get(ends, i - 1), F.lit(-1))
+            return F.struct(F.get(ordered, end).alias("value"), length.alias("count"))
+
+        run_ends = F.transform(ordered, lambda value, i: F.when(~value.eqNullSafe(F.get(ordered, i + 1)), i))
+        return let(F.array_compact(run_ends), lambda ends: F.transform(ends, lambda end, i: run(ends, end, i)))
+
+    return let(F.sort_array(F.array_compact(array)), count_runs)
+
+
 def collect_in_order(value: Column | str, order: Iterable[Column | str], where: Column | None = None) -> Column:
     """Aggregate: the group's values, sorted by ``order``. Meant for results that are themselves lists."""
     value = F.col(value) if isinstance(value, str) else value

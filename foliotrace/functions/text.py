@@ -7,7 +7,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from foliotrace.functions.columns import any_of, let
+from foliotrace.functions.columns import any_of
 
 WORD = r"[\p{L}\p{N}]++"
 NUMBER = r"[0-9]++(?:,[0-9]{3})*+(?:\.[0-9]++)?"
@@ -29,24 +29,6 @@ def lower_words(text: Column | str) -> Column:
     return F.transform(words(text), lambda word: F.lower(word))
 
 
-def word_counts(text: Column | str) -> Column:
-    """``array<struct<word, count>>`` of the lower-cased words, counted within the row to spare a shuffle."""
-
-    def count_runs(ordered: Column) -> Column:
-        def entries(ends: Column) -> Column:
-            return F.transform(
-                ends,
-                lambda end, i: F.struct(
-                    F.get(ordered, end).alias("word"), (end - F.coalesce(F.get(ends, i - 1), F.lit(-1))).alias("count")
-                ),
-            )
-
-        run_ends = F.transform(ordered, lambda word, i: F.when(~word.eqNullSafe(F.get(ordered, i + 1)), i))
-        return let(F.array_compact(run_ends), entries)
-
-    return let(F.sort_array(lower_words(text)), count_runs)
-
-
 def has_words(text: Column | str) -> Column:
     """Whether the text holds any letter or digit."""
     return text_or_empty(text).rlike(WORD)

@@ -72,7 +72,7 @@ def evaluate(
 
     Rules that look for tickers need ``market``, and guidelines need ``model``.
     """
-    verdicts = with_verdicts(cases, judges, market, model, threads).select("case_id", "run_id", F.inline("verdicts"))
+    verdicts = with_verdicts(cases, judges, market, model, threads).select("case_id", "run_id", F.inline_outer("verdicts"))
     return EvaluationStore(cases.sparkSession, store_dir).save(verdicts, len(judges))
 
 
@@ -109,5 +109,5 @@ def answer_and_evaluate(
     questions = keyed.select("conv_id", "inputs").dropDuplicates(["conv_id"])
     answered = materialize(questions.join(answers, "conv_id").withColumnRenamed("conv_id", "case_id"), "answered")
     judged = with_verdicts(answered, judges, market, model, agent.threads).selectExpr("case_id AS conv_id", "verdicts")
-    verdicts = lookup_join(keyed, materialize(judged, "judged"), ["conv_id"]).select("*", F.inline("verdicts"))
+    verdicts = lookup_join(keyed, materialize(judged, "judged"), ["conv_id"]).select("*", F.inline_outer("verdicts"))
     return EvaluationStore(cases.sparkSession, store_dir).save(verdicts, len(judges)).select("*", trace_id)

@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foliotrace.operators import reports as report_ops
+from foliotrace.operators.block_search import BLOCK_ROWS
 from foliotrace.operators.embedding import DEFAULT_EMBEDDER, VECTOR, Embedder
 from foliotrace.operators.reports import CHANGE_ORDER, REPORT_COLUMNS
 from foliotrace.operators.skew import latest, lookup_join
-from foliotrace.operators.vector_search import MAX_BROADCAST_QUERIES, nearest, nearest_approx
+from foliotrace.operators.vector_search import nearest, nearest_approx
 from foliotrace.sources import schemas
 from foliotrace.sources.commits import CommitTable, MergedTable
 from foliotrace.sources.workspace import materialize
@@ -78,7 +79,7 @@ class ReportIndex:
         updates = report_ops.winning_changes(changes).join(known, "doc_id", "left").where(is_newer)
         self._entries.upsert(updates.withColumns({"needs_embedding": needs_embedding, "embedding": embedding}), token)
 
-    def search(self, queries: DataFrame, k: int = 2, exact_up_to: int = MAX_BROADCAST_QUERIES) -> DataFrame:
+    def search(self, queries: DataFrame, k: int = 2, exact_up_to: int = BLOCK_ROWS) -> DataFrame:
         """The ``k`` closest reports for each distinct ``query_text``, with ``hit_rank`` and ``score``.
 
         Up to ``exact_up_to`` queries are compared with every entry; more are searched approximately.

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from foliotrace.functions.columns import collect_in_order, let, or_zero
 from foliotrace.operators.agreement import ITEM
-from foliotrace.operators.skew import lookup_join
+from foliotrace.operators.skew import fetch_if_small, lookup_join
 from foliotrace.sources.workspace import materialize
 
 MAX_BROADCAST_EXPERTS = 100_000
@@ -31,8 +31,8 @@ def settle(labels: DataFrame, iterations: int = 10, max_broadcast: int = MAX_BRO
     item, the weights are a small vector and an iteration is one scan. With more, it is a chain of joins.
     """
     labels = materialize(labels.select(*SIDE, "reviewer"), "labels")
-    experts = labels.select("reviewer").distinct().limit(max_broadcast + 1).toArrow()
-    items = _with_vector(labels, experts, iterations) if len(experts) <= max_broadcast else _with_joins(labels, iterations)
+    experts = fetch_if_small(labels.select("reviewer").distinct(), max_broadcast)
+    items = _with_joins(labels, iterations) if experts is None else _with_vector(labels, experts, iterations)
 
     def ranked(side: Column, support: Column) -> Column:
         rank = (F.round(support, SUPPORT_DECIMALS), side["choice_no"])

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from foliotrace.functions.columns import any_of, or_empty
 from foliotrace.functions.text import numbers, sql_string, text_or_empty, words
 from foliotrace.models.calls import JudgeModel, call_each
-from foliotrace.operators.skew import spread
+from foliotrace.operators.skew import fetch_if_small, spread
 
 NO_PROBLEM = "No problem found."
 MAX_INLINE_TICKERS = 50_000
@@ -86,9 +86,9 @@ def with_tickers(featured: DataFrame, market: DataFrame, max_inline: int = MAX_I
     More are joined.
     """
     worded = featured.withColumn("all_words", F.concat("answer_words", F.flatten("result_words")))
-    listed = market.select("ticker").dropna().limit(max_inline + 1).toArrow()["ticker"].to_pylist()
-    if len(listed) <= max_inline:
-        literals = ", ".join(map(sql_string, sorted({"", *listed})))
+    listed = fetch_if_small(market.select("ticker").dropna(), max_inline)
+    if listed is not None:
+        literals = ", ".join(map(sql_string, sorted({"", *listed["ticker"].to_pylist()})))
         return worded.withColumn("tickers", F.expr(f"filter(all_words, word -> word IN ({literals}))"))
     mentioned = worded.select("case_id", F.explode(F.array_distinct("all_words")).alias("ticker"))
     found = mentioned.join(market, "ticker", "left_semi").groupBy("case_id").agg(F.collect_set("ticker").alias("tickers"))
@@ -131,7 +131,10 @@ def with_verdicts(
     model: JudgeModel | None = None,
     threads: int = 1,
 ) -> DataFrame:
-    """Add ``verdicts``, an array with each judge's ``(judge, hard, passed, rationale, call_failed)``, in one pass."""
+    """Add ``verdicts``, an array with each judge's ``(judge, hard, passed, rationale, call_failed)``, in one pass.
+
+    Unpack it with ``inline_outer``. Plain ``inline`` adds a filter that would run every judge a second time.
+    """
     rules = [judge for judge in judges if isinstance(judge, Rule)]
     if not judges or len({judge.name for judge in judges}) < len(judges):
         raise ValueError("Give at least one judge, and each under a name of its own.")

@@ -7,33 +7,33 @@ since "revenue" is in every report. So it is pruned in the manner of MaxScore (T
 
 1. The few strongest documents of each word give every query a floor that its k-th best score reaches.
 2. A query's most common words are skipped for as long as, together, they cannot lift a document to
-   that floor. Only the postings of its remaining, rarer words produce candidates.
-3. Candidates are scored on all words. What was skipped provably cannot be among the best ``k``.
+   that floor. Only its remaining, rarer words produce candidates, which are then scored on all words.
+3. A query that would still have many candidates gains nothing from joins. Those are scored in blocks.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from foliotrace.functions.columns import or_zero
-from foliotrace.functions.text import has_words, lower_words, word_counts
+from foliotrace.functions.columns import or_zero, tally
+from foliotrace.functions.text import has_words, lower_words
+from foliotrace.operators import block_search
+from foliotrace.operators.block_search import BLOCK_ROWS, SCORE_DECIMALS, best_columns
 from foliotrace.operators.reports import indexable
-from foliotrace.operators.skew import lookup_join, top_k
-from foliotrace.operators.vector_search import MAX_BROADCAST_QUERIES, SCORE_DECIMALS, best_columns
+from foliotrace.operators.skew import fetch_if_small, lookup_join, top_k
 from foliotrace.sources.workspace import materialize
 
-PRODUCTS_PER_BLOCK = 2_000_000
+CELLS_PER_MATRIX = 4_000_000
 # Lowers the floor just enough to keep whatever ties with it after rounding.
 FLOOR_MARGIN = 10.0 ** (1 - SCORE_DECIMALS)
-# Postings are joined by word and weight tier, so that a query never meets the tiers that it has ruled out.
-WEIGHT_TIERS = 32
+# Joins pay off for a query whose candidates are within this number, or within this share of the documents.
+FEW_CANDIDATES, FEW_CANDIDATES_SHARE = 100, 0.005
 # A word of weight 0 that every text is given. It supplies the hits that share no real word with the query.
 ANY_TEXT = ""
 
@@ -44,128 +44,113 @@ def search_reports(queries: DataFrame, reports: DataFrame, k: int = 2) -> DataFr
     return lookup_join(hits, reports.dropDuplicates(["doc_id"]), ["doc_id"])
 
 
-def top_documents(
-    queries: DataFrame, documents: DataFrame, k: int = 2, max_broadcast: int = MAX_BROADCAST_QUERIES
-) -> DataFrame:
+def top_documents(queries: DataFrame, documents: DataFrame, k: int = 2, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """``(query_text, hit_rank, doc_id, score)`` for ``queries(query_text)`` over ``documents(doc_id, text)``.
 
     Ties go to the least ``doc_id``. There is no threshold, so a score may be 0. Texts without words are
-    left out on both sides.
+    left out on both sides. Up to ``block_rows`` distinct queries count as a small table.
     """
-    queries = queries.select("query_text").distinct()
+    queries = queries.select("query_text").distinct().where(has_words("query_text"))
+    queries = queries.select(F.col("query_text").alias("id"), lower_words("query_text").alias("words"))
     documents = documents.where(has_words("text"))
-    few = queries.limit(max_broadcast + 1).withColumn("words", lower_words("query_text")).toArrow()
-    scored = _score_by_scan(few, documents, k) if len(few) <= max_broadcast else _score_by_joins(queries, documents, k)
-    hits = top_k(scored, ["query_text"], [F.round("score", SCORE_DECIMALS).desc(), "doc_id"], k, "hit_rank")
-    return hits.select("query_text", "hit_rank", "doc_id", "score")
-
-
-def _unit_weights(words: pa.Array, vocabulary: pa.Array) -> pd.DataFrame:
-    """``(row, word, weight)``: each text's word counts scaled to length 1, for the words of the vocabulary."""
+    documents = documents.select(F.col("doc_id").alias("id"), lower_words("text").alias("words"))
+    few = fetch_if_small(queries, block_rows)
+    if few is None:
+        hits = _search_pruned(materialize(queries, "queries"), documents, k, block_rows)
+    else:
+        schema = block_search.hit_schema(queries, documents)
+        hits = block_search.search_by_scan(few, documents, partial(_best_in_block, k=k), schema)
+    return block_search.rank_hits(hits, k).withColumnsRenamed({"query_id": "query_text", "id": "doc_id"})
+
+
+def _unit_weights(words: pa.ChunkedArray, vocabulary: pa.Array) -> list[np.ndarray]:
+    """Row, place in the vocabulary and weight of each known word, with every text's counts scaled to length 1."""
     occurrences = pa.table({"row": pc.list_parent_indices(words), "word": pc.list_flatten(words)})
-    counted = occurrences.group_by(["row", "word"], use_threads=False).aggregate([([], "count_all")])
+    counted = occurrences.group_by(["row", "word"], use_threads=False).aggregate([([], "count_all")]).sort_by("row")
     rows, counts = counted["row"].to_numpy(), counted["count_all"].to_numpy()
     weights = counts / np.sqrt(np.bincount(rows, counts**2))[rows]
-    numbered = pa.table({"row": rows, "word": pc.index_in(counted["word"], vocabulary), "weight": weights})
-    return numbered.drop_null().to_pandas()
-
-
-def _cosines(asked: pd.DataFrame, written: pd.DataFrame, shape: tuple[int, int]) -> np.ndarray:
-    """The product of two sparse matrices of unit weights, with a row per query and a column per document."""
-    both = asked.merge(written, on="word", suffixes=("_asked", ""))
-    cells, products = both["row_asked"] * shape[1] + both["row"], both["weight_asked"] * both["weight"]
-    return np.bincount(cells, products, shape[0] * shape[1]).reshape(shape)
-
-
-def _score_by_scan(queries: pa.Table, documents: DataFrame, k: int) -> DataFrame:
-    """Each query's best ``k`` within each partition of the documents."""
-    queries = queries.filter(pc.greater(pc.list_value_length(queries["words"]), 0))
-    shared = documents.sparkSession.sparkContext.broadcast(queries)
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        texts, words = (column.combine_chunks() for column in shared.value.columns)
-        vocabulary = pc.unique(pc.list_flatten(words))
-        asked = _unit_weights(words, vocabulary)
-        block_rows = 1 + PRODUCTS_PER_BLOCK // (1 + len(asked))
-        scores, ids = np.empty((len(texts), 0)), np.empty((len(texts), 0), object)
-        for block in (batch.slice(start, block_rows) for batch in batches for start in range(0, len(batch), block_rows)):
-            fresh = _cosines(asked, _unit_weights(block["words"], vocabulary), (len(texts), len(block)))
-            picks = best_columns(fresh, k)
-            # Documents come in order of id, so the hits kept so far stay on the left and win ties.
-            scores = np.hstack([scores, np.take_along_axis(fresh, picks, axis=1)])
-            ids = np.hstack([ids, block["doc_id"].to_numpy(zero_copy_only=False)[picks]])
+    known = pa.table({"row": rows, "word": pc.index_in(counted["word"], vocabulary), "weight": weights}).drop_null()
+    return [column.to_numpy() for column in known.columns]
+
+
+def _best_in_block(queries: pa.Table, documents: pa.Table, k: int) -> pa.Table:
+    """Each query's best ``k`` within a block of documents."""
+    documents = documents.sort_by("id")
+    picks, scores = np.empty((len(queries), 0), np.int64), np.empty((len(queries), 0))
+    if len(queries):
+        vocabulary = pc.unique(pc.list_flatten(queries["words"]))
+        rows, *entries = _unit_weights(queries["words"], vocabulary)
+        asked = list(zip(*(np.split(values, np.flatnonzero(np.diff(rows)) + 1) for values in entries)))
+        step = 1 + CELLS_PER_MATRIX // max(len(vocabulary), len(queries))
+        for start in range(0, len(documents), step):
+            part = documents["words"][start : start + step]
+            columns, places, weights = _unit_weights(part, vocabulary)
+            written = np.zeros((len(vocabulary), len(part)))
+            written[places, columns] = weights
+            cosines = np.array([own_weights @ written[own_places] for own_places, own_weights in asked])
+            best = best_columns(cosines, k)
+            picks, scores = np.hstack([picks, start + best]), np.hstack([scores, np.take_along_axis(cosines, best, 1)])
             kept = best_columns(scores, k)
-            scores, ids = np.take_along_axis(scores, kept, axis=1), np.take_along_axis(ids, kept, axis=1)
-        repeated = texts.take(np.arange(len(texts)).repeat(scores.shape[1]))
-        yield pa.record_batch({"query_text": repeated, "doc_id": pa.array(ids.ravel(), pa.string()), "score": scores.ravel()})
-
-    worded = documents.sortWithinPartitions("doc_id").select("doc_id", lower_words("text").alias("words"))
-    return worded.mapInArrow(search, "query_text STRING, doc_id STRING, score DOUBLE")
-
-
-def _score_by_joins(queries: DataFrame, documents: DataFrame, k: int) -> DataFrame:
-    """The scores of each query's candidates, which include its best ``k``."""
-    queries = materialize(queries.withColumn("query_id", F.md5("query_text")), "queries").where(has_words("query_text"))
-    terms = _weighted_words(queries, "query_id", "query_text").toDF("query_id", "word", "q_count", "q_length", "q_weight")
-    postings = materialize(_postings(documents, terms, k), "postings")
-
-    wanted = lookup_join(candidates(terms, postings, k), terms, ["query_id"])
-    scored = (
-        lookup_join(wanted, postings, ["doc_id", "word"])
-        .groupBy("query_id", "doc_id", "q_length", "length")
-        .agg(F.sum(F.col("q_count") * F.col("count")).alias("dot"))
-        .selectExpr("query_id", "doc_id", "dot / (q_length * length) AS score")
-    )
-    return lookup_join(scored, queries, ["query_id"])
+            picks, scores = np.take_along_axis(picks, kept, 1), np.take_along_axis(scores, kept, 1)
+    return block_search.hit_table(queries, documents, picks, scores)
 
 
-def _weighted_words(rows: DataFrame, key: str, text: str) -> DataFrame:
-    """``(key, word, count, length, weight)``, where ``weight`` is the count over the vector's ``length``."""
-    counted = rows.select(key, word_counts(text).cast("array<struct<word: string, count: bigint>>").alias("counts"))
-    squares = F.aggregate("counts.count", F.lit(0).cast("bigint"), lambda total, count: total + count * count)
-    any_text = F.struct(F.lit(ANY_TEXT).alias("word"), F.lit(0).cast("bigint").alias("count"))
-    entries = counted.withColumn("squares", squares).select(key, "squares", F.inline(F.array_append("counts", any_text)))
+def _postings(texts: DataFrame) -> DataFrame:
+    """``(id, word, weight)``, with every text's word counts scaled to length 1."""
+    counted = texts.select("id", tally("words").cast("array<struct<word: string, n: double>>").alias("counts"))
+    squares = F.aggregate("counts.n", F.lit(0.0), lambda total, n: total + n * n)
+    entries = F.array_append("counts", F.struct(F.lit(ANY_TEXT).alias("word"), F.lit(0.0).alias("n")))
     # Dividing whole numbers before taking the root makes equal weights equal to the last bit.
-    return entries.selectExpr(key, "word", "count", "sqrt(squares) AS length", "sqrt(count * count / squares) AS weight")
-
-
-def _postings(documents: DataFrame, terms: DataFrame, k: int) -> DataFrame:
-    """The documents' weights for the words in use. Of one text under many ids, only the first ``k`` can be hits."""
-    texts = documents.withColumn("print", F.sha2("text", 256))
-    weighted = _weighted_words(top_k(texts, ["print"], ["doc_id"], k, "copy_no"), "doc_id", "text")
-    return lookup_join(weighted, terms.select("word").distinct(), ["word"], "left_semi")
+    exploded = counted.withColumn("squares", squares).select("id", "squares", F.inline(entries))
+    return exploded.selectExpr("id", "word", "sqrt(n * n / squares) AS weight")
+
+
+def _search_pruned(queries: DataFrame, documents: DataFrame, k: int, block_rows: int) -> DataFrame:
+    """Scored candidates that include each query's best ``k``."""
+    # Of one text under many ids, only the first k can be hits.
+    prints = documents.withColumn("print", F.sha2(F.array_join("words", " "), 256))
+    documents = materialize(top_k(prints, ["print"], ["id"], k, "copy_no").select("id", "words"), "documents")
+    terms = _postings(queries).toDF("query_id", "word", "query_weight")
+    postings = lookup_join(_postings(documents), terms.select("word").distinct(), ["word"], "left_semi")
+    postings = materialize(postings, "postings")
+    score = F.sum(F.col("query_weight") * F.col("weight")).alias("score")
+
+    strongest = top_k(postings, ["word"], [F.desc("weight"), "id"], k, "place")
+    seeds = lookup_join(terms, strongest, ["word"]).groupBy("query_id", "id").agg(score)
+    routes = materialize(_routes(terms, postings, seeds, k), "routes")
+
+    narrow = routes.where("narrow")
+    probes = narrow.select("query_id", F.inline("probes"))
+    found = lookup_join(postings, probes, ["word"]).where("weight >= needed").select("query_id", "id")
+    candidates = seeds.join(narrow, "query_id", "left_semi").drop("score").unionByName(found).distinct()
+    matches = lookup_join(lookup_join(candidates, terms, ["query_id"]), postings, ["id", "word"])
+    hits = matches.groupBy("query_id", "id").agg(score)
+
+    broad = routes.where("NOT narrow").select(F.col("query_id").alias("id"), lower_words("query_id").alias("words"))
+    if broad.isEmpty():
+        return hits
+    return hits.unionByName(block_search.search_in_grid(broad, documents, partial(_best_in_block, k=k), block_rows))
+
+
+def _routes(terms: DataFrame, postings: DataFrame, seeds: DataFrame, k: int) -> DataFrame:
+    """Per query, the ``probes`` (a word and the weight needed on it) and whether they are ``narrow`` enough."""
+    kth_best = top_k(seeds, ["query_id"], [F.desc("score")], k, "place").groupBy("query_id")
+    floors = kth_best.agg((F.min("score") - FLOOR_MARGIN).alias("floor"))
+    statistics = postings.groupBy("word").agg(F.count("*").alias("documents"), F.max("weight").alias("best"))
 
-
-def candidates(terms: DataFrame, postings: DataFrame, k: int) -> DataFrame:
-    """The distinct ``(query_id, doc_id)`` that need scoring."""
-    strongest = top_k(postings, ["word"], [F.desc("weight"), "doc_id"], k, "place").select("word", "doc_id", "weight")
-    seeds = (
-        lookup_join(terms, strongest, ["word"])
-        .groupBy("query_id", "doc_id")
-        .agg(F.sum(F.col("q_weight") * F.col("weight")).alias("at_least"))
-    )
-    kth_best = top_k(seeds, ["query_id"], [F.desc("at_least")], k, "place").groupBy("query_id")
-    floors = kth_best.agg((F.min("at_least") - FLOOR_MARGIN).alias("floor"))
-
-    vocabulary = postings.where(F.col("word") != ANY_TEXT).groupBy("word")
-    statistics = vocabulary.agg(F.count("*").alias("documents"), F.max("weight").alias("best"))
     commonest_first = Window.partitionBy("query_id").orderBy(F.desc("documents"), "word")
     commoner_words = commonest_first.rowsBetween(Window.unboundedPreceding, -1)
-    from_commoner = or_zero(F.sum(F.col("q_weight") * F.col("best")).over(commoner_words))
-    needs = lookup_join(terms, statistics, ["word"]).join(floors, "query_id")
-    needs = needs.withColumns(
-        {
-            "place": F.row_number().over(commonest_first),
-            "needed": F.greatest((F.col("floor") - from_commoner) / F.col("q_weight"), F.lit(0.0)),
-        }
-    )
-    # The commonest word is never read: on that word alone, nothing can beat its strongest documents.
-    probes = needs.where("place > 1 AND needed <= best").select(
-        "query_id",
-        "word",
-        "needed",
-        F.explode(F.sequence(F.floor(F.col("needed") * WEIGHT_TIERS), F.floor(F.col("best") * WEIGHT_TIERS))).alias("tier"),
+    from_commoner = or_zero(F.sum(F.col("query_weight") * F.col("best")).over(commoner_words))
+    demands = {
+        "place": F.row_number().over(commonest_first),
+        "needed": F.try_divide(F.col("floor") - from_commoner, F.col("query_weight")),
+    }
+    words = lookup_join(terms, statistics, ["word"]).join(floors, "query_id").withColumns(demands)
+
+    # ANY_TEXT comes first. Nor is the second word read: on that word alone, nothing can beat its seeds.
+    is_read = F.expr("place > 2 AND needed <= best")
+    budget = F.greatest(F.max("documents") * FEW_CANDIDATES_SHARE, F.lit(FEW_CANDIDATES))
+    return words.groupBy("query_id").agg(
+        F.collect_list(F.when(is_read, F.struct("word", "needed"))).alias("probes"),
+        (F.sum(F.when(is_read, F.col("documents")).otherwise(0)) <= budget).alias("narrow"),
     )
-    tiered = postings.select("word", "doc_id", "weight", F.floor(F.col("weight") * WEIGHT_TIERS).alias("tier"))
-    found = lookup_join(tiered, probes, ["word", "tier"]).where("weight >= needed")
-    return seeds.select("query_id", "doc_id").union(found.select("query_id", "doc_id")).distinct()

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
@@ -31,6 +32,12 @@ def lookup_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
     return facts.join(lookup, ["_key_hash", *keys], how).drop("_key_hash")
 
 
+def fetch_if_small(rows: DataFrame, max_rows: int) -> pa.Table | None:
+    """All the rows, for broadcasting, if there are at most ``max_rows``. Otherwise None: take another way."""
+    fetched = rows.limit(max_rows + 1).toArrow()
+    return fetched if len(fetched) <= max_rows else None
+
+
 def top_k(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k: int, rank: str) -> DataFrame:
     """The first ``k`` rows of each group, numbered from 1 in the column ``rank``.
 

@@ -1,27 +1,25 @@
 """Top-k cosine search of a table of vectors, exact or approximate.
 
-Both sides have the columns ``id`` and ``embedding``, and hold usable vectors of one length. Spark cuts
-the work into blocks of bounded size; within a block the scores are one matrix product, of which only
-each query's best ``k`` leave the task. Results are ``(query_id, hit_rank, id, score)``.
+Both sides have the columns ``id`` and ``embedding``, and hold usable vectors of one length. Results are
+``(query_id, hit_rank, id, score)``.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructType
 
+from foliotrace.operators import block_search
+from foliotrace.operators.block_search import BLOCK_ROWS, best_columns, each_of, one_of, rank_hits
 from foliotrace.operators.embedding import to_lists, to_matrix, unit_rows
-from foliotrace.operators.skew import lookup_join, top_k
+from foliotrace.operators.skew import fetch_if_small, lookup_join
 from foliotrace.sources.workspace import materialize
 
-SCORE_DECIMALS = 9
-MAX_BROADCAST_QUERIES = 8_192
 QUERIES_PER_PRODUCT = 512
 MAX_DIRECTIONS = 64
 
@@ -32,27 +30,17 @@ def usable(vectors: DataFrame, dimension: int) -> DataFrame:
     return vectors.where((F.size("embedding") == dimension) & finite & F.exists("embedding", lambda x: x != 0))
 
 
-def nearest(queries: DataFrame, index: DataFrame, k: int = 2, block_rows: int = MAX_BROADCAST_QUERIES) -> DataFrame:
+def nearest(queries: DataFrame, index: DataFrame, k: int = 2, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """The exact ``k`` closest vectors for each query; ties go to the least id.
 
     Up to ``block_rows`` queries are broadcast, and the index is scanned once where it lies. More are
     handled block by block, at a cost that grows with both sides; ``nearest_approx`` avoids that.
     """
     queries, index = queries.select("id", "embedding"), index.select("id", "embedding")
-    few = queries.limit(block_rows + 1).toArrow()
-    if len(few) > block_rows:
-        query_blocks, index_blocks = (max(1, math.ceil(side.count() / block_rows)) for side in (queries, index))
-        queries = queries.select("*", _one_of(query_blocks).alias("row"), _each_of(index_blocks).alias("column"))
-        index = index.select("*", _each_of(query_blocks).alias("row"), _one_of(index_blocks).alias("column"))
-        return _rank(_search_blocks(queries, index, ["row", "column"], k), k)
-
-    shared = index.sparkSession.sparkContext.broadcast(few)
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from _best_in_block(shared.value, pa.table(batch), k).to_batches()
-
-    return _rank(index.mapInArrow(search, _hit_schema(queries, index)), k)
+    few, search = fetch_if_small(queries, block_rows), partial(_best_in_block, k=k)
+    if few is None:
+        return rank_hits(block_search.search_in_grid(queries, index, search, block_rows), k)
+    return rank_hits(block_search.search_by_scan(few, index, search, block_search.hit_schema(queries, index)), k)
 
 
 def nearest_approx(
@@ -75,22 +63,15 @@ def nearest_approx(
     blocks = indexed.groupBy(*bucket).agg(F.ceil(F.count("*") / (4 * bucket_rows)).alias("columns"))
     demand = asking.groupBy(*bucket).agg(F.ceil(F.count("*") / (4 * bucket_rows)).alias("asking"))
     grid = blocks.join(demand, bucket).withColumn("rows", F.ceil(F.col("asking") / F.col("columns")))
-    placed = ["id", "embedding", *bucket, _one_of(F.col("columns"), "table").alias("column")]
-    asking = lookup_join(asking, grid, bucket).select(*placed, _one_of(F.col("rows")).alias("row"))
-    indexed = lookup_join(indexed, grid, bucket).select(*placed, _each_of(F.col("rows")).alias("row"))
+    placed = ["id", "embedding", *bucket, one_of(F.col("columns"), "table").alias("column")]
+    asking = lookup_join(asking, grid, bucket).select(*placed, one_of(F.col("rows")).alias("row"))
+    indexed = lookup_join(indexed, grid, bucket).select(*placed, each_of(F.col("rows")).alias("row"))
 
-    hits = _search_blocks(asking, indexed, [*bucket, "column", "row"], k + 1 if queries is None else k)
+    search = partial(_best_in_block, k=k + 1 if queries is None else k)
+    hits = block_search.search_in_blocks(asking, indexed, [*bucket, "column", "row"], search)
     hits = hits.where(F.col("query_id") != F.col("id")) if queries is None else hits
     # A query has at most (tables + 1) * (k + 1) hits by now, so it is safe to gather them by query.
-    return _rank(hits.repartition("query_id").groupBy("query_id", "id").agg(F.max("score").alias("score")), k)
-
-
-def _one_of(blocks: Column | int, *salt: str) -> Column:
-    return F.pmod(F.xxhash64("id", *salt), F.lit(blocks))
-
-
-def _each_of(blocks: Column | int) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(blocks).cast("bigint") - 1))
+    return rank_hits(hits.repartition("query_id").groupBy("query_id", "id").agg(F.max("score").alias("score")), k)
 
 
 def _in_buckets(vectors: DataFrame, buckets: int, tables: int, seed: int) -> DataFrame:
@@ -113,30 +94,6 @@ def _in_buckets(vectors: DataFrame, buckets: int, tables: int, seed: int) -> Dat
     return materialize(hashed, "buckets").select("id", "embedding", F.posexplode("buckets").alias("table", "bucket"))
 
 
-def _hit_schema(queries: DataFrame, index: DataFrame) -> StructType:
-    ids = StructType().add("query_id", queries.schema["id"].dataType).add("id", index.schema["id"].dataType)
-    return ids.add("score", DoubleType())
-
-
-def _search_blocks(queries: DataFrame, index: DataFrame, block: Sequence[str], k: int) -> DataFrame:
-    def search(block_queries: pa.Table, block_index: pa.Table) -> pa.Table:
-        return _best_in_block(block_queries, block_index, k)
-
-    # Renaming gives each side columns of its own, also when both come from one table.
-    sides = [side.toDF(*side.columns).groupBy(*block) for side in (queries, index)]
-    return sides[0].cogroup(sides[1]).applyInArrow(search, _hit_schema(queries, index))
-
-
-def best_columns(scores: np.ndarray, k: int) -> np.ndarray:
-    """For each row, the columns of its ``k`` best rounded scores. Of equals, the leftmost comes first."""
-    remaining, rows = scores.round(SCORE_DECIMALS), np.arange(len(scores))
-    picks = np.empty((len(scores), min(k, scores.shape[1])), np.int64)
-    for place in range(picks.shape[1]):
-        picks[:, place] = remaining.argmax(axis=1)
-        remaining[rows, picks[:, place]] = -np.inf
-    return picks
-
-
 def _best_in_block(queries: pa.Table, index: pa.Table, k: int) -> pa.Table:
     """Each query's best ``k`` within a block of the index."""
     k, index = min(k, len(index)), index.sort_by("id")
@@ -148,10 +105,4 @@ def _best_in_block(queries: pa.Table, index: pa.Table, k: int) -> pa.Table:
             picks[part] = best_columns(asked[part] @ candidates.T, k)
             # Unlike the matrix product, this sum does not vary in its last bits with the block's shape.
             scores[part] = (asked[part, None] * candidates[picks[part]]).sum(axis=2)
-    query_ids = queries["id"].take(np.arange(len(queries)).repeat(k))
-    return pa.table({"query_id": query_ids, "id": index["id"].take(picks.ravel()), "score": scores.ravel()})
-
-
-def _rank(hits: DataFrame, k: int) -> DataFrame:
-    ranked = top_k(hits, ["query_id"], [F.round("score", SCORE_DECIMALS).desc(), "id"], k, "hit_rank")
-    return ranked.select("query_id", "hit_rank", "id", "score")
+    return block_search.hit_table(queries, index, picks, scores)
