@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from foliotrace.functions.columns import length_of, or_empty, or_zero
 from foliotrace.functions.text import preview, text_or_empty
 from foliotrace.functions.times import millis_between
-from foliotrace.operators.skew import scan_in_order
+from foliotrace.operators.running import scan_in_order
 
 INPUT_NODE = "input"
 SYSTEM_PROMPT = "You are a careful portfolio analyst."

@@ -41,7 +41,8 @@ ANY_TEXT = ""
 def search_reports(queries: DataFrame, reports: DataFrame, k: int = 2) -> DataFrame:
     """The ``k`` best reports for each distinct ``query_text``, with ``hit_rank``, ``score`` and their columns."""
     hits = top_documents(queries, indexable(reports).selectExpr("doc_id", "indexed_doc AS text"), k)
-    return lookup_join(hits, reports.dropDuplicates(["doc_id"]), ["doc_id"])
+    found = lookup_join(reports, hits.select("doc_id").distinct(), ["doc_id"], "left_semi")
+    return lookup_join(hits, found.dropDuplicates(["doc_id"]), ["doc_id"])
 
 
 def top_documents(queries: DataFrame, documents: DataFrame, k: int = 2, block_rows: int = BLOCK_ROWS) -> DataFrame:

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from foliotrace.functions.columns import entries, or_empty, or_zero
 from foliotrace.functions.text import text_or_empty
+from foliotrace.operators.running import scan_in_order
 from foliotrace.operators.runs import label_traces
-from foliotrace.operators.skew import lookup_join, scan_in_order
+from foliotrace.operators.skew import lookup_join
 from foliotrace.operators.spans import TOOL, is_type, tool_sequences
 from foliotrace.operators.verdicts import ASSESSMENT_ORDER
 
@@ -112,12 +113,12 @@ def session_traces(sessions: DataFrame, traces: DataFrame, assessments: DataFram
     said = F.struct("assessment_id", "source_type", "source_id", "criterion", "rating", "rationale")
     history = F.sort_array(F.collect_set(F.struct(*ASSESSMENT_ORDER, said.alias("said"))))["said"]
     attached = _of_queued_traces(assessments, items).groupBy("trace_id").agg(history.alias("history"))
-    details = traces.select("trace_id", "timestamp_ms").join(attached, "trace_id", "left")
     listed = or_empty("history")
 
     def count_by(source_type: str) -> Column:
         return F.size(F.filter(listed, lambda entry: entry["source_type"] == source_type)).alias(f"n_{source_type}")
 
-    return lookup_join(items, details, ["trace_id"]).select(
-        "run_id", "trace_id", "timestamp_ms", count_by("human"), count_by("model"), listed.alias("assessment_list")
+    details = traces.join(attached, "trace_id", "left").select(
+        "trace_id", "timestamp_ms", count_by("human"), count_by("model"), listed.alias("assessment_list")
     )
+    return lookup_join(items, details, ["trace_id"]).select("run_id", *details.columns)

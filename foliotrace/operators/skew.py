@@ -1,22 +1,15 @@
-"""Joins, rankings and running values that stay parallel when one key holds a large share of the rows."""
+"""Joins and rankings that stay parallel when one key holds a large share of the rows."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
-from foliotrace.functions.columns import let
 from foliotrace.sources.workspace import size_on_disk
 
-ROWS_PER_SLICE_SETTING = "spark.foliotrace.rowsPerSlice"
-ROWS_PER_SLICE = 40_000
-MAX_SLICES = 4_096
-MIN_SLICES_PER_HOT_GROUP = 4
-WHOLE_GROUP = -1
 SMALL_BYTES_PER_CORE = 16 << 20
 
 
@@ -53,110 +46,6 @@ def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFr
     return top_k(rows, keys, [F.desc(name) for name in order], 1, "_place").drop("_place")
 
 
-def scan_in_order(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    *,
-    sums: Mapping[str, Column] | None = None,
-    least: Mapping[str, Column] | None = None,
-    previous: Mapping[str, Column] | None = None,
-    distinct: bool = False,
-    sample_from: DataFrame | None = None,
-) -> DataFrame:
-    """Add running values over each group in ascending ``order``, like a window but for groups of any size.
-
-    ``sums`` and ``least`` include the current row. ``previous`` is the last non-null value before it.
-    With ``distinct``, repeated rows count once. ``order`` must tell a group's rows apart.
-
-    A window handles each group in one task. So a sample is taken first, and any group that it shows to be
-    hot is cut into ranges of ``order``. Each range gets its own window and is then corrected by what
-    the ranges before it add up to. ``sample_from`` is a table that is cheaper to sample than ``rows``;
-    it needs the leading columns of ``keys`` and of ``order``. The sample never affects the result.
-    """
-    sums, least, previous = sums or {}, least or {}, previous or {}
-    slice_no = _slice_number(rows if sample_from is None else sample_from, keys, order)
-    if slice_no is None:
-        # No key is hot, so one shuffle by key serves both the removal of repeats and the window.
-        rows = rows.repartition(*keys).distinct() if distinct else rows
-        return rows.withColumns(_running_values(keys, order, sums, least, previous, Window.currentRow))
-
-    which = F.struct(F.struct(*keys).alias("group"), slice_no.alias("number"))
-    rows = (rows.distinct() if distinct else rows).withColumn("_slice", which)
-    position = F.struct(*order)
-    slices = (
-        rows.where(F.col("_slice.number") != WHOLE_GROUP)
-        .groupBy("_slice")
-        .agg(
-            *(F.sum(value).alias(name) for name, value in sums.items()),
-            *(F.min(value).alias(name) for name, value in least.items()),
-            *(F.max_by(value, F.when(value.isNotNull(), position)).alias(name) for name, value in previous.items()),
-        )
-    )
-    per_slice = ({name: F.col(name) for name in values} for values in (sums, least, previous))
-    earlier = _running_values(["_slice.group"], ["_slice.number"], *per_slice, last_row=-1)
-    carried = slices.select("_slice", F.struct(*(value.alias(name) for name, value in earlier.items())).alias("_carry"))
-
-    within = _running_values(["_slice"], order, sums, least, previous, Window.currentRow)
-    carry = F.col("_carry")
-    corrected = {
-        **{name: F.coalesce(F.col(name) + carry[name], name, carry[name]) for name in sums},
-        **{name: F.least(name, carry[name]) for name in least},
-        **{name: F.coalesce(name, carry[name]) for name in previous},
-    }
-    return rows.withColumns(within).join(carried, "_slice", "left").withColumns(corrected).drop("_slice", "_carry")
-
-
-def _running_values(
-    keys: Sequence[str],
-    order: Sequence[str],
-    sums: Mapping[str, Column],
-    least: Mapping[str, Column],
-    previous: Mapping[str, Column],
-    last_row: int,
-) -> dict[str, Column]:
-    window = Window.partitionBy(*keys).orderBy(*order)
-    so_far = window.rowsBetween(Window.unboundedPreceding, last_row)
-    before = window.rowsBetween(Window.unboundedPreceding, -1)
-    return {
-        **{name: F.sum(value).over(so_far) for name, value in sums.items()},
-        **{name: F.min(value).over(so_far) for name, value in least.items()},
-        **{name: F.last(value, ignorenulls=True).over(before) for name, value in previous.items()},
-    }
-
-
-def _slice_number(source: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Column | None:
-    """A number that rises with ``order`` inside hot groups and is ``WHOLE_GROUP`` elsewhere; None if none is hot.
-
-    Sampled rows serve as the cuts. There are at most ``MAX_SLICES`` of them however large the table,
-    so they fit in the plan as a constant, and each row finds its range by binary search.
-    """
-    rows_per_slice = int(source.sparkSession.conf.get(ROWS_PER_SLICE_SETTING, str(ROWS_PER_SLICE)))
-    keys, order = ([name for name in names if name in source.columns] for names in (keys, order))
-    group = F.xxhash64(*keys)
-    point = F.struct(group.alias("_group"), *order)
-    sample = source.sample(1 / rows_per_slice, seed=0).select(point.alias("point"), F.rand(1).alias("draw"))
-    groups = sample.orderBy("draw").limit(MAX_SLICES).groupBy("point._group").agg(F.collect_list("point").alias("points"))
-    points = F.flatten(F.collect_list(F.when(F.size("points") >= MIN_SLICES_PER_HOT_GROUP, F.col("points"))))
-    n_cuts, cuts_as_json = groups.agg(F.size(points), F.to_json(points)).first()
-    if not n_cuts:
-        return None
-    cuts = F.sort_array(F.from_json(F.lit(cuts_as_json), ArrayType(sample.schema["point"].dataType)))
-    steps = F.lit([2**power for power in reversed(range(n_cuts.bit_length()))])
-
-    def search(row: Column) -> Column:
-        def advance(passed: Column, step: Column) -> Column:
-            return F.when(F.get(cuts, passed + step - 1) <= row, passed + step).otherwise(passed)
-
-        def only_in_hot_groups(passed: Column) -> Column:
-            has_cuts = row["_group"].isin(F.get(cuts, passed - 1)["_group"], F.get(cuts, passed)["_group"])
-            return F.when(has_cuts, passed).otherwise(WHOLE_GROUP)
-
-        return F.aggregate(steps, F.lit(0), advance, only_in_hot_groups)
-
-    return let(point, search)
-
-
 def spread(rows: DataFrame) -> DataFrame:
     """Give every core a share of costly per-row work if the rows come from a few small files.
 

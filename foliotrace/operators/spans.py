@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from foliotrace.functions.columns import or_zero
 from foliotrace.functions.payloads import string_at
 from foliotrace.functions.times import add_millis, millis_between
-from foliotrace.operators.skew import lookup_join, scan_in_order
+from foliotrace.operators.running import scan_in_order
+from foliotrace.operators.skew import lookup_join
 
 LLM, TOOL = "LLM", "TOOL"
 STEP_SEPARATOR = " > "

@@ -9,6 +9,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from foliotrace.functions.columns import or_zero
 from foliotrace.functions.payloads import string_at
 from foliotrace.operators import portfolio
 from foliotrace.operators.lexical_search import search_reports
@@ -95,13 +96,13 @@ def answer_calls(checked: DataFrame, tools: Sequence[Tool]) -> DataFrame:
     if results:
         found = lookup_join(checked, reduce(DataFrame.unionByName, results), ["tool_name", "argument"], "left")
     else:
-        found = checked.withColumn("rows", F.lit(None).cast("array<string>"))
-    rows, status = F.coalesce("rows", F.array()), F.col("status")
-    error = F.coalesce(*(F.when(status == kind, text) for kind, text in ERRORS.items()))
+        found = checked.withColumns({"n_rows": F.lit(None).cast("bigint"), "rows": F.lit(None).cast("string")})
+    status = F.col("status")
+    errors = (F.when(status == kind, text) for kind, text in ERRORS.items())
     return found.select(
         *checked.columns,
-        F.when(status == "ok", F.size(rows).cast("bigint")).alias("result_rows"),
-        F.coalesce(error, F.concat(F.lit("["), F.array_join(rows, ","), F.lit("]"))).alias("content"),
+        F.when(status == "ok", or_zero("n_rows")).alias("result_rows"),
+        F.coalesce(*errors, "rows", F.lit("[]")).alias("content"),
     )
 
 
@@ -110,5 +111,6 @@ def _results(checked: DataFrame, tool: Tool) -> DataFrame:
     arguments = checked.where(F.col("tool_name") == tool.name).select("argument").dropna().distinct()
     result = tool.run(arguments)
     row = F.to_json(F.struct(*result.drop("argument").columns), {"ignoreNullFields": "false"})
-    gathered = result.groupBy("argument").agg(F.sort_array(F.collect_list(row)).alias("rows"))
+    rows = F.concat(F.lit("["), F.array_join(F.sort_array(F.collect_list(row)), ","), F.lit("]"))
+    gathered = result.groupBy("argument").agg(F.count("*").alias("n_rows"), rows.alias("rows"))
     return gathered.withColumn("tool_name", F.lit(tool.name))

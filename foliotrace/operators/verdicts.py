@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from foliotrace.functions.columns import count_true
 from foliotrace.operators.judges import HARD_JUDGE_NAMES, JUDGE_NAMES
-from foliotrace.operators.skew import latest, lookup_join, scan_in_order
+from foliotrace.operators.running import scan_in_order
+from foliotrace.operators.skew import latest
 from foliotrace.operators.spans import distinct_spans, tool_sequences, total_tokens
 
 ASSESSMENT_ORDER = ("created_at", "assessment_id")
@@ -98,12 +99,15 @@ def quality_by_tool_sequence(assessments: DataFrame, spans: DataFrame) -> DataFr
     """Pass rate and mean token cost per sequence of tools and judge, which shows the routes that go badly."""
     usage = distinct_spans(spans.where(F.col("tokens").isNotNull()), "tokens").groupBy("trace_id").agg(total_tokens())
     routes = tool_sequences(spans).join(usage, "trace_id", "left").fillna({"tokens": 0})
+    # Counting first means that a trace judged in many runs meets its sequence once per judge.
+    judged = latest_verdicts(assessments).groupBy("trace_id", "judge")
+    judged = judged.agg(F.count("*").alias("n"), F.count_if(_rated("pass")).alias("passes"))
     return (
-        lookup_join(latest_verdicts(assessments), routes, ["trace_id"])
+        judged.join(routes, "trace_id")
         .groupBy("tool_sequence", "judge")
         .agg(
-            F.count("*").alias("verdicts"),
-            (F.count_if(_rated("pass")) / F.count("*")).alias("pass_rate"),
-            (F.sum("tokens") / F.count("*")).alias("mean_tokens"),
+            F.sum("n").alias("verdicts"),
+            F.expr("sum(passes) / sum(n) AS pass_rate"),
+            F.expr("sum(tokens * n) / sum(n) AS mean_tokens"),
         )
     )

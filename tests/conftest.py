@@ -6,8 +6,8 @@ from pathlib import Path
 import pytest
 
 from foliotrace.session import build_session
-
-TABLE_FOLDERS = ("sf0.01", "odd")
+from tests.awkward_tables import TABLES
+from tests.support import write_tables
 
 
 @pytest.fixture(scope="session")
@@ -15,6 +15,8 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
+        # The tables are tiny, so the quick compiler pays off and the optimising one never does.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         # A zone that is off UTC by a fraction of an hour exposes any result that leans on it.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
@@ -30,10 +32,16 @@ def data_root():
     return Path(os.environ["TEST_DATA_DIR"])
 
 
-@pytest.fixture(scope="session", params=TABLE_FOLDERS)
-def data_dir(request, data_root):
-    """The sample tables, and then their copy with extra nulls and repeats, where that exists."""
-    folder = data_root / request.param
-    if request.param == "odd" and not folder.exists():
-        pytest.skip("no tables with odd rows")
-    return str(folder)
+@pytest.fixture(scope="session")
+def sample_dir(data_root):
+    return str(data_root / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("awkward"), **TABLES)
+
+
+@pytest.fixture(params=["sample", "awkward"])
+def data_dir(request):
+    return request.getfixturevalue(f"{request.param}_dir")

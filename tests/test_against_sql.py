@@ -1,4 +1,4 @@
-"""Every query that SQL can state gives the same columns, types and rows as DuckDB on the sample tables."""
+"""Every query that SQL can state gives the same columns, types and rows as DuckDB, on ordinary and odd rows."""
 
 import pytest
 
