@@ -46,8 +46,8 @@ def compact_json(payload: Column, path: str) -> Column:
     ``get_json_object`` keeps the key order but writes emoji as escaped surrogate pairs. Escaping
     everything else once more and decoding the lot as a JSON string restores just those.
     """
-    written = F.replace(F.get_json_object(payload, path), F.lit("\\\\"), F.lit(r"\\"))
-    protected = F.replace(F.regexp_replace(written, r"\\(?!u005C|uD[89A-F])", r"\\u005C"), F.lit('"'), F.lit(r"\""))
+    doubled = F.regexp_replace(F.get_json_object(payload, path), r"(\\\\|\\(?!uD[89A-F]))", "$1$1")
+    protected = F.replace(doubled, F.lit('"'), F.lit('\\"'))
     return F.try_parse_json(F.concat(F.lit('"'), protected, F.lit('"'))).cast("string")
 
 

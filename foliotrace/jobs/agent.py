@@ -91,7 +91,9 @@ class Transcript:
         written = self.turns.read().selectExpr(
             "conv_id", "turn", "0 AS call_no", "'assistant' AS role", "content", "tool_calls"
         )
-        replied = self.tool_exchanges().selectExpr("conv_id", "turn", "call_no", "'tool' AS role", "content", "tool_call_id")
+        replied = self.tool_exchanges().selectExpr(
+            "conv_id", "turn", "call_no", "'tool' AS role", "content", "tool_call_id"
+        )
         return written.unionByName(replied, allowMissingColumns=True)
 
 
@@ -109,14 +111,16 @@ def run_conversations(conversations: DataFrame, agent: Agent, work_dir: str) ->
 
     for turn in range(1, agent.max_turns + 1):
         token = f"turn{turn}"
-        written = transcript.turns.append(_model_turn(waiting, n_waiting, transcript.replies.read(), agent, turn), token)
+        messages = _model_turn(waiting, n_waiting, transcript.replies.read(), agent, turn)
+        written = transcript.turns.append(messages, token)
         calling = written.where(F.size("tool_calls") > 0)
         uses = (F.bool_or(F.array_contains("tool_calls.name", tool.name)) for tool in agent.tools)
         n_waiting, *used = calling.agg(F.count("*"), *uses).first()
         if not n_waiting:
             break
         if transcript.replies.rows_of(token) is None:
-            new_calls = transcript.replies.unseen(_calls(calling).select("call_key", "tool_name", "arguments").distinct())
+            different_calls = _calls(calling).select("call_key", "tool_name", "arguments").distinct()
+            new_calls = transcript.replies.unseen(different_calls)
             tools_called = [tool for tool, is_used in zip(agent.tools, used) if is_used]
             transcript.replies.append(_timed(answer_calls(check_calls(new_calls, agent.tools), tools_called)), token)
         message = F.struct(F.lit("assistant").alias("role"), "content", "tool_calls")
@@ -133,7 +137,8 @@ def run_questions(rows: DataFrame, question: str, agent: Agent, work_dir: str) -
     """Answer each distinct question in the named column once. A null question counts as empty."""
     asked = F.array(F.struct(F.lit("user").alias("role"), F.col("text").alias("content")))
     questions = rows.select(text_or_empty(question).alias("text")).distinct()
-    return run_conversations(questions.select(question_id("text").alias("conv_id"), asked.alias("messages")), agent, work_dir)
+    conversations = questions.select(question_id("text").alias("conv_id"), asked.alias("messages"))
+    return run_conversations(conversations, agent, work_dir)
 
 
 def answer_cases(cases: DataFrame, agent: Agent, work_dir: str) -> DataFrame:
@@ -198,7 +203,8 @@ def _model_turn(waiting: DataFrame, n_waiting: int, replies: DataFrame, agent: A
     def write_messages(batch: pa.Table, batch_replies: list[dict]) -> pa.Table:
         known = {(reply["tool_name"], reply["arguments"]): reply["content"] for reply in batch_replies}
         rows = batch.to_pylist()
-        outcomes = call_each(lambda row: _checked(model(_prompt(system_prompt, row["history"], known), offered)), rows, threads)
+        prompts = (_prompt(system_prompt, row["history"], known) for row in rows)
+        outcomes = call_each(lambda prompt: _checked(model(prompt, offered)), prompts, threads)
         for row, outcome in zip(rows, outcomes):
             row.update(outcome._asdict(), turn=turn, **(outcome.result or {"tool_calls": []}))
         return pa.Table.from_pylist(rows, arrow_schema)

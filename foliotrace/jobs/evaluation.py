@@ -72,7 +72,8 @@ def evaluate(
 
     Rules that look for tickers need ``market``, and guidelines need ``model``.
     """
-    verdicts = with_verdicts(cases, judges, market, model, threads).select("case_id", "run_id", F.inline_outer("verdicts"))
+    judged = with_verdicts(cases, judges, market, model, threads)
+    verdicts = judged.select("case_id", "run_id", F.inline_outer("verdicts"))
     return EvaluationStore(cases.sparkSession, store_dir).save(verdicts, len(judges))
 
 

@@ -35,7 +35,8 @@ REWRITE_INSTRUCTION = (
 def _phrases(text: str) -> Column:
     def runs(words: Column) -> Column:
         windows = F.transform(words, lambda _word, i: F.slice(words, i + 1, WORDS_PER_PHRASE))
-        return F.transform(F.filter(windows, lambda run: F.size(run) == WORDS_PER_PHRASE), lambda run: F.array_join(run, " "))
+        full = F.filter(windows, lambda run: F.size(run) == WORDS_PER_PHRASE)
+        return F.transform(full, lambda run: F.array_join(run, " "))
 
     return F.array_distinct(let(lower_words(text), runs))
 
@@ -88,11 +89,13 @@ def _rewritten(text: Column, writer: ChatModel) -> Column:
     """The text in the model's words, or as it is if the model gives none."""
 
     def ask(draft: str) -> str | None:
-        return writer([{"role": "system", "content": REWRITE_INSTRUCTION}, {"role": "user", "content": draft}], [])["content"]
+        prompt = [{"role": "system", "content": REWRITE_INSTRUCTION}, {"role": "user", "content": draft}]
+        return writer(prompt, [])["content"]
 
     def rewrite(column: pa.Array) -> pa.Array:
         drafts = column.to_pylist()
-        return pa.array([outcome.result or draft for outcome, draft in zip(call_each(ask, drafts), drafts)], pa.string())
+        outcomes = call_each(ask, drafts)
+        return pa.array([outcome.result or draft for outcome, draft in zip(outcomes, drafts)], pa.string())
 
     return F.arrow_udf(rewrite, "string").asNondeterministic()(text)
 
@@ -115,10 +118,12 @@ def revise_guidelines(
     age = examples.agg(F.max("timestamp_ms")).scalar() - F.col("timestamp_ms")
     examples = examples.withColumn("held_out", age < holdout_days * MILLIS_PER_DAY)
 
-    texts = spark.createDataFrame(pa.table({"judge": [g.name for g in guidelines], "guideline": [g.text for g in guidelines]}))
+    listed = pa.Table.from_pylist([{"judge": guideline.name, "guideline": guideline.text} for guideline in guidelines])
+    texts = spark.createDataFrame(listed)
     revised = texts.join(telling_phrases(examples.where("NOT held_out")), "judge", "left")
     revised = revised.withColumns({name: or_empty(name) for name in ("fail_on", "pass_on")})
-    revised = revised.withColumn("revised_guideline", _rewritten(_amended_text(), writer) if writer else _amended_text())
+    new_text = _rewritten(_amended_text(), writer) if writer else _amended_text()
+    revised = revised.withColumn("revised_guideline", new_text)
     revised = replace_table(revised, f"{store_dir}/guidelines")
 
     if judge_model:

@@ -119,9 +119,10 @@ def open_sessions(
 def fill_queues(sessions: DataFrame, traces: DataFrame, store_dir: str, k: int = review.QUEUE_LENGTH) -> DataFrame:
     """Queue, behind each session's own traces, the ``k`` newest from before it began. None is queued twice."""
     picked = replace_table(review.newest_at_start(sessions, traces, k), f"{store_dir}/picked")
-    earlier = sessions.select("run_id", F.posexplode("trace_ids")).selectExpr("run_id", "col AS trace_id", "pos + 1 AS queue_no")
-    lengths = sessions.select("run_id", F.size("trace_ids").alias("ahead"))
-    added = picked.where("added").join(lengths, "run_id").selectExpr("run_id", "trace_id", "ahead + queue_no AS queue_no")
+    earlier = sessions.select("run_id", F.posexplode("trace_ids").alias("position", "trace_id"))
+    earlier = earlier.selectExpr("run_id", "trace_id", "position + 1 AS queue_no")
+    added = picked.where("added").join(sessions.selectExpr("run_id", "size(trace_ids) AS ahead"), "run_id")
+    added = added.selectExpr("run_id", "trace_id", "ahead + queue_no AS queue_no")
     items = ReviewStore(sessions.sparkSession, store_dir).items
     items.append(items.unseen(earlier.unionByName(added)))
     return picked

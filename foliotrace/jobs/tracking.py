@@ -44,7 +44,7 @@ class RunStore:
 class TraceStore:
     """Runs, traces and spans under one folder, in the layouts that the trace operators read.
 
-    A very long tool output is stored once in ``long_outputs``, and each of its spans holds a reference.
+    A very long tool output is stored once in ``long_outputs``, and each of its spans holds a pointer.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -56,7 +56,7 @@ class TraceStore:
         self.long_outputs = KeyedLog(spark, f"{path}/long_outputs", "outputs STRING, content STRING", ["outputs"])
 
     def spans_in_full(self) -> DataFrame:
-        """The spans, with every reference replaced by the output that it stands for."""
+        """The spans, with every pointer replaced by the output that it stands for."""
         spans = lookup_join(self.spans.read(), self.long_outputs.read(), ["outputs"], "left")
         return spans.withColumn("outputs", F.coalesce("content", "outputs")).select(*self.spans.schema.names)
 
@@ -67,7 +67,7 @@ class TraceStore:
         """
         transcript = run_questions(requests, "query", agent, f"{self.path}/transcripts")
         keyed = requests.withColumn("conv_id", question_id("query"))
-        long_replies = transcript.replies.read().select(_reference().alias("outputs"), "content").dropna()
+        long_replies = transcript.replies.read().select(_pointer().alias("outputs"), "content").dropna()
         run_together(
             requests.sparkSession,
             lambda: self.long_outputs.append_new(long_replies),
@@ -77,10 +77,10 @@ class TraceStore:
         return transcript
 
 
-def _reference() -> Column:
+def _pointer() -> Column:
     """What stands in for a reply's ``content`` in a span; null if it is short enough to stand there itself."""
-    reference = F.to_json(F.struct(F.sha2("content", 256).alias("long_output")))
-    return F.when(F.octet_length("content") > MAX_INLINE_OUTPUT_BYTES, reference)
+    pointer = F.to_json(F.struct(F.sha2("content", 256).alias("long_output")))
+    return F.when(F.octet_length("content") > MAX_INLINE_OUTPUT_BYTES, pointer)
 
 
 def _traces(requests: DataFrame, transcript: Transcript) -> DataFrame:
@@ -104,7 +104,7 @@ def _spans(requests: DataFrame, transcript: Transcript) -> DataFrame:
         "to_json(history) AS inputs",
         "to_json(struct(content, tool_calls, error)) AS outputs",
     )
-    tool_calls = transcript.tool_exchanges(content=F.coalesce(_reference(), "content")).selectExpr(
+    tool_calls = transcript.tool_exchanges(content=F.coalesce(_pointer(), "content")).selectExpr(
         *shared,
         "call_no",
         f"'{TOOL}' AS span_type",
@@ -117,7 +117,8 @@ def _spans(requests: DataFrame, transcript: Transcript) -> DataFrame:
     def span_id(call_no: Column) -> Column:
         return F.format_string("%04d.%06d", "turn", call_no)
 
-    steps = lookup_join(requests.select("conv_id", "trace_id", "run_id"), model_calls.unionByName(tool_calls), ["conv_id"])
+    owners = requests.select("conv_id", "trace_id", "run_id")
+    steps = lookup_join(owners, model_calls.unionByName(tool_calls), ["conv_id"])
     return steps.withColumns(
         {
             "span_id": span_id(F.col("call_no")),

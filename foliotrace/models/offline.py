@@ -82,8 +82,9 @@ class KeywordAnalyst(_ReplyReader):
             if re.search("earnings|revenue|guidance|quarter", question.lower()):
                 requests.append((SEARCH_TOOL, {"query": question}))
         elif turn == 2:
-            sizes = ((client, row["total_positions"]) for client, reply in zip(clients, replies) for row in self.rows(reply))
-            requests += [(SUMMARY_TOOL, {"client_id": client}) for client, size in sizes if size <= READABLE_POSITIONS]
+            for client, rating in zip(clients, replies):
+                if any(row["total_positions"] <= READABLE_POSITIONS for row in self.rows(rating)):
+                    requests.append((SUMMARY_TOOL, {"client_id": client}))
         if requests:
             return _call(turn, requests)
         if replies:

@@ -46,10 +46,14 @@ def paired_verdicts(labels: DataFrame, assessments: DataFrame, pairings: Sequenc
         )
         for pairing in pairings
     )
-    decided = labels.where(F.col("criterion").isin([p.question for p in pairings]) & ~F.col("rating").isin(*ABSTENTIONS))
+    judges, questions, _ = zip(*pairings)
+    decided = labels.where(F.col("criterion").isin(*questions) & ~F.col("rating").isin(*ABSTENTIONS))
     opinions = decided.select("trace_id", F.inline(F.array_compact(F.array(*readings))))
-    verdicts = latest_verdicts(assessments.where(F.col("criterion").isin([p.judge for p in pairings])), ["trace_id"])
-    verdicts = verdicts.where("rating IN ('pass', 'fail')").selectExpr("trace_id", "judge", "rating = 'pass' AS judge_passed")
+    verdicts = (
+        latest_verdicts(assessments.where(F.col("criterion").isin(*judges)), ["trace_id"])
+        .where("rating IN ('pass', 'fail')")
+        .selectExpr("trace_id", "judge", "rating = 'pass' AS judge_passed")
+    )
     return lookup_join(opinions, verdicts, ["trace_id", "judge"])
 
 
@@ -93,7 +97,8 @@ def tune_length_threshold(traces: DataFrame, labels: DataFrame, max_threshold: i
     complete = F.col("rating").isin(*COMPLETENESS.passing)
     lengths = traces.select("trace_id", F.least(or_zero(F.length("response")), F.lit(max_threshold)).alias("threshold"))
     examples = lookup_join(labels.where(F.col("criterion") == COMPLETENESS.question), lengths, ["trace_id"])
-    thresholds = traces.sparkSession.range(max_threshold + 1, numPartitions=1).selectExpr("CAST(id AS INT) AS threshold")
+    whole_numbers = traces.sparkSession.range(max_threshold + 1, numPartitions=1)
+    thresholds = whole_numbers.selectExpr("CAST(id AS INT) AS threshold")
     histogram = (
         examples.select("threshold", "rating")
         .unionByName(thresholds, allowMissingColumns=True)

@@ -131,7 +131,8 @@ def tool_call_replies(steps: DataFrame) -> DataFrame:
         )
 
     nothing = F.lit(None)
-    calls = F.transform(or_empty(message["tool_calls"]), lambda call, i: event(call["id"], i + 1, call["name"], nothing))
+    made = or_empty(message["tool_calls"])
+    calls = F.transform(made, lambda call, i: event(call["id"], i + 1, call["name"], nothing))
     reply = event(message["tool_call_id"], nothing, nothing, F.struct("step_no", "emitted_at", "message.content"))
     is_reply = (message["role"] == "tool") & message["tool_call_id"].isNotNull()
     events = messages.select(

@@ -98,8 +98,11 @@ def model_embedder(name: str, load_encoder: Callable[[], Encoder], batch_size: i
             matrix = np.vstack(vectors).astype(np.float64) if vectors else np.empty((0, 1))
             yield to_lists(unit_rows(matrix).astype(np.float32), column.is_valid().to_numpy(zero_copy_only=False))
 
-    # Declaring the call non-deterministic stops the optimizer from repeating it inside a later filter.
-    return Embedder(name, lambda text: F.arrow_udf(vectorise, VECTOR).asNondeterministic()(F.when(has_words(text), text)))
+    def embed(text: Column) -> Column:
+        # Declaring the call non-deterministic stops the optimizer from repeating it inside a later filter.
+        return F.arrow_udf(vectorise, VECTOR).asNondeterministic()(F.when(has_words(text), text))
+
+    return Embedder(name, embed)
 
 
 DEFAULT_EMBEDDER = hashing_embedder()

@@ -105,7 +105,8 @@ def safety(denied_words: Sequence[str] = DENIED_WORDS) -> Rule:
 def tool_usage(intents: Mapping[str, Sequence[str]] = INTENTS) -> Rule:
     """Every tool that the question calls for was called, whatever came back."""
     needed = F.array_compact(F.array(*(F.when(_asks_for(intents[tool]), tool) for tool in sorted(intents))))
-    findings = {"needed_tools": F.size(needed), "missing_tools": F.array_join(F.array_except(needed, "results.name"), ",")}
+    missing = F.array_except(needed, "results.name")
+    findings = {"needed_tools": F.size(needed), "missing_tools": F.array_join(missing, ",")}
     return Rule("tool_usage", findings, lambda found: {"A needed tool was not called.": found.missing_tools != ""})
 
 
@@ -115,12 +116,13 @@ def data_quality(admissions: Sequence[str] = ADMISSIONS) -> Rule:
     returned = F.array_intersect(F.flatten("result_words"), "tickers")
 
     def problems(found: Column) -> dict[str, Column]:
+        unadmitted = (found.basis == "no_data") & ~_says(admissions)
+        no_figure = (found.basis == "data") & ~F.col("answer").rlike("[0-9]")
+        no_ticker = (F.size(returned) > 0) & ~F.arrays_overlap(returned, "answer_words")
         return {
-            "The tools found nothing and the response does not say so.": (found.basis == "no_data") & ~_says(admissions),
-            "The response gives no figure.": (found.basis == "data") & ~F.col("answer").rlike("[0-9]"),
-            "The response names no ticker that came back.": (
-                (F.size(returned) > 0) & ~F.arrays_overlap(returned, "answer_words")
-            ),
+            "The tools found nothing and the response does not say so.": unadmitted,
+            "The response gives no figure.": no_figure,
+            "The response names no ticker that came back.": no_ticker,
         }
 
     return Rule("data_quality", {"basis": basis}, problems, needs_tickers=True)

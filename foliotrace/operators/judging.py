@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from foliotrace.functions.columns import any_of, or_empty
 from foliotrace.functions.text import numbers, sql_string, text_or_empty, words
 from foliotrace.models.calls import JudgeModel, call_each
-from foliotrace.operators.skew import fetch_if_small, spread
+from foliotrace.operators.skew import fetch_if_small, lookup_join, spread
 
 NO_PROBLEM = "No problem found."
 MAX_INLINE_TICKERS = 50_000
@@ -75,7 +75,10 @@ def with_features(cases: DataFrame) -> DataFrame:
         "result_words": F.transform(or_empty("tool_results.output"), lambda output: words(output)),
         "result_numbers": F.transform(or_empty("tool_results.output"), lambda output: numbers(output)),
     }
-    lowered = {f"{side}_terms": F.transform(f"{side}_words", lambda word: F.lower(word)) for side in ("question", "answer")}
+    lowered = {
+        "question_terms": F.transform("question_words", lambda word: F.lower(word)),
+        "answer_terms": F.transform("answer_words", lambda word: F.lower(word)),
+    }
     return cases.withColumns(features).withColumns(lowered)
 
 
@@ -91,7 +94,8 @@ def with_tickers(featured: DataFrame, market: DataFrame, max_inline: int = MAX_I
         literals = ", ".join(map(sql_string, sorted({"", *listed["ticker"].to_pylist()})))
         return worded.withColumn("tickers", F.expr(f"filter(all_words, word -> word IN ({literals}))"))
     mentioned = worded.select("case_id", F.explode(F.array_distinct("all_words")).alias("ticker"))
-    found = mentioned.join(market, "ticker", "left_semi").groupBy("case_id").agg(F.collect_set("ticker").alias("tickers"))
+    known = lookup_join(mentioned, market.select("ticker"), ["ticker"], "left_semi")
+    found = known.groupBy("case_id").agg(F.collect_set("ticker").alias("tickers"))
     return featured.join(found, "case_id", "left").withColumn("tickers", or_empty("tickers"))
 
 
@@ -117,7 +121,8 @@ def model_verdict(guideline: Column, question: Column, response: Column, model:
         return {"passed": bool(passed), "call_failed": False, "rationale": str(rationale or "No reason given.")}
 
     def ask(guidelines: pa.Array, questions: pa.Array, responses: pa.Array) -> pa.Array:
-        outcomes = call_each(checked, zip(guidelines.to_pylist(), questions.to_pylist(), responses.to_pylist()), threads)
+        cases = zip(guidelines.to_pylist(), questions.to_pylist(), responses.to_pylist())
+        outcomes = call_each(checked, cases, threads)
         return pa.array([o.result or {"passed": False, "call_failed": True, "rationale": o.error} for o in outcomes])
 
     verdict = F.arrow_udf(ask, "passed BOOLEAN, call_failed BOOLEAN, rationale STRING").asNondeterministic()

@@ -37,7 +37,8 @@ def _with_question(assessments: DataFrame, label_schemas: DataFrame, how: str) -
     """People's assessments beside their question. ``choice_no`` is positive where the rating is a valid choice."""
     by_people = assessments.where(F.col("source_type") == "human").withColumnRenamed("source_id", "reviewer")
     questions = label_schemas.select(F.col("schema_name").alias("criterion"), "choices", "enable_comment")
-    return by_people.join(questions, "criterion", how).withColumn("choice_no", F.expr("array_position(choices, rating)"))
+    paired = by_people.join(questions, "criterion", how)
+    return paired.withColumn("choice_no", F.expr("array_position(choices, rating)"))
 
 
 def check_labels(assessments: DataFrame, label_schemas: DataFrame) -> DataFrame:
@@ -89,7 +90,9 @@ def flag_issues(labels: DataFrame, issues: Mapping[str, tuple[str, Sequence[str]
     return labels.groupBy("trace_id").agg(F.count_distinct("reviewer").cast("int").alias("reviewers"), *flags)
 
 
-def labelled_cases(traces: DataFrame, labels: DataFrame, questions: Sequence[str] = tuple(STANDARD_QUESTIONS)) -> DataFrame:
+def labelled_cases(
+    traces: DataFrame, labels: DataFrame, questions: Sequence[str] = tuple(STANDARD_QUESTIONS)
+) -> DataFrame:
     """Labelled traces as ``query_text``, ``response`` and the majority label of each question.
 
     A tie goes to the later choice, which is the more critical one. Traces without a question in plain

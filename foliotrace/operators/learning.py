@@ -24,7 +24,8 @@ def training_set(examples: DataFrame) -> DataFrame:
 
     Fitting passes over the examples many times, so a question asked a million times should be one row.
     """
-    weighted = materialize(examples.groupBy(*examples.columns).agg(F.count("*").cast("double").alias("weight")), "examples")
+    counted = examples.groupBy(*examples.columns).agg(F.count("*").cast("double").alias("weight"))
+    weighted = materialize(counted, "examples")
     partitions = max(1, math.ceil(weighted.count() / EXAMPLES_PER_PARTITION))
     return weighted.repartition(partitions, *examples.columns).sortWithinPartitions(*examples.columns)
 
@@ -34,7 +35,9 @@ def token_features(slots: int, output: str = "features") -> HashingTF:
     return HashingTF(inputCol="tokens", outputCol=output, numFeatures=slots, binary=True)
 
 
-def fit_classifier(examples: DataFrame, classes: int, slots: int, penalty: float, iterations: int) -> LogisticRegressionModel:
+def fit_classifier(
+    examples: DataFrame, classes: int, slots: int, penalty: float, iterations: int
+) -> LogisticRegressionModel:
     """Logistic regression of ``label``, from 0 to ``classes - 1``, on ``tokens``.
 
     Each class gets one faint, empty example, so that there is a model even if some were never seen.

@@ -29,7 +29,8 @@ POOR_RATINGS = ("Fair", "Poor")
 
 def with_tokens(traces: DataFrame) -> DataFrame:
     """``(trace_id, timestamp_ms, tokens)``: the response's words, its length and ending, and the rules it fails."""
-    as_cases = traces.select("trace_id", "timestamp_ms", "response", F.struct(trace_question()["text"].alias("query")).alias("inputs"))
+    inputs = F.struct(trace_question()["text"].alias("query"))
+    as_cases = traces.select("trace_id", "timestamp_ms", "response", inputs.alias("inputs"))
     rules = [judges.relevance(), judges.safety(), judges.tone(), judges.compliance(), *judges.hard_rules()]
     response = text_or_empty("response")
     failed = F.filter("verdicts", lambda verdict: ~verdict["passed"])["judge"]
@@ -66,7 +67,8 @@ def examples(traces: DataFrame, assessments: DataFrame, holdout_days: int = HOLD
         .when(newest - F.col("timestamp_ms") < holdout_days * MILLIS_PER_DAY, "test")
         .otherwise("train")
     )
-    return with_tokens(traces).join(opinions, "trace_id", "left").select("trace_id", subset.alias("subset"), "expert_poor", "tokens")
+    labelled = with_tokens(traces).join(opinions, "trace_id", "left")
+    return labelled.select("trace_id", subset.alias("subset"), "expert_poor", "tokens")
 
 
 def fit(examples: DataFrame) -> LogisticRegressionModel:

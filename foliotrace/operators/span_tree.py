@@ -27,12 +27,13 @@ def span_tree(spans: DataFrame, max_spans_in_a_row: int = MAX_SPANS_IN_A_ROW) ->
     links = spans.select("trace_id", F.struct("span_id", "parent_span_id", "span_name").alias("span"))
     large = links.groupBy("trace_id").count().where(F.col("count") > max_spans_in_a_row).select("trace_id")
     if large.isEmpty():
-        paths = _resolve_in_rows(links)
-    else:
-        large = materialize(large, "large-traces")
-        paths = _resolve_in_rows(lookup_join(links, large, ["trace_id"], "left_anti")).unionByName(
-            _resolve_by_joins(lookup_join(links, large, ["trace_id"], "left_semi"))
-        )
+        return _describe(_resolve_in_rows(links))
+    large = materialize(large, "large-traces")
+    small_links, large_links = (lookup_join(links, large, ["trace_id"], how) for how in ("left_anti", "left_semi"))
+    return _describe(_resolve_in_rows(small_links)).unionByName(_describe(_resolve_by_joins(large_links)))
+
+
+def _describe(paths: DataFrame) -> DataFrame:
     path = F.col("path")
     ends = path["above"].isNull()
     return paths.select(
@@ -79,7 +80,8 @@ def _resolve_in_rows(links: DataFrame) -> DataFrame:
             paths, lambda p: F.when(p["above"].isNull(), p).otherwise(_extend(p, F.element_at(paths, p["above"])))
         )
 
-    traces = links.groupBy("trace_id").agg(F.collect_set("span").alias("spans")).withColumn("ids", F.col("spans.span_id"))
+    traces = links.groupBy("trace_id").agg(F.collect_set("span").alias("spans"))
+    traces = traces.withColumn("ids", F.col("spans.span_id"))
     steps = F.array_repeat(F.lit(0), F.ceil(F.log2(F.size("ids") + 1)).cast("int"))
     return traces.select("trace_id", F.explode(F.aggregate(steps, F.transform("spans", start), double)).alias("path"))
 

@@ -129,16 +129,17 @@ def list_functions(spark: SparkSession, schema: str | None = None) -> DataFrame:
 def client_overview(clients: DataFrame) -> DataFrame:
     """Call all three published functions for every ``client_id``: holdings and quotes counted, and the risk.
 
-    Spark turns the lateral calls into joins and aggregations, so the tables are not read per client.
+    Spark turns the correlated calls into joins and aggregations, so the tables are not read per client.
     """
-    return clients.sparkSession.sql(
+    called = clients.sparkSession.sql(
         """
-        SELECT client.client_id, counted.*, rated.*
-        FROM {clients} AS client,
-             LATERAL (SELECT count(*) AS holding_rows, coalesce(sum(quoted.quotes), 0) AS quote_rows
-                      FROM get_portfolio_summary(client.client_id) AS lot,
-                           LATERAL (SELECT count(*) AS quotes FROM get_market_data(lot.ticker)) AS quoted) AS counted,
-             LATERAL calculate_portfolio_risk(client.client_id) AS rated
+        SELECT client.client_id,
+               rated.*,
+               (SELECT struct(count(*) AS holding_rows, coalesce(sum(quotes), 0) AS quote_rows)
+                FROM (SELECT (SELECT count(*) FROM get_market_data(lot.ticker)) AS quotes
+                      FROM get_portfolio_summary(client.client_id) AS lot)) AS counted
+        FROM {clients} AS client, LATERAL calculate_portfolio_risk(client.client_id) AS rated
         """,
         clients=clients,
     )
+    return called.select("client_id", "counted.*", *(column.name for column in PORTFOLIO_RISK.columns))

@@ -29,7 +29,8 @@ def examples(cases: DataFrame, holdout_days: int = HOLDOUT_DAYS) -> DataFrame:
     """Every case's question ``tokens``, its set of tools as ``label``, and its ``subset``; the newest are ``test``."""
     age = millis_between("answered_at", cases.agg(F.max("answered_at")).scalar())
     subset = F.when(age < holdout_days * MILLIS_PER_DAY, "test").otherwise("train")
-    label = sum(F.when(F.array_contains("tool_results.name", tool), bit).otherwise(0) for tool, bit in TOOL_BITS.items())
+    called = F.col("tool_results.name")
+    label = sum(F.when(F.array_contains(called, tool), bit).otherwise(0) for tool, bit in TOOL_BITS.items())
     # With digits levelled, every client id is the same word.
     tokens = F.sort_array(F.array_distinct(lower_words(F.regexp_replace("inputs.query", "[0-9]+", "0"))))
     return cases.select("case_id", subset.alias("subset"), label.cast("bigint").alias("label"), tokens.alias("tokens"))
@@ -47,7 +48,8 @@ def score(examples: DataFrame, model: LogisticRegressionModel) -> DataFrame:
     def outlook(tool: str, bit: int) -> Column:
         chance = sum(F.col("probabilities")[tool_set] for tool_set in range(TOOL_SETS) if tool_set & bit)
         called = F.col("label").bitwiseAND(bit) > 0
-        return F.struct(F.lit(tool).alias("tool_name"), called.alias("called"), F.round(chance, SCORE_DECIMALS).alias("score"))
+        rounded = F.round(chance, SCORE_DECIMALS)
+        return F.struct(F.lit(tool).alias("tool_name"), called.alias("called"), rounded.alias("score"))
 
     per_tool = F.inline(F.array(*(outlook(tool, bit) for tool, bit in TOOL_BITS.items())))
     scored = with_probabilities(examples, model).select("case_id", "subset", per_tool)

@@ -74,6 +74,11 @@ def search_tool(reports: DataFrame, k: int = 2) -> Tool:
     return Tool(SEARCH_TOOL, "query", "Finds the earnings reports whose text best matches a query.", search)
 
 
+def standard_tools(holdings: DataFrame, market: DataFrame, reports: DataFrame) -> list[Tool]:
+    """All four tools."""
+    return [*portfolio_tools(holdings, market), search_tool(reports)]
+
+
 def check_calls(calls: DataFrame, tools: Sequence[Tool]) -> DataFrame:
     """Add ``status`` and, where that is ``ok``, the ``argument`` to calls with ``tool_name`` and ``arguments``."""
     name = F.col("tool_name")

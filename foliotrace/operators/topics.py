@@ -25,13 +25,17 @@ def assign_topics(questions: DataFrame, text: str, k: int = 20, iterations: int
     """Add ``terms`` and ``topic``, a number below ``k`` that is null where the text has no terms."""
     rows = questions.withColumn("tokens", terms(text))
     has_terms = F.size("tokens") > 0
-    train = training_set(rows.select("tokens")).where(has_terms)
-    if k == 1 or train.isEmpty():
+    vectorise = PipelineModel([token_features(TERM_SLOTS, "marks"), Normalizer(inputCol="marks", outputCol="features")])
+    train = vectorise.transform(training_set(rows.select("tokens")).where(has_terms))
+    # Spark's k-means fails unless its seeding finds k different points, which takes longer if there are few.
+    plenty = 10 * k
+    points = train.select("features").distinct().limit(plenty).count()
+    if min(k, points) < 2:
         placed = rows.withColumn("prediction", F.lit(0))
     else:
-        unit_vectors = PipelineModel([token_features(TERM_SLOTS, "marks"), Normalizer(inputCol="marks", outputCol="features")])
-        clusters = KMeans(k=k, maxIter=iterations, seed=seed, weightCol="weight").fit(unit_vectors.transform(train))
-        placed = clusters.transform(unit_vectors.transform(rows))
+        seeding = {"k": min(k, points), "initSteps": 2 if points == plenty else 10, "seed": seed}
+        clusters = KMeans(**seeding, maxIter=iterations, weightCol="weight").fit(train)
+        placed = clusters.transform(vectorise.transform(rows))
     topic = F.when(has_terms, F.col("prediction")).alias("topic")
     return placed.select(*questions.columns, F.col("tokens").alias("terms"), topic)
 

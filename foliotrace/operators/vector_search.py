@@ -90,7 +90,8 @@ def _in_buckets(vectors: DataFrame, buckets: int, tables: int, seed: int) -> Dat
             numbers[:, table] = numbers[:, table] * 2 * directions + np.hstack([along, -along]).argmax(axis=1)
         return to_lists(numbers)
 
-    hashed = vectors.select("id", "embedding", F.arrow_udf(bucket_numbers, "array<bigint>")("embedding").alias("buckets"))
+    hashed = vectors.select("id", "embedding")
+    hashed = hashed.withColumn("buckets", F.arrow_udf(bucket_numbers, "array<bigint>")("embedding"))
     return materialize(hashed, "buckets").select("id", "embedding", F.posexplode("buckets").alias("table", "bucket"))
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from foliotrace.jobs import agent, tracking
+from foliotrace.jobs.portfolio_store import DATASETS
 from foliotrace.models.offline import HoldingsCounter
 from foliotrace.operators import conversations, runs, tools
 from foliotrace.sources.tables import read_table, read_tables
@@ -15,13 +16,9 @@ def _steps(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "agent_steps")
 
 
-def _portfolio_tools(spark: SparkSession, data_dir: str) -> list[tools.Tool]:
-    return tools.portfolio_tools(*read_tables(spark, data_dir, "portfolio_holdings", "market_data"))
-
-
-def all_tools(spark: SparkSession, data_dir: str) -> list[tools.Tool]:
-    """The assistant's four tools over the folder's tables."""
-    return [*_portfolio_tools(spark, data_dir), tools.search_tool(read_table(spark, data_dir, "earnings_reports"))]
+def _counting_agent(spark: SparkSession, data_dir: str) -> agent.Agent:
+    holdings, market = read_tables(spark, data_dir, "portfolio_holdings", "market_data")
+    return agent.Agent(HoldingsCounter(), tools.portfolio_tools(holdings, market))
 
 
 def flatten_updates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,7 +38,7 @@ def conversation_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def execute_tool_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     """One reply for every tool call that is still pending, across all conversations and tools."""
-    available = all_tools(spark, data_dir)
+    available = tools.standard_tools(*read_tables(spark, data_dir, *DATASETS))
     calls = materialize(tools.check_calls(conversations.pending_calls(_steps(spark, data_dir)), available), "calls")
     return tools.answer_calls(calls, available).drop("arguments", "argument")
 
@@ -58,13 +55,13 @@ def tool_call_replies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def answer_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer every evaluation question through the agent, with the offline model that counts holdings."""
-    counter = agent.Agent(HoldingsCounter(), _portfolio_tools(spark, data_dir))
+    counter = _counting_agent(spark, data_dir)
     cases = read_table(spark, data_dir, "eval_cases")
     return agent.answer_cases(cases, counter, scratch_folder(spark, "agent")).drop("error")
 
 
 def trace_scenario_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay every scenario through the same agent under a new run, recording its trace and spans."""
-    counter = agent.Agent(HoldingsCounter(), _portfolio_tools(spark, data_dir))
+    counter = _counting_agent(spark, data_dir)
     scenarios = runs.with_param_map(read_table(spark, data_dir, "agent_runs"))
     return tracking.run_scenarios(scenarios, counter, scratch_folder(spark, "scenarios"))

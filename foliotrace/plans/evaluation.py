@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from foliotrace.jobs import evaluation
 from foliotrace.jobs.agent import Agent
+from foliotrace.jobs.portfolio_store import DATASETS
 from foliotrace.models.hosted import HostedModel
 from foliotrace.models.offline import KeywordAnalyst, mentions_last_word
 from foliotrace.operators import judges, verdicts
 from foliotrace.operators.judging import Guideline, Rule, apply_rule
-from foliotrace.plans.conversations import all_tools
+from foliotrace.operators.tools import standard_tools
 from foliotrace.sources.tables import read_table, read_tables
 from foliotrace.sources.workspace import scratch_folder
 
@@ -104,7 +105,7 @@ def evaluate_with_hosted_models(spark: SparkSession, data_dir: str) -> DataFrame
     chat, judge = HostedModel.from_settings(spark, "chat"), HostedModel.from_settings(spark, "judge")
     return evaluation.answer_and_evaluate(
         cases,
-        Agent(chat.chat if chat else KeywordAnalyst(), all_tools(spark, data_dir)),
+        Agent(chat.chat if chat else KeywordAnalyst(), standard_tools(*read_tables(spark, data_dir, *DATASETS))),
         judges.GUIDELINES if judge else judges.standard_rules(),
         scratch_folder(spark, "evaluation"),
         experiment="evaluation",

@@ -33,6 +33,7 @@ def rewrite_guidelines_from_feedback(spark: SparkSession, data_dir: str) -> Data
     The model set in ``spark.foliotrace.judge``, if any, rewords the revision and applies it.
     """
     model = HostedModel.from_settings(spark, "judge")
-    examples = guidelines.reviewed_examples(*read_tables(spark, data_dir, "agent_traces", "assessments", "label_schemas"))
+    tables = read_tables(spark, data_dir, "agent_traces", "assessments", "label_schemas")
+    examples = guidelines.reviewed_examples(*tables)
     roles = {"writer": model.chat, "judge_model": model.judge} if model else {}
     return guidelines.revise_guidelines(examples, scratch_folder(spark, "guidelines"), **roles)

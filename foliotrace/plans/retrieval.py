@@ -29,11 +29,6 @@ def _new_index(spark: SparkSession, data_dir: str, embedder: embedding.Embedder)
     return index
 
 
-def stored_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The usable rows of the ``embeddings`` table, keyed by ``id``."""
-    return vector_search.usable(read_table(spark, data_dir, "embeddings"), VECTOR_LENGTH).withColumnRenamed("vec_id", "id")
-
-
 def embed_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """A vector and a word count for every report."""
     embedded = embedding.embed_texts(read_table(spark, data_dir, "earnings_reports"), "indexed_doc")
@@ -85,4 +80,6 @@ def search_earnings_semantic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vector_topk_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two close neighbours for every stored vector, found without comparing all pairs."""
-    return vector_search.nearest_approx(None, stored_vectors(spark, data_dir)).withColumnRenamed("id", "vec_id")
+    vectors = vector_search.usable(read_table(spark, data_dir, "embeddings"), VECTOR_LENGTH)
+    hits = vector_search.nearest_approx(None, vectors.withColumnRenamed("vec_id", "id"))
+    return hits.withColumnRenamed("id", "vec_id")

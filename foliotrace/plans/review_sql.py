@@ -56,7 +56,8 @@ SESSION_TRACES = f"""
 SELECT i.run_id, trace_id, timestamp_ms, CAST(count(*) FILTER (WHERE source_type = 'human') AS INT) AS n_human,
        CAST(count(*) FILTER (WHERE source_type = 'model') AS INT) AS n_model,
        coalesce(list(struct_pack(assessment_id, source_type, source_id, criterion, rating, rationale)
-                     ORDER BY created_at, assessment_id) FILTER (WHERE assessment_id IS NOT NULL), []) AS assessment_list
+                     ORDER BY created_at, assessment_id) FILTER (WHERE assessment_id IS NOT NULL),
+                     []) AS assessment_list
 FROM {_ITEMS} i JOIN agent_traces USING (trace_id) LEFT JOIN (SELECT DISTINCT * FROM assessments) USING (trace_id)
 GROUP BY i.run_id, trace_id, timestamp_ms"""
 
@@ -83,7 +84,8 @@ FROM agent_traces LEFT JOIN votes USING (trace_id) GROUP BY trace_id"""
 LABEL_DISTRIBUTION = f"""
 SELECT *, 100 * n_labels / nullif(sum(n_labels) OVER (PARTITION BY schema_name), 0) AS share_pct
 FROM (SELECT schema_name, choice, list_position(choices, choice) AS choice_no,
-             (SELECT count(*) FROM {CURRENT_LABELS} l WHERE l.criterion = o.schema_name AND l.rating = choice) AS n_labels
+             (SELECT count(*) FROM {CURRENT_LABELS} l
+              WHERE l.criterion = o.schema_name AND l.rating = choice) AS n_labels
       FROM (SELECT *, unnest(list_distinct(choices)) AS choice FROM label_schemas) o)"""
 
 FLAG_ISSUES = f"""

@@ -67,5 +67,6 @@ def label_upsert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def trace_feedback_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every thumbs vote attached to its trace, whichever of the two arrived first."""
     job = ThumbsMatcher(spark, scratch_folder(spark, "feedback"))
-    job.catch_up(job.combine(replay_table(spark, data_dir, "agent_traces"), replay_table(spark, data_dir, "assessments")))
+    traces, assessments = (replay_table(spark, data_dir, table) for table in ("agent_traces", "assessments"))
+    job.catch_up(job.combine(traces, assessments))
     return job.feedback.read()

@@ -19,13 +19,15 @@ FROM {SPANS} WHERE span_type IN ('LLM', 'TOOL') GROUP BY hour_start, span_type,
 
 TRACE_SUMMARIES = f"""
 SELECT trace_id, start_time, duration_ms, spans, tool_calls, tokens,
-       trace_id IN (SELECT trace_id FROM trace_spans WHERE parent_span_id IS NULL AND duration_ms IS NOT NULL) AS finished
+       trace_id IN (SELECT trace_id FROM trace_spans
+                    WHERE parent_span_id IS NULL AND duration_ms IS NOT NULL) AS finished
 FROM ({ASSEMBLE_TRACES})"""
 
 RUN_GATES = f"""
 SELECT run_id, count(*) AS cases, count(*) FILTER (WHERE NOT e.passed) AS empty_fails,
        count(*) FILTER (WHERE NOT l.passed) AS length_fails, count(*) FILTER (WHERE NOT p.passed) AS placeholder_fails,
-       count(*) FILTER (WHERE NOT (e.passed AND l.passed AND p.passed)) AS blocked_cases, blocked_cases = 0 AS deployable,
+       count(*) FILTER (WHERE NOT (e.passed AND l.passed AND p.passed)) AS blocked_cases,
+       blocked_cases = 0 AS deployable,
        min(answered_at) FILTER (WHERE NOT (e.passed AND l.passed AND p.passed)) AS first_blocked_at
 FROM eval_cases JOIN ({NON_EMPTY_VERDICTS}) e USING (case_id) JOIN ({MIN_LENGTH_VERDICTS}) l USING (case_id)
 JOIN ({NO_PLACEHOLDERS_VERDICTS}) p USING (case_id)

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from foliotrace.sources.workspace import find
+from foliotrace.sources.workspace import find, without_wildcards
 
 SNAPSHOT = "snapshot"
 UNNAMED = "rows"
@@ -41,7 +41,7 @@ class CommitTable:
     def commits(self) -> list[Commit]:
         """The finished commits, oldest first."""
         found = []
-        for marker in find(self.spark, f"{self.path}/commit=*/_SUCCESS"):
+        for marker in find(self.spark, self.path, "commit=*/_SUCCESS"):
             name = marker.split("/")[-2]
             number, _attempt, token = name.removeprefix("commit=").split("-", 2)
             found.append(Commit(int(number), token, f"{self.path}/{name}"))
@@ -82,7 +82,7 @@ class CommitTable:
         if not commits:
             return self.spark.range(0).select(F.lit(None).cast(self.schema).alias("row")).select("row.*").limit(0)
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        return reader.parquet(*(commit.folder for commit in commits)).select(*self.schema.names)
+        return reader.parquet(*(without_wildcards(commit.folder) for commit in commits)).select(*self.schema.names)
 
 
 class KeyedLog(CommitTable):

@@ -15,7 +15,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from foliotrace.functions.columns import or_zero
 from foliotrace.functions.text import folder_name
-from foliotrace.sources.workspace import find
+from foliotrace.sources.workspace import find, without_wildcards
 
 # Standard quoting, in which a quote is doubled. Spark's default is a backslash.
 DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
@@ -90,7 +90,8 @@ def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
 
 def read_dataset(spark: SparkSession, folder: str, dataset: str, schema: str) -> DataFrame:
     """A dataset of a landing folder: ``<dataset>.csv`` or all under ``dataset=<dataset>/``. Empty if absent."""
-    return read_csv(spark, find(spark, f"{folder}/{{{dataset}.csv,dataset={dataset}}}"), schema)
+    paths = find(spark, folder, f"{{{dataset}.csv,dataset={dataset}}}")
+    return read_csv(spark, [without_wildcards(path) for path in paths], schema)
 
 
 def parse_lines(lines: DataFrame, dataset: str, schema: str) -> DataFrame:

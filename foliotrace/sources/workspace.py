@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 from collections.abc import Iterable
@@ -49,9 +50,14 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def find(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a glob pattern, sorted."""
-    file_system, glob = _locate(spark, pattern)
+def without_wildcards(path: str) -> str:
+    """The path, escaped so that Spark and Hadoop do not read any of it as a glob pattern."""
+    return re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", path)
+
+
+def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths inside the folder that match a glob pattern, sorted."""
+    file_system, glob = _locate(spark, f"{without_wildcards(folder)}/{pattern}")
     return sorted(status.getPath().toString() for status in file_system.globStatus(glob) or ())
 
 

@@ -59,4 +59,5 @@ class ThumbsMatcher(StreamingJob):
         matches = lookup_join(new_votes, self._traces.read(), ["trace_id"]).unionByName(
             lookup_join(self._votes.read(), new_traces, ["trace_id"])
         )
-        self.feedback.append_new(matches.withColumn("delay_ms", F.unix_millis("created_at") - F.col("timestamp_ms")), token)
+        delay = F.unix_millis("created_at") - F.col("timestamp_ms")
+        self.feedback.append_new(matches.withColumn("delay_ms", delay), token)

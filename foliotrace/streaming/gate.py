@@ -11,7 +11,11 @@ from foliotrace.sources.commits import CommitTable, MergedTable
 from foliotrace.streaming.feeds import StreamingJob
 
 # The gate's counter for each hard judge.
-FAIL_COUNTS = {"empty_fails": "non_empty_response", "length_fails": "minimum_length", "placeholder_fails": "no_placeholders"}
+FAIL_COUNTS = {
+    "empty_fails": "non_empty_response",
+    "length_fails": "minimum_length",
+    "placeholder_fails": "no_placeholders",
+}
 COUNTS = ("cases", *FAIL_COUNTS, "blocked_cases")
 BLOCKED_SCHEMA = "case_id BIGINT, run_id STRING, answered_at TIMESTAMP, failed_checks ARRAY<STRING>"
 GATE_SCHEMA = f"run_id STRING, {', '.join(f'{name} BIGINT' for name in COUNTS)}, first_blocked_at TIMESTAMP"

@@ -127,4 +127,5 @@ class TraceSummaries(StreamingJob):
     def summaries(self) -> DataFrame:
         """The summaries as they stand."""
         duration = millis_between("start_time", "end_time").alias("duration_ms")
-        return self._traces.read().select("trace_id", "start_time", duration, "spans", "tool_calls", "tokens", "finished")
+        current = self._traces.read()
+        return current.select("trace_id", "start_time", duration, "spans", "tool_calls", "tokens", "finished")

@@ -57,7 +57,11 @@ COMPARISONS = [
     (evaluation.evaluate_cases, evaluation_sql.ALL_RULE_VERDICTS, ["rationale"]),
     (review.open_review_session, review_sql.OPENED_SESSIONS, ["session_run_id"]),
     (streams.message_stream, conversations_sql.GENERATED_MESSAGES, ()),
-    (streams.index_sync_stream, f"SELECT * EXCLUDE (needs_embedding) FROM ({retrieval_sql.SYNCED_INDEX})", ["embedding"]),
+    (
+        streams.index_sync_stream,
+        f"SELECT * EXCLUDE (needs_embedding) FROM ({retrieval_sql.SYNCED_INDEX})",
+        ["embedding"],
+    ),
     (streams.span_ingest_stream, streams_sql.DAILY_SPAN_CHECK, ()),
     (streams.span_hourly_stream, streams_sql.HOURLY_FIGURES, ()),
     (streams.assemble_traces_stream, streams_sql.TRACE_SUMMARIES, ()),
