@@ -26,13 +26,15 @@ def cases(spark, *questions):
 
 
 def test_replies_hold_the_tools_rows_or_an_error(spark, awkward_dir):
-    replies = {row[0]: row[1:] for row in tuples(execute_tool_calls(spark, awkward_dir), "tool_call_id", "result_rows", "content")}
+    answered = tuples(execute_tool_calls(spark, awkward_dir), "tool_call_id", "result_rows", "content")
+    replies = {call: (n_rows, content) for call, n_rows, content in answered}
     for n_rows, content in replies.values():
         assert content.startswith("Error") if n_rows is None else len(json.loads(content)) == n_rows
     rows = {call: json.loads(content) for call, (n_rows, content) in replies.items() if n_rows}
     assert [row["ticker"] for row in rows["b"]] == ["GONE", "TWICE", "TWICE", None]
     assert list(rows["d"][0].values()) == [0, None, None, None, "Low"]
-    assert [(row["current_price"], row["next_earnings_date"]) for row in rows["e"]] == [(0.1, "2025-04-01"), (0.2, "2025-04-01")]
+    quoted = [(row["current_price"], row["next_earnings_date"]) for row in rows["e"]]
+    assert quoted == [(0.1, "2025-04-01"), (0.2, "2025-04-01")]
     assert [(row["doc_id"], row["score"]) for row in rows["h"]] == [("D1", 0.0), ("D2", 0.0)]
 
 
@@ -50,7 +52,9 @@ def test_the_model_sees_the_system_prompt_first_and_it_is_never_stored(spark, bo
 
     history = [message("system", "Own."), message("assistant", None, [("old", "dropped", "{}")]), message("user", "Hi")]
     asked = frame(spark, f"conv_id BIGINT, messages {MESSAGES}", [(7, history)])
-    transcript = agent.run_conversations(asked, agent.Agent(model, book_tools, "Secret brief.", threads=2), str(tmp_path))
+    transcript = agent.run_conversations(
+        asked, agent.Agent(model, book_tools, "Secret brief.", threads=2), str(tmp_path)
+    )
     expected = [
         (1, 0, "assistant", None),
         (1, 1, "tool", tools.ERRORS["unknown_tool"]),

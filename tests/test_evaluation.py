@@ -69,7 +69,8 @@ def test_a_model_is_asked_once_per_verdict_and_its_failures_stay_local(spark, tm
         calls.add(1)
         return {"yes": (True, guideline), "terse": (0, ""), "malformed": None}[response]
 
-    cases, panel = responses(spark, "yes", "terse", "malformed", "boom"), [Guideline("kind", "Be kind"), judges.safety()]
+    cases = responses(spark, "yes", "terse", "malformed", "boom")
+    panel = [Guideline("kind", "Be kind"), judges.safety()]
     verdicts = evaluation.evaluate(cases, panel, str(tmp_path), model=model).where("judge = 'kind'")
     expected = [(0, True, False), (1, False, False), (2, False, True), (3, False, True)]
     assert_rows(verdicts, expected, "case_id", "passed", "call_failed")

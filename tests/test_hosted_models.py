@@ -1,4 +1,4 @@
-"""The HTTP client, with the network replaced by a function. Keys, addresses and chat turns are made up for the tests."""
+"""The HTTP client, with a function for a network. Keys, addresses and chat turns are made up for the tests."""
 
 import json
 from urllib.error import HTTPError

@@ -16,7 +16,8 @@ def test_reopening_keeps_the_session_and_its_queue_but_updates_the_questions(spa
     newer = traces.union(frame(spark, "agent_traces", [("newer", "/a/Exp", None, START_MS + 99)]))
     again = jobs.open_sessions(newer, jobs.standard_questions(spark), str(tmp_path))
     assert tuples(again, *queue) == first
-    assert {name: tuple(choices) for name, choices in tuples(again, "schema_name", "choices")} == labels.STANDARD_QUESTIONS
+    asked = {name: tuple(choices) for name, choices in tuples(again, "schema_name", "choices")}
+    assert asked == labels.STANDARD_QUESTIONS
 
     store = jobs.ReviewStore(spark, str(tmp_path))
     expected = [("/a/Exp", ["t4", "t3", "t1", "t2", "t5"]), ("/a/exp", ["t8-with-a-long-id", "t9"])]
@@ -46,7 +47,8 @@ def test_labelled_traces_become_cases_that_can_be_evaluated(spark, awkward_dir,
     current = labels.current_labels(*read_tables(spark, awkward_dir, "assessments", "label_schemas"))
     labelled = labels.labelled_cases(read_table(spark, awkward_dir, "agent_traces"), current)
     cases = write_cases(labelled, f"{tmp_path}/cases", "from-labels")
-    assert tuples(cases.where("trace_id = 't1'"), "inputs", "accuracy_check") == [({"query": "Second key?"}, "Partially Accurate")]
+    tied = tuples(cases.where("trace_id = 't1'"), "inputs", "accuracy_check")
+    assert tied == [({"query": "Second key?"}, "Partially Accurate")]
     assert evaluation.evaluate(cases, [judges.relevance(), judges.tool_usage()], f"{tmp_path}/verdicts").count() == 6
 
 
