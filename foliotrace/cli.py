@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from foliotrace.jobs import evaluation, portfolio_store, review, tracking
 from foliotrace.jobs.agent import Agent
-from foliotrace.models.hosted import HostedModel
+from foliotrace.models.hosted import HostedModel, calls_per_task
 from foliotrace.models.offline import KeywordAnalyst
 from foliotrace.operators import judges, runs, tools
 from foliotrace.session import build_session
@@ -59,7 +59,7 @@ def available_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 def _agent(spark: SparkSession, data_dir: str) -> Agent:
     hosted = HostedModel.from_settings(spark, "chat")
     available = tools.standard_tools(*read_tables(spark, data_dir, *portfolio_store.DATASETS))
-    return Agent(hosted.chat if hosted else KeywordAnalyst(), available)
+    return Agent(hosted.chat if hosted else KeywordAnalyst(), available, threads=calls_per_task(spark))
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -87,7 +87,8 @@ def _evaluate(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
         cases, agent = read_json_cases(spark, options.questions, options.run_id), _agent(spark, options.data)
         evaluation.answer_and_evaluate(cases, agent, panel, options.store, options.experiment, market, model)
     else:
-        evaluation.evaluate(read_table(spark, options.data, "eval_cases"), panel, options.store, market, model)
+        cases = read_table(spark, options.data, "eval_cases")
+        evaluation.evaluate(cases, panel, options.store, market, model, calls_per_task(spark))
     return evaluation.EvaluationStore(spark, options.store).pass_rates()
 
 

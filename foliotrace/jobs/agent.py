@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from foliotrace.functions.columns import fingerprint, or_empty
+from foliotrace.functions.columns import or_empty
 from foliotrace.functions.text import text_or_empty
 from foliotrace.models.calls import ChatModel, Message, call_each
 from foliotrace.operators.conversations import SYSTEM_PROMPT
@@ -35,7 +35,7 @@ TURN_SCHEMA = (
     "started_at TIMESTAMP, duration_ms BIGINT"
 )
 REPLY_SCHEMA = (
-    "call_key STRING, tool_name STRING, arguments STRING, status STRING, result_rows BIGINT, content STRING, "
+    "call_key STRUCT<name: STRING, arguments: STRING>, status STRING, result_rows BIGINT, content STRING, "
     "started_at TIMESTAMP, duration_ms BIGINT"
 )
 
@@ -84,7 +84,7 @@ class Transcript:
         ``content`` is an expression to put in place of each reply's text before it is copied to its calls.
         """
         replies = self.replies.read() if content is None else self.replies.read().withColumn("content", content)
-        return lookup_join(_calls(self.turns.read()).drop("tool_name", "arguments"), replies, ["call_key"])
+        return lookup_join(_calls(self.turns.read()), replies, ["call_key"])
 
     def messages(self) -> DataFrame:
         """All new messages in full. In each turn the model's has ``call_no`` 0, and the replies follow it."""
@@ -119,8 +119,8 @@ def run_conversations(conversations: DataFrame, agent: Agent, work_dir: str) ->
         if not n_waiting:
             break
         if transcript.replies.rows_of(token) is None:
-            different_calls = _calls(calling).select("call_key", "tool_name", "arguments").distinct()
-            new_calls = transcript.replies.unseen(different_calls)
+            unseen = transcript.replies.unseen(_calls(calling).select("call_key").distinct())
+            new_calls = unseen.selectExpr("call_key", "call_key.name AS tool_name", "call_key.arguments")
             tools_called = [tool for tool, is_used in zip(agent.tools, used) if is_used]
             transcript.replies.append(_timed(answer_calls(check_calls(new_calls, agent.tools), tools_called)), token)
         message = F.struct(F.lit("assistant").alias("role"), "content", "tool_calls")
@@ -149,7 +149,7 @@ def answer_cases(cases: DataFrame, agent: Agent, work_dir: str) -> DataFrame:
 
 
 def _call_key(call: Column) -> Column:
-    return fingerprint(call["name"].alias("name"), call["arguments"].alias("arguments")).alias("call_key")
+    return F.struct(call["name"].alias("name"), call["arguments"].alias("arguments")).alias("call_key")
 
 
 def _calls(turns: DataFrame) -> DataFrame:
@@ -201,7 +201,7 @@ def _model_turn(waiting: DataFrame, n_waiting: int, replies: DataFrame, agent: A
     arrow_schema = to_arrow_schema(schema)
 
     def write_messages(batch: pa.Table, batch_replies: list[dict]) -> pa.Table:
-        known = {(reply["tool_name"], reply["arguments"]): reply["content"] for reply in batch_replies}
+        known = {(reply["name"], reply["arguments"]): reply["content"] for reply in batch_replies}
         rows = batch.to_pylist()
         prompts = (_prompt(system_prompt, row["history"], known) for row in rows)
         outcomes = call_each(lambda prompt: _checked(model(prompt, offered)), prompts, threads)
@@ -218,6 +218,6 @@ def _model_turn(waiting: DataFrame, n_waiting: int, replies: DataFrame, agent: A
 
     made = batched.select("batch", F.explode(F.flatten(F.array_compact("history.tool_calls"))).alias("call"))
     needed = lookup_join(made.select("batch", _call_key(F.col("call"))).distinct(), replies, ["call_key"])
-    needed = needed.selectExpr("batch AS reply_batch", "tool_name", "arguments", "content")
+    needed = needed.selectExpr("batch AS reply_batch", "call_key.*", "content")
     paired = batches.cogroup(needed.repartitionById(n_batches, "reply_batch").groupBy("reply_batch"))
     return paired.applyInArrow(lambda batch, found: write_messages(batch, found.to_pylist()), schema)

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from foliotrace.functions.columns import collect_in_order, let, or_empty
+from foliotrace.functions.columns import collect_in_order, let, or_empty, or_zero
 from foliotrace.functions.payloads import trace_question
 from foliotrace.functions.text import lower_words
 from foliotrace.models.calls import ChatModel, JudgeModel, call_each
@@ -22,10 +22,12 @@ from foliotrace.operators.judging import Guideline, model_verdict
 from foliotrace.operators.labels import current_labels
 from foliotrace.operators.learning import HOLDOUT_DAYS, MILLIS_PER_DAY
 from foliotrace.operators.skew import top_k
-from foliotrace.sources.tables import replace_table
+from foliotrace.sources.commits import replace_table
 from foliotrace.sources.workspace import materialize
 
 WORDS_PER_PHRASE = 3
+# Thousands of phrases are tried, so one must be about a thousand times likelier than chance to count.
+MIN_LOG_LIKELIHOOD_RATIO = 7.0
 REWRITE_INSTRUCTION = (
     "Rewrite the user's judging guideline as one short paragraph. Generalise from the quoted wordings "
     "rather than listing them. Reply with the guideline only."
@@ -33,12 +35,14 @@ REWRITE_INSTRUCTION = (
 
 
 def _phrases(text: str) -> Column:
+    """The distinct runs of words, less those with a figure or an id, which would not carry over to other cases."""
+
     def runs(words: Column) -> Column:
         windows = F.transform(words, lambda _word, i: F.slice(words, i + 1, WORDS_PER_PHRASE))
         full = F.filter(windows, lambda run: F.size(run) == WORDS_PER_PHRASE)
         return F.transform(full, lambda run: F.array_join(run, " "))
 
-    return F.array_distinct(let(lower_words(text), runs))
+    return F.array_distinct(F.filter(let(lower_words(text), runs), lambda phrase: ~phrase.rlike("[0-9]")))
 
 
 def reviewed_examples(traces: DataFrame, assessments: DataFrame, label_schemas: DataFrame) -> DataFrame:
@@ -51,26 +55,35 @@ def reviewed_examples(traces: DataFrame, assessments: DataFrame, label_schemas:
     return majorities.join(traces, "trace_id").select(*majorities.columns, "timestamp_ms", question, "response")
 
 
-def telling_phrases(examples: DataFrame, k: int = 5, min_overruled: int = 3) -> DataFrame:
+def telling_phrases(examples: DataFrame, k: int = 5) -> DataFrame:
     """Per judge, up to ``k`` phrases on which it is too lenient (``fail_on``) and too strict (``pass_on``).
 
-    A phrase qualifies if experts overruled that verdict at least twice as often as they upheld it. Phrases
-    that occur in exactly the same traces are usually one sentence, so only one of them is kept.
+    A phrase qualifies if experts overruled that verdict at least twice as often as they upheld it, and the
+    judge's usual error rate hardly explains that. Phrases that occur in exactly the same traces are usually
+    one sentence, so only one of them is kept.
     """
-    overruled = F.col("judge_passed") != F.col("human_passed")
-    side = ["judge", "judge_passed"]
+    is_overruled, side = F.col("judge_passed") != F.col("human_passed"), ["judge", "judge_passed"]
+    usual = examples.groupBy("judge").agg(((F.count_if(is_overruled) + 1) / (F.count("*") + 2)).alias("usual"))
     counts = (
         examples.withColumn("phrase", F.explode(_phrases("response")))
         .groupBy(*side, "phrase")
         .agg(
-            F.count_if(overruled).alias("overruled"),
-            F.count_if(~overruled).alias("upheld"),
+            F.count_if(is_overruled).alias("overruled"),
+            F.count_if(~is_overruled).alias("upheld"),
             F.bit_xor(F.xxhash64("trace_id")).alias("traces"),
         )
-        .where((F.col("overruled") >= min_overruled) & (F.col("overruled") >= 2 * F.col("upheld")))
+        .where("overruled >= 2 * upheld")
+        .groupBy(*side, "traces", "overruled", "upheld")
+        .agg(F.min("phrase").alias("phrase"))
     )
-    distinct = counts.groupBy(*side, "traces", "overruled", "upheld").agg(F.min("phrase").alias("phrase"))
-    best = top_k(distinct, side, [(F.col("overruled") - F.col("upheld")).desc(), "phrase"], k, "place")
+
+    def surprise(count: Column, chance: Column) -> Column:
+        return or_zero(count * F.log(count / (F.col("overruled") + F.col("upheld")) / chance))
+
+    evidence = surprise(F.col("overruled"), F.col("usual")) + surprise(F.col("upheld"), 1 - F.col("usual"))
+    weighed = counts.join(usual, "judge").withColumn("evidence", evidence)
+    telling = weighed.where(F.col("evidence") >= MIN_LOG_LIKELIHOOD_RATIO)
+    best = top_k(telling, side, [F.desc("evidence"), "phrase"], k, "place")
     return best.groupBy("judge").agg(
         collect_in_order("phrase", ["place"], where=F.col("judge_passed")).alias("fail_on"),
         collect_in_order("phrase", ["place"], where=~F.col("judge_passed")).alias("pass_on"),

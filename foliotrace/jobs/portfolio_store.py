@@ -73,11 +73,12 @@ def setup_store(
 ) -> DataFrame:
     """Load the landing folder into the schema, index the reports, publish the functions and report on it all.
 
-    A delivery that came as a table of ``lines`` is first staged in the landing folder. Each step either
-    replaces its result or leaves a finished one alone, so the job can simply be run again after a stop.
+    A delivery that came as a table of ``lines`` is staged in ``<landing_dir>/staged`` and loaded from there.
+    Each step either replaces its result or leaves a finished one alone, so the job can be run again after a stop.
     """
     create_schema(spark, schema, location)
     if lines is not None:
+        landing_dir = f"{landing_dir}/staged"
         stage_lines(lines, landing_dir)
     run_together(
         spark,

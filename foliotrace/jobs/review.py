@@ -14,8 +14,7 @@ from foliotrace.operators.labels import STANDARD_QUESTIONS, check_labels, newest
 from foliotrace.operators.runs import recent_traces
 from foliotrace.operators.skew import latest
 from foliotrace.sources import schemas
-from foliotrace.sources.commits import KeyedLog, MergedTable
-from foliotrace.sources.tables import replace_table
+from foliotrace.sources.commits import KeyedLog, MergedTable, replace_table
 
 SESSION_SCHEMA = (
     "run_id STRING, experiment STRING, run_name STRING, start_time TIMESTAMP, assigned_users ARRAY<STRING>, "

@@ -12,8 +12,7 @@ from foliotrace.operators.runs import param, scenario_runs, scenario_summary
 from foliotrace.operators.skew import lookup_join
 from foliotrace.operators.spans import LLM, TOOL, is_type
 from foliotrace.sources import schemas
-from foliotrace.sources.commits import KeyedLog
-from foliotrace.sources.tables import replace_table
+from foliotrace.sources.commits import KeyedLog, replace_table
 
 RUN_SCHEMA = "run_id STRING, experiment STRING, run_name STRING, start_time TIMESTAMP, params MAP<STRING, STRING>"
 MAX_INLINE_OUTPUT_BYTES = 64 << 10

@@ -2,28 +2,33 @@
 
 from __future__ import annotations
 
+import time
 from types import ModuleType
 
 from pyspark.ml.classification import LogisticRegressionModel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from foliotrace.operators import quality_model, tool_model, topics
 from foliotrace.operators.skew import spread
-from foliotrace.sources.tables import replace_table
-from foliotrace.sources.workspace import materialize
+from foliotrace.sources.commits import replace_table
+from foliotrace.sources.workspace import find, materialize
 
 
-def load_model(store_dir: str) -> LogisticRegressionModel:
-    """The model that a training job left in ``store_dir``."""
-    return LogisticRegressionModel.load(f"{store_dir}/model")
+def load_model(spark: SparkSession, store_dir: str) -> LogisticRegressionModel:
+    """The model that a training job last stored in ``store_dir``."""
+    finished = find(spark, store_dir, "model-*/data/_SUCCESS")
+    if not finished:
+        raise FileNotFoundError(f"No model has been stored in {store_dir}")
+    return LogisticRegressionModel.load(finished[-1].removesuffix("/data/_SUCCESS"))
 
 
 def _train(kind: ModuleType, examples: DataFrame, store_dir: str) -> DataFrame:
     """Fit and store ``model``, ``scores`` for all examples and ``quality`` on the held-out ones."""
     examples = materialize(examples, "examples")
-    kind.fit(examples).write().overwrite().save(f"{store_dir}/model")
+    model_dir = f"{store_dir}/model-{time.time_ns()}"
+    kind.fit(examples).save(model_dir)
     # A model fresh from fitting drags its training summary, and with it the session, into every task.
-    scores = replace_table(kind.score(examples, load_model(store_dir)), f"{store_dir}/scores")
+    scores = replace_table(kind.score(examples, LogisticRegressionModel.load(model_dir)), f"{store_dir}/scores")
     replace_table(kind.quality(scores), f"{store_dir}/quality")
     return scores
 

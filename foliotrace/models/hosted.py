@@ -22,6 +22,11 @@ JUDGE_INSTRUCTION = (
 )
 
 
+def calls_per_task(spark: SparkSession) -> int:
+    """How many model calls one task may have in flight, as set by ``spark.foliotrace.callsPerTask``."""
+    return int(spark.conf.get("spark.foliotrace.callsPerTask", "1"))
+
+
 def send_request(request: urllib.request.Request, timeout: float) -> bytes:
     """The body of the server's answer."""
     with urllib.request.urlopen(request, timeout=timeout) as answer:

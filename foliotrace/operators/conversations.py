@@ -108,6 +108,14 @@ def pending_calls(steps: DataFrame) -> DataFrame:
     )
 
 
+def generated_calls(steps: DataFrame) -> DataFrame:
+    """``(tool_name, arguments)`` of every tool call that the model made, answered or not."""
+    made = steps.where(is_generated()).select(
+        "conv_id", "step_no", F.posexplode(F.flatten(F.array_compact("messages.tool_calls"))).alias("position", "call")
+    )
+    return made.distinct().selectExpr("call.name AS tool_name", "call.arguments")
+
+
 def final_answers(steps: DataFrame, preview_length: int = 200) -> DataFrame:
     """The content of each conversation's last generated message, or the empty string, and a preview of it."""
     content = F.max_by(_last_message()["content"], F.when(is_generated(), _step_if_not_empty()))

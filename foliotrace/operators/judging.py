@@ -7,6 +7,7 @@ give a verdict that is never null and a rationale that is never empty.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -21,6 +22,7 @@ from foliotrace.operators.skew import fetch_if_small, lookup_join, spread
 
 NO_PROBLEM = "No problem found."
 MAX_INLINE_TICKERS = 50_000
+MODEL_CALLS_PER_TASK = 10_000
 
 
 @dataclass(frozen=True, eq=False)
@@ -99,11 +101,19 @@ def with_tickers(featured: DataFrame, market: DataFrame, max_inline: int = MAX_I
     return featured.join(found, "case_id", "left").withColumn("tickers", or_empty("tickers"))
 
 
-def _prepare(cases: DataFrame, rules: Sequence[Rule], market: DataFrame | None) -> DataFrame:
+def _prepare(cases: DataFrame, judges: Sequence[Judge], market: DataFrame | None) -> DataFrame:
+    """The cases, in tasks of a size that suits the judges and with the columns that the rules need."""
+    rules = [judge for judge in judges if isinstance(judge, Rule)]
     needy = [rule.name for rule in rules if rule.needs_tickers]
     if needy and market is None:
         raise ValueError(f"These judges need the market table: {', '.join(needy)}")
-    featured = with_features(spread(cases)) if rules else spread(cases)
+    if len(rules) == len(judges):
+        cases = spread(cases)
+    else:
+        # Model calls are slow and paid for, so a lost task should not take many with it.
+        tasks = math.ceil(cases.count() * (len(judges) - len(rules)) / MODEL_CALLS_PER_TASK)
+        cases = cases.repartition(max(tasks, cases.sparkSession.sparkContext.defaultParallelism))
+    featured = with_features(cases) if rules else cases
     return with_tickers(featured, market) if needy else featured
 
 
@@ -140,10 +150,9 @@ def with_verdicts(
 
     Unpack it with ``inline_outer``. Plain ``inline`` adds a filter that would run every judge a second time.
     """
-    rules = [judge for judge in judges if isinstance(judge, Rule)]
     if not judges or len({judge.name for judge in judges}) < len(judges):
         raise ValueError("Give at least one judge, and each under a name of its own.")
-    if len(rules) < len(judges) and model is None:
+    if model is None and any(isinstance(judge, Guideline) for judge in judges):
         raise ValueError("Guidelines need a model to apply them.")
 
     def measure(judge: Judge) -> Column:
@@ -159,6 +168,6 @@ def with_verdicts(
         return F.struct(F.lit(judge.name).alias("judge"), F.lit(judge.hard).alias("hard"), *fields)
 
     slots = {f"_found_{i}": judge for i, judge in enumerate(judges)}
-    measured = _prepare(cases, rules, market).withColumns({slot: measure(judge) for slot, judge in slots.items()})
+    measured = _prepare(cases, judges, market).withColumns({slot: measure(judge) for slot, judge in slots.items()})
     verdicts = F.array(*(verdict(judge, F.col(slot)) for slot, judge in slots.items()))
     return measured.select(*cases.columns, verdicts.alias("verdicts"))

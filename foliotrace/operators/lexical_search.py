@@ -26,7 +26,7 @@ from foliotrace.functions.text import has_words, lower_words
 from foliotrace.operators import block_search
 from foliotrace.operators.block_search import BLOCK_ROWS, SCORE_DECIMALS, best_columns
 from foliotrace.operators.reports import indexable
-from foliotrace.operators.skew import fetch_if_small, lookup_join, top_k
+from foliotrace.operators.skew import fetch_if_small, keep_keys, lookup_join, top_k
 from foliotrace.sources.workspace import materialize
 
 CELLS_PER_MATRIX = 4_000_000
@@ -41,7 +41,8 @@ ANY_TEXT = ""
 def search_reports(queries: DataFrame, reports: DataFrame, k: int = 2) -> DataFrame:
     """The ``k`` best reports for each distinct ``query_text``, with ``hit_rank``, ``score`` and their columns."""
     hits = top_documents(queries, indexable(reports).selectExpr("doc_id", "indexed_doc AS text"), k)
-    found = lookup_join(reports, hits.select("doc_id").distinct(), ["doc_id"], "left_semi")
+    hits = materialize(hits, "hits")
+    found = keep_keys(reports, hits.select("doc_id"))
     return lookup_join(hits, found.dropDuplicates(["doc_id"]), ["doc_id"])
 
 
@@ -112,8 +113,7 @@ def _search_pruned(queries: DataFrame, documents: DataFrame, k: int, block_rows:
     prints = documents.withColumn("print", F.sha2(F.array_join("words", " "), 256))
     documents = materialize(top_k(prints, ["print"], ["id"], k, "copy_no").select("id", "words"), "documents")
     terms = _postings(queries).toDF("query_id", "word", "query_weight")
-    postings = lookup_join(_postings(documents), terms.select("word").distinct(), ["word"], "left_semi")
-    postings = materialize(postings, "postings")
+    postings = materialize(keep_keys(_postings(documents), terms.select("word")), "postings")
     score = F.sum(F.col("query_weight") * F.col("weight")).alias("score")
 
     strongest = top_k(postings, ["word"], [F.desc("weight"), "id"], k, "place")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from foliotrace.functions.columns import collect_in_order, or_empty, or_zero
 from foliotrace.functions.money import exact_sql, percent, ratio_exceeds_sql, rounded_ratio_sql
-from foliotrace.operators.skew import lookup_join, top_k
+from foliotrace.operators.skew import keep_keys, lookup_join, top_k
 
 # A lookup takes one key, a table with the key column, or None for every key.
 Keys = str | DataFrame | None
@@ -73,7 +73,7 @@ def _restrict(rows: DataFrame, column: str, keys: Keys) -> DataFrame:
         return rows
     if isinstance(keys, str):
         return rows.where(F.col(column) == keys)
-    return lookup_join(rows, keys.select(column).distinct(), [column], "left_semi")
+    return keep_keys(rows, keys.select(column))
 
 
 def _client_positions(holdings: DataFrame, market: DataFrame) -> DataFrame:

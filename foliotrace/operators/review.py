@@ -9,7 +9,7 @@ from foliotrace.functions.columns import entries, or_empty, or_zero
 from foliotrace.functions.text import text_or_empty
 from foliotrace.operators.running import scan_in_order
 from foliotrace.operators.runs import label_traces
-from foliotrace.operators.skew import lookup_join
+from foliotrace.operators.skew import keep_keys, lookup_join
 from foliotrace.operators.spans import TOOL, is_type, tool_sequences
 from foliotrace.operators.verdicts import ASSESSMENT_ORDER
 
@@ -93,7 +93,7 @@ def progress(sessions: DataFrame, valid_labels: DataFrame) -> DataFrame:
 
 
 def _of_queued_traces(rows: DataFrame, items: DataFrame) -> DataFrame:
-    return lookup_join(rows, items.select("trace_id").distinct(), ["trace_id"], "left_semi")
+    return keep_keys(rows, items.select("trace_id"))
 
 
 def sheet(sessions: DataFrame, traces: DataFrame, spans: DataFrame) -> DataFrame:

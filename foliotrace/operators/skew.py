@@ -8,9 +8,18 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from foliotrace.sources.workspace import size_on_disk
+from foliotrace.sources.workspace import materialize
 
-SMALL_BYTES_PER_CORE = 16 << 20
+SMALL_BYTES_PER_CORE = 4 << 20
+
+
+def _cores(rows: DataFrame) -> int:
+    return rows.sparkSession.sparkContext.defaultParallelism
+
+
+def _is_small(rows: DataFrame) -> bool:
+    """Whether, by Spark's estimate from file sizes, shuffling the rows takes only a moment."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < _cores(rows) * SMALL_BYTES_PER_CORE
 
 
 def lookup_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -25,6 +34,16 @@ def lookup_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
     return facts.join(lookup, ["_key_hash", *keys], how).drop("_key_hash")
 
 
+def keep_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows whose key is among ``keys``, which has just the key columns and may repeat itself.
+
+    Ahead of a large table the distinct keys are stored first. Spark then knows their size before it starts
+    to shuffle the rows, and broadcasts the keys instead if that size allows.
+    """
+    wanted = keys.distinct() if _is_small(rows) else materialize(keys.distinct(), "keys")
+    return lookup_join(rows, wanted, keys.columns, "left_semi")
+
+
 def fetch_if_small(rows: DataFrame, max_rows: int) -> pa.Table | None:
     """All the rows, for broadcasting, if there are at most ``max_rows``. Otherwise None: take another way."""
     fetched = rows.limit(max_rows + 1).toArrow()
@@ -47,11 +66,5 @@ def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFr
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Give every core a share of costly per-row work if the rows come from a few small files.
-
-    Such files yield fewer tasks than there are cores. Any larger table is left where it lies.
-    """
-    spark, files = rows.sparkSession, rows.inputFiles()
-    cores = spark.sparkContext.defaultParallelism
-    is_small = 0 < len(files) < cores and size_on_disk(spark, files) < cores * SMALL_BYTES_PER_CORE
-    return rows.repartition(cores) if is_small else rows
+    """Give every core a share of costly per-row work on a small table, which Spark reads with few tasks."""
+    return rows.repartition(_cores(rows)) if _is_small(rows) else rows

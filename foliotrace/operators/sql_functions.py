@@ -5,6 +5,7 @@ They are built from the same expressions as the DataFrame operators, so both giv
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -15,6 +16,8 @@ from foliotrace.functions.money import exact_sql
 from foliotrace.functions.text import sql_name, sql_string
 from foliotrace.operators.portfolio import QUOTE_COLUMNS, RISK_TOTALS, SUMMARY_COLUMNS, RiskLimits, risk_figures
 
+log = logging.getLogger(__name__)
+
 
 class Field(NamedTuple):
     """An argument or result column."""
@@ -107,13 +110,15 @@ TABLE_FUNCTIONS = (PORTFOLIO_SUMMARY, MARKET_DATA, PORTFOLIO_RISK)
 
 
 def publish_functions(spark: SparkSession, holdings: str, market: str, schema: str | None = None) -> None:
-    """Create or replace the functions over the named tables or views.
+    """Create or replace the functions over the named tables or views, and log what can now be called.
 
     Without ``schema`` they last for the session. With it they are stored in the catalog; Spark resolves
     table functions by their plain name only, so callers run ``USE <schema>`` first.
     """
     for function in TABLE_FUNCTIONS:
         spark.sql(function.ddl(holdings, market, schema))
+    for name, description in list_functions(spark, schema).take(len(TABLE_FUNCTIONS)):
+        log.info("Published %s: %s", name, description)
 
 
 def list_functions(spark: SparkSession, schema: str | None = None) -> DataFrame:

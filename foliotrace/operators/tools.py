@@ -6,6 +6,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -91,6 +92,19 @@ def check_calls(calls: DataFrame, tools: Sequence[Tool]) -> DataFrame:
     return calls.withColumn("argument", F.coalesce(*readers, F.lit(None).cast("string"))).withColumn("status", status)
 
 
+def audit_calls(checked: DataFrame, tools: Sequence[Tool]) -> DataFrame:
+    """Every tool, and every other name that was called, with how many calls it got and how many were unusable."""
+    listed = pa.Table.from_pylist([{"tool_name": tool.name, "description": tool.description} for tool in tools])
+    usage = checked.groupBy("tool_name").agg(F.count("*").alias("calls"), F.count("argument").alias("usable"))
+    return usage.join(checked.sparkSession.createDataFrame(listed), "tool_name", "full").select(
+        "tool_name",
+        F.col("description").isNotNull().alias("callable"),
+        "description",
+        or_zero("calls").alias("calls"),
+        or_zero(F.col("calls") - F.col("usable")).alias("bad_calls"),
+    )
+
+
 def answer_calls(checked: DataFrame, tools: Sequence[Tool]) -> DataFrame:
     """Add each checked call's reply: ``content``, a JSON array of rows or an error text, and ``result_rows``.
 

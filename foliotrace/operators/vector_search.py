@@ -20,8 +20,9 @@ from foliotrace.operators.embedding import to_lists, to_matrix, unit_rows
 from foliotrace.operators.skew import fetch_if_small, lookup_join
 from foliotrace.sources.workspace import materialize
 
-QUERIES_PER_PRODUCT = 512
+QUERIES_PER_PRODUCT = 256
 MAX_DIRECTIONS = 64
+BUCKETS_PER_BLOCK = 2
 
 
 def usable(vectors: DataFrame, dimension: int) -> DataFrame:
@@ -44,42 +45,46 @@ def nearest(queries: DataFrame, index: DataFrame, k: int = 2, block_rows: int =
 
 
 def nearest_approx(
-    queries: DataFrame | None, index: DataFrame, k: int = 2, tables: int = 8, bucket_rows: int = 256, seed: int = 0
+    queries: DataFrame | None, index: DataFrame, k: int = 2, bucket_rows: int = 1_024, seed: int = 0
 ) -> DataFrame:
-    """Close vectors for each query, with their true cosines, at a cost that is linear in both sides.
+    """Close vectors for each query, with their true cosines, at a cost that is nearly linear in both sides.
 
     With ``queries`` None, every vector of the index looks for its neighbours and does not find itself.
 
-    Cross-polytope hashing (Andoni et al., 2015) puts each vector in one bucket of each of ``tables``
-    tables, and a query searches its own buckets; more tables or larger buckets find closer hits. A bucket
-    that turns out crowded is dealt at random into blocks of the intended size. One further table has a
-    single bucket, which gives even an outlier some hits.
+    Cross-polytope hashing (Andoni et al., 2015) puts each vector in one bucket of each of a few tables, and
+    a query searches its own buckets; larger ones find closer hits. A bucket that turns out crowded is dealt
+    at random into blocks of bounded size. One table has a single bucket, which gives even an outlier hits.
     """
-    buckets = math.ceil(index.count() / bucket_rows)
-    indexed = _in_buckets(index, buckets, tables, seed)
-    asking = indexed if queries is None else _in_buckets(queries, buckets, tables, seed)
-
+    buckets, block_rows = math.ceil(index.count() / bucket_rows), BUCKETS_PER_BLOCK * bucket_rows
+    indexed = _in_buckets(index, buckets, seed)
     bucket = ["table", "bucket"]
-    blocks = indexed.groupBy(*bucket).agg(F.ceil(F.count("*") / (4 * bucket_rows)).alias("columns"))
-    demand = asking.groupBy(*bucket).agg(F.ceil(F.count("*") / (4 * bucket_rows)).alias("asking"))
-    grid = blocks.join(demand, bucket).withColumn("rows", F.ceil(F.col("asking") / F.col("columns")))
+    grid = indexed.groupBy(*bucket).agg(F.ceil(F.count("*") / block_rows).alias("columns"))
     placed = ["id", "embedding", *bucket, one_of(F.col("columns"), "table").alias("column")]
-    asking = lookup_join(asking, grid, bucket).select(*placed, one_of(F.col("rows")).alias("row"))
-    indexed = lookup_join(indexed, grid, bucket).select(*placed, each_of(F.col("rows")).alias("row"))
 
-    search = partial(_best_in_block, k=k + 1 if queries is None else k)
-    hits = block_search.search_in_blocks(asking, indexed, [*bucket, "column", "row"], search)
-    hits = hits.where(F.col("query_id") != F.col("id")) if queries is None else hits
-    # A query has at most (tables + 1) * (k + 1) hits by now, so it is safe to gather them by query.
+    if queries is None:
+        blocks = lookup_join(indexed, grid, bucket).select(*placed).groupBy(*bucket, "column")
+        schema = block_search.hit_schema(index, index)
+        hits = blocks.applyInArrow(lambda block: _best_in_block(block, block, k + 1), schema).where("query_id != id")
+    else:
+        asking = _in_buckets(queries, buckets, seed)
+        grid = grid.join(asking.groupBy(*bucket).count(), bucket)
+        grid = grid.withColumn("rows", F.ceil(F.col("count") / F.col("columns") / block_rows))
+        asking = lookup_join(asking, grid, bucket).select(*placed, one_of(F.col("rows")).alias("row"))
+        indexed = lookup_join(indexed, grid, bucket).select(*placed, each_of(F.col("rows")).alias("row"))
+        hits = block_search.search_in_blocks(asking, indexed, [*bucket, "column", "row"], partial(_best_in_block, k=k))
+    # A query has at most k + 1 hits from each table by now, so it is safe to gather them by query.
     return rank_hits(hits.repartition("query_id").groupBy("query_id", "id").agg(F.max("score").alias("score")), k)
 
 
-def _in_buckets(vectors: DataFrame, buckets: int, tables: int, seed: int) -> DataFrame:
-    """One row per vector and table, with its ``bucket`` out of about ``buckets``."""
-    tables = tables if buckets > 1 else 0
-    # A bucket number has a few digits, each naming the closest of some random directions and their opposites.
+def _in_buckets(vectors: DataFrame, buckets: int, seed: int) -> DataFrame:
+    """One row per vector and table, with its ``bucket`` out of about ``buckets``.
+
+    A bucket number has a few digits, each naming the closest of some random directions and their opposites.
+    Every digit is another chance for neighbours to part, so longer numbers come with more tables.
+    """
     digits = max(1, math.ceil(math.log(max(buckets, 1), 2 * MAX_DIRECTIONS)))
     directions = max(1, round(buckets ** (1 / digits) / 2))
+    tables = 2 + 2 * digits if buckets > BUCKETS_PER_BLOCK else 0
 
     def bucket_numbers(embeddings: pa.Array) -> pa.Array:
         matrix = to_matrix(embeddings)

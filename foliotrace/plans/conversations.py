@@ -43,6 +43,13 @@ def execute_tool_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     return tools.answer_calls(calls, available).drop("arguments", "argument")
 
 
+def tool_call_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The list of tools against the calls that the model made, showing invented tools and broken arguments."""
+    available = tools.standard_tools(*read_tables(spark, data_dir, *DATASETS))
+    calls = conversations.generated_calls(_steps(spark, data_dir))
+    return tools.audit_calls(tools.check_calls(calls, available), available)
+
+
 def final_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each conversation's final answer and a short preview of it."""
     return conversations.final_answers(_steps(spark, data_dir))

@@ -50,16 +50,28 @@ FROM calls c LEFT JOIN ({GENERATED_MESSAGES} AND m.role = 'tool') r
 QUALIFY row_number() OVER (
     PARTITION BY c.conv_id, c.step_no, c.message_no, call_no ORDER BY r.step_no, r.message_no) = 1"""
 
+# A call's argument in a list of one, or null if there is no such tool.
+_GIVEN = f"""
+CASE WHEN made.name IN ('get_portfolio_summary', 'calculate_portfolio_risk')
+     THEN [{string_at("made.arguments", "client_id")}]
+     WHEN made.name = 'get_market_data' THEN [{string_at("made.arguments", "ticker")}]
+     WHEN made.name = 'search_earnings_reports' THEN [{string_at("made.arguments", "query")}] END"""
+
+TOOL_CALL_COUNTS = f"""
+WITH calls AS (
+    SELECT made.name AS tool_name, {_GIVEN} AS given, 1 AS one
+    FROM (SELECT unnest(m.tool_calls) AS made FROM {_MESSAGES} WHERE node <> 'input')),
+tools AS (
+    SELECT unnest(['get_portfolio_summary', 'get_market_data', 'calculate_portfolio_risk', 'search_earnings_reports'])
+           AS tool_name, true AS listed)
+SELECT tool_name, listed IS NOT NULL AS callable, count(one) AS calls, count(one) - count(given[1]) AS bad_calls
+FROM calls FULL JOIN tools USING (tool_name) GROUP BY ALL"""
+
 TOOL_CALL_OUTCOMES = f"""
 WITH pending AS (
     SELECT conv_id, CAST(generate_subscripts(calls, 1) AS INT) AS call_no, unnest(calls) AS made
     FROM (SELECT conv_id, last(m.tool_calls {_IN_ORDER}) AS calls FROM {_MESSAGES} GROUP BY conv_id)),
-parsed AS (
-    SELECT *, CASE WHEN made.name IN ('get_portfolio_summary', 'calculate_portfolio_risk')
-                   THEN [{string_at("made.arguments", "client_id")}]
-                   WHEN made.name = 'get_market_data' THEN [{string_at("made.arguments", "ticker")}]
-                   WHEN made.name = 'search_earnings_reports' THEN [{string_at("made.arguments", "query")}] END AS given
-    FROM pending)
+parsed AS (SELECT *, {_GIVEN} AS given FROM pending)
 SELECT conv_id, call_no, made.id AS tool_call_id, made.name AS tool_name,
        CASE WHEN given IS NULL THEN 'unknown_tool' WHEN given[1] IS NULL THEN 'bad_arguments' ELSE 'ok' END AS status,
        CASE WHEN given[1] IS NULL THEN NULL

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from foliotrace.jobs import evaluation
 from foliotrace.jobs.agent import Agent
 from foliotrace.jobs.portfolio_store import DATASETS
-from foliotrace.models.hosted import HostedModel
+from foliotrace.models.hosted import HostedModel, calls_per_task
 from foliotrace.models.offline import KeywordAnalyst, mentions_last_word
 from foliotrace.operators import judges, verdicts
 from foliotrace.operators.judging import Guideline, Rule, apply_rule
@@ -103,9 +103,10 @@ def evaluate_with_hosted_models(spark: SparkSession, data_dir: str) -> DataFrame
     """
     cases, market = read_tables(spark, data_dir, "eval_cases", "market_data")
     chat, judge = HostedModel.from_settings(spark, "chat"), HostedModel.from_settings(spark, "judge")
+    tools = standard_tools(*read_tables(spark, data_dir, *DATASETS))
     return evaluation.answer_and_evaluate(
         cases,
-        Agent(chat.chat if chat else KeywordAnalyst(), standard_tools(*read_tables(spark, data_dir, *DATASETS))),
+        Agent(chat.chat if chat else KeywordAnalyst(), tools, threads=calls_per_task(spark)),
         judges.GUIDELINES if judge else judges.standard_rules(),
         scratch_folder(spark, "evaluation"),
         experiment="evaluation",

@@ -11,7 +11,8 @@ from foliotrace.operators.reports import REPORT_COLUMNS
 from foliotrace.operators.spans import tool_requests
 from foliotrace.operators.tools import SEARCH_TOOL
 from foliotrace.sources import csv_files, schemas
-from foliotrace.sources.tables import read_table, replace_table
+from foliotrace.sources.commits import replace_table
+from foliotrace.sources.tables import read_table
 from foliotrace.sources.workspace import scratch_folder
 
 HIT_COLUMNS = ("query_text", "hit_rank", "doc_id", "ticker", "score")

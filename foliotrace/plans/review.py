@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from foliotrace.jobs import review as review_jobs
 from foliotrace.operators import agreement, consensus, labels, review
 from foliotrace.sources.cases import write_cases
-from foliotrace.sources.tables import read_table, read_tables, replace_table
+from foliotrace.sources.commits import replace_table
+from foliotrace.sources.tables import read_table, read_tables
 from foliotrace.sources.workspace import scratch_folder
 
 

@@ -9,7 +9,8 @@ from foliotrace.jobs.tracking import RunStore
 from foliotrace.operators import runs, span_metrics, spans
 from foliotrace.operators import span_tree as tree
 from foliotrace.operators.skew import spread
-from foliotrace.sources.tables import read_table, replace_table
+from foliotrace.sources.commits import replace_table
+from foliotrace.sources.tables import read_table
 from foliotrace.sources.workspace import scratch_folder
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foliotrace.sources import schemas
-from foliotrace.sources.tables import replace_table
+from foliotrace.sources.commits import replace_table
 
 
 def read_json_cases(spark: SparkSession, path: str, run_id: str) -> DataFrame:

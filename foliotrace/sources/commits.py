@@ -29,23 +29,40 @@ class Commit(NamedTuple):
     folder: str
 
 
+def _finished_commits(spark: SparkSession, path: str) -> list[Commit]:
+    found = []
+    for marker in find(spark, path, "commit=*/_SUCCESS"):
+        name = marker.split("/")[-2]
+        number, _attempt, token = name.removeprefix("commit=").split("-", 2)
+        found.append(Commit(int(number), token, f"{path}/{name}"))
+    return sorted(found)
+
+
+def replace_table(rows: DataFrame, path: str) -> DataFrame:
+    """Store a job's result at ``path`` in place of the previous one, and read it back."""
+    return CommitTable(rows.sparkSession, path, rows.schema).replace(rows)
+
+
+def read_result(spark: SparkSession, path: str) -> DataFrame:
+    """What ``replace_table`` last stored at ``path``."""
+    commits = _finished_commits(spark, path)
+    if not commits:
+        raise FileNotFoundError(f"No result has been stored at {path}")
+    return spark.read.parquet(without_wildcards(commits[-1].folder))
+
+
 class CommitTable:
     """An append-only table."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str | StructType, partition_by: Sequence[str] = ()):
         self.spark = spark
         self.path = path
-        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema.toNullable()
         self.partition_by = list(partition_by)
 
     def commits(self) -> list[Commit]:
         """The finished commits, oldest first."""
-        found = []
-        for marker in find(self.spark, self.path, "commit=*/_SUCCESS"):
-            name = marker.split("/")[-2]
-            number, _attempt, token = name.removeprefix("commit=").split("-", 2)
-            found.append(Commit(int(number), token, f"{self.path}/{name}"))
-        return sorted(found)
+        return _finished_commits(self.spark, self.path)
 
     def read(self) -> DataFrame:
         """The rows stored now. Later commits do not change the returned DataFrame."""
@@ -63,15 +80,18 @@ class CommitTable:
         if commit is None:
             number, token = commits[-1].number + 1 if commits else 1, token or UNNAMED
             commit = Commit(number, token, f"{self.path}/commit={number:08d}-{uuid.uuid4().hex[:8]}-{token}")
-            writer = rows.select(*self.schema.names).write.partitionBy(*self.partition_by)
+            writer = rows.to(self.schema).write.partitionBy(*self.partition_by)
             writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(commit.folder)
         return self._scan([commit])
 
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Commit the rows as the whole table. Readers then skip all earlier commits."""
+        return self.append(rows, f"{SNAPSHOT}-{uuid.uuid4().hex}")
+
     def compact(self) -> None:
-        """Store the whole table as one commit. Readers then skip the earlier ones."""
-        live = self._live_commits()
-        if len(live) > 1:
-            self.append(self.read(), f"{SNAPSHOT}-{live[-1].number}")
+        """Store the table as one commit, which is quicker to read than many."""
+        if len(self._live_commits()) > 1:
+            self.replace(self.read())
 
     def _live_commits(self) -> list[Commit]:
         commits = self.commits()

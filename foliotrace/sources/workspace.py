@@ -5,8 +5,6 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Iterable
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -59,9 +57,3 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths inside the folder that match a glob pattern, sorted."""
     file_system, glob = _locate(spark, f"{without_wildcards(folder)}/{pattern}")
     return sorted(status.getPath().toString() for status in file_system.globStatus(glob) or ())
-
-
-def size_on_disk(spark: SparkSession, files: Iterable[str]) -> int:
-    """The total bytes of files given as URIs."""
-    located = (_locate(spark, unquote(uri)) for uri in files)
-    return sum(file_system.getFileStatus(file).getLen() for file_system, file in located)

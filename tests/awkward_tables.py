@@ -174,7 +174,13 @@ LAST_CALLS = [
 ]
 STEPS = [
     (1, 0, "input", START, [message("system", "Be brief."), message("assistant", None, FIRST_CALLS), message(None)]),
-    (1, 1, "agent", at(microseconds=1_500), [message("assistant", None, FIRST_CALLS), message("tool", "early", None, "a")]),
+    (
+        1,
+        1,
+        "agent",
+        at(microseconds=1_500),
+        [message("assistant", None, FIRST_CALLS), message("tool", "early", None, "a")],
+    ),
     (1, 4, "tools", at(microseconds=400), [message("tool", None, None, "a"), message("tool", "second", None, "a")]),
     (1, 4, "tools", at(microseconds=400), [message("tool", None, None, "a"), message("tool", "second", None, "a")]),
     (1, 5, "tools", at(seconds=2), [message("tool", "no id"), message("assistant", "😀" * 201)]),
@@ -240,9 +246,21 @@ SPANS = [
 
 CASES = [
     (1, "r1", None, None, None, START),
-    case(2, "What does C4 own?", "C4 holds 1,250.50 shares of TEC, bought at $007.0 each (est).", (SUMMARY, '["TEC",1250.5,7]')),
-    case(3, "Price of V, v and Tecno? C2 C1 C2", "No-brainer, DUDE!! OIL is at 3 for C9. [Todo\nlater]", (MARKET, '["V",-3.00]')),
-    case(4, "Borrow for CRYPTO? C3 vs C404", "You should buy; guaranteed return. Don't forget: forge it.", (RISK, None)),
+    case(
+        2,
+        "What does C4 own?",
+        "C4 holds 1,250.50 shares of TEC, bought at $007.0 each (est).",
+        (SUMMARY, '["TEC",1250.5,7]'),
+    ),
+    case(
+        3,
+        "Price of V, v and Tecno? C2 C1 C2",
+        "No-brainer, DUDE!! OIL is at 3 for C9. [Todo\nlater]",
+        (MARKET, '["V",-3.00]'),
+    ),
+    case(
+        4, "Borrow for CRYPTO? C3 vs C404", "You should buy; guaranteed return. Don't forget: forge it.", (RISK, None)
+    ),
     case(5, "ÖL revenue and market holdings C8", "\t…Thank you! 😀", (SEARCH, "[]"), (None, ""), run="r2"),
     case(6, "the a of C1 and C4", "Data is UNAVAILABLE ${ name } XXXX [1] <insert", (SEARCH, ""), run="r2"),
     case(7, "", "", run="r2"),
@@ -284,7 +302,14 @@ ASSESSMENTS = [
 ]
 
 QUESTIONS = [
-    ("accuracy_check", "feedback", "Right?", ["Accurate", "Partially Accurate", "Inaccurate", "Cannot Verify"], None, True),
+    (
+        "accuracy_check",
+        "feedback",
+        "Right?",
+        ["Accurate", "Partially Accurate", "Inaccurate", "Cannot Verify"],
+        None,
+        True,
+    ),
     ("completeness_check", "feedback", None, ["Complete", None, "Incomplete", "Complete"], None, False),
     ("tone_check", "feedback", "Tone", ["Professional", "Casual"], None, True),
     ("no_choices", "feedback", "Nothing", [], None, True),

@@ -24,7 +24,9 @@ def at(**offset):
 def arrow_table(schema, rows):
     """Rows given as dicts, or as tuples of the leading columns. Whatever is left out is null."""
     fields = to_arrow_schema(StructType.fromDDL(schemas.BY_TABLE.get(schema, schema)))
-    return pa.Table.from_pylist([row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows], fields)
+    return pa.Table.from_pylist(
+        [row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows], fields
+    )
 
 
 def frame(spark, schema, rows):

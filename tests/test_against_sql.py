@@ -1,5 +1,7 @@
 """Every query that SQL can state gives the same columns, types and rows as DuckDB, on ordinary and odd rows."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from foliotrace.plans import (
@@ -42,6 +44,7 @@ COMPARISONS = [
     (retrieval.index_build, retrieval_sql.BUILT_INDEX, ["embedding"]),
     (retrieval.index_sync, retrieval_sql.SYNCED_INDEX, ["embedding"]),
     (conversations.execute_tool_calls, conversations_sql.TOOL_CALL_OUTCOMES, ["content"]),
+    (conversations.tool_call_audit, conversations_sql.TOOL_CALL_COUNTS, ["description"]),
     (conversations.trace_scenario_runs, conversations_sql.SCENARIO_REPLAYS, ["new_run_id", "trace_id"]),
     (evaluation.judge_relevance, evaluation_sql.RELEVANCE_VERDICTS, ["rationale"]),
     (evaluation.judge_safety, evaluation_sql.SAFETY_VERDICTS, ["rationale"]),
@@ -71,6 +74,18 @@ COMPARISONS = [
 ]
 
 
-@pytest.mark.parametrize(("query", "sql", "ignore"), COMPARISONS, ids=[query.__name__ for query, _, _ in COMPARISONS])
-def test_query_matches_sql(spark, data_dir, query, sql, ignore):
-    assert_matches_sql(query(spark, data_dir), sql, data_dir, ignore)
+@pytest.fixture(scope="module")
+def comparisons(request, spark, data_dir):
+    """The selected comparisons, running several at a time: on tables this small, one keeps only one core busy."""
+    selected = {item.callspec.params["name"] for item in request.session.items if item.module is request.module}
+
+    def compare(query, sql, ignore):
+        assert_matches_sql(query(spark, data_dir), sql, data_dir, ignore)
+
+    with ThreadPoolExecutor(6) as pool:
+        yield {case[0].__name__: pool.submit(compare, *case) for case in COMPARISONS if case[0].__name__ in selected}
+
+
+@pytest.mark.parametrize("name", [query.__name__ for query, _, _ in COMPARISONS])
+def test_query_matches_sql(comparisons, name):
+    comparisons[name].result()

@@ -10,6 +10,7 @@ from foliotrace.models.offline import HoldingsCounter
 from foliotrace.operators import conversations, runs, tools
 from foliotrace.operators.span_tree import span_tree
 from foliotrace.plans.conversations import execute_tool_calls
+from foliotrace.sources.commits import read_result
 from foliotrace.sources.schemas import MESSAGES
 from foliotrace.sources.tables import read_table, read_tables
 from tests.awkward_tables import case, lot, message
@@ -111,7 +112,7 @@ def test_scenarios_are_recorded_once_however_often_the_job_runs(spark, awkward_d
     assert spans.count() == sum(row[-1] + row[-2] for row in first)
     assert spans.where("inputs IS NULL OR outputs IS NULL OR start_time IS NULL OR NOT duration_ms >= 0").isEmpty()
     assert set(tuples(span_tree(spans), "link_state", "depth")) == {("rooted", 0), ("rooted", 1)}
-    assert spark.read.parquet(f"{tmp_path}/summary").count() == 4
+    assert read_result(spark, f"{tmp_path}/summary").count() == 4
 
 
 def test_a_long_tool_output_is_stored_once_and_read_back_whole(spark, tmp_path):

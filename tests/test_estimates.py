@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from foliotrace.jobs import guidelines, training
 from foliotrace.operators import quality_model
 from foliotrace.plans import learning, tracing, tracing_sql
+from foliotrace.sources.commits import read_result
 from foliotrace.sources.tables import read_table, read_tables
 from tests.support import assert_rows, frame, run_sql, tuples
 
@@ -45,9 +46,9 @@ def test_the_quality_judge_separates_held_out_traces(spark, large_dir, tmp_path)
     poor, score = map(np.array, zip(*tuples(scored.where("subset = 'test'"), "expert_poor", "poor_score")))
     auc = (np.sign(np.subtract.outer(score[poor], score[~poor])).mean() + 1) / 2
     assert auc > 0.75
-    assert_rows(spark.read.parquet(f"{tmp_path}/quality"), [(poor.sum(), (~poor).sum(), auc)])
+    assert_rows(read_result(spark, f"{tmp_path}/quality"), [(poor.sum(), (~poor).sum(), auc)])
 
-    reused = quality_model.score(quality_model.with_tokens(traces), training.load_model(str(tmp_path)))
+    reused = quality_model.score(quality_model.with_tokens(traces), training.load_model(spark, str(tmp_path)))
     assert tuples(reused, "trace_id", "poor_score") == tuples(scored, "trace_id", "poor_score")
 
 
@@ -68,7 +69,7 @@ def test_tool_expectations_hold_on_held_out_cases_and_ignore_their_calls(spark,
     called, expected = map(np.array, zip(*tuples(scored.where("subset = 'test'"), "called", "expected")))
     f1 = 2 * (called & expected).sum() / (called.sum() + expected.sum())
     assert f1 > 0.85
-    assert_rows(spark.read.parquet(f"{tmp_path}/quality").where("tool_name IS NULL"), [(f1,)], "f1")
+    assert_rows(read_result(spark, f"{tmp_path}/quality").where("tool_name IS NULL"), [(f1,)], "f1")
 
     held_out = F.col("answered_at") > cases.agg(F.expr("max(answered_at) - INTERVAL 18 DAYS")).scalar()
     blinded = training.train_tool_expectation(
@@ -98,7 +99,7 @@ def test_topics_explain_the_questions_and_do_not_depend_on_row_order(spark, samp
     assert members.keys() <= set(range(20))
     assert sum(map(scatter, members.values())) < 0.6 * scatter(sum(members.values(), []))
     sizes = [(topic, len(questions)) for topic, questions in members.items()]
-    assert_rows(spark.read.parquet(f"{tmp_path}/topics"), sizes, "topic", "questions")
+    assert_rows(read_result(spark, f"{tmp_path}/topics"), sizes, "topic", "questions")
     assert tuples(training.find_topics(cases.orderBy(F.desc("case_id")), f"{tmp_path}/again")) == assigned
 
 
@@ -117,6 +118,7 @@ def test_learning_copes_with_next_to_nothing_to_learn_from(spark, awkward_dir, q
 def overruled(spark):
     """A tone judge that lets one wording pass and fails another, both against the experts. Made up for the test."""
     kinds = [("It is a steal", True, False), ("Prices went sharply up", False, True), ("Prices rose today", True, True)]
+    kinds += [("Prices fell today", True, True)] * 7
     rows = [
         (f"{day}/{i}", "professional_tone", judge_passed, human_passed, day * 86_400_000, "Price?", response)
         for day in range(30)
@@ -130,8 +132,12 @@ def test_revised_guidelines_follow_the_experts(overruled, tmp_path):
     (row,) = guidelines.revise_guidelines(overruled, str(tmp_path)).collect()
     amendment = 'Fail a response that says "is a steal". Do not fail one for saying "prices went sharply".'
     assert row.revised_guideline == f"{row.guideline} {amendment}"
-    assert (row.train_examples, row.disagreements, row.test_examples) == (36, 24, 54)
-    assert (row.agreement_before, row.agreement_after) == pytest.approx((1 / 3, 1))
+    assert (row.train_examples, row.disagreements, row.test_examples) == (120, 24, 180)
+    assert (row.agreement_before, row.agreement_after) == pytest.approx((0.8, 1))
+
+
+def test_a_wording_overruled_once_or_twice_changes_nothing(overruled):
+    assert guidelines.telling_phrases(overruled.where("timestamp_ms < 2 * 86400000")).isEmpty()
 
 
 def test_models_can_reword_and_apply_the_revision(overruled, tmp_path):

@@ -101,7 +101,9 @@ def test_questions_are_answered_traced_and_judged(spark, awkward_dir, tmp_path):
     def has_data(guideline, question, response):
         return "not available" not in response, question
 
-    verdicts = evaluation.answer_and_evaluate(cases, analyst, judges.GUIDELINES, str(tmp_path), "trials", model=has_data)
+    verdicts = evaluation.answer_and_evaluate(
+        cases, analyst, judges.GUIDELINES, str(tmp_path), "trials", model=has_data
+    )
     expected = list(zip(questions, [True, True, False, False])) * len(judges.GUIDELINES)
     assert_rows(verdicts, expected, "rationale", "passed")
     store = TraceStore(spark, str(tmp_path))

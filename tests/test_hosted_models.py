@@ -60,5 +60,7 @@ def test_only_passing_trouble_is_retried():
 
 def test_models_are_named_in_session_settings(spark):
     assert HostedModel.from_settings(spark, "chat") is None
-    with settings(spark, {"spark.foliotrace.chat.url": "https://models.invalid", "spark.foliotrace.chat.model": "small"}):
+    with settings(
+        spark, {"spark.foliotrace.chat.url": "https://models.invalid", "spark.foliotrace.chat.model": "small"}
+    ):
         assert HostedModel.from_settings(spark, "chat") == HostedModel("https://models.invalid", "small")

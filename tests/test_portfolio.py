@@ -46,7 +46,9 @@ def test_risk_of_an_ordinary_portfolio(spark):
         ("D", 55, 512.40, 0.75, "Healthcare", "Equity"),
         ("E", 200, 91.20, 0.18, "Fixed Income", "Bond ETF"),
     ]
-    holdings = frame(spark, "portfolio_holdings", [lot("C1", t, n, sector, kind) for t, n, _, _, sector, kind in positions])
+    holdings = frame(
+        spark, "portfolio_holdings", [lot("C1", t, n, sector, kind) for t, n, _, _, sector, kind in positions]
+    )
     market = frame(spark, "market_data", [quote(t, price, beta) for t, _, price, beta, _, _ in positions])
     assert_rows(portfolio.risk(holdings, market), [("C1", 5, 80.69, 25.14, 1.04, "Moderate")])
 

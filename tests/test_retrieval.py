@@ -110,6 +110,15 @@ def test_approximate_neighbours_come_close_and_do_not_depend_on_partitioning(spa
     assert tuples(vector_search.nearest_approx(None, rows.repartition(3))) == hits
 
 
+def test_many_approximate_queries_find_the_vectors_they_were_made_from(spark):
+    draw = np.random.default_rng(1)
+    index = draw.normal(size=(600, 32))
+    questions = np.repeat(index[:3], 200, axis=0) + draw.normal(scale=0.02, size=(600, 32))
+    sides = (frame(spark, VECTORS, list(enumerate(matrix))) for matrix in (questions, index))
+    found = vector_search.nearest_approx(*sides, k=1, bucket_rows=20)
+    assert_rows(found, [(i, i // 200) for i in range(600)], "query_id", "id")
+
+
 def test_building_rejects_bad_keys_and_leaves_an_index_alone(spark, awkward_dir, tmp_path):
     index = ReportIndex(spark, str(tmp_path))
     index.build(read_table(spark, awkward_dir, "earnings_reports"))

@@ -56,11 +56,15 @@ def test_kappa_discounts_chance_and_is_null_when_chance_explains_everything(spar
     mixed = [(True, True)] * 20 + [(True, False)] * 5 + [(False, True)] * 10 + [(False, False)] * 15
     rows = [*(("mixed", *pair) for pair in mixed), ("constant", True, True)]
     pairs = frame(spark, "judge STRING, judge_passed BOOLEAN, human_passed BOOLEAN", rows)
-    assert_rows(agreement.judge_agreement(pairs), [("mixed", 20, 5, 10, 15, 0.7, 0.4), ("constant", 1, 0, 0, 0, 1.0, None)])
+    assert_rows(
+        agreement.judge_agreement(pairs), [("mixed", 20, 5, 10, 15, 0.7, 0.4), ("constant", 1, 0, 0, 0, 1.0, None)]
+    )
 
 
 def test_a_reliable_expert_outweighs_a_careless_one(spark):
-    opinions = [(f"t{i}", who, rating) for i in range(8) for who, rating in [("a", "Good"), ("b", "Good"), ("z", "Poor")]]
+    opinions = [
+        (f"t{i}", who, rating) for i in range(8) for who, rating in [("a", "Good"), ("b", "Good"), ("z", "Poor")]
+    ]
     opinions += [("split", "a", "Good"), ("split", "z", "Poor"), ("tied", "x", "Good"), ("tied", "y", "Fair")]
     rows = [label(i, trace, who, "quality_rating", rating) for i, (trace, who, rating) in enumerate(opinions)]
     current = labels.current_labels(frame(spark, "assessments", rows), jobs.standard_questions(spark))

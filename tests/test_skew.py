@@ -35,7 +35,9 @@ NOTHING_IS_SMALL = {
 @pytest.fixture
 def lopsided(spark):
     """30,000 rows of which a third share key 0."""
-    return spark.range(30_000, numPartitions=8).selectExpr("id", "if(id % 3 = 0, 0, id % 1000) AS key", "md5(string(id)) AS pad")
+    return spark.range(30_000, numPartitions=8).selectExpr(
+        "id", "if(id % 3 = 0, 0, id % 1000) AS key", "md5(string(id)) AS pad"
+    )
 
 
 def test_a_hot_key_is_split_even_against_a_fresh_aggregate(spark, lopsided):
@@ -45,12 +47,22 @@ def test_a_hot_key_is_split_even_against_a_fresh_aggregate(spark, lopsided):
         assert "skew=true" in executed_plan(skew.lookup_join(lopsided, totals, ["key"], "left"))
 
 
+def test_a_large_table_is_narrowed_to_a_few_keys_without_a_shuffle(spark, lopsided, monkeypatch):
+    monkeypatch.setattr(skew, "SMALL_BYTES_PER_CORE", 1)
+    keys = spark.range(5_000_000).selectExpr("id % 2 + 1 AS key")
+    kept = skew.keep_keys(lopsided, keys)
+    assert "hashpartitioning" not in executed_plan(kept)
+    assert_rows(kept, tuples(lopsided.where("key IN (1, 2)")), *lopsided.columns)
+
+
 def test_top_k_thins_out_groups_before_the_shuffle(lopsided):
     assert "row_number(), 3, Partial" in executed_plan(skew.top_k(lopsided, ["key"], ["id"], 3, "place"))
 
 
 def test_a_hot_group_is_scanned_by_many_tasks(spark, lopsided):
-    with settings(spark, {running.ROWS_PER_SLICE_SETTING: "100", "spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with settings(
+        spark, {running.ROWS_PER_SLICE_SETTING: "100", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    ):
         scanned = running.scan_in_order(lopsided, ["key"], ["id"], sums={"n": F.lit(1)})
         rows = tuples(scanned.select("key", "id", "n", F.spark_partition_id()))
     hot = [row for row in rows if row[0] == 0]
@@ -61,7 +73,9 @@ def test_a_hot_group_is_scanned_by_many_tasks(spark, lopsided):
 @pytest.mark.parametrize("copies", [0, 500])
 def test_sliced_scan_equals_a_plain_window(spark, copies):
     draw = random.Random(1)
-    data = [(draw.choice([None, "hot", f"k{i % 300}"]), i // 7, f"{i}", draw.choice([None, None, i])) for i in range(1_500)]
+    data = [
+        (draw.choice([None, "hot", f"k{i % 300}"]), i // 7, f"{i}", draw.choice([None, None, i])) for i in range(1_500)
+    ]
     rows = frame(spark, "key STRING, time INT, tie STRING, value INT", data + data[:1] * copies).coalesce(4)
     so_far = Window.partitionBy("key").orderBy("time", "tie")
     before = so_far.rowsBetween(Window.unboundedPreceding, -1)

@@ -10,7 +10,7 @@ from foliotrace.jobs import portfolio_store
 from foliotrace.jobs.tracking import RunStore
 from foliotrace.operators import runs
 from foliotrace.sources import csv_files, schemas, workspace
-from foliotrace.sources.commits import CommitTable, KeyedLog, MergedTable
+from foliotrace.sources.commits import CommitTable, KeyedLog, MergedTable, read_result, replace_table
 from foliotrace.sources.tables import read_table
 from tests.support import assert_rows, executed_plan, frame, tuples
 
@@ -48,9 +48,20 @@ def test_a_merged_table_compacts_and_still_knows_old_tokens(spark, tmp_path):
     assert len({Path(file).parent for file in table.read().inputFiles()}) == 2
 
 
+def test_a_result_is_replaced_at_once_and_earlier_readers_carry_on(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        read_result(spark, str(tmp_path))
+    first = replace_table(frame(spark, PAIRS, [("a", 1), ("a", 2)]), str(tmp_path))
+    replace_table(add_up(first), str(tmp_path))
+    assert_rows(read_result(spark, str(tmp_path)), [("a", 3)])
+    assert first.count() == 2
+
+
 def test_a_cluster_must_name_its_shared_folder():
     def cluster(settings):
-        return SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+        return SimpleNamespace(
+            conf=settings, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+        )
 
     assert workspace.shared_folder(cluster({"spark.checkpoint.dir": "hdfs:///shared"})) == "hdfs:///shared"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
@@ -100,7 +111,9 @@ def test_setup_can_run_again_after_a_stop(spark, awkward_dir, tmp_path, monkeypa
         ("table", "market_data", 2),
         ("table", "earnings_reports", 9),
         ("index", "earnings_reports_index", 6),
-        *(("function", name, None) for name in ("get_portfolio_summary", "get_market_data", "calculate_portfolio_risk")),
+        ("function", "get_portfolio_summary", None),
+        ("function", "get_market_data", None),
+        ("function", "calculate_portfolio_risk", None),
     ]
     assert_rows(setup(), expected)
     assert_rows(setup(), expected)
