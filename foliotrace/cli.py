@@ -106,7 +106,7 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     if isinstance(job, IndexSync) and not job.index.exists():
         job.index.build(read_table(spark, options.data, "earnings_reports"))
     feeds = [read_feed(spark, table_path(options.data, table), table, options.files_per_batch) for table in tables]
-    job.start(job.combine(*feeds) if isinstance(job, ThumbsMatcher) else feeds[0], options.every).awaitTermination()
+    job.start(*feeds, interval=options.every).awaitTermination()
 
 
 def _parser() -> argparse.ArgumentParser:

@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from foliotrace.sources.workspace import materialize
+from foliotrace.sources.workspace import estimated_bytes, materialize
 
 SMALL_BYTES_PER_CORE = 4 << 20
 
@@ -18,8 +18,8 @@ def _cores(rows: DataFrame) -> int:
 
 
 def _is_small(rows: DataFrame) -> bool:
-    """Whether, by Spark's estimate from file sizes, shuffling the rows takes only a moment."""
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < _cores(rows) * SMALL_BYTES_PER_CORE
+    """Whether shuffling the rows takes only a moment."""
+    return estimated_bytes(rows) < _cores(rows) * SMALL_BYTES_PER_CORE
 
 
 def lookup_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -67,4 +67,4 @@ def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFr
 
 def spread(rows: DataFrame) -> DataFrame:
     """Give every core a share of costly per-row work on a small table, which Spark reads with few tasks."""
-    return rows.repartition(_cores(rows)) if _is_small(rows) else rows
+    return rows.repartition(_cores(rows)) if not rows.isStreaming and _is_small(rows) else rows

@@ -68,5 +68,5 @@ def trace_feedback_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every thumbs vote attached to its trace, whichever of the two arrived first."""
     job = ThumbsMatcher(spark, scratch_folder(spark, "feedback"))
     traces, assessments = (replay_table(spark, data_dir, table) for table in ("agent_traces", "assessments"))
-    job.catch_up(job.combine(traces, assessments))
+    job.catch_up(traces, assessments)
     return job.feedback.read()

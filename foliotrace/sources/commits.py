@@ -11,14 +11,17 @@ import uuid
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from foliotrace.sources.workspace import find, without_wildcards
+from foliotrace.sources.workspace import estimated_bytes, find, without_wildcards
 
 SNAPSHOT = "snapshot"
 UNNAMED = "rows"
+UNTIL = "-until-"
+# How much larger than a batch the stored keys must be before it pays to narrow them down to the batch's own.
+NARROWING_RATIO = 10
 
 
 class Commit(NamedTuple):
@@ -29,40 +32,32 @@ class Commit(NamedTuple):
     folder: str
 
 
-def _finished_commits(spark: SparkSession, path: str) -> list[Commit]:
-    found = []
-    for marker in find(spark, path, "commit=*/_SUCCESS"):
-        name = marker.split("/")[-2]
-        number, _attempt, token = name.removeprefix("commit=").split("-", 2)
-        found.append(Commit(int(number), token, f"{path}/{name}"))
-    return sorted(found)
-
-
-def replace_table(rows: DataFrame, path: str) -> DataFrame:
-    """Store a job's result at ``path`` in place of the previous one, and read it back."""
-    return CommitTable(rows.sparkSession, path, rows.schema).replace(rows)
-
-
-def read_result(spark: SparkSession, path: str) -> DataFrame:
-    """What ``replace_table`` last stored at ``path``."""
-    commits = _finished_commits(spark, path)
-    if not commits:
-        raise FileNotFoundError(f"No result has been stored at {path}")
-    return spark.read.parquet(without_wildcards(commits[-1].folder))
+def _finished(spark: SparkSession, path: str, number: str = "*") -> list[Commit]:
+    commits = []
+    for marker in find(spark, path, f"commit={number}-*/_SUCCESS"):
+        folder = marker.removesuffix("/_SUCCESS")
+        digits, _attempt, token = folder.rpartition("/commit=")[2].split("-", 2)
+        commits.append(Commit(int(digits), token, folder))
+    return commits
 
 
 class CommitTable:
-    """An append-only table."""
+    """A table that is appended to, or replaced as a whole."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str | StructType, partition_by: Sequence[str] = ()):
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema.toNullable()
         self.partition_by = list(partition_by)
+        self._known: list[Commit] = []
 
     def commits(self) -> list[Commit]:
-        """The finished commits, oldest first."""
-        return _finished_commits(self.spark, self.path)
+        """The finished commits, oldest first. Once some are known, only their successors are looked for."""
+        known = self._known or _finished(self.spark, self.path)
+        while known and (later := _finished(self.spark, self.path, f"{known[-1].number + 1:08d}")):
+            known = known + later
+        self._known = known
+        return known
 
     def read(self) -> DataFrame:
         """The rows stored now. Later commits do not change the returned DataFrame."""
@@ -80,7 +75,9 @@ class CommitTable:
         if commit is None:
             number, token = commits[-1].number + 1 if commits else 1, token or UNNAMED
             commit = Commit(number, token, f"{self.path}/commit={number:08d}-{uuid.uuid4().hex[:8]}-{token}")
-            writer = rows.to(self.schema).write.partitionBy(*self.partition_by)
+            # Rebalancing gathers small partitions into few files and still splits a large one over many tasks.
+            laid_out = rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
+            writer = laid_out.to(self.schema).write.partitionBy(*self.partition_by)
             writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(commit.folder)
         return self._scan([commit])
 
@@ -119,19 +116,51 @@ class KeyedLog(CommitTable):
         super().__init__(spark, path, schema, partition_by)
         self.key = list(key)
 
-    def unseen(self, rows: DataFrame, among: Column | None = None) -> DataFrame:
-        """The rows whose key is not stored yet. ``among`` narrows the stored rows that need checking."""
-        live = self._live_commits()
-        if not live:
-            return rows
-        stored = self._scan(live) if among is None else self._scan(live).where(among)
-        return rows.join(stored.select(*self.key), self.key, "left_anti")
+    def unseen(self, rows: DataFrame) -> DataFrame:
+        """The rows whose key is not stored yet."""
+        return self._missing_from(self.read(), rows)
 
-    def append_new(self, rows: DataFrame, token: str | None = None, among: Column | None = None) -> DataFrame:
+    def append_new(self, rows: DataFrame, token: str | None = None) -> DataFrame:
         """Commit one copy of each row whose key is new, and return those rows."""
-        fresh = self.unseen(rows.select(*self.schema.names).dropDuplicates(self.key), among)
-        # Rebalancing gathers small partitions into few files and still splits a large one over many tasks.
-        return self.append(fresh.hint("rebalance", *self.partition_by) if self.partition_by else fresh, token)
+        return self.append(self.unseen(rows.dropDuplicates(self.key)), token)
+
+    def _missing_from(self, stored: DataFrame, rows: DataFrame) -> DataFrame:
+        known, asked = stored.select(*self.key), rows.select(*self.key)
+        if estimated_bytes(known) > NARROWING_RATIO * estimated_bytes(asked):
+            # An anti-join can broadcast only its right side, so by itself it would shuffle the whole history.
+            known = known.join(asked, self.key, "left_semi")
+        return rows.join(known, self.key, "left_anti").select(*rows.columns)
+
+
+class DatedLog(KeyedLog):
+    """A keyed log whose rows have a ``day``, which a copy shares with its original.
+
+    A batch is checked against its own days only, and each commit's token ends in its last day, so that
+    older commits need not even be opened. The cost then depends on how late rows are, not on the log's age.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str | StructType,
+        key: Sequence[str],
+        day: str,
+        partition_by: Sequence[str] = (),
+    ):
+        super().__init__(spark, path, schema, key, partition_by)
+        self.day = day
+
+    def append_new(self, rows: DataFrame, token: str | None = None) -> DataFrame:
+        """Commit one copy of each row whose key is new, and return those rows."""
+        (days,) = rows.agg(F.collect_set(self.day)).first()
+        if not days:
+            return self._scan([])
+        first_day, last_day = min(days).isoformat(), max(days).isoformat()
+        recent = [c for c in self._live_commits() if UNTIL not in c.token or c.token.split(UNTIL)[-1] >= first_day]
+        stored = self._scan(recent).where(F.col(self.day).isin(days))
+        fresh = self._missing_from(stored, rows.dropDuplicates(self.key))
+        return self.append(fresh, f"{token or uuid.uuid4().hex}{UNTIL}{last_day}")
 
 
 class MergedTable(CommitTable):
@@ -148,7 +177,7 @@ class MergedTable(CommitTable):
         path: str,
         schema: str | StructType,
         fold: Callable[[DataFrame], DataFrame],
-        compact_every: int = 32,
+        compact_every: int = 256,
     ):
         super().__init__(spark, path, schema)
         self.fold = fold
@@ -160,9 +189,21 @@ class MergedTable(CommitTable):
         rows = self._scan(live) if keys is None else self._scan(live).join(keys, keys.columns, "left_semi")
         return (self.fold(rows) if len(live) > 1 else rows).select(*self.schema.names)
 
-    def upsert(self, rows: DataFrame, token: str | None = None) -> DataFrame:
-        """Merge the rows into the table and return what was written for them."""
-        written = self.append(self.fold(rows.select(*self.schema.names)), token)
+    def upsert(self, rows: DataFrame, token: str | None = None) -> None:
+        """Merge the rows into the table."""
+        self.append(self.fold(rows.select(*self.schema.names)), token)
         if len(self._live_commits()) >= self.compact_every:
             self.compact()
-        return written
+
+
+def replace_table(rows: DataFrame, path: str) -> DataFrame:
+    """Store a job's result at ``path`` in place of the previous one, and read it back."""
+    return CommitTable(rows.sparkSession, path, rows.schema).replace(rows)
+
+
+def read_result(spark: SparkSession, path: str) -> DataFrame:
+    """What ``replace_table`` last stored at ``path``."""
+    commits = _finished(spark, path)
+    if not commits:
+        raise FileNotFoundError(f"No result has been stored at {path}")
+    return spark.read.parquet(without_wildcards(commits[-1].folder))

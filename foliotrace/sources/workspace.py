@@ -1,4 +1,7 @@
-"""Scratch space that every executor can reach, so that intermediate results outlive a lost one."""
+"""Scratch space that every executor can reach, so that intermediate results outlive a lost one.
+
+Paths go through Hadoop's file systems, as Spark's own do, so HDFS and object stores work like local folders.
+"""
 
 from __future__ import annotations
 
@@ -6,6 +9,7 @@ import re
 import tempfile
 import uuid
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -23,7 +27,7 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def _locate(spark: SparkSession, path: str):
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that serves ``path``, and the path as that file system wants it."""
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
@@ -57,3 +61,8 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths inside the folder that match a glob pattern, sorted."""
     file_system, glob = _locate(spark, f"{without_wildcards(folder)}/{pattern}")
     return sorted(status.getPath().toString() for status in file_system.globStatus(glob) or ())
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's estimate of the rows' size, which it derives from file sizes without running a job."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

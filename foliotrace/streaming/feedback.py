@@ -27,21 +27,23 @@ class LabelIntake(StreamingJob):
         self.label_schemas = label_schemas
         self.labels = LabelStore(spark, path)
 
+    def prepare(self, feed: DataFrame) -> DataFrame:
+        return check_labels(feed, self.label_schemas)
+
     def process(self, batch: DataFrame, token: str) -> None:
-        self.labels.save(check_labels(batch, self.label_schemas), token)
+        self.labels.save(batch, token)
 
 
 class ThumbsMatcher(StreamingJob):
-    """Emits each thumbs vote once, as soon as both it and its trace have arrived. Its feed is ``combine``."""
+    """Emits each thumbs vote once, as soon as both it and its trace have arrived. It takes two feeds."""
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(path)
         self._traces = CommitTable(spark, f"{path}/traces", TRACE_SCHEMA)
-        self._votes = CommitTable(spark, f"{path}/votes", VOTE_SCHEMA)
-        self.feedback = KeyedLog(spark, f"{path}/feedback", FEEDBACK_SCHEMA, ["assessment_id"])
+        self._votes = KeyedLog(spark, f"{path}/votes", VOTE_SCHEMA, ["assessment_id"])
+        self.feedback = CommitTable(spark, f"{path}/feedback", FEEDBACK_SCHEMA)
 
-    @staticmethod
-    def combine(traces: DataFrame, assessments: DataFrame) -> DataFrame:
+    def prepare(self, traces: DataFrame, assessments: DataFrame) -> DataFrame:
         """Both streams as one, so that a single checkpoint covers them. Only votes have an ``assessment_id``."""
         votes = assessments.where(is_vote()).selectExpr(
             "assessment_id", "trace_id", "rating", "rationale AS comment_text", "created_at"
@@ -53,11 +55,11 @@ class ThumbsMatcher(StreamingJob):
         new_traces, new_votes = run_together(
             batch.sparkSession,
             lambda: self._traces.append(batch.where(is_trace), token),
-            lambda: self._votes.append(batch.where(~is_trace), token),
+            lambda: self._votes.append_new(batch.where(~is_trace), token),
         )
         # Each join has this batch on one side, so earlier rows are never joined with each other again.
         matches = lookup_join(new_votes, self._traces.read(), ["trace_id"]).unionByName(
             lookup_join(self._votes.read(), new_traces, ["trace_id"])
         )
         delay = F.unix_millis("created_at") - F.col("timestamp_ms")
-        self.feedback.append_new(matches.withColumn("delay_ms", delay), token)
+        self.feedback.append(matches.distinct().withColumn("delay_ms", delay), token)

@@ -11,14 +11,14 @@ import math
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from foliotrace.sources import schemas
-from foliotrace.sources.commits import KeyedLog
 from foliotrace.sources.tables import read_table, table_path
 from foliotrace.sources.workspace import scratch_folder
 
+MAX_ROWS_PER_COPIED_FILE = 40_000
+
 
 def read_feed(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
     """A stream of the Parquet files that arrive in ``folder``, with the named table's schema."""
@@ -33,34 +33,28 @@ def replay_table(spark: SparkSession, data_dir: str, table: str, batches: int =
     """
     rows, folder = read_table(spark, data_dir, table), table_path(data_dir, table)
     if len(rows.inputFiles()) < batches:
-        folder = scratch_folder(spark, "feed")
-        rows.write.mode("append").option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(folder)
+        folder, rows_per_batch = scratch_folder(spark, "feed"), rows.count() // batches + 1
+        rows_per_file = math.ceil(rows_per_batch / math.ceil(rows_per_batch / MAX_ROWS_PER_COPIED_FILE))
+        rows.write.mode("append").option("maxRecordsPerFile", rows_per_file).parquet(folder)
         rows = spark.read.schema(rows.schema).parquet(folder)
     return read_feed(spark, folder, table, math.ceil(len(rows.inputFiles()) / batches))
 
 
-def first_arrivals(log: KeyedLog, batch: DataFrame, day: str, token: str) -> DataFrame:
-    """Add to the log those rows of the batch that it has never seen, and return them.
-
-    A copy falls on the same ``day`` as its original, so only the days that the batch touches are checked.
-    """
-    if not log.commits():
-        return log.append_new(batch, token)
-    (days,) = batch.agg(F.collect_set(day)).first()
-    return log.append_new(batch, token, among=F.col(day).isin(days))
-
-
 class StreamingJob(ABC):
     """A job whose tables and checkpoint lie under ``path``. Starting it there again resumes it."""
 
     def __init__(self, path: str):
         self.path = path
 
+    def prepare(self, feed: DataFrame) -> DataFrame:
+        """The rows and columns that ``process`` needs. Only what is dropped here is spared from being read."""
+        return feed
+
     @abstractmethod
     def process(self, batch: DataFrame, token: str) -> None:
         """Fold a batch into the tables. After a failure it is called again with the same batch and token."""
 
-    def start(self, feed: DataFrame, interval: str | None = None) -> StreamingQuery:
+    def start(self, *feeds: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start the job. It polls at ``interval``, such as ``"1 minute"``, or else stops once it has caught up."""
 
         def handle(batch: DataFrame, batch_id: int) -> None:
@@ -68,9 +62,10 @@ class StreamingJob(ABC):
             query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
             self.process(batch, f"{query_id}-{batch_id}")
 
-        writer = feed.writeStream.foreachBatch(handle).option("checkpointLocation", f"{self.path}/checkpoint")
+        writer = self.prepare(*feeds).writeStream.foreachBatch(handle)
+        writer = writer.option("checkpointLocation", f"{self.path}/checkpoint")
         return (writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)).start()
 
-    def catch_up(self, feed: DataFrame) -> None:
-        """Process whatever the feed holds that has not been processed yet, and return."""
-        self.start(feed).awaitTermination()
+    def catch_up(self, *feeds: DataFrame) -> None:
+        """Process whatever the feeds hold that has not been processed yet, and return."""
+        self.start(*feeds).awaitTermination()

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from foliotrace.jobs.concurrency import run_together
 from foliotrace.operators.judges import hard_rules
 from foliotrace.operators.judging import with_verdicts
 from foliotrace.sources.commits import CommitTable, MergedTable
@@ -31,22 +32,30 @@ class DeploymentGate(StreamingJob):
 
     @staticmethod
     def _add_up(parts: DataFrame) -> DataFrame:
-        sums = (F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in COUNTS)
+        sums = (F.sum(name).alias(name) for name in COUNTS)
         return parts.groupBy("run_id").agg(*sums, F.min("first_blocked_at").alias("first_blocked_at"))
 
+    def prepare(self, feed: DataFrame) -> DataFrame:
+        failed = F.filter("verdicts", lambda verdict: ~verdict["passed"])["judge"].alias("failed_checks")
+        return with_verdicts(feed, hard_rules()).select("case_id", "run_id", "answered_at", failed)
+
     def process(self, batch: DataFrame, token: str) -> None:
-        failed = F.filter("verdicts", lambda verdict: ~verdict["passed"])["judge"]
-        # Exploding rather than filtering keeps Spark from running the checks a second time.
-        if_any = F.explode(F.filter(F.array(failed), lambda checks: F.size(checks) > 0))
-        blocked = self.blocked.append(with_verdicts(batch, hard_rules()).withColumn("failed_checks", if_any), token)
-        failures = blocked.select(
-            "run_id",
-            *(F.array_contains("failed_checks", judge).cast("int").alias(name) for name, judge in FAIL_COUNTS.items()),
-            F.lit(1).alias("blocked_cases"),
-            F.col("answered_at").alias("first_blocked_at"),
-        )
-        arrivals = batch.select("run_id", F.lit(1).alias("cases"))
-        self._runs.upsert(arrivals.unionByName(failures, allowMissingColumns=True), token)
+        is_blocked = F.size("failed_checks") > 0
+        parts = {
+            "cases": F.lit(1),
+            **{name: F.array_contains("failed_checks", judge).cast("int") for name, judge in FAIL_COUNTS.items()},
+            "blocked_cases": is_blocked.cast("int"),
+            "first_blocked_at": F.when(is_blocked, F.col("answered_at")),
+        }
+        batch.persist()
+        try:
+            run_together(
+                batch.sparkSession,
+                lambda: self.blocked.append(batch.where(is_blocked), token),
+                lambda: self._runs.upsert(batch.withColumns(parts), token),
+            )
+        finally:
+            batch.unpersist()
 
     def gates(self) -> DataFrame:
         """Each run's counts so far. It is ``deployable`` only while no case is blocked."""

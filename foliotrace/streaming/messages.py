@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from foliotrace.functions.times import utc_date
 from foliotrace.operators.conversations import is_generated, message_rows
-from foliotrace.sources.commits import KeyedLog
-from foliotrace.streaming.feeds import StreamingJob, first_arrivals
+from foliotrace.sources.commits import DatedLog
+from foliotrace.streaming.feeds import StreamingJob
 
+CHUNK_KEY = ("conv_id", "step_no", "message_no")
 CHUNK_SCHEMA = (
     "conv_id BIGINT, step_no INT, message_no INT, node STRING, emitted_at TIMESTAMP, role STRING, content STRING, "
     "tool_call_id STRING, n_tool_calls INT, emitted_on DATE"
@@ -20,11 +21,13 @@ class MessageChunks(StreamingJob):
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(path)
-        self._chunks = KeyedLog(spark, f"{path}/chunks", CHUNK_SCHEMA, ["conv_id", "step_no", "message_no"])
+        self._chunks = DatedLog(spark, f"{path}/chunks", CHUNK_SCHEMA, CHUNK_KEY, "emitted_on")
+
+    def prepare(self, feed: DataFrame) -> DataFrame:
+        return message_rows(feed.where(is_generated())).withColumn("emitted_on", utc_date("emitted_at"))
 
     def process(self, batch: DataFrame, token: str) -> None:
-        steps = batch.where(is_generated()).withColumn("emitted_on", utc_date("emitted_at"))
-        first_arrivals(self._chunks, message_rows(steps), "emitted_on", token)
+        self._chunks.append_new(batch, token)
 
     def chunks(self) -> DataFrame:
         """Everything emitted so far."""

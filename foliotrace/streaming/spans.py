@@ -9,8 +9,8 @@ from pyspark.sql.types import StructType
 from foliotrace.functions.times import millis_between, utc_date, utc_hour
 from foliotrace.operators.spans import LLM, TOOL, has_failed, is_type, span_end, total_tokens
 from foliotrace.sources import schemas
-from foliotrace.sources.commits import KeyedLog, MergedTable
-from foliotrace.streaming.feeds import StreamingJob, first_arrivals
+from foliotrace.sources.commits import DatedLog, MergedTable
+from foliotrace.streaming.feeds import StreamingJob
 
 SPAN_KEY = ("trace_id", "span_id")
 HOURLY_SCHEMA = (
@@ -29,8 +29,8 @@ def _dated_schema(*columns: str) -> StructType:
     return StructType(fields).add("span_date", "date")
 
 
-def _new_spans(log: KeyedLog, batch: DataFrame, token: str) -> DataFrame:
-    return first_arrivals(log, batch.withColumn("span_date", utc_date("start_time")), "span_date", token)
+def _for_log(spans: DataFrame, log: DatedLog) -> DataFrame:
+    return spans.withColumn("span_date", utc_date("start_time")).select(*log.schema.names)
 
 
 class SpanIngest(StreamingJob):
@@ -38,10 +38,13 @@ class SpanIngest(StreamingJob):
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(path)
-        self.spans = KeyedLog(spark, f"{path}/spans", _dated_schema(), SPAN_KEY, partition_by=["span_date"])
+        self.spans = DatedLog(spark, f"{path}/spans", _dated_schema(), SPAN_KEY, "span_date", ["span_date"])
+
+    def prepare(self, feed: DataFrame) -> DataFrame:
+        return _for_log(feed, self.spans)
 
     def process(self, batch: DataFrame, token: str) -> None:
-        _new_spans(self.spans, batch, token)
+        self.spans.append_new(batch, token)
 
     def daily_check(self) -> DataFrame:
         """What the store holds per date and span type, with the spans never closed or sent over an hour late."""
@@ -61,7 +64,7 @@ class HourlyFigures(StreamingJob):
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(path)
         needed = _dated_schema("span_type", "span_name", "start_time", "duration_ms", "tokens", "status")
-        self._seen = KeyedLog(spark, f"{path}/seen", needed, SPAN_KEY)
+        self._seen = DatedLog(spark, f"{path}/seen", needed, SPAN_KEY, "span_date")
         self._hours = MergedTable(spark, f"{path}/hours", HOURLY_SCHEMA, self._add_up)
 
     @staticmethod
@@ -70,6 +73,9 @@ class HourlyFigures(StreamingJob):
         groups = parts.groupBy("hour_start", "span_type", "span_name")
         return groups.agg(*sums, F.max("max_ms").alias("max_ms"), total_tokens())
 
+    def prepare(self, feed: DataFrame) -> DataFrame:
+        return _for_log(feed.where(is_type(LLM, TOOL)), self._seen)
+
     def process(self, batch: DataFrame, token: str) -> None:
         parts = {
             "hour_start": utc_hour("start_time"),
@@ -79,7 +85,7 @@ class HourlyFigures(StreamingJob):
             "total_ms": F.col("duration_ms"),
             "max_ms": F.col("duration_ms"),
         }
-        self._hours.upsert(_new_spans(self._seen, batch.where(is_type(LLM, TOOL)), token).withColumns(parts), token)
+        self._hours.upsert(self._seen.append_new(batch, token).withColumns(parts), token)
 
     def figures(self) -> DataFrame:
         """The figures as they stand."""
@@ -101,7 +107,7 @@ class TraceSummaries(StreamingJob):
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(path)
         needed = _dated_schema("parent_span_id", "span_type", "start_time", "duration_ms", "tokens")
-        self._seen = KeyedLog(spark, f"{path}/seen", needed, SPAN_KEY)
+        self._seen = DatedLog(spark, f"{path}/seen", needed, SPAN_KEY, "span_date")
         self._traces = MergedTable(spark, f"{path}/traces", SUMMARY_SCHEMA, self._combine)
 
     @staticmethod
@@ -115,6 +121,9 @@ class TraceSummaries(StreamingJob):
             F.bool_or("finished").alias("finished"),
         )
 
+    def prepare(self, feed: DataFrame) -> DataFrame:
+        return _for_log(feed, self._seen)
+
     def process(self, batch: DataFrame, token: str) -> None:
         parts = {
             "end_time": span_end(),
@@ -122,7 +131,7 @@ class TraceSummaries(StreamingJob):
             "tool_calls": is_type(TOOL).cast("int"),
             "finished": F.expr("parent_span_id IS NULL AND duration_ms IS NOT NULL"),
         }
-        self._traces.upsert(_new_spans(self._seen, batch, token).withColumns(parts), token)
+        self._traces.upsert(self._seen.append_new(batch, token).withColumns(parts), token)
 
     def summaries(self) -> DataFrame:
         """The summaries as they stand."""

@@ -10,9 +10,9 @@ from foliotrace.jobs import portfolio_store
 from foliotrace.jobs.tracking import RunStore
 from foliotrace.operators import runs
 from foliotrace.sources import csv_files, schemas, workspace
-from foliotrace.sources.commits import CommitTable, KeyedLog, MergedTable, read_result, replace_table
+from foliotrace.sources.commits import CommitTable, DatedLog, KeyedLog, MergedTable, read_result, replace_table
 from foliotrace.sources.tables import read_table
-from tests.support import assert_rows, executed_plan, frame, tuples
+from tests.support import assert_rows, at, executed_plan, frame, tuples
 
 PAIRS = "key STRING, n BIGINT"
 
@@ -40,6 +40,28 @@ def test_a_keyed_log_holds_each_key_once(spark, tmp_path):
     assert_rows(log.read(), [("a", 1), ("b", 2)])
 
 
+def test_a_small_batch_is_checked_against_a_long_history(spark, tmp_path):
+    log = KeyedLog(spark, str(tmp_path), PAIRS, ["key"])
+    log.append_new(spark.range(20_000).selectExpr("string(id) AS key", "id AS n"))
+    fresh = log.unseen(frame(spark, PAIRS, [("7", 7), ("new", 1)]))
+    assert "LeftSemi" in executed_plan(fresh)
+    assert_rows(fresh, [("new", 1)])
+
+
+def test_a_dated_log_finds_late_copies_and_leaves_older_commits_unopened(spark, tmp_path):
+    def rows(*days):
+        return frame(spark, "key INT, day DATE", [(day, at(days=day).date()) for day in days])
+
+    log = DatedLog(spark, str(tmp_path), "key INT, day DATE", ["key"], "day")
+    oldest = log.append_new(rows(1))
+    log.append_new(rows(2, 90))
+    assert tuples(log.append_new(rows(1, 3, 90)), "key") == [(3,)]
+    for file in oldest.inputFiles():
+        Path(file.removeprefix("file:")).write_text("damaged for the test, so that reading it would fail")
+    assert tuples(log.append_new(rows(2, 3, 4, 4)), "key") == [(4,)]
+    assert log.append_new(rows()).isEmpty()
+
+
 def test_a_merged_table_compacts_and_still_knows_old_tokens(spark, tmp_path):
     table = MergedTable(spark, str(tmp_path), PAIRS, add_up, compact_every=3)
     for batch in (0, 1, 2, 1, 3):

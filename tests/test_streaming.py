@@ -32,7 +32,7 @@ def follow(spark, tmp_path, monkeypatch):
     def run(job, **late_from):
         def catch_up():
             feeds = [read_feed(spark, str(tmp_path / table), table) for table in late_from]
-            job.catch_up(job.combine(*feeds) if len(feeds) > 1 else feeds[0])
+            job.catch_up(*feeds)
 
         for table, cut in late_from.items():
             deliver(table, "first", TABLES[table][cut:])
