@@ -38,6 +38,7 @@ REPLY_SCHEMA = (
     "call_key STRUCT<name: STRING, arguments: STRING>, status STRING, result_rows BIGINT, content STRING, "
     "started_at TIMESTAMP, duration_ms BIGINT"
 )
+MIN_FAILURES_FOR_AN_OUTAGE = 20
 
 
 @dataclass(frozen=True)
@@ -101,8 +102,9 @@ def run_conversations(conversations: DataFrame, agent: Agent, work_dir: str) ->
     """Alternate model and tools on ``(conv_id, messages)`` until no call is pending or the turns run out.
 
     Only the role and content of incoming messages are used. A model call that raises ends its own
-    conversation with an ``error``. Running the same conversations in the same ``work_dir`` again resumes
-    after the last finished step, so use another folder for another agent.
+    conversation with an ``error``; if a whole batch does, the model is taken to be down and the job stops.
+    Running the same conversations in the same ``work_dir`` again resumes after the last finished step, so
+    use another folder for another agent.
     """
     incoming = F.transform(or_empty("messages"), lambda m: F.struct(m["role"], m["content"], F.lit(None)))
     waiting = conversations.select(F.col("conv_id").cast("string"), incoming.cast(HISTORY).alias("history"))
@@ -119,10 +121,8 @@ def run_conversations(conversations: DataFrame, agent: Agent, work_dir: str) ->
         if not n_waiting:
             break
         if transcript.replies.rows_of(token) is None:
-            unseen = transcript.replies.unseen(_calls(calling).select("call_key").distinct())
-            new_calls = unseen.selectExpr("call_key", "call_key.name AS tool_name", "call_key.arguments")
             tools_called = [tool for tool, is_used in zip(agent.tools, used) if is_used]
-            transcript.replies.append(_timed(answer_calls(check_calls(new_calls, agent.tools), tools_called)), token)
+            transcript.replies.append(_tool_turn(calling, transcript.replies, agent.tools, tools_called), token)
         message = F.struct(F.lit("assistant").alias("role"), "content", "tool_calls")
         waiting = calling.select("conv_id", F.array_append("history", message).alias("history"))
     return transcript
@@ -159,14 +159,15 @@ def _calls(turns: DataFrame) -> DataFrame:
         "turn",
         (F.col("position") + 1).alias("call_no"),
         call["id"].alias("tool_call_id"),
-        call["name"].alias("tool_name"),
-        call["arguments"].alias("arguments"),
         _call_key(call),
     )
 
 
-def _timed(replies: DataFrame) -> DataFrame:
-    """Add when the tool step began and how long after that each reply was ready."""
+def _tool_turn(calling: DataFrame, answered: KeyedLog, offered: Sequence[Tool], called: Sequence[Tool]) -> DataFrame:
+    """A reply to each call not yet ``answered``, with when the step began and how long after that it was ready."""
+    new_calls = answered.unseen(_calls(calling).select("call_key").distinct())
+    new_calls = new_calls.selectExpr("call_key", "call_key.name AS tool_name", "call_key.arguments")
+    replies = answer_calls(check_calls(new_calls, offered), called)
     now_ms = F.java_method(F.lit("java.lang.System"), F.lit("currentTimeMillis")).cast("bigint")
     elapsed = F.greatest(now_ms - F.unix_millis(F.current_timestamp()), F.lit(0))
     return replies.withColumns({"started_at": F.current_timestamp(), "duration_ms": elapsed})
@@ -205,6 +206,8 @@ def _model_turn(waiting: DataFrame, n_waiting: int, replies: DataFrame, agent: A
         rows = batch.to_pylist()
         prompts = (_prompt(system_prompt, row["history"], known) for row in rows)
         outcomes = call_each(lambda prompt: _checked(model(prompt, offered)), prompts, threads)
+        if len(rows) >= MIN_FAILURES_FOR_AN_OUTAGE and all(outcome.error for outcome in outcomes):
+            raise RuntimeError(f"All {len(rows)} model calls of a batch failed, the first with: {outcomes[0].error}")
         for row, outcome in zip(rows, outcomes):
             row.update(outcome._asdict(), turn=turn, **(outcome.result or {"tool_calls": []}))
         return pa.Table.from_pylist(rows, arrow_schema)

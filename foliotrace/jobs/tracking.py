@@ -63,8 +63,10 @@ class TraceStore:
         """Answer ``(trace_id, experiment, run_id, query, request_metadata)`` and record a trace for each.
 
         A trace has one span per model turn and per tool call. Traces that are already stored stay as they are.
+        The same requests resume an earlier attempt, while new trace ids get new answers even to old questions.
         """
-        transcript = run_questions(requests, "query", agent, f"{self.path}/transcripts")
+        (checksum,) = requests.agg(F.hex(F.bit_xor(F.xxhash64("trace_id")))).first()
+        transcript = run_questions(requests, "query", agent, f"{self.path}/transcripts/requests-{checksum}")
         keyed = requests.withColumn("conv_id", question_id("query"))
         long_replies = transcript.replies.read().select(_pointer().alias("outputs"), "content").dropna()
         run_together(

@@ -109,7 +109,7 @@ def answer_calls(checked: DataFrame, tools: Sequence[Tool]) -> DataFrame:
     """Add each checked call's reply: ``content``, a JSON array of rows or an error text, and ``result_rows``.
 
     Every distinct argument is looked up once, however many calls repeat it. ``checked`` is read once per
-    tool, so it should be a stored table.
+    tool, so it should come from a stored table.
     """
     results = [_results(checked, tool) for tool in tools]
     if results:

@@ -16,6 +16,8 @@ from foliotrace.sources.tables import read_table, read_tables
 from tests.awkward_tables import case, lot, message
 from tests.support import assert_rows, frame, tuples
 
+REQUESTS = "trace_id STRING, experiment STRING, query STRING, run_id STRING, request_metadata STRING"
+
 
 @pytest.fixture
 def book_tools(spark, awkward_dir):
@@ -82,6 +84,22 @@ def test_limits_and_failures_end_only_their_own_conversation(spark, book_tools,
     assert_rows(answers.withColumn("error", answers.error.isNotNull()), expected)
 
 
+def test_an_outage_stops_the_job_so_that_a_rerun_asks_again(spark, book_tools, tmp_path):
+    asked = cases(spark, *(f"Question {i}" for i in range(50 * spark.sparkContext.defaultParallelism)))
+    with pytest.raises(Exception, match="model calls of a batch failed"):
+        agent.answer_cases(asked, agent.Agent(lambda *_: 1 / 0, book_tools), str(tmp_path))
+    answers = agent.answer_cases(asked, agent.Agent(HoldingsCounter(), book_tools), str(tmp_path))
+    assert set(tuples(answers, "answer", "error")) == {("No client named.", None)}
+
+
+def test_a_new_request_gets_a_new_answer_to_an_old_question(spark, tmp_path):
+    store = tracking.TraceStore(spark, str(tmp_path))
+    for version in ("old", "new"):
+        answering = agent.Agent(lambda *_, answer=version: {"content": answer}, [])
+        store.trace(frame(spark, REQUESTS, [(version, "e", "Same question?")]), answering)
+    assert_rows(store.traces.read(), [("old", "old"), ("new", "new")], "trace_id", "response")
+
+
 def test_a_restart_does_not_repeat_finished_turns(spark, book_tools, tmp_path):
     summary, quotes, risk = book_tools
     asked = cases(spark, "About C4", "About nobody")
@@ -118,9 +136,8 @@ def test_scenarios_are_recorded_once_however_often_the_job_runs(spark, awkward_d
 def test_a_long_tool_output_is_stored_once_and_read_back_whole(spark, tmp_path):
     holdings = frame(spark, "portfolio_holdings", [lot("C1", None, n) for n in range(2_000)])
     counter = agent.Agent(HoldingsCounter(), tools.portfolio_tools(holdings, frame(spark, "market_data", [])))
-    columns = "trace_id STRING, experiment STRING, query STRING, run_id STRING, request_metadata STRING"
     store = tracking.TraceStore(spark, str(tmp_path))
-    store.trace(frame(spark, columns, [(f"t{i}", "e", f"C1, take {i}") for i in range(3)]), counter)
+    store.trace(frame(spark, REQUESTS, [(f"t{i}", "e", f"C1, take {i}") for i in range(3)]), counter)
     assert store.long_outputs.read().count() == 1
     outputs = tuples(store.spans_in_full().where("span_type = 'TOOL'"), "outputs")
     assert [len(json.loads(output)) for (output,) in outputs] == [2_000] * 3
