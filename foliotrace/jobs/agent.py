@@ -24,7 +24,7 @@ from foliotrace.functions.columns import or_empty
 from foliotrace.functions.text import text_or_empty
 from foliotrace.models.calls import ChatModel, Message, call_each
 from foliotrace.operators.conversations import SYSTEM_PROMPT
-from foliotrace.operators.skew import lookup_join
+from foliotrace.operators.skew import lookup_exploded, lookup_join
 from foliotrace.operators.tools import Tool, answer_calls, check_calls
 from foliotrace.sources.commits import CommitTable, KeyedLog
 from foliotrace.sources.schemas import TOOL_CALLS
@@ -85,7 +85,8 @@ class Transcript:
         ``content`` is an expression to put in place of each reply's text before it is copied to its calls.
         """
         replies = self.replies.read() if content is None else self.replies.read().withColumn("content", content)
-        return lookup_join(_calls(self.turns.read()), replies, ["call_key"])
+        exchanges = lookup_exploded(_calls(self.turns.read()), replies, ["call_key"])
+        return exchanges.selectExpr("*", "call_key.name AS tool_name", "call_key.arguments").drop("call_key")
 
     def messages(self) -> DataFrame:
         """All new messages in full. In each turn the model's has ``call_no`` 0, and the replies follow it."""
@@ -220,7 +221,7 @@ def _model_turn(waiting: DataFrame, n_waiting: int, replies: DataFrame, agent: A
         return batches.applyInArrow(lambda batch: write_messages(batch, []), schema)
 
     made = batched.select("batch", F.explode(F.flatten(F.array_compact("history.tool_calls"))).alias("call"))
-    needed = lookup_join(made.select("batch", _call_key(F.col("call"))).distinct(), replies, ["call_key"])
+    needed = lookup_exploded(made.select("batch", _call_key(F.col("call"))).distinct(), replies, ["call_key"])
     needed = needed.selectExpr("batch AS reply_batch", "call_key.*", "content")
     paired = batches.cogroup(needed.repartitionById(n_batches, "reply_batch").groupBy("reply_batch"))
     return paired.applyInArrow(lambda batch, found: write_messages(batch, found.to_pylist()), schema)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foliotrace.functions.text import WORD, client_ids, words
-from foliotrace.operators.skew import lookup_join
+from foliotrace.operators.skew import lookup_exploded
 
 
 def client_pairs(questions: DataFrame, text: str) -> DataFrame:
@@ -39,7 +39,7 @@ def link_entities(questions: DataFrame, key: str, text: str, aliases: DataFrame)
     )
     mentions = questions.select(key, F.posexplode(words(text)).alias("position", "written"))
     return (
-        lookup_join(mentions.select(key, "position", F.inline(spellings)), aliases, ["word", "any_case"])
+        lookup_exploded(mentions.select(key, "position", F.inline(spellings)), aliases, ["word", "any_case"])
         .groupBy(key, "kind", "entity")
         .agg(F.count("*").cast("int").alias("mentions"), (F.min("position") + 1).alias("first_word"))
     )

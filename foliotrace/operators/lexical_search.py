@@ -26,7 +26,7 @@ from foliotrace.functions.text import has_words, lower_words
 from foliotrace.operators import block_search
 from foliotrace.operators.block_search import BLOCK_ROWS, SCORE_DECIMALS, best_columns
 from foliotrace.operators.reports import indexable
-from foliotrace.operators.skew import fetch_if_small, keep_keys, lookup_join, top_k
+from foliotrace.operators.skew import fetch_if_small, keep_keys, lookup_exploded, lookup_join, top_k
 from foliotrace.sources.workspace import materialize
 
 CELLS_PER_MATRIX = 4_000_000
@@ -117,7 +117,7 @@ def _search_pruned(queries: DataFrame, documents: DataFrame, k: int, block_rows:
     score = F.sum(F.col("query_weight") * F.col("weight")).alias("score")
 
     strongest = top_k(postings, ["word"], [F.desc("weight"), "id"], k, "place")
-    seeds = lookup_join(terms, strongest, ["word"]).groupBy("query_id", "id").agg(score)
+    seeds = lookup_exploded(terms, strongest, ["word"]).groupBy("query_id", "id").agg(score)
     routes = materialize(_routes(terms, postings, seeds, k), "routes")
 
     narrow = routes.where("narrow")
@@ -146,7 +146,7 @@ def _routes(terms: DataFrame, postings: DataFrame, seeds: DataFrame, k: int) ->
         "place": F.row_number().over(commonest_first),
         "needed": F.try_divide(F.col("floor") - from_commoner, F.col("query_weight")),
     }
-    words = lookup_join(terms, statistics, ["word"]).join(floors, "query_id").withColumns(demands)
+    words = lookup_exploded(terms, statistics, ["word"]).join(floors, "query_id").withColumns(demands)
 
     # ANY_TEXT comes first. Nor is the second word read: on that word alone, nothing can beat its seeds.
     is_read = F.expr("place > 2 AND needed <= best")

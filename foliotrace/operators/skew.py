@@ -10,16 +10,17 @@ from pyspark.sql import functions as F
 
 from foliotrace.sources.workspace import estimated_bytes, materialize
 
-SMALL_BYTES_PER_CORE = 4 << 20
+# Up to these stored bytes per core, a shuffle costs less than an extra job, or than leaving cores idle.
+CHEAPER_THAN_A_JOB = 512 << 10
+CHEAPER_THAN_IDLING = 4 << 20
 
 
 def _cores(rows: DataFrame) -> int:
     return rows.sparkSession.sparkContext.defaultParallelism
 
 
-def _is_small(rows: DataFrame) -> bool:
-    """Whether shuffling the rows takes only a moment."""
-    return estimated_bytes(rows) < _cores(rows) * SMALL_BYTES_PER_CORE
+def _bytes_per_core(rows: DataFrame) -> int:
+    return estimated_bytes(rows) // _cores(rows)
 
 
 def lookup_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -34,13 +35,26 @@ def lookup_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
     return facts.join(lookup, ["_key_hash", *keys], how).drop("_key_hash")
 
 
+def lookup_exploded(facts: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner ``lookup_join`` for facts that come from an explode.
+
+    Spark sizes those as if nothing had been exploded, and may broadcast many millions of rows. It never
+    broadcasts the left side of a left join, and a filter that compares both sides keeps the join one.
+    """
+    key_hash = F.xxhash64(*keys)
+    joined = lookup_join(facts, lookup.withColumn("_match", key_hash), keys, "left")
+    return joined.where(F.col("_match").eqNullSafe(key_hash)).drop("_match")
+
+
 def keep_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows whose key is among ``keys``, which has just the key columns and may repeat itself.
 
     Ahead of a large table the distinct keys are stored first. Spark then knows their size before it starts
     to shuffle the rows, and broadcasts the keys instead if that size allows.
     """
-    wanted = keys.distinct() if _is_small(rows) else materialize(keys.distinct(), "keys")
+    wanted = keys.distinct()
+    if _bytes_per_core(rows) > CHEAPER_THAN_A_JOB:
+        wanted = materialize(wanted, "keys")
     return lookup_join(rows, wanted, keys.columns, "left_semi")
 
 
@@ -67,4 +81,5 @@ def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFr
 
 def spread(rows: DataFrame) -> DataFrame:
     """Give every core a share of costly per-row work on a small table, which Spark reads with few tasks."""
-    return rows.repartition(_cores(rows)) if not rows.isStreaming and _is_small(rows) else rows
+    is_small = not rows.isStreaming and _bytes_per_core(rows) <= CHEAPER_THAN_IDLING
+    return rows.repartition(_cores(rows)) if is_small else rows

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from foliotrace.operators import block_search
 from foliotrace.operators.block_search import BLOCK_ROWS, best_columns, each_of, one_of, rank_hits
 from foliotrace.operators.embedding import to_lists, to_matrix, unit_rows
-from foliotrace.operators.skew import fetch_if_small, lookup_join
+from foliotrace.operators.skew import fetch_if_small, lookup_exploded
 from foliotrace.sources.workspace import materialize
 
 QUERIES_PER_PRODUCT = 256
@@ -62,15 +62,15 @@ def nearest_approx(
     placed = ["id", "embedding", *bucket, one_of(F.col("columns"), "table").alias("column")]
 
     if queries is None:
-        blocks = lookup_join(indexed, grid, bucket).select(*placed).groupBy(*bucket, "column")
+        blocks = lookup_exploded(indexed, grid, bucket).select(*placed).groupBy(*bucket, "column")
         schema = block_search.hit_schema(index, index)
         hits = blocks.applyInArrow(lambda block: _best_in_block(block, block, k + 1), schema).where("query_id != id")
     else:
         asking = _in_buckets(queries, buckets, seed)
         grid = grid.join(asking.groupBy(*bucket).count(), bucket)
         grid = grid.withColumn("rows", F.ceil(F.col("count") / F.col("columns") / block_rows))
-        asking = lookup_join(asking, grid, bucket).select(*placed, one_of(F.col("rows")).alias("row"))
-        indexed = lookup_join(indexed, grid, bucket).select(*placed, each_of(F.col("rows")).alias("row"))
+        asking = lookup_exploded(asking, grid, bucket).select(*placed, one_of(F.col("rows")).alias("row"))
+        indexed = lookup_exploded(indexed, grid, bucket).select(*placed, each_of(F.col("rows")).alias("row"))
         hits = block_search.search_in_blocks(asking, indexed, [*bucket, "column", "row"], partial(_best_in_block, k=k))
     # A query has at most k + 1 hits from each table by now, so it is safe to gather them by query.
     return rank_hits(hits.repartition("query_id").groupBy("query_id", "id").agg(F.max("score").alias("score")), k)

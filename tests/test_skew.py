@@ -48,13 +48,22 @@ def test_a_hot_key_is_split_even_against_a_fresh_aggregate(spark, lopsided):
 
 
 def test_a_large_table_is_narrowed_to_a_few_keys_without_a_shuffle(spark, lopsided, monkeypatch):
-    monkeypatch.setattr(skew, "SMALL_BYTES_PER_CORE", 1)
+    monkeypatch.setattr(skew, "CHEAPER_THAN_A_JOB", 1)
     keys = spark.range(5_000_000).selectExpr("id % 2 + 1 AS key")
     kept = skew.keep_keys(lopsided, keys)
     assert "hashpartitioning" not in executed_plan(kept)
     assert_rows(kept, tuples(lopsided.where("key IN (1, 2)")), *lopsided.columns)
 
 
+def test_exploded_rows_are_never_the_broadcast_side(spark):
+    exploded = spark.range(2).selectExpr("explode(array(id, id, 50000, null)) AS key")
+    lookup = spark.range(10_000).selectExpr("id AS key", "-id AS value")
+    assert "BuildLeft" in executed_plan(skew.lookup_join(exploded, lookup, ["key"]))
+    joined = skew.lookup_exploded(exploded, lookup, ["key"])
+    assert "BuildRight" in executed_plan(joined)
+    assert_rows(joined, [(0, 0), (1, -1)] * 2)
+
+
 def test_top_k_thins_out_groups_before_the_shuffle(lopsided):
     assert "row_number(), 3, Partial" in executed_plan(skew.top_k(lopsided, ["key"], ["id"], 3, "place"))
 
