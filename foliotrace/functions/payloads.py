@@ -30,6 +30,12 @@ def _is_string(variant: Column) -> Column:
     return F.schema_of_variant(variant) == "STRING"
 
 
+def _sole_plain_string(payload: Column, key: str) -> Column:
+    """The value of a payload that is just ``{"key":"text without escapes"}``. Most are, and need no parser."""
+    text = F.regexp_extract(payload, rf'\A\{{"\Q{key}\E": ?"([^"\\\p{{Cntrl}}]++)"\}}\z', 1)
+    return F.nullif(text, F.lit(""))
+
+
 def string_at(payload: Column, key: str) -> Column:
     """The string that a JSON object holds at ``key``; null for broken JSON and for any other value."""
 
@@ -37,7 +43,7 @@ def string_at(payload: Column, key: str) -> Column:
         value = F.try_variant_get(document, f"$['{key}']", "variant")
         return F.when(_is_string(value), value.cast("string"))
 
-    return _if_json(payload, read)
+    return F.coalesce(_sole_plain_string(payload, key), _if_json(payload, read))
 
 
 def compact_json(payload: Column, path: str) -> Column:
@@ -95,7 +101,9 @@ def trace_question() -> Column:
 
     ``N/A`` ends the search without a result. A payload is only parsed if the ones before gave nothing.
     """
+    plain = _sole_plain_string(F.col("inputs"), "query")
     first = F.coalesce(
+        F.when(plain.isNotNull(), _candidate(plain, True, "inputs")),
         _from_object_or_string("inputs", ("query", "question", "messages")),
         _from_object_or_string("request", ("query", "question")),
         _from_first_list_entry("request_metadata"),

@@ -81,7 +81,7 @@ def fit_rarity_embedder(corpus: DataFrame, text: str, dimension: int = 1024, slo
     Frequencies are counted per hash slot, which fixes the size of the fitted weights.
     """
     used = F.array_distinct(F.transform(_word_hashes(F.col(text)), lambda value: F.pmod(value, F.lit(slots))))
-    counts = corpus.select(F.explode(used).alias("slot")).groupBy("slot").count().toArrow()
+    counts = spread(corpus).select(F.explode(used).alias("slot")).groupBy("slot").count().toArrow()
     documents = np.zeros(slots)
     documents[counts["slot"].to_numpy()] = counts["count"].to_numpy()
     return hashing_embedder(dimension, np.log((documents.max() + 2) / (documents + 1)).astype(np.float32))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foliotrace.functions.text import WORD, client_ids, words
-from foliotrace.operators.skew import lookup_exploded
+from foliotrace.operators.skew import keep_keys, lookup_exploded
 
 
 def client_pairs(questions: DataFrame, text: str) -> DataFrame:
@@ -38,8 +38,11 @@ def link_entities(questions: DataFrame, key: str, text: str, aliases: DataFrame)
         F.struct(F.lower("written").alias("word"), F.lit(True).alias("any_case")),
     )
     mentions = questions.select(key, F.posexplode(words(text)).alias("position", "written"))
+    # There may be too many aliases to broadcast, but they have few outlines, and most words match none.
+    outline = F.xxhash64(F.substring("word", 1, 3), F.length("word")).alias("outline")
+    spelt = mentions.select(key, "position", F.inline(spellings)).select("*", outline)
     return (
-        lookup_exploded(mentions.select(key, "position", F.inline(spellings)), aliases, ["word", "any_case"])
+        lookup_exploded(keep_keys(spelt, aliases.select(outline)), aliases, ["word", "any_case"])
         .groupBy(key, "kind", "entity")
         .agg(F.count("*").cast("int").alias("mentions"), (F.min("position") + 1).alias("first_word"))
     )

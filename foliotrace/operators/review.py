@@ -65,10 +65,8 @@ def tasks(sessions: DataFrame, label_schemas: DataFrame) -> DataFrame:
 
 def progress(sessions: DataFrame, valid_labels: DataFrame) -> DataFrame:
     """Questions answered, traces finished and experts active in each session."""
-    asked = session_items(sessions, "label_schemas").select(
-        "run_id", "trace_id", F.size("label_schemas").alias("per_trace"), F.explode("label_schemas").alias("criterion")
-    )
-    answers = lookup_join(valid_labels, asked, ["run_id", "trace_id", "criterion"])
+    asked = session_items(sessions, "label_schemas").withColumn("per_trace", F.size("label_schemas"))
+    answers = lookup_join(valid_labels, asked, ["run_id", "trace_id"]).where("array_contains(label_schemas, criterion)")
     coverage = (
         answers.groupBy("run_id", "trace_id", "per_trace")
         .agg(F.size(F.collect_set("criterion")).alias("n"))
