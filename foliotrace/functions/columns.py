@@ -9,6 +9,8 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from foliotrace.functions.quoting import sql_string
+
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once per row, however often ``body`` refers to it."""
@@ -27,7 +29,7 @@ def count_true(conditions: Iterable[Column]) -> Column:
 
 def strings(values: Iterable[str]) -> Column:
     """A constant ``array<string>``, typed even when it is empty."""
-    return F.lit(list(values)).cast("array<string>")
+    return F.expr(f"CAST(array({', '.join(map(sql_string, values))}) AS ARRAY<STRING>)")
 
 
 def or_empty(array: Column | str) -> Column:

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from foliotrace.functions.columns import let
+from foliotrace.functions.columns import let, strings
 
 # JSON values that do not count as a question.
 EMPTY_VALUES = ("null", '""', "[]", "{}", "false", "0", "0.0", "-0.0")
@@ -16,14 +16,14 @@ LABEL_LENGTH = 80
 SHORT_ID_LENGTH = 8
 
 
-def _if_json(text: Column, parsed: Callable[[Column], Column], otherwise: Column | None = None) -> Column:
-    """``parsed(variant)`` if the text is exactly one JSON value, else ``otherwise``.
+def _parsed(text: Column) -> Column:
+    """The text as a variant; null unless it is exactly one JSON value, without a repeated key.
 
     Spark's parser ignores whatever follows the first value, so it would accept ``42 is the answer``.
     Parsing the text as the first of two list elements makes it read to the end.
     """
     pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(",0]"))).cast("array<variant>")
-    return let(pair, lambda values: F.when(F.array_size(values) == 2, parsed(values[0])).otherwise(otherwise))
+    return let(pair, lambda values: F.when(F.array_size(values) == 2, values[0]))
 
 
 def _is_string(variant: Column) -> Column:
@@ -38,56 +38,56 @@ def _sole_plain_string(payload: Column, key: str) -> Column:
 
 def string_at(payload: Column, key: str) -> Column:
     """The string that a JSON object holds at ``key``; null for broken JSON and for any other value."""
+    value = F.try_variant_get(_parsed(payload), f"$['{key}']", "variant")
+    if_string = let(value, lambda found: F.when(_is_string(found), found.cast("string")))
+    return F.coalesce(_sole_plain_string(payload, key), if_string)
 
-    def read(document: Column) -> Column:
-        value = F.try_variant_get(document, f"$['{key}']", "variant")
-        return F.when(_is_string(value), value.cast("string"))
 
-    return F.coalesce(_sole_plain_string(payload, key), _if_json(payload, read))
-
-
-def compact_json(payload: Column, path: str) -> Column:
+def compact_json(payload: Column, path: Column | str) -> Column:
     """The non-string value at ``path`` as compact JSON, keys in stored order and non-ASCII text unescaped.
 
     ``get_json_object`` keeps the key order but writes emoji as escaped surrogate pairs. Escaping
     everything else once more and decoding the lot as a JSON string restores just those.
     """
-    doubled = F.regexp_replace(F.get_json_object(payload, path), r"(\\\\|\\(?!uD[89A-F]))", "$1$1")
+    written = F.call_function("get_json_object", payload, F.lit(path))
+    doubled = F.regexp_replace(written, r"(\\\\|\\(?!uD[89A-F]))", "$1$1")
     protected = F.replace(doubled, F.lit('"'), F.lit('\\"'))
     return F.try_parse_json(F.concat(F.lit('"'), protected, F.lit('"'))).cast("string")
 
 
-def _candidate(text: Column, is_string: bool, column: str) -> Column:
-    return F.struct(text.alias("text"), F.lit(is_string).alias("is_string"), F.lit(column).alias("found_in"))
+def _question(text: Column, is_string: Column, found_in: Column) -> Column:
+    return F.struct(text.alias("text"), is_string.alias("is_string"), found_in.alias("found_in"))
 
 
-def _candidate_at(document: Column, column: str, path: str) -> Column:
-    value = F.try_variant_get(document, path, "variant")
-    written = F.when(_is_string(value), _candidate(value.cast("string"), True, column)).otherwise(
-        _candidate(compact_json(F.col(column), path), False, column)
-    )
-    return F.when(~F.to_json(value).isin(*EMPTY_VALUES), written)
+def _keys_or_itself(*keys: str) -> Callable[[Column], Column]:
+    paths = strings(f"$.{key}" for key in keys)
+    return lambda document: F.when(_is_string(document), strings(["$"])).otherwise(paths)
+
+
+def _in_first_entry(document: Column) -> Column:
+    has_query_key = F.try_variant_get(document, "$[0].query", "variant").isNotNull()
+    return F.array(F.when(has_query_key, "$[0].query").otherwise("$[0].question"))
+
 
+def _first_filled(column: str, paths: Callable[[Column], Column]) -> Column:
+    """The first non-empty value at the payload's ``paths``, with where it lies. Text that is not JSON is a string."""
+    payload = F.col(column)
 
-def _from_object_or_string(column: str, keys: Sequence[str]) -> Column:
-    def read(document: Column) -> Column:
-        itself = document.cast("string")
-        return F.when(_is_string(document), F.when(itself != "", _candidate(itself, True, column))).otherwise(
-            F.coalesce(*(_candidate_at(document, column, f"$.{key}") for key in keys))
-        )
+    def search(document: Column) -> Column:
+        def place(path: Column) -> Column:
+            value = F.try_variant_get(document, path, "variant").alias("value")
+            return F.struct(value, path.alias("path"), payload.alias("payload"), F.lit(column).alias("found_in"))
 
-    text = F.col(column)
-    return _if_json(text, read, otherwise=F.when(text != "", _candidate(text, True, column)))
+        places = F.transform(paths(document), place)
+        return F.get(F.filter(places, lambda found: ~F.to_json(found["value"]).isin(*EMPTY_VALUES)), 0)
 
+    return let(F.coalesce(_parsed(payload), payload.cast("variant")), search)
 
-def _from_first_list_entry(column: str) -> Column:
-    def read(document: Column) -> Column:
-        has_query_key = F.try_variant_get(document, "$[0].query", "variant").isNotNull()
-        return F.when(has_query_key, _candidate_at(document, column, "$[0].query")).otherwise(
-            _candidate_at(document, column, "$[0].question")
-        )
 
-    return _if_json(F.col(column), read)
+def _written_out(found: Column) -> Column:
+    is_string = _is_string(found["value"])
+    text = F.when(is_string, found["value"].cast("string")).otherwise(compact_json(found["payload"], found["path"]))
+    return _question(text, is_string, found["found_in"])
 
 
 def trace_question() -> Column:
@@ -102,12 +102,13 @@ def trace_question() -> Column:
     ``N/A`` ends the search without a result. A payload is only parsed if the ones before gave nothing.
     """
     plain = _sole_plain_string(F.col("inputs"), "query")
-    first = F.coalesce(
-        F.when(plain.isNotNull(), _candidate(plain, True, "inputs")),
-        _from_object_or_string("inputs", ("query", "question", "messages")),
-        _from_object_or_string("request", ("query", "question")),
-        _from_first_list_entry("request_metadata"),
+    searched = F.coalesce(
+        _first_filled("inputs", _keys_or_itself("query", "question", "messages")),
+        _first_filled("request", _keys_or_itself("query", "question")),
+        _first_filled("request_metadata", _in_first_entry),
     )
+    quick = F.when(plain.isNotNull(), _question(plain, F.lit(True), F.lit("inputs")))
+    first = F.coalesce(quick, let(searched, _written_out))
     return let(first, lambda question: F.when(question["text"] != NO_QUESTION, question))
 
 

@@ -71,13 +71,3 @@ def folder_name(name: Column) -> Column:
     """A readable folder name that keeps names apart on any file system, even if they differ only in case."""
     readable = F.substring(F.regexp_replace(name, "[^A-Za-z0-9]+", "_"), 1, 60)
     return F.concat(readable, F.lit("-"), F.md5(name))
-
-
-def sql_string(value: str) -> str:
-    """``value`` as a Spark SQL string literal. The dollar sign is escaped to stop variable substitution."""
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024") + "'"
-
-
-def sql_name(*parts: str) -> str:
-    """A quoted, dot-separated Spark SQL identifier."""
-    return ".".join("`" + part.replace("`", "``") + "`" for part in parts)

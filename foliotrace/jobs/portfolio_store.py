@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foliotrace.functions.text import sql_name, sql_string
+from foliotrace.functions.quoting import sql_name, sql_string
 from foliotrace.jobs.concurrency import run_together
 from foliotrace.jobs.report_index import ReportIndex
 from foliotrace.operators.embedding import DEFAULT_EMBEDDER, Embedder

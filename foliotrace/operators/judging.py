@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foliotrace.functions.columns import any_of, or_empty
-from foliotrace.functions.text import numbers, sql_string, text_or_empty, words
+from foliotrace.functions.quoting import sql_string
+from foliotrace.functions.text import numbers, text_or_empty, words
 from foliotrace.models.calls import JudgeModel, call_each
 from foliotrace.operators.skew import fetch_if_small, lookup_join, spread
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foliotrace.functions.money import exact_sql
-from foliotrace.functions.text import sql_name, sql_string
+from foliotrace.functions.quoting import sql_name, sql_string
 from foliotrace.operators.portfolio import QUOTE_COLUMNS, RISK_TOTALS, SUMMARY_COLUMNS, RiskLimits, risk_figures
 
 log = logging.getLogger(__name__)

@@ -4,7 +4,7 @@ import json
 
 from pyspark.sql import functions as F
 
-from foliotrace.functions import columns, payloads, text, times
+from foliotrace.functions import columns, payloads, quoting, text, times
 from foliotrace.operators.runs import label_traces
 from tests.support import assert_rows, at, frame
 
@@ -42,7 +42,7 @@ def test_tally_counts_within_the_row(spark):
 
 def test_sql_strings_survive_the_parser(spark):
     awkward = "it's a \\ ${spark.app.name} \n \\n %"
-    assert spark.sql(f"SELECT {text.sql_string(awkward)}").first()[0] == awkward
+    assert spark.sql(f"SELECT {quoting.sql_string(awkward)}").first()[0] == awkward
 
 
 def test_string_at_takes_only_strings_from_whole_objects(spark):
