@@ -14,7 +14,7 @@ from foliotrace.jobs import evaluation, portfolio_store, review, tracking
 from foliotrace.jobs.agent import Agent
 from foliotrace.models.hosted import HostedModel, calls_per_task
 from foliotrace.models.offline import KeywordAnalyst
-from foliotrace.operators import judges, runs, tools
+from foliotrace.operators import judges, runs, tools, verdicts
 from foliotrace.session import build_session
 from foliotrace.sources.cases import read_json_cases
 from foliotrace.sources.tables import read_table, read_tables, table_path
@@ -92,6 +92,16 @@ def _evaluate(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return evaluation.EvaluationStore(spark, options.store).pass_rates()
 
 
+def _gate(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """exit with an error unless an evaluated run met every hard requirement"""
+    stored = evaluation.EvaluationStore(spark, options.store).as_assessments()
+    gate = verdicts.deployment_gate(stored.where(stored.run_id == options.run_id))
+    outcome = gate.first()
+    if outcome is None or not outcome.deployable:
+        raise SystemExit(f"Run {options.run_id} must not be deployed: {outcome or 'it has not been evaluated'}")
+    return gate
+
+
 def _review(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """open a review session for each experiment and queue its newest traces"""
     traces, label_schemas = read_tables(spark, options.data, "agent_traces", "label_schemas")
@@ -130,6 +140,7 @@ def _parser() -> argparse.ArgumentParser:
     evaluate.add_argument("--questions", help='JSON lines like {"inputs": {"query": "..."}} to answer first')
     evaluate.add_argument("--run-id", default="questions", help="the run under which those are stored")
     evaluate.add_argument("--experiment", default="evaluation", help="the experiment of their traces")
+    command(_gate, "store").add_argument("run_id")
     open_review = command(_review, "data", "store")
     open_review.add_argument("--name", default="Expert review", help="a new name opens new sessions")
     open_review.add_argument("--assign", nargs="*", default=[], help="the experts who are to answer")

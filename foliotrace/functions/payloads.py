@@ -11,6 +11,7 @@ from foliotrace.functions.columns import let, strings
 
 # JSON values that do not count as a question.
 EMPTY_VALUES = ("null", '""', "[]", "{}", "false", "0", "0.0", "-0.0")
+SOLE_PLAIN_STRING = r'\A\{"\w++": ?"([^"\\\p{Cntrl}]++)"\}\z'
 NO_QUESTION = "N/A"
 LABEL_LENGTH = 80
 SHORT_ID_LENGTH = 8
@@ -30,15 +31,15 @@ def _is_string(variant: Column) -> Column:
     return F.schema_of_variant(variant) == "STRING"
 
 
-def _sole_plain_string(payload: Column, key: str) -> Column:
+def _sole_plain_string(payload: Column, key: Column | str) -> Column:
     """The value of a payload that is just ``{"key":"text without escapes"}``. Most are, and need no parser."""
-    text = F.regexp_extract(payload, rf'\A\{{"\Q{key}\E": ?"([^"\\\p{{Cntrl}}]++)"\}}\z', 1)
-    return F.nullif(text, F.lit(""))
+    text = F.nullif(F.regexp_extract(payload, SOLE_PLAIN_STRING, 1), F.lit(""))
+    return F.when(payload.startswith(F.concat(F.lit('{"'), F.lit(key), F.lit('"'))), text)
 
 
-def string_at(payload: Column, key: str) -> Column:
+def string_at(payload: Column, key: Column | str) -> Column:
     """The string that a JSON object holds at ``key``; null for broken JSON and for any other value."""
-    value = F.try_variant_get(_parsed(payload), f"$['{key}']", "variant")
+    value = F.try_variant_get(_parsed(payload), F.concat(F.lit("$['"), F.lit(key), F.lit("']")), "variant")
     if_string = let(value, lambda found: F.when(_is_string(found), found.cast("string")))
     return F.coalesce(_sole_plain_string(payload, key), if_string)
 

@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from foliotrace.functions.columns import or_empty
+from foliotrace.functions.columns import collect_in_order, or_empty
 from foliotrace.functions.text import text_or_empty
+from foliotrace.functions.times import add_millis
 from foliotrace.models.calls import ChatModel, Message, call_each
 from foliotrace.operators.conversations import SYSTEM_PROMPT
 from foliotrace.operators.skew import lookup_exploded, lookup_join
@@ -90,14 +91,23 @@ class Transcript:
 
     def messages(self) -> DataFrame:
         """All new messages in full. In each turn the model's has ``call_no`` 0, and the replies follow it."""
-        written = self.turns.read().selectExpr(
-            "conv_id", "turn", "0 AS call_no", "'assistant' AS role", "content", "tool_calls"
-        )
-        replied = self.tool_exchanges().selectExpr(
-            "conv_id", "turn", "call_no", "'tool' AS role", "content", "tool_call_id"
-        )
+        shared = ("conv_id", "turn", "started_at", "duration_ms", "content")
+        written = self.turns.read().selectExpr(*shared, "0 AS call_no", "'assistant' AS role", "tool_calls")
+        replied = self.tool_exchanges().selectExpr(*shared, "call_no", "'tool' AS role", "tool_call_id")
         return written.unionByName(replied, allowMissingColumns=True)
 
+    def steps(self) -> DataFrame:
+        """The new messages as a step log, which the conversation operators read."""
+        is_reply = F.col("call_no") > 0
+        step_no = (2 * F.col("turn") - 1 + is_reply.cast("int")).alias("step_no")
+        node = F.when(is_reply, "tools").otherwise("agent").alias("node")
+        message = F.struct("role", "content", "tool_calls", "tool_call_id")
+        steps = self.messages().groupBy("conv_id", step_no, node)
+        return steps.agg(
+            F.max(add_millis("started_at", F.col("duration_ms"))).alias("emitted_at"),
+            collect_in_order(message, ["call_no"]).alias("messages"),
+        )
+
 
 def run_conversations(conversations: DataFrame, agent: Agent, work_dir: str) -> Transcript:
     """Alternate model and tools on ``(conv_id, messages)`` until no call is pending or the turns run out.

@@ -20,6 +20,11 @@ VERDICT_SCHEMA = (
     "case_id BIGINT, judge STRING, run_id STRING, hard BOOLEAN, passed BOOLEAN, call_failed BOOLEAN, rationale STRING"
 )
 PASS_RATE_SCHEMA = "run_id STRING, judge STRING, hard BOOLEAN, cases BIGINT, passes BIGINT, pass_rate DOUBLE"
+STAMP_SCHEMA = "evaluation_no INT, created_at TIMESTAMP"
+
+
+def _trace_id() -> Column:
+    return F.md5(F.concat_ws("/", "run_id", "case_id")).alias("trace_id")
 
 
 class EvaluationStore:
@@ -30,8 +35,8 @@ class EvaluationStore:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._verdicts = CommitTable(spark, f"{path}/verdicts", f"{VERDICT_SCHEMA}, evaluation_no INT")
-        self._rates = CommitTable(spark, f"{path}/pass_rates", f"{PASS_RATE_SCHEMA}, evaluation_no INT")
+        self._verdicts = CommitTable(spark, f"{path}/verdicts", f"{VERDICT_SCHEMA}, {STAMP_SCHEMA}")
+        self._rates = CommitTable(spark, f"{path}/pass_rates", f"{PASS_RATE_SCHEMA}, {STAMP_SCHEMA}")
 
     def verdicts(self) -> DataFrame:
         """One row per case and judge, for every run."""
@@ -41,23 +46,38 @@ class EvaluationStore:
         """One row per run and judge."""
         return self._current(self._rates.read())
 
+    def as_assessments(self) -> DataFrame:
+        """The verdicts as rows of the assessments log, for the gate and the other reports in ``operators.verdicts``."""
+        rating = F.when(F.col("passed"), "pass").when(~F.col("call_failed"), "fail")
+        return self.verdicts().select(
+            F.xxhash64("run_id", "case_id", "judge").alias("assessment_id"),
+            _trace_id(),
+            "run_id",
+            F.lit("model").alias("source_type"),
+            F.lit("evaluation").alias("source_id"),
+            F.col("judge").alias("criterion"),
+            rating.alias("rating"),
+            "rationale",
+            "created_at",
+        )
+
     def save(self, verdicts: DataFrame, judges_per_case: int) -> DataFrame:
         """Store the verdicts in place of their runs' earlier ones, and read them back."""
-        number = len(self._verdicts.commits()) + 1
-        stored = self._verdicts.append(verdicts.withColumn("evaluation_no", F.lit(number)))
+        stamp = {"evaluation_no": F.lit(len(self._verdicts.commits()) + 1), "created_at": F.current_timestamp()}
+        stored = self._verdicts.append(verdicts.withColumns(stamp))
         counts = stored.groupBy("run_id", "case_id").agg(F.count("passed").alias("verdicts"))
         faulty = counts.where((F.col("verdicts") != judges_per_case) | F.col("run_id").isNull()).first()
         if faulty:
             raise ValueError(f"Each case needs a run and exactly {judges_per_case} verdicts, but found {faulty}")
-        rates = stored.groupBy("run_id", "judge", "hard", "evaluation_no").agg(
+        rates = stored.groupBy("run_id", "judge", "hard", *stamp).agg(
             F.count("*").alias("cases"), F.count_if("passed").alias("passes")
         )
         self._rates.append(rates.withColumn("pass_rate", F.col("passes") / F.col("cases")))
-        return stored.drop("evaluation_no")
+        return stored.drop(*stamp)
 
     def _current(self, rows: DataFrame) -> DataFrame:
         newest = self._rates.read().groupBy("run_id").agg(F.max("evaluation_no").alias("evaluation_no"))
-        return lookup_join(rows, newest, ["run_id", "evaluation_no"], "left_semi").select(*rows.columns[:-1])
+        return lookup_join(rows, newest, ["run_id", "evaluation_no"], "left_semi").select(*rows.columns)
 
 
 def evaluate(
@@ -91,9 +111,8 @@ def answer_and_evaluate(
     Cases that ask the same thing are answered and judged once. Each still gets its own trace, whose id is
     returned with its verdicts.
     """
-    trace_id = F.md5(F.concat_ws("/", "run_id", "case_id")).alias("trace_id")
     requests = cases.select(
-        trace_id,
+        _trace_id(),
         F.lit(experiment).alias("experiment"),
         "run_id",
         "inputs.query",
@@ -111,4 +130,4 @@ def answer_and_evaluate(
     answered = materialize(questions.join(answers, "conv_id").withColumnRenamed("conv_id", "case_id"), "answered")
     judged = with_verdicts(answered, judges, market, model, agent.threads).selectExpr("case_id AS conv_id", "verdicts")
     verdicts = lookup_join(keyed, materialize(judged, "judged"), ["conv_id"]).select("*", F.inline_outer("verdicts"))
-    return EvaluationStore(cases.sparkSession, store_dir).save(verdicts, len(judges)).select("*", trace_id)
+    return EvaluationStore(cases.sparkSession, store_dir).save(verdicts, len(judges)).select("*", _trace_id())

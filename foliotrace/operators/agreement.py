@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from foliotrace.functions.columns import or_zero
 from foliotrace.operators.skew import lookup_join
-from foliotrace.operators.verdicts import latest_verdicts
+from foliotrace.operators.verdicts import decided_verdicts
 
 ITEM = ("trace_id", "criterion")
 
@@ -49,23 +49,23 @@ def paired_verdicts(labels: DataFrame, assessments: DataFrame, pairings: Sequenc
     judges, questions, _ = zip(*pairings)
     decided = labels.where(F.col("criterion").isin(*questions) & ~F.col("rating").isin(*ABSTENTIONS))
     opinions = decided.select("trace_id", F.inline(F.array_compact(F.array(*readings))))
-    verdicts = (
-        latest_verdicts(assessments.where(F.col("criterion").isin(*judges)), ["trace_id"])
-        .where("rating IN ('pass', 'fail')")
-        .selectExpr("trace_id", "judge", "rating = 'pass' AS judge_passed")
-    )
-    return lookup_join(opinions, verdicts, ["trace_id", "judge"])
+    return lookup_join(opinions, decided_verdicts(assessments, judges), ["trace_id", "judge"])
 
 
-def judge_agreement(pairs: DataFrame) -> DataFrame:
-    """Confusion counts, agreement and kappa (Cohen, 1960) per judge. Kappa is null if chance explains everything."""
-    counts = pairs.groupBy("judge").agg(
-        F.expr("count_if(judge_passed AND human_passed) AS both_pass"),
-        F.expr("count_if(judge_passed AND NOT human_passed) AS judge_only"),
-        F.expr("count_if(NOT judge_passed AND human_passed) AS human_only"),
-        F.expr("count_if(NOT judge_passed AND NOT human_passed) AS both_fail"),
-    )
-    a, b, c, d = (F.col(name).cast("double") for name in ("both_pass", "judge_only", "human_only", "both_fail"))
+def confusion(pairs: DataFrame, one: str = "judge", other: str = "human") -> DataFrame:
+    """Per judge, how ``<one>_passed`` and ``<other>_passed`` compare: counts, agreement and kappa (Cohen, 1960).
+
+    Kappa is null if chance explains everything.
+    """
+    first, second = F.col(f"{one}_passed"), F.col(f"{other}_passed")
+    cells = {
+        "both_pass": first & second,
+        f"{one}_only": first & ~second,
+        f"{other}_only": ~first & second,
+        "both_fail": ~first & ~second,
+    }
+    counts = pairs.groupBy("judge").agg(*(F.count_if(applies).alias(name) for name, applies in cells.items()))
+    a, b, c, d = (F.col(name).cast("double") for name in cells)
     kappa = F.try_divide(2 * (a * d - b * c), (a + b) * (b + d) + (a + c) * (c + d))
     return counts.withColumns({"agreement": (a + d) / (a + b + c + d), "kappa": kappa})
 

@@ -264,6 +264,11 @@ def hard_rules() -> list[Rule]:
     return [non_empty(), min_length(), no_placeholders()]
 
 
+def text_rules() -> list[Rule]:
+    """The seven judges that need only the question and the response."""
+    return [relevance(), safety(), tone(), compliance(), *hard_rules()]
+
+
 def standard_rules() -> list[Rule]:
     """All eleven judges with their default settings, in the order of ``JUDGE_NAMES``."""
     advisory = [relevance(), safety(), tool_usage(), data_quality(), tone(), compliance(), accuracy(), completeness()]

@@ -31,7 +31,6 @@ def with_tokens(traces: DataFrame) -> DataFrame:
     """``(trace_id, timestamp_ms, tokens)``: the response's words, its length and ending, and the rules it fails."""
     inputs = F.struct(trace_question()["text"].alias("query"))
     as_cases = traces.select("trace_id", "timestamp_ms", "response", inputs.alias("inputs"))
-    rules = [judges.relevance(), judges.safety(), judges.tone(), judges.compliance(), *judges.hard_rules()]
     response = text_or_empty("response")
     failed = F.filter("verdicts", lambda verdict: ~verdict["passed"])["judge"]
     tokens = F.concat(
@@ -42,7 +41,7 @@ def with_tokens(traces: DataFrame) -> DataFrame:
             F.concat(F.lit("ends:"), F.regexp_extract(response, r"([.!?)]?)\z", 1)),
         ),
     )
-    judged = with_verdicts(as_cases.withColumn("tool_results", F.lit(None).cast(TOOL_RESULTS)), rules)
+    judged = with_verdicts(as_cases.withColumn("tool_results", F.lit(None).cast(TOOL_RESULTS)), judges.text_rules())
     return judged.select("trace_id", "timestamp_ms", F.sort_array(F.array_distinct(tokens)).alias("tokens"))
 
 

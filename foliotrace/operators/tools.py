@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foliotrace.functions.columns import or_zero
+from foliotrace.functions.columns import or_zero, strings
 from foliotrace.functions.payloads import string_at
 from foliotrace.operators import portfolio
 from foliotrace.operators.lexical_search import search_reports
@@ -82,14 +82,10 @@ def standard_tools(holdings: DataFrame, market: DataFrame, reports: DataFrame) -
 
 def check_calls(calls: DataFrame, tools: Sequence[Tool]) -> DataFrame:
     """Add ``status`` and, where that is ``ok``, the ``argument`` to calls with ``tool_name`` and ``arguments``."""
-    name = F.col("tool_name")
-    readers = (F.when(name == tool.name, string_at(F.col("arguments"), tool.argument)) for tool in tools)
-    status = (
-        F.when(F.col("argument").isNotNull(), "ok")
-        .when(name.isin([tool.name for tool in tools]), "bad_arguments")
-        .otherwise("unknown_tool")
-    )
-    return calls.withColumn("argument", F.coalesce(*readers, F.lit(None).cast("string"))).withColumn("status", status)
+    keys = F.map_from_arrays(strings(tool.name for tool in tools), strings(tool.argument for tool in tools))
+    key = F.try_element_at(keys, "tool_name")
+    status = F.when(key.isNull(), "unknown_tool").when(F.col("argument").isNull(), "bad_arguments").otherwise("ok")
+    return calls.withColumn("argument", string_at(F.col("arguments"), key)).withColumn("status", status)
 
 
 def audit_calls(checked: DataFrame, tools: Sequence[Tool]) -> DataFrame:

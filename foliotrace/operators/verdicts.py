@@ -31,6 +31,12 @@ def latest_verdicts(assessments: DataFrame, scope: Sequence[str] = ("run_id", "t
     return latest(verdicts, [*scope, "judge"], ASSESSMENT_ORDER).select(*scope, "judge", "rating")
 
 
+def decided_verdicts(assessments: DataFrame, judges: Sequence[str]) -> DataFrame:
+    """``(trace_id, judge, judge_passed)``: these judges' last word on each trace, unless that was an error."""
+    last = latest_verdicts(assessments.where(F.col("criterion").isin(*judges)), ["trace_id"])
+    return last.where("rating IN ('pass', 'fail')").selectExpr("trace_id", "judge", "rating = 'pass' AS judge_passed")
+
+
 def pass_rates(assessments: DataFrame) -> DataFrame:
     """Cases, passes, fails, errors and pass rate per run and judge."""
     return (

@@ -9,7 +9,7 @@ from foliotrace.jobs.agent import Agent
 from foliotrace.jobs.portfolio_store import DATASETS
 from foliotrace.models.hosted import HostedModel, calls_per_task
 from foliotrace.models.offline import KeywordAnalyst, mentions_last_word
-from foliotrace.operators import judges, verdicts
+from foliotrace.operators import calibration, judges, verdicts
 from foliotrace.operators.judging import Guideline, Rule, apply_rule
 from foliotrace.operators.tools import standard_tools
 from foliotrace.sources.tables import read_table, read_tables
@@ -138,3 +138,9 @@ def judge_regressions(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_by_tool_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pass rate and token cost for each sequence of tools and judge."""
     return verdicts.quality_by_tool_sequence(*read_tables(spark, data_dir, "assessments", "trace_spans"))
+
+
+def rule_judge_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each rule that needs no tool output agrees with the model judge that it stands in for."""
+    traces, spans, assessments = read_tables(spark, data_dir, "agent_traces", "trace_spans", "assessments")
+    return calibration.rules_against_models(traces, spans, assessments, [*judges.text_rules(), judges.tool_usage()])

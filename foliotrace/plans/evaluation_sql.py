@@ -1,6 +1,7 @@
 """What the judges and the verdict reports return, in DuckDB SQL. The rules' rationales are left out."""
 
 from foliotrace.plans.shared_sql import LATEST_FIRST, SPANS, TOOL_SEQUENCE, lower_words, words
+from foliotrace.plans.tracing_sql import TRACE_QUESTIONS
 
 
 def _numbers(text: str) -> str:
@@ -197,3 +198,23 @@ FROM {_CURRENT_VERDICTS}
 JOIN (SELECT trace_id, {TOOL_SEQUENCE} AS tool_sequence, coalesce(sum(tokens), 0) AS used
       FROM {SPANS} GROUP BY trace_id) USING (trace_id)
 GROUP BY tool_sequence, judge"""
+
+RULE_JUDGE_AGREEMENT = f"""
+WITH called AS (
+    SELECT trace_id, list({{'name': span_name, 'output': outputs}}) AS tool_results
+    FROM trace_spans WHERE span_type = 'TOOL' GROUP BY trace_id),
+eval_cases AS MATERIALIZED (
+    SELECT trace_id AS case_id, run_id, {{'query': question}} AS inputs, response, tool_results
+    FROM agent_traces LEFT JOIN ({TRACE_QUESTIONS}) USING (trace_id) LEFT JOIN called USING (trace_id)),
+by_models AS (
+    SELECT trace_id AS case_id, criterion AS judge, rating FROM assessments WHERE source_type = 'model'
+    QUALIFY row_number() OVER (PARTITION BY trace_id, criterion {LATEST_FIRST}) = 1),
+pairs AS (
+    SELECT judge, CAST(passed AS INT) AS r, CAST(rating = 'pass' AS INT) AS m
+    FROM ({ALL_RULE_VERDICTS}) JOIN by_models USING (case_id, judge)
+    WHERE rating IN ('pass', 'fail') AND judge NOT IN ('data_quality', 'accuracy', 'completeness'))
+SELECT * EXCLUDE (chance), (agreement - chance) / nullif(1 - chance, 0) AS kappa
+FROM (SELECT judge, count(*) FILTER (WHERE r + m = 2) AS both_pass, count(*) FILTER (WHERE r > m) AS rule_only,
+             count(*) FILTER (WHERE r < m) AS model_only, count(*) FILTER (WHERE r + m = 0) AS both_fail,
+             avg(CAST(r = m AS INT)) AS agreement, avg(r) * avg(m) + avg(1 - r) * avg(1 - m) AS chance
+      FROM pairs GROUP BY judge)"""

@@ -86,7 +86,7 @@ def cases_from_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 def judge_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each model judge agrees with the experts."""
     pairs = agreement.paired_verdicts(_labels(spark, data_dir), read_table(spark, data_dir, "assessments"))
-    return agreement.judge_agreement(pairs)
+    return agreement.confusion(pairs)
 
 
 def reviewer_agreement(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -65,6 +65,8 @@ def test_the_model_sees_the_system_prompt_first_and_it_is_never_stored(spark, bo
         (2, 0, "assistant", "system system assistant user assistant toolx tooly"),
     ]
     assert_rows(transcript.messages(), expected, "turn", "call_no", "role", "content")
+    flattened = tuples(conversations.flatten_updates(transcript.steps()), "seq", "step_no", "role", "content")
+    assert flattened == [(seq, step, *row[2:]) for seq, step, row in zip((1, 2, 3, 4), (1, 2, 2, 3), expected)]
     assert "Secret" not in str(tuples(transcript.turns.read()))
 
 

@@ -1,6 +1,7 @@
 """The command line."""
 
 import pyarrow.parquet as pq
+import pytest
 
 from foliotrace import cli
 from foliotrace.streaming.gate import DeploymentGate
@@ -29,11 +30,20 @@ def test_setup_loads_plain_files_and_tolerates_missing_ones(spark, tmp_path, cap
 
 
 def test_jobs_show_what_they_stored(spark, awkward_dir, tmp_path, capsys):
-    for job, shown in [("evaluate", "pass_rate"), ("review", "session_run_id"), ("scenarios", "The records show")]:
+    for job, shown in [("review", "session_run_id"), ("scenarios", "The records show")]:
         cli.main([job, "--data", awkward_dir, "--store", f"{tmp_path}/{job}"])
         assert shown in capsys.readouterr().out
 
 
+def test_only_a_run_that_passed_its_evaluation_gets_through_the_gate(spark, awkward_dir, tmp_path, capsys):
+    cli.main(["evaluate", "--data", awkward_dir, "--store", str(tmp_path)])
+    assert "pass_rate" in capsys.readouterr().out
+    cli.main(["gate", "r3", "--store", str(tmp_path)])
+    for run, reason in [("r4", "blocked_cases=1"), ("r404", "not been evaluated")]:
+        with pytest.raises(SystemExit, match=reason):
+            cli.main(["gate", run, "--store", str(tmp_path)])
+
+
 def test_a_stream_catches_up_and_stops(spark, tmp_path):
     (tmp_path / "eval_cases.parquet").mkdir()
     pq.write_table(arrow_table("eval_cases", CASES), tmp_path / "eval_cases.parquet" / "delivery.parquet")

@@ -57,7 +57,7 @@ def test_kappa_discounts_chance_and_is_null_when_chance_explains_everything(spar
     rows = [*(("mixed", *pair) for pair in mixed), ("constant", True, True)]
     pairs = frame(spark, "judge STRING, judge_passed BOOLEAN, human_passed BOOLEAN", rows)
     assert_rows(
-        agreement.judge_agreement(pairs), [("mixed", 20, 5, 10, 15, 0.7, 0.4), ("constant", 1, 0, 0, 0, 1.0, None)]
+        agreement.confusion(pairs), [("mixed", 20, 5, 10, 15, 0.7, 0.4), ("constant", 1, 0, 0, 0, 1.0, None)]
     )
 
 
