@@ -10,7 +10,6 @@ It is therefore stored once per distinct call, and sent to the model's worker on
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -25,7 +24,7 @@ from foliotrace.functions.text import text_or_empty
 from foliotrace.functions.times import add_millis
 from foliotrace.models.calls import ChatModel, Message, call_each
 from foliotrace.operators.conversations import SYSTEM_PROMPT
-from foliotrace.operators.skew import lookup_exploded, lookup_join
+from foliotrace.operators.skew import lookup_exploded, lookup_join, tasks_for_calls
 from foliotrace.operators.tools import Tool, answer_calls, check_calls
 from foliotrace.sources.commits import CommitTable, KeyedLog
 from foliotrace.sources.schemas import TOOL_CALLS
@@ -223,7 +222,7 @@ def _model_turn(waiting: DataFrame, n_waiting: int, replies: DataFrame, agent: A
             row.update(outcome._asdict(), turn=turn, **(outcome.result or {"tool_calls": []}))
         return pa.Table.from_pylist(rows, arrow_schema)
 
-    n_batches = max(waiting.sparkSession.sparkContext.defaultParallelism, math.ceil(n_waiting / agent.batch_size))
+    n_batches = tasks_for_calls(waiting, n_waiting, agent.batch_size)
     batched = waiting.withColumn("batch", F.pmod(F.hash("conv_id"), F.lit(n_batches)))
     # Each batch gets a task of its own: the rows are small, but a model call takes far longer than reading one.
     batches = batched.repartitionById(n_batches, "batch").groupBy("batch")

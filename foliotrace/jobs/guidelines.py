@@ -21,7 +21,7 @@ from foliotrace.operators.judges import GUIDELINES
 from foliotrace.operators.judging import Guideline, model_verdict
 from foliotrace.operators.labels import current_labels
 from foliotrace.operators.learning import HOLDOUT_DAYS, MILLIS_PER_DAY
-from foliotrace.operators.skew import top_k
+from foliotrace.operators.skew import lookup_join, top_k
 from foliotrace.sources.commits import replace_table
 from foliotrace.sources.workspace import materialize
 
@@ -81,7 +81,7 @@ def telling_phrases(examples: DataFrame, k: int = 5) -> DataFrame:
         return or_zero(count * F.log(count / (F.col("overruled") + F.col("upheld")) / chance))
 
     evidence = surprise(F.col("overruled"), F.col("usual")) + surprise(F.col("upheld"), 1 - F.col("usual"))
-    weighed = counts.join(usual, "judge").withColumn("evidence", evidence)
+    weighed = lookup_join(counts, usual, ["judge"]).withColumn("evidence", evidence)
     telling = weighed.where(F.col("evidence") >= MIN_LOG_LIKELIHOOD_RATIO)
     best = top_k(telling, side, [F.desc("evidence"), "phrase"], k, "place")
     return best.groupBy("judge").agg(
@@ -155,4 +155,5 @@ def revise_guidelines(
         F.expr("count_if(NOT held_out AND judge_passed != human_passed) AS disagreements"),
         F.expr("count_if(held_out) AS test_examples"),
     )
-    return revised.drop("fail_on", "pass_on").join(sizes, "judge").join(outcomes, "judge", "left")
+    report = revised.drop("fail_on", "pass_on").join(sizes, "judge").join(outcomes, "judge", "left")
+    return report.selectExpr("*", "(agreement_after > agreement_before) IS TRUE AS improved")

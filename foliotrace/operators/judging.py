@@ -7,7 +7,6 @@ give a verdict that is never null and a rationale that is never empty.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -19,7 +18,7 @@ from foliotrace.functions.columns import any_of, or_empty
 from foliotrace.functions.quoting import sql_string
 from foliotrace.functions.text import numbers, text_or_empty, words
 from foliotrace.models.calls import JudgeModel, call_each
-from foliotrace.operators.skew import fetch_if_small, lookup_join, spread
+from foliotrace.operators.skew import fetch_if_small, lookup_join, spread, tasks_for_calls
 
 NO_PROBLEM = "No problem found."
 MAX_INLINE_TICKERS = 50_000
@@ -112,8 +111,8 @@ def _prepare(cases: DataFrame, judges: Sequence[Judge], market: DataFrame | None
         cases = spread(cases)
     else:
         # Model calls are slow and paid for, so a lost task should not take many with it.
-        tasks = math.ceil(cases.count() * (len(judges) - len(rules)) / MODEL_CALLS_PER_TASK)
-        cases = cases.repartition(max(tasks, cases.sparkSession.sparkContext.defaultParallelism))
+        cases_per_task = MODEL_CALLS_PER_TASK / (len(judges) - len(rules))
+        cases = cases.repartition(tasks_for_calls(cases, cases.count(), cases_per_task))
     featured = with_features(cases) if rules else cases
     return with_tickers(featured, market) if needy else featured
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 import pyarrow as pa
@@ -13,14 +14,18 @@ from foliotrace.sources.workspace import estimated_bytes, materialize
 # Up to these stored bytes per core, a shuffle costs less than an extra job, or than leaving cores idle.
 CHEAPER_THAN_A_JOB = 512 << 10
 CHEAPER_THAN_IDLING = 4 << 20
+MIN_BYTES_PER_TASK = 16 << 10
+MAX_BROADCAST_BYTES = 128 << 20
 
 
 def _cores(rows: DataFrame) -> int:
+    """How many tasks the rows' cluster runs at once."""
     return rows.sparkSession.sparkContext.defaultParallelism
 
 
-def _bytes_per_core(rows: DataFrame) -> int:
-    return estimated_bytes(rows) // _cores(rows)
+def _key_hash(keys: Sequence[str]) -> Column:
+    # As text, an INT and a BIGINT key hash alike.
+    return F.xxhash64(*(F.col(key).cast("string") for key in keys))
 
 
 def lookup_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -30,7 +35,7 @@ def lookup_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
     of ``facts``. It only splits when both sides come straight from the join's own shuffle, which is not
     so if one was just aggregated by the same key. An extra, derived join column ensures that they do.
     """
-    key_hash = F.xxhash64(*keys)
+    key_hash = _key_hash(keys)
     facts, lookup = facts.withColumn("_key_hash", key_hash), lookup.withColumn("_key_hash", key_hash)
     return facts.join(lookup, ["_key_hash", *keys], how).drop("_key_hash")
 
@@ -41,7 +46,7 @@ def lookup_exploded(facts: DataFrame, lookup: DataFrame, keys: Sequence[str]) ->
     Spark sizes those as if nothing had been exploded, and may broadcast many millions of rows. It never
     broadcasts the left side of a left join, and a filter that compares both sides keeps the join one.
     """
-    key_hash = F.xxhash64(*keys)
+    key_hash = _key_hash(keys)
     joined = lookup_join(facts, lookup.withColumn("_match", key_hash), keys, "left")
     return joined.where(F.col("_match").eqNullSafe(key_hash)).drop("_match")
 
@@ -53,15 +58,15 @@ def keep_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     to shuffle the rows, and broadcasts the keys instead if that size allows.
     """
     wanted = keys.distinct()
-    if _bytes_per_core(rows) > CHEAPER_THAN_A_JOB:
+    if estimated_bytes(rows) > _cores(rows) * CHEAPER_THAN_A_JOB:
         wanted = materialize(wanted, "keys")
     return lookup_join(rows, wanted, keys.columns, "left_semi")
 
 
 def fetch_if_small(rows: DataFrame, max_rows: int) -> pa.Table | None:
-    """All the rows, for broadcasting, if there are at most ``max_rows``. Otherwise None: take another way."""
+    """All the rows, for broadcasting, if they are few and small enough. Otherwise None: take another way."""
     fetched = rows.limit(max_rows + 1).toArrow()
-    return fetched if len(fetched) <= max_rows else None
+    return fetched if len(fetched) <= max_rows and fetched.nbytes <= MAX_BROADCAST_BYTES else None
 
 
 def top_k(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k: int, rank: str) -> DataFrame:
@@ -81,5 +86,12 @@ def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFr
 
 def spread(rows: DataFrame) -> DataFrame:
     """Give every core a share of costly per-row work on a small table, which Spark reads with few tasks."""
-    is_small = not rows.isStreaming and _bytes_per_core(rows) <= CHEAPER_THAN_IDLING
-    return rows.repartition(_cores(rows)) if is_small else rows
+    if rows.isStreaming or estimated_bytes(rows) > _cores(rows) * CHEAPER_THAN_IDLING:
+        return rows
+    tasks = min(_cores(rows), estimated_bytes(rows) // MIN_BYTES_PER_TASK)
+    return rows.repartition(tasks) if tasks > 1 else rows
+
+
+def tasks_for_calls(rows: DataFrame, n_rows: int, rows_per_task: float) -> int:
+    """How many tasks should share slow calls for ``n_rows`` rows: enough for every core, and none too long."""
+    return max(1, min(n_rows, _cores(rows)), math.ceil(n_rows / rows_per_task))

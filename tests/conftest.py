@@ -21,7 +21,8 @@ def spark(tmp_path_factory):
         # A zone that is off UTC by a fraction of an hour exposes any result that leans on it.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
     }
-    session = build_session("local[*]", settings)
+    # As on a cluster, a failed task is tried again.
+    session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

@@ -1,20 +1,23 @@
 """The agent loop, its tools and the records that it leaves. All chat turns are made up for the tests."""
 
 import json
+import os
 from dataclasses import replace
 
 import pytest
+from pyspark import TaskContext
 
 from foliotrace.jobs import agent, tracking
 from foliotrace.models.offline import HoldingsCounter
 from foliotrace.operators import conversations, runs, tools
 from foliotrace.operators.span_tree import span_tree
 from foliotrace.plans.conversations import execute_tool_calls
+from foliotrace.plans.conversations_sql import ANSWER_CASES
 from foliotrace.sources.commits import read_result
 from foliotrace.sources.schemas import MESSAGES
 from foliotrace.sources.tables import read_table, read_tables
 from tests.awkward_tables import case, lot, message
-from tests.support import assert_rows, frame, tuples
+from tests.support import assert_matches_sql, assert_rows, frame, tuples
 
 REQUESTS = "trace_id STRING, experiment STRING, query STRING, run_id STRING, request_metadata STRING"
 
@@ -86,6 +89,17 @@ def test_limits_and_failures_end_only_their_own_conversation(spark, book_tools,
     assert_rows(answers.withColumn("error", answers.error.isNotNull()), expected)
 
 
+def test_workers_that_die_lose_and_double_nothing(spark, awkward_dir, book_tools, tmp_path):
+    def dies_on_first_attempt(messages, offered):
+        if TaskContext.get().attemptNumber() == 0:
+            os._exit(1)
+        return HoldingsCounter()(messages, offered)
+
+    asked = read_table(spark, awkward_dir, "eval_cases")
+    answers = agent.answer_cases(asked, agent.Agent(dies_on_first_attempt, book_tools), str(tmp_path))
+    assert_matches_sql(answers, ANSWER_CASES, awkward_dir, ignore=["error"])
+
+
 def test_an_outage_stops_the_job_so_that_a_rerun_asks_again(spark, book_tools, tmp_path):
     asked = cases(spark, *(f"Question {i}" for i in range(50 * spark.sparkContext.defaultParallelism)))
     with pytest.raises(Exception, match="model calls of a batch failed"):

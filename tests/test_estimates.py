@@ -133,7 +133,7 @@ def test_revised_guidelines_follow_the_experts(overruled, tmp_path):
     amendment = 'Fail a response that says "is a steal". Do not fail one for saying "prices went sharply".'
     assert row.revised_guideline == f"{row.guideline} {amendment}"
     assert (row.train_examples, row.disagreements, row.test_examples) == (120, 24, 180)
-    assert (row.agreement_before, row.agreement_after) == pytest.approx((0.8, 1))
+    assert (row.agreement_before, row.agreement_after) == pytest.approx((0.8, 1)) and row.improved
 
 
 def test_a_wording_overruled_once_or_twice_changes_nothing(overruled):

@@ -47,6 +47,13 @@ def test_a_hot_key_is_split_even_against_a_fresh_aggregate(spark, lopsided):
         assert "skew=true" in executed_plan(skew.lookup_join(lopsided, totals, ["key"], "left"))
 
 
+def test_keys_of_different_widths_still_match(spark):
+    joined = skew.lookup_join(
+        frame(spark, "key INT", [(1,), (None,)]), frame(spark, "key BIGINT", [(1,), (None,)]), ["key"]
+    )
+    assert_rows(joined, [(1,)])
+
+
 def test_a_large_table_is_narrowed_to_a_few_keys_without_a_shuffle(spark, lopsided, monkeypatch):
     monkeypatch.setattr(skew, "CHEAPER_THAN_A_JOB", 1)
     keys = spark.range(5_000_000).selectExpr("id % 2 + 1 AS key")
