@@ -15,7 +15,7 @@ from foliotrace.functions.payloads import string_at
 from foliotrace.operators import portfolio
 from foliotrace.operators.lexical_search import search_reports
 from foliotrace.operators.reports import REPORT_COLUMNS
-from foliotrace.operators.skew import lookup_join, spread
+from foliotrace.operators.skew import lookup_join
 from foliotrace.operators.sql_functions import MARKET_DATA, PORTFOLIO_RISK, PORTFOLIO_SUMMARY, TableFunction
 
 SUMMARY_TOOL, MARKET_TOOL, RISK_TOOL = PORTFOLIO_SUMMARY.name, MARKET_DATA.name, PORTFOLIO_RISK.name
@@ -110,7 +110,7 @@ def answer_calls(checked: DataFrame, tools: Sequence[Tool]) -> DataFrame:
     results = [_results(checked, tool) for tool in tools]
     if results:
         replies = reduce(DataFrame.unionByName, results)
-        found = lookup_join(spread(checked), replies, ["tool_name", "argument"], "left")
+        found = lookup_join(checked, replies, ["tool_name", "argument"], "left")
     else:
         found = checked.withColumns({"n_rows": F.lit(None).cast("bigint"), "rows": F.lit(None).cast("string")})
     status = F.col("status")

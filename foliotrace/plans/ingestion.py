@@ -1,4 +1,8 @@
-"""Queries that load, export and inspect CSV deliveries."""
+"""Queries that load, export and inspect CSV deliveries.
+
+Each load is a trial run into a new schema, ``foliotrace_<id>``, whose files last only as long as the
+application. Use ``jobs.portfolio_store.setup_store`` with a lasting catalog.
+"""
 
 from __future__ import annotations
 

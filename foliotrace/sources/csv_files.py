@@ -20,7 +20,7 @@ from foliotrace.sources.workspace import find, without_wildcards
 # Standard quoting, in which a quote is doubled. Spark's default is a backslash.
 DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 FIELD = r',("(?:[^"]++|"")*+"(?=,|\z)|[^,]*+)'
-LINES_PER_STAGED_FILE = 1_000_000
+LINES_PER_FILE = 250_000
 
 # How a value must be written to be loaded as the type. Casting alone would also take "NaN" or "2024-1".
 LOADABLE = {
@@ -56,7 +56,7 @@ def _is_data_line() -> Column:
     return (F.col("line_no") > 1) & F.col("line_text").rlike(r"(?U)\S")
 
 
-def stage_lines(lines: DataFrame, folder: str, lines_per_file: int = LINES_PER_STAGED_FILE) -> None:
+def stage_lines(lines: DataFrame, folder: str, lines_per_file: int = LINES_PER_FILE) -> None:
     """Write delivered lines back out as files under ``<folder>/dataset=<name>/``, replacing earlier ones.
 
     A file longer than ``lines_per_file`` is staged in parts, so that it does not fall to a single task.
@@ -103,7 +103,7 @@ def parse_lines(lines: DataFrame, dataset: str, schema: str) -> DataFrame:
     return _typed(data.select(F.inline(F.array(record))), declared)
 
 
-def export_csv(rows: DataFrame, folder: str, rows_per_file: int = LINES_PER_STAGED_FILE) -> DataFrame:
+def export_csv(rows: DataFrame, folder: str, rows_per_file: int = LINES_PER_FILE) -> DataFrame:
     """Write a flat table as headed CSV files, replacing the folder, and read it back.
 
     Everything survives the trip except empty text, which returns as null.
