@@ -32,7 +32,7 @@ from foliotrace.sources.schemas import TOOL_CALLS
 HISTORY = f"ARRAY<STRUCT<role: STRING, content: STRING, tool_calls: {TOOL_CALLS}>>"
 TURN_SCHEMA = (
     f"conv_id STRING, turn INT, history {HISTORY}, content STRING, tool_calls {TOOL_CALLS}, error STRING, "
-    "started_at TIMESTAMP, duration_ms BIGINT"
+    "tokens BIGINT, started_at TIMESTAMP, duration_ms BIGINT"
 )
 REPLY_SCHEMA = (
     "call_key STRUCT<name: STRING, arguments: STRING>, status STRING, result_rows BIGINT, content STRING, "
@@ -201,7 +201,8 @@ def _checked(message: Message) -> Message:
     texts = [message.get("content"), *(value for call in calls for value in call.values())]
     if not all(text is None or isinstance(text, str) for text in texts):
         raise TypeError("a message's content and its calls' ids, names and arguments must be text")
-    return {"content": message.get("content"), "tool_calls": calls}
+    tokens = message.get("tokens")
+    return {"content": message.get("content"), "tool_calls": calls, "tokens": None if tokens is None else int(tokens)}
 
 
 def _model_turn(waiting: DataFrame, n_waiting: int, replies: DataFrame, agent: Agent, turn: int) -> DataFrame:

@@ -102,6 +102,7 @@ def _spans(requests: DataFrame, transcript: Transcript) -> DataFrame:
         f"'{LLM}' AS span_type",
         "'model' AS span_name",
         "error IS NULL AS ok",
+        "tokens",
         "to_json(history) AS inputs",
         "to_json(struct(content, tool_calls, error)) AS outputs",
     )
@@ -111,6 +112,7 @@ def _spans(requests: DataFrame, transcript: Transcript) -> DataFrame:
         f"'{TOOL}' AS span_type",
         "coalesce(tool_name, '') AS span_name",
         "status = 'ok' AS ok",
+        "NULL AS tokens",
         "arguments AS inputs",
         "content AS outputs",
     )
@@ -125,7 +127,6 @@ def _spans(requests: DataFrame, transcript: Transcript) -> DataFrame:
             "span_id": span_id(F.col("call_no")),
             "parent_span_id": F.when(is_type(TOOL), span_id(F.lit(0))),
             "status": F.when(F.col("ok"), "OK").otherwise("ERROR"),
-            "tokens": F.lit(None).cast("bigint"),
             "exported_at": F.current_timestamp(),
         }
     )

@@ -13,7 +13,7 @@ from datetime import datetime, timezone
 from typing import Any, NamedTuple
 
 # Has "role" and "content". A model's message may add "tool_calls", a list of {"id", "name", "arguments"}
-# with the arguments as JSON text. A tool's reply adds "tool_call_id".
+# with the arguments as JSON text, and the "tokens" that it used. A tool's reply adds "tool_call_id".
 Message = dict[str, Any]
 # Has "name", "description" and "argument", the name of the tool's one string argument.
 ToolSpec = dict[str, str]

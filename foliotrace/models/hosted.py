@@ -64,7 +64,8 @@ class HostedModel:
         answer = self._post("chat/completions", {"messages": [_message_on_the_wire(m) for m in messages], **offered})
         message = answer["choices"][0]["message"]
         calls = [{"id": call["id"], **call["function"]} for call in message.get("tool_calls") or ()]
-        return {"content": message.get("content"), "tool_calls": calls}
+        tokens = (answer.get("usage") or {}).get("total_tokens")
+        return {"content": message.get("content"), "tool_calls": calls, "tokens": tokens}
 
     def judge(self, guideline: str, question: str | None, response: str | None) -> tuple[bool, str]:
         """Whether the response meets the guideline, and why. Raises if the model gives no clear verdict."""

@@ -21,12 +21,22 @@ def terms(text: Column | str) -> Column:
     return F.sort_array(F.array_distinct(F.filter(lower_words(text), lambda word: ~word.rlike(r"\p{N}"))))
 
 
+def _split_heavy(weighted: DataFrame) -> DataFrame:
+    """Turn each much-asked question into several rows of about average weight, which at most doubles the rows.
+
+    Spark's k-means ignores weights while seeding, and would otherwise spend its topics on rare questions.
+    """
+    parts = F.ceil(F.col("weight") / weighted.agg(F.avg("weight")).scalar())
+    split = weighted.withColumn("parts", parts).withColumn("part", F.explode(F.sequence(F.lit(1), "parts")))
+    return split.selectExpr("tokens", "weight / parts AS weight")
+
+
 def assign_topics(questions: DataFrame, text: str, k: int = 20, iterations: int = 8, seed: int = 0) -> DataFrame:
     """Add ``terms`` and ``topic``, a number below ``k`` that is null where the text has no terms."""
     rows = questions.withColumn("tokens", terms(text))
     has_terms = F.size("tokens") > 0
     vectorise = PipelineModel([token_features(TERM_SLOTS, "marks"), Normalizer(inputCol="marks", outputCol="features")])
-    train = vectorise.transform(training_set(rows.select("tokens")).where(has_terms))
+    train = vectorise.transform(_split_heavy(training_set(rows.select("tokens")).where(has_terms)))
     # Spark's k-means fails unless its seeding finds k different points, which takes longer if there are few.
     plenty = 10 * k
     points = train.select("features").distinct().limit(plenty).count()

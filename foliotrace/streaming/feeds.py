@@ -32,12 +32,13 @@ def replay_table(spark: SparkSession, data_dir: str, table: str, batches: int =
     Streams advance file by file, so a table of too few files is first copied into more, in the same order.
     """
     rows, folder = read_table(spark, data_dir, table), table_path(data_dir, table)
-    if len(rows.inputFiles()) < batches:
+    n_files = len(rows.inputFiles())
+    if n_files < batches:
         folder, rows_per_batch = scratch_folder(spark, "feed"), rows.count() // batches + 1
         rows_per_file = math.ceil(rows_per_batch / math.ceil(rows_per_batch / MAX_ROWS_PER_COPIED_FILE))
         rows.write.mode("append").option("maxRecordsPerFile", rows_per_file).parquet(folder)
-        rows = spark.read.schema(rows.schema).parquet(folder)
-    return read_feed(spark, folder, table, math.ceil(len(rows.inputFiles()) / batches))
+        n_files = len(spark.read.schema(rows.schema).parquet(folder).inputFiles())
+    return read_feed(spark, folder, table, math.ceil(n_files / batches))
 
 
 class StreamingJob(ABC):

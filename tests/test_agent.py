@@ -111,9 +111,10 @@ def test_an_outage_stops_the_job_so_that_a_rerun_asks_again(spark, book_tools, t
 def test_a_new_request_gets_a_new_answer_to_an_old_question(spark, tmp_path):
     store = tracking.TraceStore(spark, str(tmp_path))
     for version in ("old", "new"):
-        answering = agent.Agent(lambda *_, answer=version: {"content": answer}, [])
+        answering = agent.Agent(lambda *_, answer=version: {"content": answer, "tokens": 9}, [])
         store.trace(frame(spark, REQUESTS, [(version, "e", "Same question?")]), answering)
     assert_rows(store.traces.read(), [("old", "old"), ("new", "new")], "trace_id", "response")
+    assert_rows(store.spans.read(), [("old", 9), ("new", 9)], "trace_id", "tokens")
 
 
 def test_a_restart_does_not_repeat_finished_turns(spark, book_tools, tmp_path):

@@ -41,6 +41,11 @@ def test_tool_calls_go_out_and_come_back(monkeypatch):
     assert body["tools"][0]["function"]["parameters"]["required"] == ["ticker"]
 
 
+def test_token_usage_is_passed_on_when_the_server_reports_it():
+    model, _ = answering({**says(content="Hi."), "usage": {"total_tokens": 12}}, says(content="Hi."))
+    assert [model.chat([], [])["tokens"] for _ in range(2)] == [12, None]
+
+
 def test_a_verdict_is_read_out_of_prose_and_must_be_clear():
     model, _ = answering(says(content='Sure: {"passed": false, "rationale": "Rude."}'), says(content="Maybe."))
     assert model.judge("Be kind", "?", "No.") == (False, "Rude.")
