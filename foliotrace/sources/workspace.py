@@ -8,11 +8,16 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+Store = Callable[[DataFrame], DataFrame]
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -47,7 +52,28 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
 
     This cuts the lineage like a checkpoint, and later steps also get column pruning and a true size.
     """
-    path = scratch_folder(rows.sparkSession, purpose)
+    return _stored(rows, scratch_folder(rows.sparkSession, purpose))
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession, purpose: str) -> Iterator[Store]:
+    """Give a function like ``materialize`` whose tables are removed when the block ends.
+
+    A job of many steps then needs the disk of its largest step and not of all together. Within the block,
+    shuffle files go as soon as their query has ended, since the stored table stands in for them.
+    """
+    folder = scratch_folder(spark, purpose)
+    before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield lambda rows: _stored(rows, f"{folder}/{uuid.uuid4().hex}")
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
+        file_system, own_folder = _locate(spark, folder)
+        file_system.delete(own_folder, True)
+
+
+def _stored(rows: DataFrame, path: str) -> DataFrame:
     rows.write.mode("append").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
