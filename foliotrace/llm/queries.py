@@ -8,7 +8,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foliotrace.llm import byte_bpe, decontamination, language_id, token_store, web_archive
+from foliotrace.llm import (
+    byte_bpe,
+    context_tree,
+    decontamination,
+    jaccard_join,
+    language_id,
+    repeated_spans,
+    secret_scan,
+    token_store,
+    unigram,
+    web_archive,
+)
+from foliotrace.llm.secret_examples import starter_findings
 from foliotrace.llm.vocabularies import vocabulary_path
 from foliotrace.operators.skew import lookup_join
 from foliotrace.sources.tables import table_path
@@ -43,6 +55,12 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Link documents whose five-word shingles have a Jaccard similarity of 0.75, and name each one's group."""
+    groups = jaccard_join.near_duplicates(read_corpus_table(spark, data_dir))
+    return groups.select("doc_id", "n_shingles", "component_id", "n_links")
+
+
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document with the multilingual byte-level vocabulary, and decode the ids again."""
     ranks = vocabulary_path(BYTE_VOCABULARY)
@@ -55,6 +73,37 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scan every document for credentials, and say where they are without repeating them."""
+    forest = secret_scan.train_forest(starter_findings(spark))
+    secrets = F.filter("findings", lambda finding: finding["is_secret"])
+    places = F.transform(secrets, lambda one: F.concat_ws("-", one["start"], one["start"] + F.length(one["value"])))
+    return secret_scan.scan(read_corpus_table(spark, data_dir), forest, "source").select(
+        "doc_id",
+        F.size("findings").cast("long").alias("n_candidates"),
+        "n_secrets",
+        F.array_join(places, ",").alias("secret_spans"),
+        F.sha2("redacted", 256).alias("redacted_sha256"),
+    )
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document by context trees and by word frequencies, both learned from four fifths of them."""
+    docs = read_corpus_table(spark, data_dir)
+    base = unigram.score(docs, ~held_out(5)).withColumnRenamed("log10_probability", "base_score")
+    trees = context_tree.score(docs, ~held_out(5), fold_case=True).drop("doc_id").dropDuplicates(["row_key"])
+    return base.join(trees, "row_key").select(
+        "doc_id",
+        held_out(5).alias("held_out"),
+        "n_tokens",
+        "n_known",
+        "train_tokens",
+        "base_score",
+        F.col("log10_probability").alias("score"),
+        "bits_per_byte",
+    )
+
+
 def archive_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the pages in ZIP packages, read the records back, and resolve each revisit to its response."""
     packages = web_archive.write_packages(read_corpus_table(spark, data_dir, "pages"), scratch_folder(spark, "archive"))
@@ -84,6 +133,17 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def repeated_span_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove all strings of 200 bytes that occur twice in the corpus, and describe what is left of each document."""
+    return repeated_spans.remove_repeats(read_corpus_table(spark, data_dir)).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def token_store_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every document's token ids in compressed shards, and describe each as it is read back."""
     folder, tokenizer = scratch_folder(spark, "tokens"), vocabulary_path(WORD_VOCABULARY)
