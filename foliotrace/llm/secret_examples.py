@@ -47,7 +47,8 @@ PLACEHOLDERS = (
 PLAIN_WORDS = ("Patience", "whatever", "throughout", "Understanding", "between", "nothing.", "carefully", "forgotten")
 
 KEY_LEADS = ('api_key = "', "SECRET_KEY=", '"access_token": "', "Authorization: Bearer ", "token: ", "my key is ")
-PASSWORD_LEADS = ("password = '", "DB_PASSWORD=", "pwd: ", "postgres://admin:", '"passphrase": "')
+PASSWORD_LEADS = ("password = '", "DB_PASSWORD=", "pwd: ", '"passphrase": "')
+URL_LEADS, URL_TAILS = ("postgres://admin:", "url = 'https://deploy:"), ("@db.example.com/main", "@localhost:5432")
 CHECKSUM_LEADS = ("commit ", "sha256: ", 'md5 = "', "request_id=", "ETag: ", "data:image/png;base64,", "public_key = ")
 EXAMPLE_LEADS = ("for example, api_key = ", "dummy_token = '", "# a fake secret: ", "SAMPLE_KEY=")
 PROSE_LEADS = ("", "as shown in ", "and then ", "see\n", "(", "card ", "| ")
@@ -56,21 +57,22 @@ LIVE_PATHS = ("", "web", "forum", "src/client.py", "app/.env", "config/settings.
 EXAMPLE_PATHS = ("tests/test_client.py", "docs/usage.md", "examples/start.js", "README.md")
 ALL_PATHS = LIVE_PATHS + EXAMPLE_PATHS
 
-# Each kind of finding: whether it is a secret, and its shapes, the text before them and their paths.
+# Each kind of finding: whether it is a secret, its shapes, the text before and after them, and their paths.
 KINDS = (
-    (True, HEX, KEY_LEADS, ALL_PATHS),
-    (True, RANDOM + UUIDS, KEY_LEADS + PASSWORD_LEADS, ALL_PATHS),
-    (True, ISSUED, KEY_LEADS + PROSE_LEADS + ("access_key_id = ",), ALL_PATHS),
-    (True, PASSWORDS, PASSWORD_LEADS, LIVE_PATHS),
-    (False, PASSWORDS, PASSWORD_LEADS, EXAMPLE_PATHS),
-    (False, HEX + RANDOM + UUIDS, CHECKSUM_LEADS, ALL_PATHS),
-    (False, HEX + NUMBERS + UUIDS + NAMES, PROSE_LEADS, ALL_PATHS),
-    (False, PLACEHOLDERS + NAMES + PLAIN_WORDS, KEY_LEADS + PASSWORD_LEADS, ALL_PATHS),
-    (False, HEX + RANDOM, EXAMPLE_LEADS, ALL_PATHS),
+    (True, HEX, KEY_LEADS, TAILS, ALL_PATHS),
+    (True, RANDOM + UUIDS, KEY_LEADS + PASSWORD_LEADS, TAILS, ALL_PATHS),
+    (True, ISSUED, KEY_LEADS + PROSE_LEADS + ("access_key_id = ",), TAILS, ALL_PATHS),
+    (True, PASSWORDS, PASSWORD_LEADS, TAILS, LIVE_PATHS),
+    (True, PASSWORDS, URL_LEADS, URL_TAILS, LIVE_PATHS),
+    (False, PASSWORDS, PASSWORD_LEADS, TAILS, EXAMPLE_PATHS),
+    (False, HEX + RANDOM + UUIDS, CHECKSUM_LEADS, TAILS, ALL_PATHS),
+    (False, HEX + NUMBERS + UUIDS + NAMES, PROSE_LEADS, TAILS, ALL_PATHS),
+    (False, PLACEHOLDERS + NAMES + PLAIN_WORDS, KEY_LEADS + PASSWORD_LEADS, TAILS, ALL_PATHS),
+    (False, HEX + RANDOM, EXAMPLE_LEADS, TAILS, ALL_PATHS),
 )
 
 
-def starter_findings(spark: SparkSession, count: int = 4_500, seed: int = 0) -> DataFrame:
+def starter_findings(spark: SparkSession, count: int = 5_000, seed: int = 0) -> DataFrame:
     """``count`` findings for ``secret_scan.train_forest``, evenly over the kinds."""
 
     def drawn(salt: str) -> Column:
@@ -83,7 +85,7 @@ def starter_findings(spark: SparkSession, count: int = 4_500, seed: int = 0) ->
         return pick(F.array(*map(strings, options))[kind], salt)
 
     kind = (F.col("id") % len(KINDS)).cast("int")
-    labels, shapes, leads, paths = zip(*KINDS)
+    labels, shapes, leads, tails, paths = zip(*KINDS)
     noise = (
         F.sha2(drawn("hex"), 256),
         F.regexp_replace(F.base64(F.unhex(F.sha2(drawn("letters"), 512))), "[^A-Za-z0-9]", ""),
@@ -95,6 +97,6 @@ def starter_findings(spark: SparkSession, count: int = 4_500, seed: int = 0) ->
         of_kind(paths, "path").alias("path"),
         of_kind(leads, "lead").alias("before"),
         F.printf(of_kind(shapes, "shape"), *noise).alias("value"),
-        pick(strings(TAILS), "tail").alias("after"),
+        of_kind(tails, "tail").alias("after"),
         F.lit(list(labels))[kind].alias("is_secret"),
     )

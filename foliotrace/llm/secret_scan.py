@@ -44,13 +44,16 @@ DICTIONARY = (
 CONTEXT_CHARACTERS = 40
 _KEY_CHARACTER = "[A-Za-z0-9+/_-]"
 _ASSIGNMENT = r"""[=:][ \t]{0,2}["']?"""
-_PRIVATE_KEY = r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----(?:[^-]++|-(?!----)){1,50}+-----END [A-Z ]{0,20}PRIVATE KEY-----"
+_KEY_FRAME = "-----{} [A-Z ]{{0,20}}PRIVATE KEY-----"
+_PRIVATE_KEY = _KEY_FRAME.format("BEGIN") + "(?:[^-]++|-(?!----)){1,50}+" + _KEY_FRAME.format("END")
 _ASSIGNED_VALUE = (
-    rf"""(?<={_ASSIGNMENT})(?<=(?i:{CREDENTIAL_WORDS})\w{{0,12}}["']?[ \t]{{0,2}}{_ASSIGNMENT})[^\s"'`,;&]{{6,}}+"""
+    rf"""(?<={_ASSIGNMENT})(?<=(?i:{CREDENTIAL_WORDS})\w{{0,12}}["']?[ \t]{{0,2}}{_ASSIGNMENT})"""
+    r"""(?!(?i:bearer) )[^\s"'`,;&]{6,}+"""
 )
 _URL_PASSWORD = r"(?<=:)(?<=://[\w.-]{1,30}:)[^\s/@]{4,200}+(?=@)"
 _LONG_CODE = (
-    rf"(?={_KEY_CHARACTER}{{16}})(?=AKIA|[A-Za-z+/_-]*+[0-9]){_KEY_CHARACTER}++(?:\.[\w-]{{10,}}+){{0,2}}(?:={{1,2}}(?![\w\"']))?"
+    rf"(?={_KEY_CHARACTER}{{16}})(?=AKIA|[A-Za-z+/_-]*+[0-9]){_KEY_CHARACTER}++"
+    r"(?:\.[\w-]{10,}+){0,2}(?:={1,2}+(?!\w))?"
 )
 CANDIDATE = f"(?<!{_KEY_CHARACTER})(?:{_PRIVATE_KEY}|{_URL_PASSWORD}|{_ASSIGNED_VALUE}|{_LONG_CODE})"
 # Every text with a candidate also matches this, which is far cheaper to search for.
