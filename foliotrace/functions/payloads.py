@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from foliotrace.functions.columns import let, strings
@@ -12,17 +12,20 @@ from foliotrace.functions.columns import let, strings
 # JSON values that do not count as a question.
 EMPTY_VALUES = ("null", '""', "[]", "{}", "false", "0", "0.0", "-0.0")
 SOLE_PLAIN_STRING = r'\A\{"\w++": ?"([^"\\\p{Cntrl}]++)"\}\z'
+REPEATED_KEYS_SETTING = "spark.sql.variant.allowDuplicateKeys"
 NO_QUESTION = "N/A"
 LABEL_LENGTH = 80
 SHORT_ID_LENGTH = 8
 
 
 def _parsed(text: Column) -> Column:
-    """The text as a variant; null unless it is exactly one JSON value, without a repeated key.
+    """The text as a variant; null unless it is exactly one JSON value. Of a repeated key, the last counts.
 
     Spark's parser ignores whatever follows the first value, so it would accept ``42 is the answer``.
-    Parsing the text as the first of two list elements makes it read to the end.
+    Parsing the text as the first of two list elements makes it read to the end. It takes repeated keys,
+    which are valid JSON, only under a session setting, so that is switched on here.
     """
+    SparkSession.active().conf.set(REPEATED_KEYS_SETTING, "true")
     pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(",0]"))).cast("array<variant>")
     return let(pair, lambda values: F.when(F.array_size(values) == 2, values[0]))
 

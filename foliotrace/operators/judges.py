@@ -61,7 +61,9 @@ ACKNOWLEDGEMENTS = ("ok", "okay", "hello", "hi", "sure", "thanks", "thank you")
 
 FIRST_TO_LAST_WORD = r"(?s)[\p{L}\p{N}](?:.*[\p{L}\p{N}])?"
 SENTENCE_END = r"[\p{L}\p{N}%)][.!?](?:\s|\z)"
-BRACKETED = r"(?is)\[(?:insert|todo|placeholder).*\]|<(?:insert|todo|placeholder).*>"
+# Only the first opener of each kind is tried: if no closer follows it, none follows a later one.
+_UNFILLED = "(?:insert|todo|placeholder)"
+BRACKETED = rf"(?is)\A(?:(?>.*?\[{_UNFILLED})[^\]]*+\]|(?>.*?<{_UNFILLED})[^>]*+>)"
 TEMPLATE_VARIABLE = r"\{\s*[A-Za-z_]\w*\s*\}"
 FILLER = r"XXXX|____"
 

@@ -57,6 +57,7 @@ def test_string_at_takes_only_strings_from_whole_objects(spark):
         '[{"k":"v"}]',
     ]
     outcomes = {' {"x":1, "k":"a\\"b"} ': 'a"b', '{"k":""}': "", '{"k":"v"}': "v", **dict.fromkeys([*broken, "", None])}
+    outcomes |= {'{"k":"v","meta":{"a":1,"a":2}}': "v", '{"k":"first","k":"last"}': "last"}
     check(spark, lambda given: payloads.string_at(given, "k"), outcomes)
 
 
@@ -72,6 +73,7 @@ def test_labels_follow_the_fallback_chain(spark):
     fallback = ("Trace abcdefgh", "none")
     outcomes = [
         ('{"query":"","question":"b"}', None, None, "b", "inputs"),
+        ('{"query":"hello","meta":{"a":1,"a":2}}', None, None, "hello", "inputs"),
         ('{"messages":[]}', '{"question":"c"}', None, "c", "request"),
         ('"plain"', '{"query":"c"}', None, "plain", "inputs"),
         ('"plain" text', None, None, '"plain" text', "inputs"),
