@@ -12,9 +12,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def exact_sql(amount: str) -> str:
-    """The amount to six decimals; null if it is not a finite number below a trillion."""
-    return f"try_cast({amount} AS DECIMAL(18, 6))"
+def exact_sql(amount: str, digits: int = 15) -> str:
+    """The amount to six decimals; null if it is not finite. More than ``digits`` before the point is an error."""
+    too_large = f"raise_error(concat('An amount has more than {digits} digits: ', {amount}))"
+    exact = f"coalesce(try_cast({amount} AS DECIMAL({digits + 6}, 6)), {too_large})"
+    return f"CASE WHEN abs({amount}) < double('Infinity') THEN {exact} END"
 
 
 def rounded_ratio_sql(part: str, whole: str) -> str:

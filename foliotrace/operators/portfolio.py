@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from foliotrace.functions.columns import collect_in_order, or_empty, or_zero
 from foliotrace.functions.money import exact_sql, percent, ratio_exceeds_sql, rounded_ratio_sql
 from foliotrace.operators.skew import keep_keys, lookup_join, top_k
+from foliotrace.sources.workspace import materialize
 
 # A lookup takes one key, a table with the key column, or None for every key.
 Keys = str | DataFrame | None
@@ -213,8 +214,10 @@ def compare_allocations(holdings: DataFrame, market: DataFrame, pairs: DataFrame
 
 def performance(holdings: DataFrame, market: DataFrame) -> DataFrame:
     """Each client's value, gain, move since the last close, yearly dividends and next earnings date."""
-    # The narrower type leaves room to multiply by a quantity without losing any of the twelve decimals.
-    dividend = f"CAST(price * {exact_sql('dividend_yield')} AS DECIMAL(27, 12))"
+    # The narrower types leave room to multiply by a quantity without losing any of the twelve decimals.
+    product = f"price * {exact_sql('dividend_yield', digits=10)}"
+    too_large = f"raise_error(concat('A dividend has more than 15 digits: ', {product}))"
+    dividend = f"if({product} IS NULL, NULL, coalesce(try_cast({product} AS DECIMAL(27, 12)), {too_large}))"
     figures = (
         "count_if(current_price IS NULL) AS unpriced",
         "CAST(sum(value) AS DOUBLE) AS market_value",
@@ -239,12 +242,13 @@ def ticker_exposure(holdings: DataFrame, market: DataFrame) -> DataFrame:
         F.min_by("client_id", F.struct(-F.col("stake"), "client_id")).alias("top_client_id"),
         F.max("stake").cast("double").alias("top_client_value"),
     )
+    tickers = materialize(tickers, "exposure")
     return tickers.select(
         "ticker",
         "holders",
         "quoted",
         F.col("value").cast("double").alias("market_value"),
-        percent(F.col("value"), positions.agg(F.sum("value")).scalar()).alias("book_share_pct"),
+        percent(F.col("value"), tickers.agg(F.sum("value")).scalar()).alias("book_share_pct"),
         "top_client_id",
         "top_client_value",
     )

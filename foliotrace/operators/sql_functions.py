@@ -97,13 +97,19 @@ PORTFOLIO_RISK = TableFunction(
         Field("avg_beta", "DOUBLE", "Unweighted mean beta; a missing one counts 1"),
         Field("risk_level", "STRING", "High, Moderate or Low"),
     ),
+    # Grouping first lets a call for many clients add up positions before it shuffles them. The aggregate around
+    # it turns the client's one group, or none, into exactly one row.
     body=f"""
         SELECT {", ".join(risk_figures(RiskLimits()))} FROM (
-            SELECT {", ".join(RISK_TOTALS)} FROM (
-                SELECT client_id, sector, asset_class, quantity * {exact_sql("current_price")} AS value,
-                       {exact_sql("beta")} AS exact_beta
-                FROM {{holdings}} LEFT JOIN {{market}} USING (ticker))
-            WHERE client_id = {{key}})""",
+            SELECT coalesce(totals.n_positions, 0) AS n_positions, totals.* EXCEPT (n_positions) FROM (
+                SELECT max(totals) AS totals FROM (
+                    SELECT client_id, struct({", ".join(RISK_TOTALS)}) AS totals FROM (
+                        SELECT client_id, sector, asset_class, quantity * price AS value, exact_beta
+                        FROM {{holdings}} LEFT JOIN (
+                            SELECT ticker, {exact_sql("current_price")} AS price, {exact_sql("beta")} AS exact_beta
+                            FROM {{market}}) USING (ticker))
+                    GROUP BY client_id)
+                WHERE client_id = {{key}}))""",
 )
 
 TABLE_FUNCTIONS = (PORTFOLIO_SUMMARY, MARKET_DATA, PORTFOLIO_RISK)

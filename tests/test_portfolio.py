@@ -69,6 +69,19 @@ def test_beta_limits_are_exclusive_and_halves_round_away_from_zero(spark):
     assert_rows(portfolio.risk(holdings, market), expected, "client_id", "avg_beta", "risk_level")
 
 
+def test_a_huge_price_is_counted_or_refused_but_never_skipped(spark):
+    holdings = frame(spark, "portfolio_holdings", [lot("C1", "BIG", 1, "Technology"), lot("C1", "OIL", 1)])
+
+    def market(price):
+        return frame(spark, "market_data", [quote("BIG", price), quote("OIL", 1.0)])
+
+    assert_rows(portfolio.risk(holdings, market(1e12)), [("C1", 2, 100.0, 100.0, 1.0, "High")])
+    figures = portfolio.performance(holdings, market(1e12))
+    assert_rows(figures, [(1e12 + 1, (1e12 + 1) * 0.02125)], "market_value", "annual_dividends")
+    with pytest.raises(Exception, match="more than 15 digits"):
+        portfolio.risk(holdings, market(1e15)).collect()
+
+
 def test_limits_can_be_changed(book):
     strict = portfolio.RiskLimits(moderate_tech_pct=24.99)
     assert tuples(portfolio.risk(*book, "C2", strict), "risk_level") == [("Moderate",)]
