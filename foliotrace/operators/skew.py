@@ -64,9 +64,17 @@ def keep_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
 
 
 def fetch_if_small(rows: DataFrame, max_rows: int) -> pa.Table | None:
-    """All the rows, for broadcasting, if they are few and small enough. Otherwise None: take another way."""
-    fetched = rows.limit(max_rows + 1).toArrow()
-    return fetched if len(fetched) <= max_rows and fetched.nbytes <= MAX_BROADCAST_BYTES else None
+    """All the rows, for broadcasting, if they are few and small enough. Otherwise None: take another way.
+
+    Spark measures them, so rows that turn out too many or too large never reach the driver.
+    """
+    candidates = rows.limit(max_rows + 1).select(F.struct("*").alias("row"))
+    together = Window.partitionBy(F.col("row").isNull())
+    few = F.count("*").over(together) <= max_rows
+    small = F.sum(F.octet_length(F.to_json("row"))).over(together) <= MAX_BROADCAST_BYTES
+    allowed = candidates.select((few & small).alias("_fits"), F.when(few & small, F.col("row")).alias("row"))
+    fetched = allowed.select("_fits", "row.*").toArrow()
+    return fetched.drop_columns("_fits") if all(fetched["_fits"][:1].to_pylist()) else None
 
 
 def top_k(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k: int, rank: str) -> DataFrame:

@@ -14,6 +14,8 @@ from foliotrace.operators.learning import token_features, training_set
 from foliotrace.operators.skew import top_k
 
 TERM_SLOTS = 2**12
+# Spark's k-means fails unless its seeding finds k different points, and with few questions that takes many steps.
+SEEDING_STEPS = 10
 
 
 def terms(text: Column | str) -> Column:
@@ -37,15 +39,12 @@ def assign_topics(questions: DataFrame, text: str, k: int = 20, iterations: int
     has_terms = F.size("tokens") > 0
     vectorise = PipelineModel([token_features(TERM_SLOTS, "marks"), Normalizer(inputCol="marks", outputCol="features")])
     train = vectorise.transform(_split_heavy(training_set(rows.select("tokens")).where(has_terms)))
-    # Spark's k-means fails unless its seeding finds k different points, which takes longer if there are few.
-    plenty = 10 * k
-    points = train.select("features").distinct().limit(plenty).count()
-    if min(k, points) < 2:
+    n_topics = train.select("features").distinct().limit(k).count()
+    if n_topics < 2:
         placed = rows.withColumn("prediction", F.lit(0))
     else:
-        seeding = {"k": min(k, points), "initSteps": 2 if points == plenty else 10, "seed": seed}
-        clusters = KMeans(**seeding, maxIter=iterations, weightCol="weight").fit(train)
-        placed = clusters.transform(vectorise.transform(rows))
+        clusters = KMeans(k=n_topics, initSteps=SEEDING_STEPS, seed=seed, maxIter=iterations, weightCol="weight")
+        placed = clusters.fit(train).transform(vectorise.transform(rows))
     topic = F.when(has_terms, F.col("prediction")).alias("topic")
     return placed.select(*questions.columns, F.col("tokens").alias("terms"), topic)
 

@@ -47,6 +47,28 @@ def test_a_hot_key_is_split_even_against_a_fresh_aggregate(spark, lopsided):
         assert "skew=true" in executed_plan(skew.lookup_join(lopsided, totals, ["key"], "left"))
 
 
+def test_sql_functions_add_up_a_clients_positions_before_any_shuffle_by_client(spark, awkward_dir):
+    def gives_positions(node):
+        """Whether rows of a scan leave this node unaggregated."""
+        below = [gives_positions(node.children().apply(i)) for i in range(node.children().size())]
+        if node.nodeName() == "Exchange" and "client_id" in node.outputPartitioning().toString():
+            shuffles.append(any(below))
+        return "Aggregate" not in node.nodeName() and (any(below) or not below)
+
+    shuffles = []
+    with settings(spark, NOTHING_IS_SMALL | {"spark.sql.adaptive.enabled": "false"}):
+        gives_positions(portfolio.sql_table_functions(spark, awkward_dir)._jdf.queryExecution().executedPlan())
+    assert shuffles and not any(shuffles)
+
+
+def test_rows_are_measured_before_they_are_fetched(spark, monkeypatch):
+    rows = frame(spark, "text STRING", [("a",), ("b" * 500,)])
+    assert len(skew.fetch_if_small(rows, 2)) == 2 and skew.fetch_if_small(rows.limit(0), 2).column_names == ["text"]
+    assert skew.fetch_if_small(rows, 1) is None
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 500)
+    assert skew.fetch_if_small(rows, 2) is None
+
+
 def test_keys_of_different_widths_still_match(spark):
     joined = skew.lookup_join(
         frame(spark, "key INT", [(1,), (None,)]), frame(spark, "key BIGINT", [(1,), (None,)]), ["key"]
