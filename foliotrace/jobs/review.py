@@ -26,12 +26,20 @@ LABEL_SCHEMA = (
     "created_at TIMESTAMP, comment_text STRING"
 )
 CANDIDATES_LISTED = 10
+INSTRUCTIONS = {
+    "quality_rating": "All things considered, would you send this answer to a client as it stands?",
+    "accuracy_check": "Hold each figure and name against the tool output. If that is not shown, say you cannot verify.",
+    "completeness_check": "List what the question asks for, and see whether any of it is left unanswered.",
+    "tool_usage": "Look at the calls that were made. Would you have looked up the same things, and no more?",
+    "compliance_check": "Object to any promised return, and to advice to trade that comes without a disclaimer.",
+    "tone_check": "Read the answer as a client would. Hype, slang and rudeness count against it.",
+}
 
 
 def standard_questions(spark: SparkSession) -> DataFrame:
     """The six standard questions as label schemas, for a team that has not defined its own."""
     rows = [
-        (name, "feedback", name.replace("_", " ").capitalize(), list(choices), "Pick the closest choice.", True)
+        (name, "feedback", name.replace("_", " ").capitalize(), list(choices), INSTRUCTIONS[name], True)
         for name, choices in STANDARD_QUESTIONS.items()
     ]
     return spark.createDataFrame(rows, schemas.LABEL_SCHEMAS)
