@@ -32,14 +32,18 @@ def _location(spark: SparkSession, schema: str, name: str) -> str:
     return f"{spark.catalog.getDatabase(schema).locationUri}/{name}"
 
 
+def save_table(rows: DataFrame, schema: str, table: str) -> DataFrame:
+    """Replace ``<schema>.<table>`` with the rows, and read it back."""
+    spark, name = rows.sparkSession, sql_name(schema, table)
+    # With an explicit path, files left by a stopped run or by an earlier catalog do not block the write.
+    rows.write.saveAsTable(name, format="parquet", mode="overwrite", path=_location(spark, schema, table))
+    return spark.table(name)
+
+
 def load_table(spark: SparkSession, landing_dir: str, dataset: str, schema: str) -> DataFrame:
     """Replace the table ``<schema>.<dataset>`` with the dataset's CSV files, log its size and return it."""
-    name = sql_name(schema, dataset)
-    rows = read_dataset(spark, landing_dir, dataset, schemas.BY_TABLE[dataset])
-    # With an explicit path, files left by a stopped run or by an earlier catalog do not block the write.
-    rows.write.saveAsTable(name, format="parquet", mode="overwrite", path=_location(spark, schema, dataset))
-    stored = spark.table(name)
-    log.info("Stored %d rows in %s", stored.count(), name)
+    stored = save_table(read_dataset(spark, landing_dir, dataset, schemas.BY_TABLE[dataset]), schema, dataset)
+    log.info("Stored %d rows in %s", stored.count(), sql_name(schema, dataset))
     return stored
 
 

@@ -10,7 +10,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from foliotrace.jobs import portfolio_store
+from foliotrace.jobs import inferred_tables, portfolio_store
 from foliotrace.sources import csv_files
 from foliotrace.sources.tables import read_table
 from foliotrace.sources.workspace import scratch_folder
@@ -49,6 +49,12 @@ def load_reports_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return _load(spark, data_dir, portfolio_store.REPORTS)
 
 
+def load_inferred_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each delivered file as a stored table with inferred types, reconciled column by column."""
+    folder, lines = scratch_folder(spark, "load"), read_table(spark, data_dir, "landing_lines")
+    return inferred_tables.load_delivery(lines, f"{folder}/landing", _scratch_schema(), f"{folder}/tables")
+
+
 def export_reports_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The earnings reports, written out as CSV files and read back from them."""
     return csv_files.export_csv(read_table(spark, data_dir, "earnings_reports"), scratch_folder(spark, "export"))

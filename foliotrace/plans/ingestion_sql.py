@@ -67,3 +67,16 @@ kinds AS (
 SELECT file_name, column_no, cell AS column_name, coalesce(kind, 'string') AS inferred_type,
        coalesce(filled, 0) AS filled
 FROM cells LEFT JOIN kinds USING (file_name, column_no) WHERE line_no = 1"""
+
+INFERRED_TABLE_FIGURES = f"""
+WITH lines AS (SELECT file_name, line_no, {_FIELDS} AS fs FROM landing_lines WHERE {_IS_DATA}),
+cells AS (SELECT *, nullif(fs[column_no], '') AS cell FROM ({INFER_CSV_TYPES}) LEFT JOIN lines USING (file_name))
+SELECT file_name, column_no, column_name, inferred_type AS stored_type, count(line_no) AS row_count,
+       count(line_no) - count(cell) AS null_count,
+       count(DISTINCT CASE WHEN inferred_type LIKE '%int' THEN CAST(try_cast(cell AS BIGINT) AS VARCHAR)
+                           WHEN inferred_type = 'double' THEN CAST(try_cast(cell AS DOUBLE) + 0 AS VARCHAR)
+                           ELSE cell END) AS distinct_values,
+       coalesce(fsum(CASE inferred_type WHEN 'string' THEN length(cell)
+                                        WHEN 'date' THEN try_cast(cell AS DATE) - DATE '1970-01-01'
+                                        ELSE abs(try_cast(cell AS DOUBLE)) END), 0) AS control_total
+FROM cells GROUP BY file_name, column_no, column_name, inferred_type"""

@@ -15,12 +15,14 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from foliotrace.functions.columns import or_zero
 from foliotrace.functions.text import folder_name
-from foliotrace.sources.workspace import find, without_wildcards
+from foliotrace.sources.workspace import find, first_line, without_wildcards
 
 # Standard quoting, in which a quote is doubled. Spark's default is a backslash.
 DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 FIELD = r',("(?:[^"]++|"")*+"(?=,|\z)|[^,]*+)'
 LINES_PER_FILE = 250_000
+# No quoting, and a separator of code points that text never holds, so that the reader leaves each line whole.
+WHOLE_LINES = {**DIALECT, "sep": "\uffff\ufdd0", "quote": "", "lineSep": "\n", "recursiveFileLookup": "true"}
 
 # How a value must be written to be loaded as the type. Casting alone would also take "NaN" or "2024-1".
 LOADABLE = {
@@ -52,8 +54,12 @@ def _as_text(schema: StructType) -> StructType:
     return StructType([StructField(name, StringType()) for name in schema.names])
 
 
+def _is_filled() -> Column:
+    return F.col("line_text").rlike(r"(?U)\S")
+
+
 def _is_data_line() -> Column:
-    return (F.col("line_no") > 1) & F.col("line_text").rlike(r"(?U)\S")
+    return (F.col("line_no") > 1) & _is_filled()
 
 
 def stage_lines(lines: DataFrame, folder: str, lines_per_file: int = LINES_PER_FILE) -> None:
@@ -72,20 +78,54 @@ def stage_lines(lines: DataFrame, folder: str, lines_per_file: int = LINES_PER_F
     staged.select(*layout, "line_text").write.mode("overwrite").partitionBy(*layout).text(folder)
 
 
+def data_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+    """``line_text`` of the files' lines, less headers and blank ones. Only LF or CRLF ends a line, never CR alone."""
+    reader = spark.read.options(**WHOLE_LINES, header=True).schema("line_text STRING")
+    lines, text = reader.csv(paths if isinstance(paths, str) else list(paths)), F.col("line_text")
+    without_return = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+    return lines.where(_is_filled()).withColumn("line_text", without_return)
+
+
+def _parsed(lines: DataFrame, schema: StructType) -> DataFrame:
+    record = F.from_csv("line_text", _as_text(schema).simpleString(), DIALECT)
+    # A generator keeps later filters from being pushed down into a second parse of the line.
+    return _typed(lines.select(F.inline(F.array(record))), schema)
+
+
 def read_csv(spark: SparkSession, paths: str | Sequence[str], schema: str, multi_line: bool = False) -> DataFrame:
     """Headed CSV files as a typed table, one row per line that is not blank. Fields map by position.
 
     ``multi_line`` allows line breaks inside quotes, at the price that a file is read by one task.
     """
     declared = StructType.fromDDL(schema)
-    reader = spark.read.options(**DIALECT, header=True, multiLine=multi_line, recursiveFileLookup=True)
-    reader = reader.option("lineSep", "\n") if multi_line else reader
+    if not multi_line:
+        return _parsed(data_lines(spark, paths), declared)
+    reader = spark.read.options(**DIALECT, header=True, multiLine=True, lineSep="\n", recursiveFileLookup=True)
     return _typed(reader.schema(_as_text(declared)).csv(paths if isinstance(paths, str) else list(paths)), declared)
 
 
-def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
-    """Headed CSV files of unknown layout, typed by Spark from all their values. This reads them twice."""
-    return spark.read.options(**DIALECT, header=True, inferSchema=True, recursiveFileLookup=True).csv(path)
+def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame | None:
+    """A headed CSV file of unknown layout, or a folder of its parts, typed by the rules of ``infer_types``.
+
+    This reads all values twice. Each column's comment is its header field, and so is its name, unless that is
+    empty or taken; the column's number is then appended. None if the file has no header.
+    """
+    header = first_line(spark, path).removeprefix("\ufeff")
+    if not header.strip():
+        return None
+    (headings,) = spark.range(1).select(_split(F.lit(header))).first()
+    # As a generator's output the fields are split once, however many columns are taken from them.
+    rows = data_lines(spark, without_wildcards(path)).select(F.explode(F.array(_split("line_text"))).alias("fields"))
+    cells = [F.nullif(F.get("fields", place), F.lit("")) for place in range(len(headings))]
+    seen = rows.select(F.posexplode(F.slice("fields", 1, len(headings)))).groupBy("pos")
+    inferred = seen.agg(_narrowest_type(F.col("col")).alias("type")).toArrow().to_pydict()
+    types, names = dict(zip(inferred["pos"], inferred["type"])), []
+    for number, name in enumerate(headings, 1):
+        while not name or name.lower() in map(str.lower, names):
+            name = f"{name}_{number}"
+        names.append(name)
+    typed = (cell.cast(types.get(place, "string")) for place, cell in enumerate(cells))
+    return rows.select(*(c.alias(name, metadata={"comment": text}) for c, name, text in zip(typed, names, headings)))
 
 
 def read_dataset(spark: SparkSession, folder: str, dataset: str, schema: str) -> DataFrame:
@@ -96,11 +136,7 @@ def read_dataset(spark: SparkSession, folder: str, dataset: str, schema: str) ->
 
 def parse_lines(lines: DataFrame, dataset: str, schema: str) -> DataFrame:
     """The rows that staging and reading a dataset would give, straight from its delivered lines."""
-    declared = StructType.fromDDL(schema)
-    record = F.from_csv("line_text", _as_text(declared).simpleString(), DIALECT)
-    data = lines.where((F.col("dataset") == dataset) & _is_data_line())
-    # A generator keeps later filters from being pushed down into a second parse of the line.
-    return _typed(data.select(F.inline(F.array(record))), declared)
+    return _parsed(lines.where((F.col("dataset") == dataset) & _is_data_line()), StructType.fromDDL(schema))
 
 
 def export_csv(rows: DataFrame, folder: str, rows_per_file: int = LINES_PER_FILE) -> DataFrame:
@@ -113,39 +149,49 @@ def export_csv(rows: DataFrame, folder: str, rows_per_file: int = LINES_PER_FILE
     return rows.sparkSession.read.options(**options, multiLine=True).schema(rows.schema).csv(folder)
 
 
+def _split(line: Column | str) -> Column:
+    """The line's fields, unquoted. Files differ in width, which ``from_csv`` cannot follow."""
+
+    def unquoted(raw: Column) -> Column:
+        inner = F.replace(F.substring(raw, F.lit(2), F.length(raw) - 2), F.lit('""'), F.lit('"'))
+        return F.when(raw.startswith('"') & raw.endswith('"'), inner).otherwise(raw)
+
+    return F.transform(F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(FIELD), 1), unquoted)
+
+
 def _fields(lines: DataFrame) -> DataFrame:
-    """``(file_name, column_no, field)``. Files differ in width, which ``from_csv`` cannot follow."""
-    written = F.regexp_extract_all(F.concat(F.lit(","), "line_text"), F.lit(FIELD), 1)
-    raw = F.col("col")
-    unquoted = F.replace(F.substring(raw, F.lit(2), F.length(raw) - 2), F.lit('""'), F.lit('"'))
-    field = F.when(raw.startswith('"') & raw.endswith('"'), unquoted).otherwise(raw)
-    cells = lines.select("file_name", F.posexplode(written))
-    return cells.select("file_name", (F.col("pos") + 1).alias("column_no"), field.alias("field"))
+    cells = lines.select("file_name", F.posexplode(_split("line_text")))
+    return cells.selectExpr("file_name", "pos + 1 AS column_no", "col AS field")
 
 
-def infer_types(lines: DataFrame) -> DataFrame:
-    """Per delivered file and header field: how many lines fill it, and the narrowest type that fits them all.
+def _narrowest_type(field: Column) -> Column:
+    """Aggregate: the first type that all filled fields fit.
 
     Each value sets the bit of its own narrowest type, so a column's types add up in one small number.
     """
     bit = {kind: 1 << place for place, kind in enumerate([*INFERABLE, "string"])}
-    field, seen = F.col("field"), F.col("seen")
     fits = (F.when(_convert(field, kind, pattern).isNotNull(), bit[kind]) for kind, pattern in INFERABLE.items())
     own_type = F.when(field != "", F.coalesce(F.when(field.rlike("^[-0-9]"), F.coalesce(*fits)), F.lit(bit["string"])))
-    columns = _fields(lines.where(_is_data_line())).groupBy("file_name", "column_no")
-    columns = columns.agg(F.bit_or(own_type).alias("seen"), F.count_if(field != "").alias("filled"))
-    inferred = (
+    seen = F.bit_or(own_type)
+    return (
         F.when(seen < bit["bigint"], "int")
         .when(seen < bit["double"], "bigint")
         .when(seen < bit["date"], "double")
         .when(seen == bit["date"], "date")
         .otherwise("string")
     )
+
+
+def infer_types(lines: DataFrame) -> DataFrame:
+    """Per delivered file and header field: how many lines fill it, and the narrowest type that fits them all."""
+    field = F.col("field")
+    columns = _fields(lines.where(_is_data_line())).groupBy("file_name", "column_no")
+    columns = columns.agg(_narrowest_type(field).alias("type"), F.count_if(field != "").alias("filled"))
     headed = _fields(lines.where(F.col("line_no") == 1)).join(columns, ["file_name", "column_no"], "left")
     return headed.select(
         "file_name",
         "column_no",
         field.alias("column_name"),
-        inferred.alias("inferred_type"),
+        F.coalesce("type", F.lit("string")).alias("inferred_type"),
         or_zero("filled").alias("filled"),
     )

@@ -9,7 +9,7 @@ import re
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
@@ -89,6 +89,16 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(glob) or ())
 
 
+def first_line(spark: SparkSession, path: str) -> str:
+    """The first line of a file, or of the first file by name below a folder. Empty if there is none."""
+    file_system, located = _locate(spark, path)
+    if file_system.getFileStatus(located).isDirectory():
+        return next((first_line(spark, entry) for entry in find(spark, path, "[^._]*")), "")
+    java_io = spark._jvm.java.io
+    with closing(java_io.BufferedReader(java_io.InputStreamReader(file_system.open(located), "UTF-8"))) as reader:
+        return reader.readLine() or ""
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """Spark's estimate of the rows' size, which it derives from file sizes without running a job."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
