@@ -69,4 +69,4 @@ def trace_feedback_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     job = ThumbsMatcher(spark, scratch_folder(spark, "feedback"))
     traces, assessments = (replay_table(spark, data_dir, table) for table in ("agent_traces", "assessments"))
     job.catch_up(traces, assessments)
-    return job.feedback.read()
+    return job.feedback()

@@ -11,7 +11,7 @@ import uuid
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -22,6 +22,7 @@ UNNAMED = "rows"
 UNTIL = "-until-"
 # How much larger than a batch the stored keys must be before it pays to narrow them down to the batch's own.
 NARROWING_RATIO = 10
+BUCKET = "key_bucket"
 
 
 class Commit(NamedTuple):
@@ -32,6 +33,25 @@ class Commit(NamedTuple):
     folder: str
 
 
+class Buckets(NamedTuple):
+    """Files a table's rows by a hash of one column, so that a few keys are found in a few files.
+
+    The count is part of each bucket's name. Rows that were stored under another count are always read.
+    """
+
+    column: str
+    count: int = 16
+
+    def of_row(self) -> Column:
+        """The name of the row's bucket."""
+        return F.concat(F.pmod(F.xxhash64(self.column), F.lit(self.count)), F.lit(f"of{self.count}"))
+
+    def may_hold(self, keys: DataFrame) -> Column:
+        """Whether a bucket needs to be opened for these keys."""
+        (wanted,) = keys.agg(F.collect_set(self.of_row())).first()
+        return F.col(BUCKET).isin(wanted) | ~F.col(BUCKET).endswith(f"of{self.count}")
+
+
 def _finished(spark: SparkSession, path: str, number: str = "*") -> list[Commit]:
     commits = []
     for marker in find(spark, path, f"commit={number}-*/_SUCCESS"):
@@ -44,11 +64,20 @@ def _finished(spark: SparkSession, path: str, number: str = "*") -> list[Commit]
 class CommitTable:
     """A table that is appended to, or replaced as a whole."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str | StructType, partition_by: Sequence[str] = ()):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str | StructType,
+        partition_by: Sequence[str] = (),
+        buckets: Buckets | None = None,
+    ):
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema.toNullable()
-        self.partition_by = list(partition_by)
+        self.buckets = buckets
+        self.partition_by = [*partition_by, BUCKET] if buckets else list(partition_by)
+        self._file_schema = StructType([*self.schema]).add(BUCKET, "string") if buckets else self.schema
         self._known: list[Commit] = []
 
     def commits(self) -> list[Commit]:
@@ -63,6 +92,10 @@ class CommitTable:
         """The rows stored now. Later commits do not change the returned DataFrame."""
         return self._scan(self._live_commits())
 
+    def near(self, keys: DataFrame) -> DataFrame:
+        """The stored rows as they lie in the files, less those in buckets that have none of the keys."""
+        return self._scan(self._live_commits(), keys)
+
     def rows_of(self, token: str) -> DataFrame | None:
         """The rows committed under the token, or None if there is no such commit."""
         matching = [commit for commit in self.commits() if commit.token == token]
@@ -75,9 +108,10 @@ class CommitTable:
         if commit is None:
             number, token = commits[-1].number + 1 if commits else 1, token or UNNAMED
             commit = Commit(number, token, f"{self.path}/commit={number:08d}-{uuid.uuid4().hex[:8]}-{token}")
+            rows = rows.withColumn(BUCKET, self.buckets.of_row()) if self.buckets else rows
             # Rebalancing gathers small partitions into few files and still splits a large one over many tasks.
             laid_out = rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
-            writer = laid_out.to(self.schema).write.partitionBy(*self.partition_by)
+            writer = laid_out.to(self._file_schema).write.partitionBy(*self.partition_by)
             writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(commit.folder)
         return self._scan([commit])
 
@@ -95,11 +129,14 @@ class CommitTable:
         start = max((i for i, commit in enumerate(commits) if commit.token.startswith(SNAPSHOT)), default=0)
         return commits[start:]
 
-    def _scan(self, commits: Sequence[Commit]) -> DataFrame:
+    def _scan(self, commits: Sequence[Commit], keys: DataFrame | None = None) -> DataFrame:
         if not commits:
             return self.spark.range(0).select(F.lit(None).cast(self.schema).alias("row")).select("row.*").limit(0)
-        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        return reader.parquet(*(without_wildcards(commit.folder) for commit in commits)).select(*self.schema.names)
+        reader = self.spark.read.schema(self._file_schema).option("basePath", self.path)
+        rows = reader.parquet(*(without_wildcards(commit.folder) for commit in commits))
+        if self.buckets and keys is not None:
+            rows = rows.where(self.buckets.may_hold(keys))
+        return rows.select(*self.schema.names)
 
 
 class KeyedLog(CommitTable):
@@ -112,13 +149,14 @@ class KeyedLog(CommitTable):
         schema: str | StructType,
         key: Sequence[str],
         partition_by: Sequence[str] = (),
+        buckets: Buckets | None = None,
     ):
-        super().__init__(spark, path, schema, partition_by)
+        super().__init__(spark, path, schema, partition_by, buckets)
         self.key = list(key)
 
     def unseen(self, rows: DataFrame) -> DataFrame:
         """The rows whose key is not stored yet."""
-        return self._missing_from(self.read(), rows)
+        return self._missing_from(self.near(rows), rows)
 
     def append_new(self, rows: DataFrame, token: str | None = None) -> DataFrame:
         """Commit one copy of each row whose key is new, and return those rows."""
@@ -178,15 +216,16 @@ class MergedTable(CommitTable):
         schema: str | StructType,
         fold: Callable[[DataFrame], DataFrame],
         compact_every: int = 256,
+        buckets: Buckets | None = None,
     ):
-        super().__init__(spark, path, schema)
+        super().__init__(spark, path, schema, buckets=buckets)
         self.fold = fold
         self.compact_every = compact_every
 
     def read(self, keys: DataFrame | None = None) -> DataFrame:
         """The current rows, or only those whose key is in ``keys``, which spares folding the others."""
         live = self._live_commits()
-        rows = self._scan(live) if keys is None else self._scan(live).join(keys, keys.columns, "left_semi")
+        rows = self._scan(live) if keys is None else self.near(keys).join(keys, keys.columns, "left_semi")
         return (self.fold(rows) if len(live) > 1 else rows).select(*self.schema.names)
 
     def upsert(self, rows: DataFrame, token: str | None = None) -> None:

@@ -9,14 +9,12 @@ from foliotrace.jobs.concurrency import run_together
 from foliotrace.jobs.review import LabelStore
 from foliotrace.operators.labels import check_labels, is_vote
 from foliotrace.operators.skew import lookup_join
-from foliotrace.sources.commits import CommitTable, KeyedLog
+from foliotrace.sources.commits import Buckets, CommitTable, KeyedLog
 from foliotrace.streaming.feeds import StreamingJob
 
 TRACE_SCHEMA = "trace_id STRING, experiment STRING, timestamp_ms BIGINT"
 VOTE_SCHEMA = "assessment_id BIGINT, trace_id STRING, rating STRING, comment_text STRING, created_at TIMESTAMP"
-FEEDBACK_SCHEMA = (
-    "assessment_id BIGINT, trace_id STRING, experiment STRING, rating STRING, comment_text STRING, delay_ms BIGINT"
-)
+MATCH_SCHEMA = f"{VOTE_SCHEMA}, experiment STRING, timestamp_ms BIGINT, matched BOOLEAN"
 
 
 class LabelIntake(StreamingJob):
@@ -35,13 +33,18 @@ class LabelIntake(StreamingJob):
 
 
 class ThumbsMatcher(StreamingJob):
-    """Emits each thumbs vote once, as soon as both it and its trace have arrived. It takes two feeds."""
+    """Emits each thumbs vote once, as soon as both it and its trace have arrived. It takes two feeds.
 
-    def __init__(self, spark: SparkSession, path: str):
+    New votes open only their own buckets of the stored traces and votes. New traces meet only the votes that are
+    still waiting, which each batch commits together with its matches.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, buckets: int = 16):
         super().__init__(path)
-        self._traces = CommitTable(spark, f"{path}/traces", TRACE_SCHEMA)
-        self._votes = KeyedLog(spark, f"{path}/votes", VOTE_SCHEMA, ["assessment_id"])
-        self.feedback = CommitTable(spark, f"{path}/feedback", FEEDBACK_SCHEMA)
+        by_trace = Buckets("trace_id", buckets)
+        self._traces = CommitTable(spark, f"{path}/traces", TRACE_SCHEMA, buckets=by_trace)
+        self._votes = KeyedLog(spark, f"{path}/votes", VOTE_SCHEMA, ["assessment_id"], buckets=by_trace)
+        self._matches = CommitTable(spark, f"{path}/matches", MATCH_SCHEMA, ["matched"])
 
     def prepare(self, traces: DataFrame, assessments: DataFrame) -> DataFrame:
         """Both streams as one, so that a single checkpoint covers them. Only votes have an ``assessment_id``."""
@@ -57,9 +60,19 @@ class ThumbsMatcher(StreamingJob):
             lambda: self._traces.append(batch.where(is_trace), token),
             lambda: self._votes.append_new(batch.where(~is_trace), token),
         )
-        # Each join has this batch on one side, so earlier rows are never joined with each other again.
-        matches = lookup_join(new_votes, self._traces.read(), ["trace_id"]).unionByName(
-            lookup_join(self._votes.read(), new_traces, ["trace_id"])
-        )
-        delay = F.unix_millis("created_at") - F.col("timestamp_ms")
-        self.feedback.append(matches.distinct().withColumn("delay_ms", delay), token)
+        commits = self._matches.commits()
+        last_batch = self._matches.rows_of(commits[-1].token) if commits else self._matches.read()
+        waiting = last_batch.where(~F.col("matched")).select(*new_votes.columns)
+
+        def match(votes: DataFrame, traces: DataFrame) -> DataFrame:
+            found = lookup_join(votes, traces.withColumn("matched", F.lit(True)), ["trace_id"], "left")
+            return found.fillna({"matched": False})
+
+        outcomes = match(new_votes, self._traces.near(new_votes)).unionByName(match(waiting, new_traces))
+        self._matches.append(outcomes.distinct(), token)
+
+    def feedback(self) -> DataFrame:
+        """Every vote emitted so far, with its trace's experiment and how long after the request it came."""
+        delay = (F.unix_millis("created_at") - F.col("timestamp_ms")).alias("delay_ms")
+        emitted = self._matches.read().where("matched")
+        return emitted.select("assessment_id", "trace_id", "experiment", "rating", "comment_text", delay)

@@ -6,11 +6,11 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from foliotrace.jobs import portfolio_store
+from foliotrace.jobs import inferred_tables, portfolio_store
 from foliotrace.jobs.tracking import RunStore
 from foliotrace.operators import runs
 from foliotrace.sources import csv_files, schemas, workspace
-from foliotrace.sources.commits import CommitTable, DatedLog, KeyedLog, MergedTable, read_result, replace_table
+from foliotrace.sources.commits import Buckets, CommitTable, DatedLog, KeyedLog, MergedTable, read_result, replace_table
 from foliotrace.sources.tables import read_table
 from tests.support import assert_rows, at, executed_plan, frame, tuples
 
@@ -79,6 +79,22 @@ def test_a_result_is_replaced_at_once_and_earlier_readers_carry_on(spark, tmp_pa
     assert first.count() == 2
 
 
+def test_rows_under_another_bucket_count_are_still_found(spark, tmp_path):
+    rows = frame(spark, PAIRS, [(str(n), n) for n in range(40)])
+    CommitTable(spark, str(tmp_path), PAIRS, buckets=Buckets("key", 3)).append(rows)
+    table = CommitTable(spark, str(tmp_path), PAIRS, buckets=Buckets("key", 8))
+    table.append(rows)
+    near = tuples(table.near(rows.where("n = 7")))
+    assert near.count(("7", 7)) == 2 and len(near) < 40 + 15
+
+
+def test_scratch_tables_go_when_their_block_ends(spark):
+    with workspace.scratch_tables(spark, "test") as store:
+        [file] = store(spark.range(3).coalesce(1)).inputFiles()
+        assert Path(file.removeprefix("file:")).exists()
+    assert not Path(file.removeprefix("file:")).parent.parent.exists()
+
+
 def test_a_cluster_must_name_its_shared_folder():
     def cluster(settings):
         return SimpleNamespace(
@@ -112,6 +128,33 @@ def test_ragged_lines_keep_their_good_fields_however_a_file_is_split(spark, awkw
         assert_rows(csv_files.read_dataset(spark, str(tmp_path), "portfolio_holdings", schemas.HOLDINGS), expected)
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_a_carriage_return_inside_quotes_stays_in_its_field(spark, tmp_path, line_end):
+    lines = ["doc_id,ticker,company,report_date,indexed_doc", 'D1,T,Co,2024-01-01,"a\rb"', "", '"D2",T', ""]
+    (tmp_path / "reports.csv").write_bytes(line_end.join(lines).encode())
+    rows = csv_files.read_csv(spark, str(tmp_path), schemas.REPORTS)
+    assert_rows(rows, [("D1", "T", "a\rb"), ("D2", "T", None)], "doc_id", "ticker", "indexed_doc")
+
+
+def test_each_file_replaces_a_table_of_its_own(spark, tmp_path):
+    folder = tmp_path / "delivery"
+    folder.mkdir()
+    (folder / "quotes.csv").write_text('n,N,,"a.b, ""c"""\n-1,1.5,x,1970-01-03\n01\n1,,é😀,1970-01-02,surplus\n')
+    (folder / "Quotes.csv").write_text("only header\n")
+    (folder / "empty.csv").write_text("")
+    inferred_tables.load_folder(spark, str(folder), "inferred")
+    report = inferred_tables.load_folder(spark, str(folder), "inferred")
+    expected = [
+        ("quotes.csv", 1, "n", "int", 3, 0, 2, 3.0),
+        ("quotes.csv", 2, "N", "double", 3, 2, 1, 1.5),
+        ("quotes.csv", 3, "", "string", 3, 1, 2, 3.0),
+        ("quotes.csv", 4, 'a.b, "c"', "date", 3, 1, 2, 3.0),
+        ("Quotes.csv", 1, "only header", "string", 0, 0, 0, 0.0),
+    ]
+    assert_rows(report.drop("table_name"), expected)
+    assert spark.table("inferred.quotes").columns == ["n", "N_2", "_3", 'a.b, "c"']
+
+
 def test_types_can_be_inferred_on_reading(spark, tmp_path):
     (tmp_path / "quotes.csv").write_text("ticker,price,size,day\nA,1.5,7,2024-02-01\nB,2,0,,\n\n")
     rows = csv_files.read_csv_inferred(spark, str(tmp_path))
