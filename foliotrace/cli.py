@@ -10,11 +10,13 @@ from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
-from foliotrace.jobs import evaluation, portfolio_store, review, tracking
+from foliotrace.jobs import backfill, evaluation, inferred_tables, portfolio_store, review, tracking
 from foliotrace.jobs.agent import Agent
+from foliotrace.jobs.index_answers import index_search_tool
+from foliotrace.jobs.report_index import ReportIndex
 from foliotrace.models.hosted import HostedModel, calls_per_task
-from foliotrace.models.offline import KeywordAnalyst
 from foliotrace.operators import judges, runs, tools, verdicts
+from foliotrace.operators.embedding import DEFAULT_EMBEDDER, Embedder, model_embedder
 from foliotrace.session import build_session
 from foliotrace.sources.cases import read_json_cases
 from foliotrace.sources.tables import read_table, read_tables, table_path
@@ -56,10 +58,20 @@ def available_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     }
 
 
-def _agent(spark: SparkSession, data_dir: str) -> Agent:
-    hosted = HostedModel.from_settings(spark, "chat")
-    available = tools.standard_tools(*read_tables(spark, data_dir, *portfolio_store.DATASETS))
-    return Agent(hosted.chat if hosted else KeywordAnalyst(), available, threads=calls_per_task(spark))
+def _embedder(spark: SparkSession) -> Embedder:
+    hosted = HostedModel.from_settings(spark, "embedding")
+    return model_embedder(hosted.name, lambda: hosted.encode) if hosted else DEFAULT_EMBEDDER
+
+
+def _agent(spark: SparkSession, options: argparse.Namespace) -> Agent:
+    chat = HostedModel.required(spark, "chat").chat
+    *lookups, search = tools.standard_tools(*read_tables(spark, options.data, *portfolio_store.DATASETS))
+    if options.index:
+        index = ReportIndex(spark, options.index, _embedder(spark))
+        if not index.exists():
+            raise SystemExit(f"There is no report index at {options.index}.")
+        search = index_search_tool(index)
+    return Agent(chat, [*lookups, search], threads=calls_per_task(spark))
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -69,13 +81,19 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _setup(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """load delivered CSV files, index the reports and publish the SQL functions"""
-    return portfolio_store.setup_store(spark, options.landing, options.schema, options.location)
+    embedder = _embedder(spark)
+    return portfolio_store.setup_store(spark, options.landing, options.schema, options.location, embedder=embedder)
+
+
+def _load(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """load each CSV file of a folder into a table of its own, with inferred types"""
+    return inferred_tables.load_folder(spark, options.folder, options.schema, options.location)
 
 
 def _scenarios(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """put every scenario's question to the agent and record its run, trace and spans"""
     scenarios = runs.with_param_map(read_table(spark, options.data, "agent_runs"))
-    return tracking.run_scenarios(scenarios, _agent(spark, options.data), options.store)
+    return tracking.run_scenarios(scenarios, _agent(spark, options), options.store)
 
 
 def _evaluate(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -84,7 +102,7 @@ def _evaluate(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     panel, model = (judges.GUIDELINES, hosted.judge) if hosted else (judges.standard_rules(), None)
     market = read_table(spark, options.data, "market_data")
     if options.questions:
-        cases, agent = read_json_cases(spark, options.questions, options.run_id), _agent(spark, options.data)
+        cases, agent = read_json_cases(spark, options.questions, options.run_id), _agent(spark, options)
         evaluation.answer_and_evaluate(cases, agent, panel, options.store, options.experiment, market, model)
     else:
         cases = read_table(spark, options.data, "eval_cases")
@@ -92,10 +110,17 @@ def _evaluate(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return evaluation.EvaluationStore(spark, options.store).pass_rates()
 
 
+def _backfill(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """supply rule verdicts for the logged traces whose model verdicts are missing or errored"""
+    *logs, market = read_tables(spark, options.data, "agent_traces", "trace_spans", "assessments", "market_data")
+    return backfill.backfill_verdicts(*logs, judges.standard_rules(), options.store, market)
+
+
 def _gate(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """exit with an error unless an evaluated run met every hard requirement"""
     stored = evaluation.EvaluationStore(spark, options.store).as_assessments()
-    gate = verdicts.deployment_gate(stored.where(stored.run_id == options.run_id))
+    of_run = stored.where(stored.run_id == options.run_id)
+    gate = verdicts.deployment_gate(of_run, sources=(verdicts.BY_MODEL, verdicts.BY_RULE))
     outcome = gate.first()
     if outcome is None or not outcome.deployable:
         raise SystemExit(f"Run {options.run_id} must not be deployed: {outcome or 'it has not been evaluated'}")
@@ -112,6 +137,7 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     """follow tables, which must be folders of files, and keep a job's tables current"""
     kind, tables = STREAMS[options.name]
     static = [read_table(spark, options.data, "label_schemas")] if kind is LabelIntake else []
+    static += [_embedder(spark)] if kind is IndexSync else []
     job: StreamingJob = kind(spark, options.store, *static)
     if isinstance(job, IndexSync) and not job.index.exists():
         job.index.build(read_table(spark, options.data, "earnings_reports"))
@@ -134,12 +160,17 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     command(_query, "data").add_argument("name", choices=available_queries(), metavar="name")
-    command(_setup, "landing", "schema").add_argument("--location", help="where a new schema keeps its files")
-    command(_scenarios, "data", "store")
-    evaluate = command(_evaluate, "data", "store")
+    setup, load = command(_setup, "landing", "schema"), command(_load, "schema")
+    load.add_argument("folder", help="folder of headed CSV files")
+    for loading in (setup, load):
+        loading.add_argument("--location", help="where a new schema keeps its files")
+    scenarios, evaluate = command(_scenarios, "data", "store"), command(_evaluate, "data", "store")
+    for answering in (scenarios, evaluate):
+        answering.add_argument("--index", help="stored report index to search instead of the reports table")
     evaluate.add_argument("--questions", help='JSON lines like {"inputs": {"query": "..."}} to answer first')
     evaluate.add_argument("--run-id", default="questions", help="the run under which those are stored")
     evaluate.add_argument("--experiment", default="evaluation", help="the experiment of their traces")
+    command(_backfill, "data", "store")
     command(_gate, "store").add_argument("run_id")
     open_review = command(_review, "data", "store")
     open_review.add_argument("--name", default="Expert review", help="a new name opens new sessions")

@@ -1,17 +1,22 @@
 """Running a tool-calling assistant over a whole table of conversations.
 
-All open conversations advance together. In each turn the model writes one message for each of them,
-and then the tools answer all new calls as joins. Both results are committed before the next turn, so a
-lost executor or a restart never repeats the model calls of a finished turn.
+All open conversations advance together. In each step the model writes one message for each of them, and
+then the tools answer the new calls as joins. Both results are committed before the next step, so a lost
+executor or a restart never repeats a model call that has been stored.
 
-A reply can be large and wanted by thousands of conversations, as with the holdings of a house account.
-It is therefore stored once per distinct call, and sent to the model's worker once per batch.
+A reply can be large and wanted by thousands of conversations, as with the holdings of a house account. It is
+therefore built and stored in pieces, once per step and distinct call, and put together only for the model.
 """
 
 from __future__ import annotations
 
+import math
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import datetime, timezone
+from itertools import groupby
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,33 +24,35 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from foliotrace.functions.columns import collect_in_order, or_empty
+from foliotrace.functions.columns import collect_in_order, fingerprint, or_empty
 from foliotrace.functions.text import text_or_empty
 from foliotrace.functions.times import add_millis
 from foliotrace.models.calls import ChatModel, Message, call_each
 from foliotrace.operators.conversations import SYSTEM_PROMPT
 from foliotrace.operators.skew import lookup_exploded, lookup_join, tasks_for_calls
-from foliotrace.operators.tools import Tool, answer_calls, check_calls
-from foliotrace.sources.commits import CommitTable, KeyedLog
+from foliotrace.operators.tools import ERRORS, Tool, check_calls, reply_pieces, whole_reply
+from foliotrace.sources.commits import CommitTable
 from foliotrace.sources.schemas import TOOL_CALLS
+from foliotrace.sources.workspace import estimated_bytes
 
-HISTORY = f"ARRAY<STRUCT<role: STRING, content: STRING, tool_calls: {TOOL_CALLS}>>"
+HISTORY = "ARRAY<STRUCT<role: STRING, content: STRING>>"
 TURN_SCHEMA = (
-    f"conv_id STRING, turn INT, history {HISTORY}, content STRING, tool_calls {TOOL_CALLS}, error STRING, "
-    "tokens BIGINT, started_at TIMESTAMP, duration_ms BIGINT"
+    f"conv_id STRING, turn INT, step STRING, history {HISTORY}, content STRING, tool_calls {TOOL_CALLS}, "
+    "error STRING, tokens BIGINT, started_at TIMESTAMP, duration_ms BIGINT"
 )
-REPLY_SCHEMA = (
-    "call_key STRUCT<name: STRING, arguments: STRING>, status STRING, result_rows BIGINT, content STRING, "
-    "started_at TIMESTAMP, duration_ms BIGINT"
-)
-MIN_FAILURES_FOR_AN_OUTAGE = 20
+PIECE_SCHEMA = "reply_id STRING, status STRING, piece_no INT, piece STRING, started_at TIMESTAMP, duration_ms BIGINT"
+
+
+class ModelCallsFailed(RuntimeError):
+    """Some conversations ended in a failed model call. All others are stored, and a rerun retries just these."""
 
 
 @dataclass(frozen=True)
 class Agent:
     """A model with its tools. The system prompt opens every model call, unless empty, and is never stored.
 
-    A task holds about ``batch_size`` conversations and makes up to ``threads`` model calls at once.
+    A task holds about ``batch_size`` conversations or ``batch_bytes`` of stored messages, whichever is less, and
+    makes up to ``threads`` model calls at once. With ``keep_failures`` a failed call is a result and not an error.
     """
 
     model: ChatModel
@@ -53,46 +60,53 @@ class Agent:
     system_prompt: str = SYSTEM_PROMPT
     max_turns: int = 10
     batch_size: int = 2_000
+    batch_bytes: int = 16 << 20
     threads: int = 1
+    keep_failures: bool = False
 
 
 class Transcript:
-    """The stored messages of one run of the agent.
+    """The stored messages of some conversations.
 
-    ``turns`` has a row per model message; its ``history`` is what came before, less the tool replies.
-    ``replies`` has a row per distinct tool call.
+    ``turns`` has a row per model call; only a first turn has the incoming ``history``. ``pieces`` has the
+    tool replies. Both have one commit per step, named ``<run>-<number>``.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.turns = CommitTable(spark, f"{path}/turns", TURN_SCHEMA)
-        self.replies = KeyedLog(spark, f"{path}/replies", REPLY_SCHEMA, ["call_key"])
+        self.pieces = CommitTable(spark, f"{path}/pieces", PIECE_SCHEMA)
+
+    def written(self) -> DataFrame:
+        """The model's messages, and the failures of the latest run, which has retried all earlier ones."""
+        runs = [commit.token.partition("-")[0] for commit in self.turns.commits()[-1:]]
+        return self.turns.read().where(F.col("error").isNull() | F.substring_index("step", "-", 1).isin(runs))
 
     def answers(self) -> DataFrame:
-        """Each conversation's last model message and what it took. ``finished`` unless the turn limit stopped it."""
+        """Each conversation's last model message and what it took. ``finished`` unless a limit or error stopped it."""
         calls = F.sum(F.size("tool_calls"))
-        return self.turns.read().groupBy("conv_id").agg(
+        return self.written().groupBy("conv_id").agg(
             text_or_empty(F.max_by("content", "turn")).alias("answer"),
             F.max("turn").alias("model_turns"),
             calls.cast("int").alias("tool_calls"),
             (F.max("turn") + calls).cast("int").alias("new_messages"),
-            (F.min(F.size("tool_calls")) == 0).alias("finished"),
+            ((F.min(F.size("tool_calls")) == 0) & F.max("error").isNull()).alias("finished"),
             F.max("error").alias("error"),
         )
 
-    def tool_exchanges(self, content: Column | None = None) -> DataFrame:
-        """Every tool call, by ``conv_id``, ``turn`` and ``call_no``, with its reply.
+    def tool_exchanges(self) -> DataFrame:
+        """Every tool call, by ``conv_id``, ``turn`` and ``call_no``, with its whole reply as ``content``.
 
-        ``content`` is an expression to put in place of each reply's text before it is copied to its calls.
+        Calls are answered together, so ``started_at`` and ``duration_ms`` are those of the step's whole batch.
         """
-        replies = self.replies.read() if content is None else self.replies.read().withColumn("content", content)
-        exchanges = lookup_exploded(_calls(self.turns.read()), replies, ["call_key"])
-        return exchanges.selectExpr("*", "call_key.name AS tool_name", "call_key.arguments").drop("call_key")
+        replies = self.pieces.read().groupBy("reply_id", "status", "started_at")
+        replies = replies.agg(F.max("duration_ms").alias("duration_ms"), whole_reply().alias("content"))
+        return lookup_exploded(_calls(self.written()), replies, ["reply_id"])
 
     def messages(self) -> DataFrame:
         """All new messages in full. In each turn the model's has ``call_no`` 0, and the replies follow it."""
         shared = ("conv_id", "turn", "started_at", "duration_ms", "content")
-        written = self.turns.read().selectExpr(*shared, "0 AS call_no", "'assistant' AS role", "tool_calls")
-        replied = self.tool_exchanges().selectExpr(*shared, "call_no", "'tool' AS role", "tool_call_id")
+        written = self.written().selectExpr(*shared, "0 AS call_no", "'assistant' AS role", "tool_calls")
+        replied = self.tool_exchanges().selectExpr(*shared, "call_no", "'tool' AS role", "tool_call_id", "arguments")
         return written.unionByName(replied, allowMissingColumns=True)
 
     def steps(self) -> DataFrame:
@@ -111,30 +125,39 @@ class Transcript:
 def run_conversations(conversations: DataFrame, agent: Agent, work_dir: str) -> Transcript:
     """Alternate model and tools on ``(conv_id, messages)`` until no call is pending or the turns run out.
 
-    Only the role and content of incoming messages are used. A model call that raises ends its own
-    conversation with an ``error``; if a whole batch does, the model is taken to be down and the job stops.
-    Running the same conversations in the same ``work_dir`` again resumes after the last finished step, so
+    Only the role and content of incoming messages are used. A model call that raises ends its own conversation
+    and no other. If there was any such call, however many, ``ModelCallsFailed`` is raised once the others are done.
+    Running the same conversations in the same ``work_dir`` again takes up each where it stopped or failed, so
     use another folder for another agent.
     """
-    incoming = F.transform(or_empty("messages"), lambda m: F.struct(m["role"], m["content"], F.lit(None)))
-    waiting = conversations.select(F.col("conv_id").cast("string"), incoming.cast(HISTORY).alias("history"))
-    n_waiting, checksum = waiting.agg(F.count("*"), F.hex(F.bit_xor(F.xxhash64("conv_id", "history")))).first()
-    transcript = Transcript(conversations.sparkSession, f"{work_dir}/conversations-{n_waiting}-{checksum}")
-
-    for turn in range(1, agent.max_turns + 1):
-        token = f"turn{turn}"
-        messages = _model_turn(waiting, n_waiting, transcript.replies.read(), agent, turn)
-        written = transcript.turns.append(messages, token)
-        calling = written.where(F.size("tool_calls") > 0)
-        uses = (F.bool_or(F.array_contains("tool_calls.name", tool.name)) for tool in agent.tools)
-        n_waiting, *used = calling.agg(F.count("*"), *uses).first()
-        if not n_waiting:
-            break
-        if transcript.replies.rows_of(token) is None:
-            tools_called = [tool for tool, is_used in zip(agent.tools, used) if is_used]
-            transcript.replies.append(_tool_turn(calling, transcript.replies, agent.tools, tools_called), token)
-        message = F.struct(F.lit("assistant").alias("role"), "content", "tool_calls")
-        waiting = calling.select("conv_id", F.array_append("history", message).alias("history"))
+    incoming = F.transform(or_empty("messages"), lambda message: F.struct(message["role"], message["content"]))
+    opening = conversations.select(F.col("conv_id").cast("string"), incoming.cast(HISTORY).alias("history"))
+    n_open, checksum = opening.agg(F.count("*"), F.hex(F.bit_xor(F.xxhash64("conv_id", "history")))).first()
+    transcript = Transcript(conversations.sparkSession, f"{work_dir}/conversations-{n_open}-{checksum}")
+    goes_on = (F.size("tool_calls") > 0) & (F.col("turn") < agent.max_turns)
+
+    # The context has all rows so far of the open conversations; one without any has its history as turn 0.
+    context = opening.withColumn("turn", F.lit(0)).to(transcript.turns.schema)
+    if transcript.turns.commits():
+        _answer_tools(transcript, transcript.turns.commits()[-1].token, agent, goes_on)
+        stored = transcript.turns.read().where(F.col("error").isNull())
+        context = context.join(stored, "conv_id", "left_anti")
+        context = context.unionByName(stored.join(stored.where(~goes_on), "conv_id", "left_anti"))
+        n_open = context.where(F.col("turn") <= 1).count()
+
+    run, n_failed = uuid.uuid4().hex, 0
+    while n_open:
+        step = f"{run}-{len(transcript.turns.commits()) + 1}"
+        is_first = not transcript.turns.commits()
+        written = transcript.turns.append(_model_step(context, n_open, transcript, agent, step), step)
+        n_open, failures = _answer_tools(transcript, step, agent, goes_on)
+        n_failed += failures
+        context = written.where(goes_on)
+        if not is_first:
+            context = transcript.written().join(context.select("conv_id"), "conv_id", "left_semi")
+    if n_failed and not agent.keep_failures:
+        (example,) = transcript.written().agg(F.min("error")).first()
+        raise ModelCallsFailed(f"{n_failed} model calls failed, one with: {example}. Run the job again to retry them.")
     return transcript
 
 
@@ -151,47 +174,68 @@ def run_questions(rows: DataFrame, question: str, agent: Agent, work_dir: str) -
     return run_conversations(conversations, agent, work_dir)
 
 
+def for_each_case(cases: DataFrame, per_conversation: DataFrame) -> DataFrame:
+    """``case_id`` beside the row of the conversation in which ``run_questions`` answered its ``inputs.query``."""
+    keyed = cases.select("case_id", question_id("inputs.query").alias("conv_id"))
+    return lookup_join(keyed, per_conversation, ["conv_id"]).drop("conv_id")
+
+
 def answer_cases(cases: DataFrame, agent: Agent, work_dir: str) -> DataFrame:
     """``case_id`` with the columns of ``Transcript.answers`` for each case's ``inputs.query``."""
-    transcript = run_questions(cases, "inputs.query", agent, work_dir)
-    keyed = cases.select("case_id", question_id("inputs.query").alias("conv_id"))
-    return lookup_join(keyed, transcript.answers(), ["conv_id"]).drop("conv_id")
+    return for_each_case(cases, run_questions(cases, "inputs.query", agent, work_dir).answers())
 
 
-def _call_key(call: Column) -> Column:
-    return F.struct(call["name"].alias("name"), call["arguments"].alias("arguments")).alias("call_key")
+def reply_id(call: Column) -> Column:
+    """What names the reply to a call in a row of ``turns``. Equal calls of one step share it."""
+    return fingerprint("step", call["name"].alias("name"), call["arguments"].alias("arguments"))
 
 
 def _calls(turns: DataFrame) -> DataFrame:
     call = F.col("call")
-    return turns.select("conv_id", "turn", F.posexplode("tool_calls").alias("position", "call")).select(
+    return turns.select("conv_id", "turn", "step", F.posexplode("tool_calls").alias("position", "call")).select(
         "conv_id",
         "turn",
         (F.col("position") + 1).alias("call_no"),
         call["id"].alias("tool_call_id"),
-        _call_key(call),
+        call["name"].alias("tool_name"),
+        call["arguments"].alias("arguments"),
+        reply_id(call).alias("reply_id"),
     )
 
 
-def _tool_turn(calling: DataFrame, answered: KeyedLog, offered: Sequence[Tool], called: Sequence[Tool]) -> DataFrame:
-    """A reply to each call not yet ``answered``, with when the step began and how long after that it was ready."""
-    new_calls = answered.unseen(_calls(calling).select("call_key").distinct())
-    new_calls = new_calls.selectExpr("call_key", "call_key.name AS tool_name", "call_key.arguments")
-    replies = answer_calls(check_calls(new_calls, offered), called)
-    now_ms = F.java_method(F.lit("java.lang.System"), F.lit("currentTimeMillis")).cast("bigint")
-    elapsed = F.greatest(now_ms - F.unix_millis(F.current_timestamp()), F.lit(0))
-    return replies.withColumns({"started_at": F.current_timestamp(), "duration_ms": elapsed})
-
-
-def _prompt(system_prompt: str, history: list[Message], replies: dict[tuple[str, str], str]) -> list[Message]:
-    """What the model reads: the system prompt, then the history with a reply after each of its calls."""
+def _answer_tools(transcript: Transcript, step: str, agent: Agent, goes_on: Column) -> tuple[int, int]:
+    """Commit the replies to a step's calls, unless they are stored. Returns how many messages go on, and failed."""
+    written = transcript.turns.rows_of(step)
+    uses = (F.bool_or(F.array_contains("tool_calls.name", tool.name)) for tool in agent.tools)
+    counts = (F.count_if(goes_on), F.count("error"), F.sum(F.size("tool_calls")))
+    n_open, n_failed, n_calls, *used = written.agg(*counts, *uses).first()
+    if n_calls and transcript.pieces.rows_of(step) is None:
+        started_at = F.lit(datetime.now(timezone.utc))
+        calls = check_calls(_calls(written).select("reply_id", "tool_name", "arguments").distinct(), agent.tools)
+        pieces = reply_pieces(calls, [tool for tool, is_used in zip(agent.tools, used) if is_used])
+        now_ms = F.java_method(F.lit("java.lang.System"), F.lit("currentTimeMillis")).cast("bigint")
+        elapsed = F.greatest(now_ms - F.unix_millis(started_at), F.lit(0))
+        transcript.pieces.append(pieces.withColumns({"started_at": started_at, "duration_ms": elapsed}), step)
+    return n_open, n_failed
+
+
+def _whole_replies(pieces: list[dict]) -> dict[str, str]:
+    """What ``whole_reply`` makes of the pieces, by ``reply_id``."""
+    ordered = sorted(pieces, key=lambda piece: (piece["reply_id"], piece["piece_no"] or 0))
+    return {
+        name: ERRORS.get(status) or f"[{','.join(piece['piece'] or '' for piece in own)}]"
+        for (name, status), own in groupby(ordered, itemgetter("reply_id", "status"))
+    }
+
+
+def _prompt(system_prompt: str, turns: list[dict], replies: dict[str, str]) -> list[Message]:
+    """What the model reads: the system prompt, the history, then its own messages with a reply after each call."""
     messages = [{"role": "system", "content": system_prompt}] if system_prompt else []
-    for message in history:
-        calls = message["tool_calls"] or []
-        messages.append(message if calls else {"role": message["role"], "content": message["content"]})
-        for call in calls:
-            content = replies[call["name"], call["arguments"]]
-            messages.append({"role": "tool", "content": content, "tool_call_id": call["id"]})
+    messages += turns[0]["history"]
+    for turn in filter(itemgetter("tool_calls"), turns):
+        messages.append({"role": "assistant", "content": turn["content"], "tool_calls": turn["tool_calls"]})
+        for call, name in zip(turn["tool_calls"], turn["reply_ids"]):
+            messages.append({"role": "tool", "content": replies[name], "tool_call_id": call["id"]})
     return messages
 
 
@@ -205,33 +249,41 @@ def _checked(message: Message) -> Message:
     return {"content": message.get("content"), "tool_calls": calls, "tokens": None if tokens is None else int(tokens)}
 
 
-def _model_turn(waiting: DataFrame, n_waiting: int, replies: DataFrame, agent: Agent, turn: int) -> DataFrame:
-    """One model message for each waiting conversation."""
+def _model_step(context: DataFrame, n_open: int, transcript: Transcript, agent: Agent, step: str) -> DataFrame:
+    """One model message for each conversation in the context."""
     model, system_prompt, threads = agent.model, agent.system_prompt, agent.threads
     offered = [{"name": t.name, "argument": t.argument, "description": t.description} for t in agent.tools]
     schema = StructType.fromDDL(TURN_SCHEMA)
     arrow_schema = to_arrow_schema(schema)
 
-    def write_messages(batch: pa.Table, batch_replies: list[dict]) -> pa.Table:
-        known = {(reply["name"], reply["arguments"]): reply["content"] for reply in batch_replies}
-        rows = batch.to_pylist()
-        prompts = (_prompt(system_prompt, row["history"], known) for row in rows)
+    def write_messages(batch: pa.Table, pieces: list[dict]) -> pa.Table:
+        replies, rows = _whole_replies(pieces), sorted(batch.to_pylist(), key=itemgetter("conv_id", "turn"))
+        conversations = [list(turns) for _, turns in groupby(rows, itemgetter("conv_id"))]
+        prompts = (_prompt(system_prompt, turns, replies) for turns in conversations)
         outcomes = call_each(lambda prompt: _checked(model(prompt, offered)), prompts, threads)
-        if len(rows) >= MIN_FAILURES_FOR_AN_OUTAGE and all(outcome.error for outcome in outcomes):
-            raise RuntimeError(f"All {len(rows)} model calls of a batch failed, the first with: {outcomes[0].error}")
-        for row, outcome in zip(rows, outcomes):
-            row.update(outcome._asdict(), turn=turn, **(outcome.result or {"tool_calls": []}))
-        return pa.Table.from_pylist(rows, arrow_schema)
-
-    n_batches = tasks_for_calls(waiting, n_waiting, agent.batch_size)
-    batched = waiting.withColumn("batch", F.pmod(F.hash("conv_id"), F.lit(n_batches)))
+        messages = [
+            {"conv_id": last["conv_id"], "turn": last["turn"] + 1, "step": step}
+            | {"history": None if last["turn"] else last["history"]}
+            | outcome._asdict()
+            | (outcome.result or {"tool_calls": []})
+            for (*_, last), outcome in zip(conversations, outcomes)
+        ]
+        return pa.Table.from_pylist(messages, arrow_schema)
+
+    pieces = transcript.pieces.read()
+    by_bytes = math.ceil((estimated_bytes(pieces) + estimated_bytes(transcript.turns.read())) / agent.batch_bytes)
+    n_batches = max(tasks_for_calls(context, n_open, agent.batch_size), min(by_bytes, n_open))
+    batched = context.select(
+        *("conv_id", "turn", "history", "content", "tool_calls"),
+        F.transform("tool_calls", reply_id).alias("reply_ids"),
+        F.pmod(F.hash("conv_id"), F.lit(n_batches)).alias("batch"),
+    )
     # Each batch gets a task of its own: the rows are small, but a model call takes far longer than reading one.
     batches = batched.repartitionById(n_batches, "batch").groupBy("batch")
-    if turn == 1:
+    if not transcript.pieces.commits():
         return batches.applyInArrow(lambda batch: write_messages(batch, []), schema)
 
-    made = batched.select("batch", F.explode(F.flatten(F.array_compact("history.tool_calls"))).alias("call"))
-    needed = lookup_exploded(made.select("batch", _call_key(F.col("call"))).distinct(), replies, ["call_key"])
-    needed = needed.selectExpr("batch AS reply_batch", "call_key.*", "content")
+    wanted = batched.select(F.col("batch").alias("reply_batch"), F.explode("reply_ids").alias("reply_id")).distinct()
+    needed = lookup_exploded(wanted, pieces.drop("started_at", "duration_ms"), ["reply_id"])
     paired = batches.cogroup(needed.repartitionById(n_batches, "reply_batch").groupBy("reply_batch"))
     return paired.applyInArrow(lambda batch, found: write_messages(batch, found.to_pylist()), schema)

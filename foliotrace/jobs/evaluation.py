@@ -10,14 +10,16 @@ from pyspark.sql import functions as F
 from foliotrace.functions.columns import collect_in_order
 from foliotrace.jobs.agent import Agent, question_id
 from foliotrace.jobs.tracking import TraceStore
-from foliotrace.models.calls import JudgeModel
-from foliotrace.operators.judging import Judge, with_verdicts
+from foliotrace.models.calls import JudgeModel, model_name
+from foliotrace.operators.judging import Guideline, Judge, Rule, with_verdicts
 from foliotrace.operators.skew import lookup_join
+from foliotrace.operators.verdicts import BY_MODEL, BY_RULE
 from foliotrace.sources.commits import CommitTable
 from foliotrace.sources.workspace import materialize
 
 VERDICT_SCHEMA = (
-    "case_id BIGINT, judge STRING, run_id STRING, hard BOOLEAN, passed BOOLEAN, call_failed BOOLEAN, rationale STRING"
+    "case_id BIGINT, judge STRING, run_id STRING, hard BOOLEAN, passed BOOLEAN, call_failed BOOLEAN, "
+    "rationale STRING, answered_by STRING, judged_by STRING"
 )
 PASS_RATE_SCHEMA = "run_id STRING, judge STRING, hard BOOLEAN, cases BIGINT, passes BIGINT, pass_rate DOUBLE"
 STAMP_SCHEMA = "evaluation_no INT, created_at TIMESTAMP"
@@ -27,11 +29,20 @@ def _trace_id() -> Column:
     return F.md5(F.concat_ws("/", "run_id", "case_id")).alias("trace_id")
 
 
+def _model_names(judges: Sequence[Judge], model: JudgeModel | None, agent: Agent | None = None) -> dict[str, Column]:
+    by_guideline = F.col("judge").isin([judge.name for judge in judges if isinstance(judge, Guideline)])
+    return {
+        "answered_by": F.lit(agent and model_name(agent.model)).cast("string"),
+        "judged_by": F.when(by_guideline, F.lit(model and model_name(model))).cast("string"),
+    }
+
+
 class EvaluationStore:
     """Verdicts and pass rates. Reading them never runs a judge.
 
     Evaluations are numbered, and each run shows its latest one only. An evaluation counts from the moment
     that its pass rates are committed, so one that stopped or failed its check stays out of sight.
+    ``answered_by`` and ``judged_by`` name the models; they are null for a recorded response and for a rule.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -53,8 +64,8 @@ class EvaluationStore:
             F.xxhash64("run_id", "case_id", "judge").alias("assessment_id"),
             _trace_id(),
             "run_id",
-            F.lit("model").alias("source_type"),
-            F.lit("evaluation").alias("source_id"),
+            F.when(F.col("judged_by").isNull(), BY_RULE).otherwise(BY_MODEL).alias("source_type"),
+            F.coalesce("judged_by", "judge").alias("source_id"),
             F.col("judge").alias("criterion"),
             rating.alias("rating"),
             "rationale",
@@ -93,7 +104,7 @@ def evaluate(
     Rules that look for tickers need ``market``, and guidelines need ``model``.
     """
     judged = with_verdicts(cases, judges, market, model, threads)
-    verdicts = judged.select("case_id", "run_id", F.inline_outer("verdicts"))
+    verdicts = judged.select("case_id", "run_id", F.inline_outer("verdicts")).withColumns(_model_names(judges, model))
     return EvaluationStore(cases.sparkSession, store_dir).save(verdicts, len(judges))
 
 
@@ -120,14 +131,18 @@ def answer_and_evaluate(
     )
     transcript = TraceStore(cases.sparkSession, store_dir).trace(requests, agent)
 
-    output = F.when(F.col("status") == "ok", F.col("content"))
-    result = F.struct(F.col("tool_name").alias("name"), output.alias("output"))
-    results = transcript.tool_exchanges().groupBy("conv_id")
-    results = results.agg(collect_in_order(result, ["turn", "call_no"]).alias("tool_results"))
-    answers = transcript.answers().selectExpr("conv_id", "answer AS response").join(results, "conv_id", "left")
+    answers = transcript.answers().selectExpr("conv_id", "answer AS response")
+    # Only rules read tool output, so without them no reply is copied to the questions that asked for it.
+    if any(isinstance(judge, Rule) for judge in judges):
+        output = F.when(F.col("status") == "ok", F.col("content"))
+        result = F.struct(F.col("tool_name").alias("name"), output.alias("output"))
+        results = transcript.tool_exchanges().groupBy("conv_id")
+        results = results.agg(collect_in_order(result, ["turn", "call_no"]).alias("tool_results"))
+        answers = answers.join(results, "conv_id", "left")
     keyed = cases.select("case_id", "run_id", "inputs", question_id("inputs.query").alias("conv_id"))
     questions = keyed.select("conv_id", "inputs").dropDuplicates(["conv_id"])
     answered = materialize(questions.join(answers, "conv_id").withColumnRenamed("conv_id", "case_id"), "answered")
     judged = with_verdicts(answered, judges, market, model, agent.threads).selectExpr("case_id AS conv_id", "verdicts")
     verdicts = lookup_join(keyed, materialize(judged, "judged"), ["conv_id"]).select("*", F.inline_outer("verdicts"))
+    verdicts = verdicts.withColumns(_model_names(judges, model, agent))
     return EvaluationStore(cases.sparkSession, store_dir).save(verdicts, len(judges)).select("*", _trace_id())

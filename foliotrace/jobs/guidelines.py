@@ -2,12 +2,11 @@
 
 The job finds the wordings that go with a judge being overruled, works them into its guideline, and then
 scores newer, held-out traces again to show whether the revision brings the judge closer to the experts.
+One judge model applies the old and the new text, so that any difference is due to the text.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,12 +15,12 @@ from foliotrace.functions.columns import collect_in_order, let, or_empty, or_zer
 from foliotrace.functions.payloads import trace_question
 from foliotrace.functions.text import lower_words
 from foliotrace.models.calls import ChatModel, JudgeModel, call_each
-from foliotrace.operators.agreement import paired_verdicts
-from foliotrace.operators.judges import GUIDELINES
-from foliotrace.operators.judging import Guideline, model_verdict
+from foliotrace.models.offline import ALLOWING, QUOTED
+from foliotrace.operators.agreement import expert_opinions
+from foliotrace.operators.judging import MODEL_CALLS_PER_TASK, model_verdict
 from foliotrace.operators.labels import current_labels
 from foliotrace.operators.learning import HOLDOUT_DAYS, MILLIS_PER_DAY
-from foliotrace.operators.skew import lookup_join, top_k
+from foliotrace.operators.skew import lookup_join, tasks_for_calls, top_k
 from foliotrace.sources.commits import replace_table
 from foliotrace.sources.workspace import materialize
 
@@ -46,9 +45,9 @@ def _phrases(text: str) -> Column:
 
 
 def reviewed_examples(traces: DataFrame, assessments: DataFrame, label_schemas: DataFrame) -> DataFrame:
-    """One row per trace and judge with the judge's verdict, the experts' majority (a tie fails) and the texts."""
-    pairs = paired_verdicts(current_labels(assessments, label_schemas), assessments)
-    majorities = pairs.groupBy("trace_id", "judge", "judge_passed").agg(
+    """One row per reviewed trace and judge, with the experts' majority (a tie fails) and the texts."""
+    opinions = expert_opinions(current_labels(assessments, label_schemas))
+    majorities = opinions.groupBy("trace_id", "judge").agg(
         (F.count_if("human_passed") * 2 > F.count("*")).alias("human_passed")
     )
     question = trace_question()["text"].alias("question")
@@ -60,13 +59,16 @@ def telling_phrases(examples: DataFrame, k: int = 5) -> DataFrame:
 
     A phrase qualifies if experts overruled that verdict at least twice as often as they upheld it, and the
     judge's usual error rate hardly explains that. Phrases that occur in exactly the same traces are usually
-    one sentence, so only one of them is kept.
+    one sentence, so only one of them is kept, and a wording that the ``guideline`` quotes goes first.
     """
     is_overruled, side = F.col("judge_passed") != F.col("human_passed"), ["judge", "judge_passed"]
     usual = examples.groupBy("judge").agg(((F.count_if(is_overruled) + 1) / (F.count("*") + 2)).alias("usual"))
+    quoted = F.regexp_extract_all(F.lower("guideline"), F.lit(QUOTED), 1)
+    said = or_empty(F.filter(quoted, lambda wording: F.lower("response").contains(wording)))
     counts = (
-        examples.withColumn("phrase", F.explode(_phrases("response")))
-        .groupBy(*side, "phrase")
+        examples.withColumn("said", said)
+        .withColumn("phrase", F.explode(F.array_union("said", _phrases("response"))))
+        .groupBy(*side, "phrase", F.array_contains("said", F.col("phrase")).alias("quoted"))
         .agg(
             F.count_if(is_overruled).alias("overruled"),
             F.count_if(~is_overruled).alias("upheld"),
@@ -74,7 +76,7 @@ def telling_phrases(examples: DataFrame, k: int = 5) -> DataFrame:
         )
         .where("overruled >= 2 * upheld")
         .groupBy(*side, "traces", "overruled", "upheld")
-        .agg(F.min("phrase").alias("phrase"))
+        .agg(F.min_by("phrase", F.struct(~F.col("quoted"), "phrase")).alias("phrase"))
     )
 
     def surprise(count: Column, chance: Column) -> Column:
@@ -94,7 +96,7 @@ def _amended_text() -> Column:
     def clause(lead: str, phrases: str) -> Column:
         return F.when(F.size(phrases) > 0, F.concat(F.lit(f'{lead} "'), F.array_join(phrases, '" or "'), F.lit('".')))
 
-    stricter, milder = clause("Fail a response that says", "fail_on"), clause("Do not fail one for saying", "pass_on")
+    stricter, milder = clause("Fail a response that says", "fail_on"), clause(ALLOWING, "pass_on")
     return F.concat_ws(" ", "guideline", stricter, milder)
 
 
@@ -113,47 +115,57 @@ def _rewritten(text: Column, writer: ChatModel) -> Column:
     return F.arrow_udf(rewrite, "string").asNondeterministic()(text)
 
 
+def _scored(examples: DataFrame, guideline: str, judge_model: JudgeModel, verdict: str) -> DataFrame:
+    """Add the model's ``verdict`` by the text in the column ``guideline``; null where its call failed."""
+    tasks = tasks_for_calls(examples, examples.count(), MODEL_CALLS_PER_TASK)
+    outcome = model_verdict(F.col(guideline), F.col("question"), F.col("response"), judge_model)
+    asked = examples.repartition(tasks).withColumn(verdict, outcome)
+    return asked.withColumn(verdict, F.when(~F.col(verdict)["call_failed"], F.col(verdict)["passed"]))
+
+
 def revise_guidelines(
     examples: DataFrame,
+    guidelines: DataFrame,
+    judge_model: JudgeModel,
     store_dir: str,
-    guidelines: Sequence[Guideline] = GUIDELINES,
     writer: ChatModel | None = None,
-    judge_model: JudgeModel | None = None,
     holdout_days: int = HOLDOUT_DAYS,
 ) -> DataFrame:
     """Store revised guidelines and return, per judge with examples, its agreement with the experts before and after.
 
-    ``writer`` turns the amended text into prose and ``judge_model`` applies it. Without them the phrases
-    are appended as they are, and they overturn the recorded verdict wherever they occur.
+    ``guidelines`` has ``judge`` and ``guideline``. ``writer`` turns the amended text into prose; without it the
+    phrases are appended as they are. An example on which the judge model fails, with either text, is counted in
+    ``failed_calls`` and in neither agreement.
     """
-    spark = examples.sparkSession
     examples = materialize(examples, "examples")
     age = examples.agg(F.max("timestamp_ms")).scalar() - F.col("timestamp_ms")
-    examples = examples.withColumn("held_out", age < holdout_days * MILLIS_PER_DAY)
+    examples = examples.withColumn("held_out", age < holdout_days * MILLIS_PER_DAY).join(guidelines, "judge")
+    examples = materialize(_scored(examples, "guideline", judge_model, "judge_passed"), "scored")
 
-    listed = pa.Table.from_pylist([{"judge": guideline.name, "guideline": guideline.text} for guideline in guidelines])
-    texts = spark.createDataFrame(listed)
-    revised = texts.join(telling_phrases(examples.where("NOT held_out")), "judge", "left")
+    phrases = telling_phrases(examples.where("NOT held_out AND judge_passed IS NOT NULL"))
+    revised = guidelines.join(phrases, "judge", "left")
     revised = revised.withColumns({name: or_empty(name) for name in ("fail_on", "pass_on")})
     new_text = _rewritten(_amended_text(), writer) if writer else _amended_text()
-    revised = revised.withColumn("revised_guideline", new_text)
-    revised = replace_table(revised, f"{store_dir}/guidelines")
-
-    if judge_model:
-        passed = model_verdict(F.col("revised_guideline"), F.col("question"), F.col("response"), judge_model)["passed"]
-    else:
-        overturning = F.when(F.col("judge_passed"), F.col("fail_on")).otherwise(F.col("pass_on"))
-        passed = F.col("judge_passed") != F.arrays_overlap(_phrases("response"), overturning)
-    rescored = examples.where("held_out").join(revised, "judge")
-    rescored = rescored.select("trace_id", "judge", "human_passed", "judge_passed", passed.alias("revised_passed"))
+    revised = replace_table(revised.withColumn("revised_guideline", new_text), f"{store_dir}/guidelines")
+
+    held_out = examples.where("held_out").join(revised.select("judge", "revised_guideline"), "judge")
+    rescored = _scored(held_out, "revised_guideline", judge_model, "revised_passed")
+    rescored = rescored.select("trace_id", "judge", "human_passed", "judge_passed", "revised_passed")
+    both = "FILTER (WHERE judge_passed IS NOT NULL AND revised_passed IS NOT NULL)"
     outcomes = replace_table(rescored, f"{store_dir}/verdicts").groupBy("judge").agg(
-        F.expr("avg(CAST(judge_passed = human_passed AS INT)) AS agreement_before"),
-        F.expr("avg(CAST(revised_passed = human_passed AS INT)) AS agreement_after"),
+        F.expr(f"avg(CAST(judge_passed = human_passed AS INT)) {both} AS agreement_before"),
+        F.expr(f"avg(CAST(revised_passed = human_passed AS INT)) {both} AS agreement_after"),
+        F.expr("count_if(revised_passed IS NULL) AS failed_after"),
     )
     sizes = examples.groupBy("judge").agg(
         F.expr("count_if(NOT held_out) AS train_examples"),
         F.expr("count_if(NOT held_out AND judge_passed != human_passed) AS disagreements"),
         F.expr("count_if(held_out) AS test_examples"),
+        F.expr("count_if(judge_passed IS NULL) AS failed_before"),
+    )
+    report = revised.join(sizes, "judge").join(outcomes, "judge", "left")
+    return report.selectExpr(
+        "* EXCEPT (fail_on, pass_on, failed_before, failed_after)",
+        "failed_before + coalesce(failed_after, 0) AS failed_calls",
+        "(agreement_after > agreement_before) IS TRUE AS improved",
     )
-    report = revised.drop("fail_on", "pass_on").join(sizes, "judge").join(outcomes, "judge", "left")
-    return report.selectExpr("*", "(agreement_after > agreement_before) IS TRUE AS improved")

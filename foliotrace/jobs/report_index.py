@@ -4,28 +4,37 @@ from __future__ import annotations
 
 from urllib.parse import quote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from foliotrace.functions.columns import or_zero
 from foliotrace.operators import reports as report_ops
-from foliotrace.operators.block_search import BLOCK_ROWS
 from foliotrace.operators.embedding import DEFAULT_EMBEDDER, VECTOR, Embedder
 from foliotrace.operators.reports import CHANGE_ORDER, REPORT_COLUMNS
 from foliotrace.operators.skew import latest, lookup_join
 from foliotrace.operators.vector_search import nearest, nearest_approx
 from foliotrace.sources import schemas
-from foliotrace.sources.commits import CommitTable, MergedTable
+from foliotrace.sources.commits import Buckets, CommitTable, MergedTable
 from foliotrace.sources.workspace import materialize
 
 ENTRY_SCHEMA = (
     f"{schemas.REPORTS}, commit_version BIGINT, change_id BIGINT, deleted BOOLEAN, needs_embedding BOOLEAN, "
-    f"embedding {VECTOR}"
+    f"text_hash BINARY, inherits_vector BOOLEAN, embedding {VECTOR}"
 )
 BUILD = "build-"
 
 
+def _text_hash() -> Column:
+    return F.unhex(F.sha2("indexed_doc", 256))
+
+
 def _newest_entries(entries: DataFrame) -> DataFrame:
-    return latest(entries, ["doc_id"], CHANGE_ORDER)
+    """Each report's last entry, with the last vector that was made for it. A report has one entry per commit."""
+    newest_first = Window.partitionBy("doc_id").orderBy(*map(F.desc, CHANGE_ORDER))
+    versions = newest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    made = F.first(F.when(~F.col("inherits_vector"), F.struct("embedding")), ignorenulls=True).over(versions)
+    newest = entries.withColumns({"made": made, "place": F.row_number().over(newest_first)}).where("place = 1")
+    return newest.withColumns({"embedding": F.col("made.embedding"), "inherits_vector": F.col("made").isNull()})
 
 
 class ReportIndex:
@@ -33,12 +42,15 @@ class ReportIndex:
 
     Each entry remembers the change that made it, and a deleted report leaves a marker. A change that
     arrives late or twice is therefore recognised, and cannot overwrite a newer one or revive a report.
+    Entries are filed in ``buckets`` by their key. A sync opens only the buckets of its changes, and reads no
+    stored text or vector: a change that leaves the text alone inherits the vector when the index is read.
     """
 
-    def __init__(self, spark: SparkSession, path: str, embedder: Embedder = DEFAULT_EMBEDDER):
+    def __init__(self, spark: SparkSession, path: str, embedder: Embedder = DEFAULT_EMBEDDER, buckets: int = 16):
         self.embedder = embedder
         self.rejected = CommitTable(spark, f"{path}/rejected", f"{schemas.REPORTS}, reason STRING")
-        self._entries = MergedTable(spark, f"{path}/entries", ENTRY_SCHEMA, _newest_entries)
+        by_key = Buckets("doc_id", buckets)
+        self._entries = MergedTable(spark, f"{path}/entries", ENTRY_SCHEMA, _newest_entries, buckets=by_key)
         self._build_token = BUILD + quote(embedder.name, safe="").replace("%", "_")
 
     def exists(self) -> bool:
@@ -48,16 +60,22 @@ class ReportIndex:
             raise ValueError(f"The index was made by embedder {builds[0].removeprefix(BUILD)}; build a new one.")
         return bool(builds)
 
-    def entries(self) -> DataFrame:
-        """The current entries. ``needs_embedding`` says whether an entry's last change brought new text."""
-        return self._entries.read().where(~F.col("deleted")).drop("deleted", "change_id")
+    def version(self) -> str:
+        """A checksum that changes whenever a sync has applied a change."""
+        applied = self._entries.read().select(F.xxhash64("doc_id", *CHANGE_ORDER).alias("change"))
+        return applied.agg(F.hex(or_zero(F.bit_xor("change")))).first()[0]
+
+    def entries(self, keys: DataFrame | None = None) -> DataFrame:
+        """The current entries, or those of a table of ``doc_id``. ``needs_embedding``: the last change had new text."""
+        current = self._entries.read(keys).where(~F.col("deleted"))
+        return current.select(*REPORT_COLUMNS, "commit_version", "needs_embedding", "embedding")
 
     def build(self, reports: DataFrame) -> None:
         """Index the reports, setting aside rows whose key is missing or ambiguous. An existing index is kept."""
         if not self.exists():
             untouched = {name: F.lit(None).cast("bigint") for name in CHANGE_ORDER}
-            flags = {"deleted": F.lit(False), "needs_embedding": F.lit(False)}
-            entries = report_ops.indexable(reports).withColumns({**untouched, **flags})
+            flags = dict.fromkeys(("deleted", "needs_embedding", "inherits_vector"), F.lit(False))
+            entries = report_ops.indexable(reports).withColumns({**untouched, **flags, "text_hash": _text_hash()})
             entries = entries.withColumn("embedding", self.embedder.embed(F.col("indexed_doc")))
             self._entries.append(entries, self._build_token)
         self.rejected.append(report_ops.rejected(reports, self._entries.rows_of(self._build_token)), self._build_token)
@@ -66,28 +84,32 @@ class ReportIndex:
         """Apply a part of the change feed in one commit. Only new or changed text is embedded."""
         if not self.exists():
             raise ValueError("Build the index before syncing it.")
-        stored = self._entries.read(keys=changes.select("doc_id").distinct())
-        known = stored.select("doc_id", F.struct(*CHANGE_ORDER, "deleted", "indexed_doc", "embedding").alias("old"))
-        old, deleted, text = F.col("old"), F.col("deleted"), F.col("indexed_doc")
+        keys = changes.select("doc_id").distinct()
+        stored = self._entries.near(keys).select("doc_id", *CHANGE_ORDER, "deleted", "text_hash")
+        newest = latest(stored.join(keys, "doc_id", "left_semi"), ["doc_id"], CHANGE_ORDER)
+        known = newest.select("doc_id", F.struct(*CHANGE_ORDER, "deleted", "text_hash").alias("old"))
+        old, deleted = F.col("old"), F.col("deleted")
         # An absent or untouched entry has nulls here, which sort before any change.
         is_newer = F.struct(*CHANGE_ORDER) > F.struct(*(old[name].alias(name) for name in CHANGE_ORDER))
-        same_text = old["deleted"].eqNullSafe(False) & old["indexed_doc"].eqNullSafe(text)
-        needs_embedding = ~deleted & ~same_text
-        embedding = F.coalesce(
-            F.when(~deleted & same_text, old["embedding"]), self.embedder.embed(F.when(needs_embedding, text))
-        )
+        same_text = old["deleted"].eqNullSafe(False) & old["text_hash"].eqNullSafe(_text_hash())
+        derived = {
+            "needs_embedding": ~deleted & ~same_text,
+            "inherits_vector": ~deleted & same_text,
+            "text_hash": _text_hash(),
+            "embedding": self.embedder.embed(F.when(~deleted & ~same_text, F.col("indexed_doc"))),
+        }
         updates = report_ops.winning_changes(changes).join(known, "doc_id", "left").where(is_newer)
-        self._entries.upsert(updates.withColumns({"needs_embedding": needs_embedding, "embedding": embedding}), token)
+        self._entries.upsert(updates.withColumns(derived), token)
 
-    def search(self, queries: DataFrame, k: int = 2, exact_up_to: int = BLOCK_ROWS) -> DataFrame:
-        """The ``k`` closest reports for each distinct ``query_text``, with ``hit_rank`` and ``score``.
+    def search(self, queries: DataFrame, k: int = 2, approximate: bool = False) -> DataFrame:
+        """The ``k`` closest entries for each distinct ``query_text``, with ``hit_rank`` and ``score``.
 
-        Up to ``exact_up_to`` queries are compared with every entry; more are searched approximately.
+        The search is exact for any number of queries. ``approximate`` trades that for a nearly linear cost.
         """
         texts = queries.select(F.col("query_text").alias("id")).distinct()
         asked = materialize(texts.withColumn("embedding", self.embedder.embed(F.col("id"))), "queries").dropna()
-        entries = self.entries()
-        vectors = entries.select(F.col("doc_id").alias("id"), "embedding").dropna()
-        hits = (nearest if asked.count() <= exact_up_to else nearest_approx)(asked, vectors, k)
-        hits = hits.withColumnsRenamed({"query_id": "query_text", "id": "doc_id"})
-        return lookup_join(hits, entries, ["doc_id"]).select("query_text", "hit_rank", *REPORT_COLUMNS, "score")
+        vectors = self.entries().select(F.col("doc_id").alias("id"), "embedding").dropna()
+        hits = (nearest_approx if approximate else nearest)(asked, vectors, k)
+        hits = materialize(hits.withColumnsRenamed({"query_id": "query_text", "id": "doc_id"}), "hits")
+        found = lookup_join(hits, self.entries(hits.select("doc_id")), ["doc_id"])
+        return found.select("query_text", "hit_rank", *REPORT_COLUMNS, "commit_version", "score")

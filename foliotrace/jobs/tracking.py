@@ -2,20 +2,28 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from foliotrace.functions.columns import collect_in_order
 from foliotrace.functions.text import folder_name, text_or_empty
-from foliotrace.jobs.agent import Agent, Transcript, question_id, run_questions
+from foliotrace.jobs.agent import PIECE_SCHEMA, Agent, Transcript, question_id, reply_id, run_questions
 from foliotrace.jobs.concurrency import run_together
+from foliotrace.models.calls import model_name
 from foliotrace.operators.runs import param, scenario_runs, scenario_summary
 from foliotrace.operators.skew import lookup_join
 from foliotrace.operators.spans import LLM, TOOL, is_type
+from foliotrace.operators.tools import whole_reply
 from foliotrace.sources import schemas
 from foliotrace.sources.commits import KeyedLog, replace_table
 
 RUN_SCHEMA = "run_id STRING, experiment STRING, run_name STRING, start_time TIMESTAMP, params MAP<STRING, STRING>"
-MAX_INLINE_OUTPUT_BYTES = 64 << 10
+# A tool's message has the id of its reply in place of the content.
+PROMPT = (
+    f"ARRAY<STRUCT<role: STRING, content: STRING, tool_calls: {schemas.TOOL_CALLS}, tool_call_id: STRING, "
+    "reply_id: STRING>>"
+)
+SPAN_SCHEMA = f"{schemas.SPANS}, timing STRING, copy_of STRING, prompt {PROMPT}, reply_id STRING"
 
 
 class RunStore:
@@ -40,24 +48,50 @@ class RunStore:
         return runs.drop("folder")
 
 
-class TraceStore:
-    """Runs, traces and spans under one folder, in the layouts that the trace operators read.
+class SpanStore:
+    """Spans whose tool replies, of whatever size, are stored once and put back in place on reading.
 
-    A very long tool output is stored once in ``long_outputs``, and each of its spans holds a pointer.
+    Beyond the usual columns, ``timing`` is ``call`` for a span's own time and ``batch`` for that of the Spark job
+    that answered it with others. ``copy_of`` names the trace whose answer to the same question a trace shares;
+    only that one has the tokens.
     """
 
+    def __init__(self, spark: SparkSession, path: str):
+        # Keyed by trace and by reply, because all rows of one are committed together.
+        self._spans = KeyedLog(spark, f"{path}/spans", SPAN_SCHEMA, ["trace_id"])
+        self.reply_pieces = KeyedLog(spark, f"{path}/replies", PIECE_SCHEMA, ["reply_id"])
+
+    def record(self, requests: DataFrame, transcript: Transcript, model: str) -> None:
+        """Add the spans of those requests that have none yet."""
+        self.reply_pieces.append(self.reply_pieces.unseen(transcript.pieces.read()))
+        self._spans.append(_spans(self._spans.unseen(requests), transcript, model))
+
+    def outline(self) -> DataFrame:
+        """The spans without ``inputs`` and ``outputs``, which is cheaper for counts and timings."""
+        return self._spans.read().drop("inputs", "outputs", "prompt", "reply_id")
+
+    def read(self) -> DataFrame:
+        """The spans in full: a tool's whole output, and all that a model call read except the system prompt."""
+        spans, key = self._spans.read(), ["trace_id", "span_id"]
+        replies = self.reply_pieces.read().groupBy("reply_id", "status").agg(whole_reply().alias("reply"))
+        replies = replies.select("reply_id", "reply")
+        messages = spans.select(*key, F.posexplode("prompt")).select(*key, "pos", "col.*")
+        message = F.struct("role", F.coalesce("reply", "content").alias("content"), "tool_calls", "tool_call_id")
+        prompts = lookup_join(messages, replies, ["reply_id"], "left").groupBy(*key)
+        prompts = prompts.agg(F.to_json(collect_in_order(message, ["pos"])).alias("read"))
+        whole = {"inputs": F.coalesce("read", F.to_json("prompt"), "inputs"), "outputs": F.coalesce("reply", "outputs")}
+        full = lookup_join(spans.join(prompts, key, "left"), replies, ["reply_id"], "left").withColumns(whole)
+        return full.select(*spans.drop("prompt", "reply_id").columns)
+
+
+class TraceStore:
+    """Runs, traces and spans under one folder, in the layouts that the trace operators read."""
+
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
         self.runs = RunStore(spark, f"{path}/runs")
         self.traces = KeyedLog(spark, f"{path}/traces", schemas.TRACES, ["trace_id"])
-        # Keyed by trace, because all spans of a trace are committed together.
-        self.spans = KeyedLog(spark, f"{path}/spans", schemas.SPANS, ["trace_id"])
-        self.long_outputs = KeyedLog(spark, f"{path}/long_outputs", "outputs STRING, content STRING", ["outputs"])
-
-    def spans_in_full(self) -> DataFrame:
-        """The spans, with every pointer replaced by the output that it stands for."""
-        spans = lookup_join(self.spans.read(), self.long_outputs.read(), ["outputs"], "left")
-        return spans.withColumn("outputs", F.coalesce("content", "outputs")).select(*self.spans.schema.names)
+        self.spans = SpanStore(spark, path)
 
     def trace(self, requests: DataFrame, agent: Agent) -> Transcript:
         """Answer ``(trace_id, experiment, run_id, query, request_metadata)`` and record a trace for each.
@@ -68,24 +102,16 @@ class TraceStore:
         (checksum,) = requests.agg(F.hex(F.bit_xor(F.xxhash64("trace_id")))).first()
         transcript = run_questions(requests, "query", agent, f"{self.path}/transcripts/requests-{checksum}")
         keyed = requests.withColumn("conv_id", question_id("query"))
-        long_replies = transcript.replies.read().select(_pointer().alias("outputs"), "content").dropna()
         run_together(
             requests.sparkSession,
-            lambda: self.long_outputs.append_new(long_replies),
-            lambda: self.spans.append(_spans(self.spans.unseen(keyed), transcript)),
+            lambda: self.spans.record(keyed, transcript, model_name(agent.model)),
             lambda: self.traces.append(_traces(self.traces.unseen(keyed), transcript)),
         )
         return transcript
 
 
-def _pointer() -> Column:
-    """What stands in for a reply's ``content`` in a span; null if it is short enough to stand there itself."""
-    pointer = F.to_json(F.struct(F.sha2("content", 256).alias("long_output")))
-    return F.when(F.octet_length("content") > MAX_INLINE_OUTPUT_BYTES, pointer)
-
-
 def _traces(requests: DataFrame, transcript: Transcript) -> DataFrame:
-    outcomes = transcript.turns.read().groupBy("conv_id")
+    outcomes = transcript.written().groupBy("conv_id")
     outcomes = outcomes.agg(
         F.unix_millis(F.min("started_at")).alias("timestamp_ms"),
         text_or_empty(F.max_by("content", "turn")).alias("response"),
@@ -94,36 +120,48 @@ def _traces(requests: DataFrame, transcript: Transcript) -> DataFrame:
     return lookup_join(requests, outcomes, ["conv_id"]).withColumns(payloads)
 
 
-def _spans(requests: DataFrame, transcript: Transcript) -> DataFrame:
-    shared = ("conv_id", "turn", "started_at AS start_time", "duration_ms")
-    model_calls = transcript.turns.read().selectExpr(
+def _prompt_so_far() -> Column:
+    """For a row of the model's turns, the messages that it was given."""
+
+    def message(role: Column, content: Column | None = None, calls: Column | None = None, *reply: Column) -> Column:
+        return F.struct(role, *map(F.lit, (content, calls, *(reply or (None, None)))))
+
+    history = F.transform("history", lambda old: message(old["role"], old["content"])).cast(PROMPT)
+    own = F.array(message(F.lit("assistant"), F.col("content"), F.col("tool_calls"))).cast(PROMPT)
+    replies = F.transform("tool_calls", lambda call: message(F.lit("tool"), None, None, call["id"], reply_id(call)))
+    conversation = Window.partitionBy("conv_id").orderBy("turn")
+    earlier = conversation.rowsBetween(Window.unboundedPreceding, -1)
+    exchanges = F.collect_list(F.concat(own, replies.cast(PROMPT))).over(earlier)
+    return F.concat(F.first(history).over(conversation), F.flatten(exchanges))
+
+
+def _spans(requests: DataFrame, transcript: Transcript, model: str) -> DataFrame:
+    shared = ("conv_id", "turn", F.col("started_at").alias("start_time"), "duration_ms")
+    model_calls = transcript.written().select(
         *shared,
-        "0 AS call_no",
-        f"'{LLM}' AS span_type",
-        "'model' AS span_name",
-        "error IS NULL AS ok",
-        "tokens",
-        "to_json(history) AS inputs",
-        "to_json(struct(content, tool_calls, error)) AS outputs",
+        *map(F.expr, ("0 AS call_no", f"'{LLM}' AS span_type", "'call' AS timing", "error IS NULL AS ok", "tokens")),
+        F.lit(model).alias("span_name"),
+        _prompt_so_far().alias("prompt"),
+        F.to_json(F.struct("content", "tool_calls", "error")).alias("outputs"),
     )
-    tool_calls = transcript.tool_exchanges(content=F.coalesce(_pointer(), "content")).selectExpr(
+    tool_calls = transcript.tool_exchanges().select(
         *shared,
-        "call_no",
-        f"'{TOOL}' AS span_type",
-        "coalesce(tool_name, '') AS span_name",
-        "status = 'ok' AS ok",
-        "NULL AS tokens",
-        "arguments AS inputs",
-        "content AS outputs",
+        *map(F.expr, ("call_no", f"'{TOOL}' AS span_type", "'batch' AS timing", "status = 'ok' AS ok", "reply_id")),
+        text_or_empty("tool_name").alias("span_name"),
+        F.col("arguments").alias("inputs"),
     )
 
     def span_id(call_no: Column) -> Column:
         return F.format_string("%04d.%06d", "turn", call_no)
 
-    owners = requests.select("conv_id", "trace_id", "run_id")
-    steps = lookup_join(owners, model_calls.unionByName(tool_calls), ["conv_id"])
+    originals = requests.groupBy("conv_id").agg(F.min("trace_id").alias("original"))
+    calls = model_calls.unionByName(tool_calls, allowMissingColumns=True).join(originals, "conv_id")
+    steps = lookup_join(requests.select("conv_id", "trace_id", "run_id"), calls, ["conv_id"])
+    is_copy = F.col("trace_id") != F.col("original")
     return steps.withColumns(
         {
+            "copy_of": F.when(is_copy, F.col("original")),
+            "tokens": F.when(~is_copy, F.col("tokens")),
             "span_id": span_id(F.col("call_no")),
             "parent_span_id": F.when(is_type(TOOL), span_id(F.lit(0))),
             "status": F.when(F.col("ok"), "OK").otherwise("ERROR"),
@@ -158,7 +196,7 @@ def run_scenarios(scenarios: DataFrame, agent: Agent, store_dir: str) -> DataFra
     replace_table(scenario_summary(runs), f"{store_dir}/summary")
 
     counts = (F.count_if(is_type(kind)).cast("int").alias(f"{kind.lower()}_spans") for kind in (LLM, TOOL))
-    traces = store.traces.read().join(store.spans.read().groupBy("trace_id").agg(*counts), "trace_id")
+    traces = store.traces.read().join(store.spans.outline().groupBy("trace_id").agg(*counts), "trace_id")
     return runs.join(traces, "run_id").select(
         F.get_json_object("request_metadata", "$.source_run_id").alias("source_run_id"),
         F.col("run_id").alias("new_run_id"),

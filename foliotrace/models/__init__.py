@@ -1 +1 @@
-"""How language models plug in: their call signatures, an HTTP client and small offline defaults."""
+"""How language models plug in: their call signatures, an HTTP client and a few fixed procedures."""

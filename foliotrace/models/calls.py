@@ -24,6 +24,12 @@ ChatModel = Callable[[list[Message], list[ToolSpec]], Message]
 JudgeModel = Callable[[str, str | None, str | None], tuple[bool, str]]
 
 
+def model_name(model: Callable) -> str:
+    """What stored results call the model: its ``name``, or that of the object it is a method of, or its Python name."""
+    owner = getattr(model, "__self__", model)
+    return getattr(owner, "name", None) or getattr(model, "__name__", type(model).__name__)
+
+
 class Outcome(NamedTuple):
     """What became of one call: its ``result``, or else the ``error`` that it raised."""
 

@@ -58,6 +58,14 @@ class HostedModel:
             return None
         return cls(url, spark.conf.get(f"{prefix}.model"), spark.conf.get(f"{prefix}.keyVariable", None))
 
+    @classmethod
+    def required(cls, spark: SparkSession, role: str) -> HostedModel:
+        """The model set for the role. There is no stand-in for one that is not set."""
+        model = cls.from_settings(spark, role)
+        if model is None:
+            raise ValueError(f"This needs a {role} model: set spark.foliotrace.{role}.url and .model.")
+        return model
+
     def chat(self, messages: list[Message], tools: list[ToolSpec]) -> Message:
         """The model's next message."""
         offered = {"tools": [_tool_on_the_wire(tool) for tool in tools]} if tools else {}

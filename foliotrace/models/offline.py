@@ -1,4 +1,4 @@
-"""Small rule-following models for running the jobs without a network, such as in a smoke test."""
+"""Fixed procedures with the signatures of models. Ready-made queries name them; no job falls back on them."""
 
 from __future__ import annotations
 
@@ -7,10 +7,13 @@ import re
 from collections.abc import Iterable
 
 from foliotrace.models.calls import Message, ToolSpec
+from foliotrace.operators.judges import INTENTS
 from foliotrace.operators.tools import MARKET_TOOL, RISK_TOOL, SEARCH_TOOL, SUMMARY_TOOL
 
 LONG_REPLY = 50_000
-READABLE_POSITIONS = 200
+QUOTED = r'"([^"]+)"'
+# In a guideline, the quoted wordings after these words are allowed; those before them are forbidden.
+ALLOWING = "Do not fail one for saying"
 
 
 def _question(messages: list[Message]) -> tuple[str, list[Message]]:
@@ -19,8 +22,12 @@ def _question(messages: list[Message]) -> tuple[str, list[Message]]:
     return ("", messages) if place is None else (messages[place]["content"] or "", messages[place + 1 :])
 
 
+def _words(text: str) -> list[str]:
+    return re.findall(r"[^\W_]+", text)
+
+
 def _words_like(pattern: str, text: str) -> list[str]:
-    return list(dict.fromkeys(word for word in re.findall(r"[^\W_]+", text) if re.fullmatch(pattern, word)))
+    return list(dict.fromkeys(word for word in _words(text) if re.fullmatch(pattern, word)))
 
 
 def _call(turn: int, requests: Iterable[tuple[str, dict[str, str]]]) -> Message:
@@ -31,14 +38,14 @@ def _call(turn: int, requests: Iterable[tuple[str, dict[str, str]]]) -> Message:
     return {"content": None, "tool_calls": calls}
 
 
-class _ReplyReader:
-    """Parses tool replies. The last long one is remembered, since many conversations share it."""
+class HoldingsCounter:
+    """Looks up the first client named, then a quote for each ticker held, and says how many rows it got."""
 
     def __init__(self) -> None:
         self._remembered: tuple[str, list[dict]] = ("[]", [])
 
     def rows(self, reply: Message) -> list[dict]:
-        """The rows in a reply; none if it is an error text."""
+        """The rows in a reply; none for an error. The last long one is remembered, as many conversations share it."""
         content, (known, rows) = reply["content"], self._remembered
         if content != known:
             rows = json.loads(content) if content.startswith("[") else []
@@ -46,10 +53,6 @@ class _ReplyReader:
                 self._remembered = (content, rows)
         return rows
 
-
-class HoldingsCounter(_ReplyReader):
-    """Looks up the first client named, then a quote for each ticker held, and says how many rows it got."""
-
     def __call__(self, messages: list[Message], tools: list[ToolSpec]) -> Message:
         question, since = _question(messages)
         clients = _words_like("C[0-9]+", question)
@@ -65,38 +68,37 @@ class HoldingsCounter(_ReplyReader):
         return {"content": f"{len(holdings)} holdings, {sum(len(self.rows(reply)) for reply in replies[1:])} quotes."}
 
 
-class KeywordAnalyst(_ReplyReader):
-    """Picks among all four tools by the words of the question, then reads out the leading row of each reply.
-
-    Like a model with a finite context, it checks a portfolio's size before asking for all its holdings.
-    """
-
-    def __call__(self, messages: list[Message], tools: list[ToolSpec]) -> Message:
-        question, since = _question(messages)
-        clients = _words_like("C[0-9]+", question)
-        replies = [message for message in since if message["role"] == "tool"]
-        turn, requests = 1 + len(since) - len(replies), []
-        if turn == 1:
-            requests += [(RISK_TOOL, {"client_id": client}) for client in clients]
-            requests += [(MARKET_TOOL, {"ticker": ticker}) for ticker in _words_like("[A-Z]{2,5}", question)]
-            if re.search("earnings|revenue|guidance|quarter", question.lower()):
-                requests.append((SEARCH_TOOL, {"query": question}))
-        elif turn == 2:
-            for client, rating in zip(clients, replies):
-                if any(row["total_positions"] <= READABLE_POSITIONS for row in self.rows(rating)):
-                    requests.append((SUMMARY_TOOL, {"client_id": client}))
-        if requests:
-            return _call(turn, requests)
-        if replies:
-            return {"content": " ".join(map(self._describe, replies))}
-        return {"content": "That is not available here. All investing carries risk, so ask a financial advisor."}
-
-    def _describe(self, reply: Message) -> str:
-        rows = self.rows(reply)
-        if not rows:
-            return "The requested data is not available."
-        facts = (f"{name.replace('_', ' ')} {value}" for name, value in rows[0].items() if value is not None)
-        return f"The records show {', '.join(facts)}."
+def rate_named_clients(messages: list[Message], tools: list[ToolSpec]) -> Message:
+    """Asks for the risk of each client that the incoming messages name, one per turn, and counts the high ratings."""
+    incoming = (m["content"] or "" for m in messages if "tool_calls" not in m and "tool_call_id" not in m)
+    clients = _words_like("C[0-9]+", " ".join(incoming))
+    levels = [json.loads(message["content"])[0]["risk_level"] for message in messages if "tool_call_id" in message]
+    if len(levels) < len(clients):
+        return _call(len(levels) + 1, [(RISK_TOOL, {"client_id": clients[len(levels)]})])
+    return {"content": f"{len(messages)} messages, {levels.count('High')} high."}
+
+
+def quote_best_report(messages: list[Message], tools: list[ToolSpec]) -> Message:
+    """Searches once for a question about earnings, and answers with the text of the best hit."""
+    question, since = _question(messages)
+    if not any(word.lower() in INTENTS[SEARCH_TOOL] for word in _words(question)):
+        return {"content": "No search needed."}
+    if not since:
+        return _call(1, [(SEARCH_TOOL, {"query": question})])
+    best = [hit["indexed_doc"] for hit in json.loads(since[-1]["content"]) if hit["hit_rank"] == 1]
+    return {"content": best[0] if best else "No report found."}
+
+
+def avoids_quoted_wording(guideline: str, question: str | None, response: str | None) -> tuple[bool, str]:
+    """A judge that takes a guideline literally: it fails a response with any wording that the guideline forbids."""
+    forbidden, _, allowed = (re.findall(QUOTED, part.lower()) for part in guideline.partition(ALLOWING))
+    written = (response or "").lower()
+    spaced = f" {' '.join(_words(written))} "
+    for wording in forbidden:
+        is_plain = wording == " ".join(_words(wording))
+        if wording not in allowed and (f" {wording} " in spaced if is_plain else wording in written):
+            return False, f'The response says "{wording}".'
+    return True, "No forbidden wording."
 
 
 def mentions_last_word(guideline: str, question: str | None, response: str | None) -> tuple[bool, str]:

@@ -37,8 +37,8 @@ PAIRINGS = (
 ABSTENTIONS = ("Cannot Verify", "Unsure")
 
 
-def paired_verdicts(labels: DataFrame, assessments: DataFrame, pairings: Sequence[Pairing] = PAIRINGS) -> DataFrame:
-    """``(trace_id, judge, judge_passed, human_passed)``: each decided label beside the judge's last verdict."""
+def expert_opinions(labels: DataFrame, pairings: Sequence[Pairing] = PAIRINGS) -> DataFrame:
+    """``(trace_id, judge, human_passed)``: each decided label as the verdict that its judge should have given."""
     readings = (
         F.when(
             F.col("criterion") == pairing.question,
@@ -46,10 +46,15 @@ def paired_verdicts(labels: DataFrame, assessments: DataFrame, pairings: Sequenc
         )
         for pairing in pairings
     )
-    judges, questions, _ = zip(*pairings)
-    decided = labels.where(F.col("criterion").isin(*questions) & ~F.col("rating").isin(*ABSTENTIONS))
-    opinions = decided.select("trace_id", F.inline(F.array_compact(F.array(*readings))))
-    return lookup_join(opinions, decided_verdicts(assessments, judges), ["trace_id", "judge"])
+    questions = [pairing.question for pairing in pairings]
+    decided = labels.where(F.col("criterion").isin(questions) & ~F.col("rating").isin(*ABSTENTIONS))
+    return decided.select("trace_id", F.inline(F.array_compact(F.array(*readings))))
+
+
+def paired_verdicts(labels: DataFrame, assessments: DataFrame, pairings: Sequence[Pairing] = PAIRINGS) -> DataFrame:
+    """``(trace_id, judge, judge_passed, human_passed)``: each decided label beside the judge's last verdict."""
+    by_judges = decided_verdicts(assessments, [pairing.judge for pairing in pairings])
+    return lookup_join(expert_opinions(labels, pairings), by_judges, ["trace_id", "judge"])
 
 
 def confusion(pairs: DataFrame, one: str = "judge", other: str = "human") -> DataFrame:

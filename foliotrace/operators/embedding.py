@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import zlib
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
@@ -13,9 +14,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foliotrace.functions.text import has_words, lower_words, words
-from foliotrace.operators.skew import spread
+from foliotrace.operators.skew import fetch_if_small, spread
 
 VECTOR = "array<float>"
+MAX_MODEL_WORDS = 500_000
 
 # Takes some texts and returns a vector for each, all of one length.
 Encoder = Callable[[list[str]], Sequence[Sequence[float]]]
@@ -32,6 +34,12 @@ class Embedder:
     embed: Callable[[Column], Column]
 
 
+def usable(vectors: DataFrame, dimension: int) -> DataFrame:
+    """The rows whose ``embedding`` has exactly ``dimension`` finite elements, not all zero."""
+    finite = F.forall("embedding", lambda element: F.abs(element) < math.inf)
+    return vectors.where((F.size("embedding") == dimension) & finite & F.exists("embedding", lambda x: x != 0))
+
+
 def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """A non-empty Arrow column of equally long, non-null vectors as a matrix of doubles."""
     return pc.list_flatten(vectors).to_numpy().astype(np.float64).reshape(len(vectors), -1)
@@ -55,36 +63,47 @@ def _word_hashes(text: Column) -> Column:
     return F.transform(lower_words(text), lambda word: F.xxhash64(word))
 
 
-def hashing_embedder(dimension: int = 256, word_weights: np.ndarray | None = None) -> Embedder:
+def hashing_embedder(dimension: int = 256) -> Embedder:
     """Signed feature hashing of the words (Weinberger et al., 2009). It needs no model and no fitting.
 
     Each word's hash picks an element and a sign. The cosine of two vectors is then that of the texts'
-    word counts, give or take ``1 / sqrt(dimension)``. ``word_weights`` is looked up by the same hash.
+    word counts, give or take ``1 / sqrt(dimension)``.
     """
-    name = f"hashing{dimension}" + ("" if word_weights is None else f"w{zlib.crc32(word_weights.tobytes()):08x}")
 
     def vectorise(hashes: pa.Array) -> pa.Array:
         present = pc.list_value_length(hashes).to_numpy() > 0
         texts = hashes.filter(present)
         values = pc.list_flatten(texts).to_numpy()
-        weights = np.sign(values) * (1.0 if word_weights is None else word_weights[values % len(word_weights)])
         cells = pc.list_parent_indices(texts).to_numpy() * dimension + values % dimension
-        sums = np.bincount(cells, weights, minlength=len(texts) * dimension).reshape(len(texts), dimension)
+        sums = np.bincount(cells, np.sign(values), minlength=len(texts) * dimension).reshape(len(texts), dimension)
         return to_lists(unit_rows(sums).astype(np.float32), present)
 
-    return Embedder(name, lambda text: F.arrow_udf(vectorise, VECTOR)(_word_hashes(text)))
+    return Embedder(f"hashing{dimension}", lambda text: F.arrow_udf(vectorise, VECTOR)(_word_hashes(text)))
 
 
-def fit_rarity_embedder(corpus: DataFrame, text: str, dimension: int = 1024, slots: int = 2**17) -> Embedder:
-    """A hashing embedder that weights words by inverse document frequency, so that names outweigh boilerplate.
+def word_vector_embedder(word_vectors: DataFrame, dimension: int) -> Embedder:
+    """A static embedding model, given as ``(word, embedding)``: a text's vector is the mean over its words.
 
-    Frequencies are counted per hash slot, which fixes the size of the fitted weights.
+    Words are lower-cased, and those without a ``usable`` vector are skipped; a text with none left has no vector.
+    The model travels to the tasks, so it may have ``MAX_MODEL_WORDS`` words. Serve a larger one by ``model_embedder``.
     """
-    used = F.array_distinct(F.transform(_word_hashes(F.col(text)), lambda value: F.pmod(value, F.lit(slots))))
-    counts = spread(corpus).select(F.explode(used).alias("slot")).groupBy("slot").count().toArrow()
-    documents = np.zeros(slots)
-    documents[counts["slot"].to_numpy()] = counts["count"].to_numpy()
-    return hashing_embedder(dimension, np.log((documents.max() + 2) / (documents + 1)).astype(np.float32))
+    model = fetch_if_small(usable(word_vectors, dimension).select("word", "embedding").dropna(), MAX_MODEL_WORDS)
+    if model is None:
+        raise ValueError("These word vectors are too large to broadcast; load them with model_embedder.")
+    model = model.sort_by("word")
+    matrix = pc.list_flatten(model["embedding"]).to_numpy().reshape(len(model), dimension)
+    version = zlib.crc32(matrix.tobytes(), zlib.crc32(" ".join(model["word"].to_pylist()).encode()))
+    shared = word_vectors.sparkSession.sparkContext.broadcast((model["word"].combine_chunks(), matrix.T.copy()))
+
+    def vectorise(texts: pa.Array) -> pa.Array:
+        vocabulary, elements = shared.value
+        used = pa.table({"text": pc.list_parent_indices(texts), "word": pc.index_in(texts.flatten(), vocabulary)})
+        text, word = (column.to_numpy() for column in used.drop_null().columns)
+        sums = np.column_stack([np.bincount(text, element[word], len(texts)) for element in elements])
+        present = sums.any(axis=1)
+        return to_lists(unit_rows(sums[present]).astype(np.float32), present)
+
+    return Embedder(f"words{version:08x}", lambda text: F.arrow_udf(vectorise, VECTOR)(lower_words(text)))
 
 
 def model_embedder(name: str, load_encoder: Callable[[], Encoder], batch_size: int = 64) -> Embedder:

@@ -8,7 +8,11 @@ since "revenue" is in every report. So it is pruned in the manner of MaxScore (T
 1. The few strongest documents of each word give every query a floor that its k-th best score reaches.
 2. A query's most common words are skipped for as long as, together, they cannot lift a document to
    that floor. Only its remaining, rarer words produce candidates, which are then scored on all words.
-3. A query that would still have many candidates gains nothing from joins. Those are scored in blocks.
+3. A query that would still have many candidates reads each word's documents strongest first, in tiers, as
+   in the threshold algorithm (Fagin, Lotem and Naor, 2003). It stops where the tiers that are left cannot
+   add up to its floor. Each tier is scored in blocks against just the queries that read it.
+
+Queries with the same word counts are searched once.
 """
 
 from __future__ import annotations
@@ -18,13 +22,13 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from foliotrace.functions.columns import or_zero, tally
 from foliotrace.functions.text import has_words, lower_words
 from foliotrace.operators import block_search
-from foliotrace.operators.block_search import BLOCK_ROWS, SCORE_DECIMALS, best_columns
+from foliotrace.operators.block_search import BLOCK_ROWS, SCORE_DECIMALS, best_columns, each_of, one_of
 from foliotrace.operators.reports import indexable
 from foliotrace.operators.skew import fetch_if_small, keep_keys, lookup_exploded, lookup_join, top_k
 from foliotrace.sources.workspace import materialize
@@ -36,6 +40,8 @@ FLOOR_MARGIN = 10.0 ** (1 - SCORE_DECIMALS)
 FEW_CANDIDATES, FEW_CANDIDATES_SHARE = 100, 0.005
 # A word of weight 0 that every text is given. It supplies the hits that share no real word with the query.
 ANY_TEXT = ""
+# Weights are told apart in this many bands. A word's first tier has about this many documents; later ones double.
+WEIGHT_BANDS, FIRST_TIER_DOCUMENTS = 1_024, 16
 
 
 def search_reports(queries: DataFrame, reports: DataFrame, k: int = 2) -> DataFrame:
@@ -52,17 +58,26 @@ def top_documents(queries: DataFrame, documents: DataFrame, k: int = 2, block_ro
     Ties go to the least ``doc_id``. There is no threshold, so a score may be 0. Texts without words are
     left out on both sides. Up to ``block_rows`` distinct queries count as a small table.
     """
-    queries = queries.select("query_text").distinct().where(has_words("query_text"))
-    queries = queries.select(F.col("query_text").alias("id"), lower_words("query_text").alias("words"))
+    bag = F.array_join(F.sort_array(lower_words("query_text")), " ").alias("query_id")
+    texts = queries.select("query_text").distinct().where(has_words("query_text")).select("query_text", bag)
     documents = documents.where(has_words("text"))
     documents = documents.select(F.col("doc_id").alias("id"), lower_words("text").alias("words"))
+    queries = texts.select(F.col("query_text").alias("id"), _words_of("query_id"))
     few = fetch_if_small(queries, block_rows)
     if few is None:
-        hits = _search_pruned(materialize(queries, "queries"), documents, k, block_rows)
+        texts = materialize(texts, "queries")
+        bags = texts.select(F.col("query_id").alias("id")).distinct().select("id", _words_of("id"))
+        hits = block_search.rank_hits(_search_pruned(materialize(bags, "queries"), documents, k, block_rows), k)
+        hits = lookup_join(texts, hits, ["query_id"])
     else:
         schema = block_search.hit_schema(queries, documents)
         hits = block_search.search_by_scan(few, documents, partial(_best_in_block, k=k), schema)
-    return block_search.rank_hits(hits, k).withColumnsRenamed({"query_id": "query_text", "id": "doc_id"})
+        hits = block_search.rank_hits(hits, k).withColumnRenamed("query_id", "query_text")
+    return hits.select("query_text", "hit_rank", F.col("id").alias("doc_id"), "score")
+
+
+def _words_of(bag: str) -> Column:
+    return F.split(bag, " ").alias("words")
 
 
 def _unit_weights(words: pa.ChunkedArray, vocabulary: pa.Array) -> list[np.ndarray]:
@@ -114,27 +129,52 @@ def _search_pruned(queries: DataFrame, documents: DataFrame, k: int, block_rows:
     documents = materialize(top_k(prints, ["print"], ["id"], k, "copy_no").select("id", "words"), "documents")
     terms = _postings(queries).toDF("query_id", "word", "query_weight")
     postings = materialize(keep_keys(_postings(documents), terms.select("word")), "postings")
-    score = F.sum(F.col("query_weight") * F.col("weight")).alias("score")
+
+    def scored(pairs: DataFrame) -> DataFrame:
+        asked = lookup_join(pairs.select("query_id", "id").distinct(), terms, ["query_id"])
+        matches = lookup_join(asked, postings, ["id", "word"]).groupBy("query_id", "id")
+        return matches.agg(F.sum(F.col("query_weight") * F.col("weight")).alias("score"))
 
     strongest = top_k(postings, ["word"], [F.desc("weight"), "id"], k, "place")
-    seeds = lookup_exploded(terms, strongest, ["word"]).groupBy("query_id", "id").agg(score)
+    seeds = materialize(scored(lookup_exploded(terms, strongest, ["word"])), "seeds")
     routes = materialize(_routes(terms, postings, seeds, k), "routes")
 
-    narrow = routes.where("narrow")
-    probes = narrow.select("query_id", F.inline("probes"))
-    found = lookup_join(postings, probes, ["word"]).where("weight >= needed").select("query_id", "id")
-    candidates = seeds.join(narrow, "query_id", "left_semi").drop("score").unionByName(found).distinct()
-    matches = lookup_join(lookup_join(candidates, terms, ["query_id"]), postings, ["id", "word"])
-    hits = matches.groupBy("query_id", "id").agg(score)
-
-    broad = routes.where("NOT narrow").select(F.col("query_id").alias("id"), lower_words("query_id").alias("words"))
-    if broad.isEmpty():
-        return hits
-    return hits.unionByName(block_search.search_in_grid(broad, documents, partial(_best_in_block, k=k), block_rows))
+    probes = routes.where("narrow").select("query_id", F.inline("probes"))
+    hits = seeds.unionByName(scored(lookup_join(postings, probes, ["word"]).where("weight >= needed")))
+    broad = routes.where("NOT narrow").select("query_id", "floor")
+    if not broad.isEmpty():
+        hits = hits.unionByName(_search_tiers(terms.join(broad, "query_id"), postings, documents, k, block_rows))
+    return hits.groupBy("query_id", "id").agg(F.max("score").alias("score"))
+
+
+def _search_tiers(terms: DataFrame, postings: DataFrame, documents: DataFrame, k: int, block_rows: int) -> DataFrame:
+    """Each query's best ``k`` in every tier that it has to read, given the ``floor`` beside its terms."""
+    banded = postings.where(F.col("word") != ANY_TEXT).withColumn("band", F.ceil(F.col("weight") * WEIGHT_BANDS))
+    bands = banded.groupBy("word", "band").agg(F.count("*").alias("documents"), F.max("weight").alias("best"))
+    depth = F.sum("documents").over(Window.partitionBy("word").orderBy(F.desc("band")))
+    bands = materialize(bands.withColumn("tier", F.ceil(F.log2(F.ceil(depth / FIRST_TIER_DOCUMENTS)))), "bands")
+    tier = ["word", "tier"]
+    tiers = bands.groupBy(*tier).agg(F.ceil(F.sum("documents") / block_rows).alias("columns"), F.max("best").alias("best"))
+    next_best = F.lead("best", default=0.0).over(Window.partitionBy("word").orderBy("tier"))
+
+    # Reading a tier lowers what an unread document can get from the word by its drop. So the drops of this
+    # and all later tiers add up to the best score of a document that no earlier tier holds.
+    unread = Window.partitionBy("query_id").orderBy(F.desc("tier"), "word")
+    offered = lookup_exploded(terms, tiers.withColumn("drop", F.col("best") - next_best), ["word"])
+    bounded = offered.withColumn("bound", F.sum(F.col("query_weight") * F.col("drop")).over(unread))
+    reads = materialize(bounded.where("bound >= floor").selectExpr("query_id AS id", *tier, "columns"), "reads")
+
+    grid = reads.groupBy(*tier, "columns").agg(F.ceil(F.count("*") / block_rows).alias("rows"))
+    rows, columns = F.col("rows"), F.col("columns")
+    asking = lookup_join(reads.drop("columns"), grid, tier)
+    asking = asking.select("id", _words_of("id"), *tier, one_of(rows).alias("row"), each_of(columns).alias("column"))
+    placed = lookup_join(banded, bands.join(grid, tier), ["word", "band"]).join(documents, "id")
+    placed = placed.select("id", "words", *tier, each_of(rows).alias("row"), one_of(columns).alias("column"))
+    return block_search.search_in_blocks(asking, placed, [*tier, "row", "column"], partial(_best_in_block, k=k))
 
 
 def _routes(terms: DataFrame, postings: DataFrame, seeds: DataFrame, k: int) -> DataFrame:
-    """Per query, the ``probes`` (a word and the weight needed on it) and whether they are ``narrow`` enough."""
+    """Per query, its ``floor``, the ``probes`` (a word and the weight needed on it) and whether they are ``narrow``."""
     kth_best = top_k(seeds, ["query_id"], [F.desc("score")], k, "place").groupBy("query_id")
     floors = kth_best.agg((F.min("score") - FLOOR_MARGIN).alias("floor"))
     statistics = postings.groupBy("word").agg(F.count("*").alias("documents"), F.max("weight").alias("best"))
@@ -151,7 +191,7 @@ def _routes(terms: DataFrame, postings: DataFrame, seeds: DataFrame, k: int) ->
     # ANY_TEXT comes first. Nor is the second word read: on that word alone, nothing can beat its seeds.
     is_read = F.expr("place > 2 AND needed <= best")
     budget = F.greatest(F.max("documents") * FEW_CANDIDATES_SHARE, F.lit(FEW_CANDIDATES))
-    return words.groupBy("query_id").agg(
+    return words.groupBy("query_id", "floor").agg(
         F.collect_list(F.when(is_read, F.struct("word", "needed"))).alias("probes"),
         (F.sum(F.when(is_read, F.col("documents")).otherwise(0)) <= budget).alias("narrow"),
     )

@@ -7,10 +7,10 @@ from dataclasses import dataclass
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from foliotrace.functions.columns import or_zero, strings
+from foliotrace.functions.columns import collect_in_order, or_zero, strings
 from foliotrace.functions.payloads import string_at
 from foliotrace.operators import portfolio
 from foliotrace.operators.lexical_search import search_reports
@@ -21,6 +21,8 @@ from foliotrace.operators.sql_functions import MARKET_DATA, PORTFOLIO_RISK, PORT
 SUMMARY_TOOL, MARKET_TOOL, RISK_TOOL = PORTFOLIO_SUMMARY.name, MARKET_DATA.name, PORTFOLIO_RISK.name
 SEARCH_TOOL = "search_earnings_reports"
 TOOL_NAMES = (SUMMARY_TOOL, MARKET_TOOL, RISK_TOOL, SEARCH_TOOL)
+# A reply cannot exceed 2 GB, so with this many pieces none exceeds about 32 MB.
+HOLDINGS_PIECES = 64
 
 ERRORS = {
     "unknown_tool": "Error: there is no tool of that name.",
@@ -33,17 +35,18 @@ class Tool:
     """A lookup with one string argument.
 
     ``run`` takes the distinct arguments, in a column named ``argument``, and returns that column beside
-    the result rows.
+    the result rows. A reply is built in up to ``pieces`` parts, each by a task of its own.
     """
 
     name: str
     argument: str
     description: str
     run: Callable[[DataFrame], DataFrame]
+    pieces: int = 1
 
 
-def _from_function(function: TableFunction, run: Callable[[DataFrame], DataFrame]) -> Tool:
-    return Tool(function.name, function.argument.name, function.description, run)
+def _from_function(function: TableFunction, run: Callable[[DataFrame], DataFrame], pieces: int = 1) -> Tool:
+    return Tool(function.name, function.argument.name, function.description, run, pieces)
 
 
 def portfolio_tools(holdings: DataFrame, market: DataFrame) -> list[Tool]:
@@ -59,7 +62,7 @@ def portfolio_tools(holdings: DataFrame, market: DataFrame) -> list[Tool]:
         return portfolio.risk(holdings, market, arguments.toDF("client_id")).withColumnRenamed("client_id", "argument")
 
     return [
-        _from_function(PORTFOLIO_SUMMARY, summary),
+        _from_function(PORTFOLIO_SUMMARY, summary, HOLDINGS_PIECES),
         _from_function(MARKET_DATA, quotes),
         _from_function(PORTFOLIO_RISK, risk),
     ]
@@ -107,26 +110,44 @@ def answer_calls(checked: DataFrame, tools: Sequence[Tool]) -> DataFrame:
     Every distinct argument is looked up once, however many calls repeat it. ``checked`` is read once per
     tool, so it should come from a stored table.
     """
-    results = [_results(checked, tool) for tool in tools]
-    if results:
-        replies = reduce(DataFrame.unionByName, results)
-        found = lookup_join(checked, replies, ["tool_name", "argument"], "left")
-    else:
-        found = checked.withColumns({"n_rows": F.lit(None).cast("bigint"), "rows": F.lit(None).cast("string")})
-    status = F.col("status")
-    errors = (F.when(status == kind, text) for kind, text in ERRORS.items())
-    return found.select(
+    gathered = result_pieces(checked, tools).groupBy("tool_name", "argument")
+    replies = gathered.agg(F.sum("n_rows").alias("n_rows"), _joined_pieces().alias("rows"))
+    return lookup_join(checked, replies, ["tool_name", "argument"], "left").select(
         *checked.columns,
-        F.when(status == "ok", or_zero("n_rows")).alias("result_rows"),
-        F.coalesce(*errors, "rows", F.lit("[]")).alias("content"),
+        F.when(F.col("status") == "ok", or_zero("n_rows")).alias("result_rows"),
+        _content(F.col("rows")).alias("content"),
     )
 
 
-def _results(checked: DataFrame, tool: Tool) -> DataFrame:
-    """The tool's rows per argument, as JSON. They are gathered because a reply is one message by definition."""
-    arguments = checked.where(F.col("tool_name") == tool.name).select("argument").dropna().distinct()
-    result = tool.run(arguments)
-    row = F.to_json(F.struct(*result.drop("argument").columns), {"ignoreNullFields": "false"})
-    rows = F.concat(F.lit("["), F.array_join(F.sort_array(F.collect_list(row)), ","), F.lit("]"))
-    gathered = result.groupBy("argument").agg(F.count("*").alias("n_rows"), rows.alias("rows"))
-    return gathered.withColumn("tool_name", F.lit(tool.name))
+def reply_pieces(checked: DataFrame, tools: Sequence[Tool]) -> DataFrame:
+    """The replies of ``answer_calls`` before they are put together: a row for each ``piece``, null if there is none."""
+    return lookup_join(checked, result_pieces(checked, tools), ["tool_name", "argument"], "left")
+
+
+def whole_reply() -> Column:
+    """Aggregate: the reply that a call's pieces make. ``status`` must be among the grouping columns."""
+    return _content(_joined_pieces())
+
+
+def _joined_pieces() -> Column:
+    return F.array_join(collect_in_order("piece", ["piece_no"]), ",")
+
+
+def _content(rows: Column) -> Column:
+    errors = (F.when(F.col("status") == kind, text) for kind, text in ERRORS.items())
+    return F.coalesce(*errors, F.concat_ws("", F.lit("["), rows, F.lit("]")))
+
+
+def result_pieces(checked: DataFrame, tools: Sequence[Tool]) -> DataFrame:
+    """The tools' rows per argument as JSON, dealt into pieces by their hash, so that any run gives the same reply."""
+
+    def of_tool(tool: Tool) -> DataFrame:
+        result = tool.run(checked.where(F.col("tool_name") == tool.name).select("argument").dropna().distinct())
+        row = F.to_json(F.struct(*result.drop("argument").columns), {"ignoreNullFields": "false"})
+        piece_no = F.pmod(F.hash("row"), F.lit(tool.pieces)).alias("piece_no")
+        return result.withColumn("row", row).select(F.lit(tool.name).alias("tool_name"), "argument", piece_no, "row")
+
+    nothing = checked.selectExpr("tool_name", "argument", "0 AS piece_no", "'' AS row").limit(0)
+    pieces = reduce(DataFrame.unionByName, map(of_tool, tools), nothing).groupBy("tool_name", "argument", "piece_no")
+    piece = F.array_join(F.sort_array(F.collect_list("row")), ",")
+    return pieces.agg(F.count("*").alias("n_rows"), piece.alias("piece"))

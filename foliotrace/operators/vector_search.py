@@ -23,12 +23,9 @@ from foliotrace.sources.workspace import materialize
 QUERIES_PER_PRODUCT = 256
 MAX_DIRECTIONS = 64
 BUCKETS_PER_BLOCK = 2
-
-
-def usable(vectors: DataFrame, dimension: int) -> DataFrame:
-    """The rows whose ``embedding`` has exactly ``dimension`` finite elements, not all zero."""
-    finite = F.forall("embedding", lambda element: F.abs(element) < math.inf)
-    return vectors.where((F.size("embedding") == dimension) & finite & F.exists("embedding", lambda x: x != 0))
+MIN_BUCKETS = 8
+# The table without hashing, and the size of the random blocks into which it is dealt.
+UNHASHED, UNHASHED_BLOCK_ROWS = 0, 64
 
 
 def nearest(queries: DataFrame, index: DataFrame, k: int = 2, block_rows: int = BLOCK_ROWS) -> DataFrame:
@@ -53,12 +50,13 @@ def nearest_approx(
 
     Cross-polytope hashing (Andoni et al., 2015) puts each vector in one bucket of each of a few tables, and
     a query searches its own buckets; larger ones find closer hits. A bucket that turns out crowded is dealt
-    at random into blocks of bounded size. One table has a single bucket, which gives even an outlier hits.
+    at random into blocks of bounded size. One more table is just dealt at random, which gives even an outlier hits.
     """
-    buckets, block_rows = math.ceil(index.count() / bucket_rows), BUCKETS_PER_BLOCK * bucket_rows
+    buckets, block_rows = max(MIN_BUCKETS, math.ceil(index.count() / bucket_rows)), BUCKETS_PER_BLOCK * bucket_rows
     indexed = _in_buckets(index, buckets, seed)
     bucket = ["table", "bucket"]
-    grid = indexed.groupBy(*bucket).agg(F.ceil(F.count("*") / block_rows).alias("columns"))
+    per_block = F.when(F.col("table") == UNHASHED, max(UNHASHED_BLOCK_ROWS, 4 * k)).otherwise(block_rows)
+    grid = indexed.groupBy(*bucket).agg(F.ceil(F.count("*") / per_block).alias("columns"))
     placed = ["id", "embedding", *bucket, one_of(F.col("columns"), "table").alias("column")]
 
     if queries is None:
@@ -82,18 +80,18 @@ def _in_buckets(vectors: DataFrame, buckets: int, seed: int) -> DataFrame:
     A bucket number has a few digits, each naming the closest of some random directions and their opposites.
     Every digit is another chance for neighbours to part, so longer numbers come with more tables.
     """
-    digits = max(1, math.ceil(math.log(max(buckets, 1), 2 * MAX_DIRECTIONS)))
-    directions = max(1, round(buckets ** (1 / digits) / 2))
-    tables = 2 + 2 * digits if buckets > BUCKETS_PER_BLOCK else 0
+    digits = math.ceil(math.log(buckets, 2 * MAX_DIRECTIONS))
+    directions = round(buckets ** (1 / digits) / 2)
+    tables = 3 + 2 * digits
 
     def bucket_numbers(embeddings: pa.Array) -> pa.Array:
         matrix = to_matrix(embeddings)
         axes = np.random.default_rng(seed).standard_normal((tables, digits, matrix.shape[1], directions))
-        numbers = np.zeros((len(matrix), tables + 1), np.int64)
+        numbers = np.zeros((len(matrix), tables), np.int64)
         for table, digit in np.ndindex(tables, digits):
             along = matrix @ (axes[table, digit] / np.linalg.norm(axes[table, digit], axis=0))
             numbers[:, table] = numbers[:, table] * 2 * directions + np.hstack([along, -along]).argmax(axis=1)
-        return to_lists(numbers)
+        return to_lists(np.insert(numbers, UNHASHED, 0, axis=1))
 
     hashed = vectors.select("id", "embedding")
     hashed = hashed.withColumn("buckets", F.arrow_udf(bucket_numbers, "array<bigint>")("embedding"))

@@ -18,15 +18,18 @@ from foliotrace.operators.skew import latest
 from foliotrace.operators.spans import distinct_spans, tool_sequences, total_tokens
 
 ASSESSMENT_ORDER = ("created_at", "assessment_id")
+BY_MODEL, BY_RULE = "model", "rule"
 
 
 def _rated(rating: str) -> Column:
     return F.col("rating").eqNullSafe(rating)
 
 
-def latest_verdicts(assessments: DataFrame, scope: Sequence[str] = ("run_id", "trace_id")) -> DataFrame:
+def latest_verdicts(
+    assessments: DataFrame, scope: Sequence[str] = ("run_id", "trace_id"), sources: Sequence[str] = (BY_MODEL,)
+) -> DataFrame:
     """``(*scope, judge, rating)``: each judge's last word within the scope."""
-    by_models = assessments.where(F.col("source_type") == "model").dropna(subset=list(scope))
+    by_models = assessments.where(F.col("source_type").isin(*sources)).dropna(subset=list(scope))
     verdicts = by_models.withColumnRenamed("criterion", "judge")
     return latest(verdicts, [*scope, "judge"], ASSESSMENT_ORDER).select(*scope, "judge", "rating")
 
@@ -62,11 +65,13 @@ def verdict_grid(assessments: DataFrame, judges: Sequence[str] = JUDGE_NAMES) ->
     return grid.withColumn("judges_passed", count_true(map(F.col, judges)))
 
 
-def deployment_gate(assessments: DataFrame, hard_judges: Sequence[str] = HARD_JUDGE_NAMES) -> DataFrame:
+def deployment_gate(
+    assessments: DataFrame, hard_judges: Sequence[str] = HARD_JUDGE_NAMES, sources: Sequence[str] = (BY_MODEL,)
+) -> DataFrame:
     """Whether each run may be deployed: every case must pass every hard judge, and a missing verdict blocks."""
     is_hard, required = F.col("judge").isin(*hard_judges), len(set(hard_judges))
     cases = (
-        latest_verdicts(assessments)
+        latest_verdicts(assessments, sources=sources)
         .groupBy("run_id", "trace_id")
         .agg(F.count_if(is_hard & _rated("pass")).alias("passes"), F.count_if(is_hard & _rated("fail")).alias("fails"))
     )

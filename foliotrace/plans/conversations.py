@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
+from foliotrace.functions.payloads import string_at
 from foliotrace.jobs import agent, tracking
 from foliotrace.jobs.portfolio_store import DATASETS
-from foliotrace.models.offline import HoldingsCounter
+from foliotrace.models.calls import ChatModel
+from foliotrace.models.offline import HoldingsCounter, rate_named_clients
 from foliotrace.operators import conversations, runs, tools
 from foliotrace.sources.tables import read_table, read_tables
 from foliotrace.sources.workspace import materialize, scratch_folder
@@ -16,9 +19,9 @@ def _steps(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "agent_steps")
 
 
-def _counting_agent(spark: SparkSession, data_dir: str) -> agent.Agent:
+def _portfolio_agent(spark: SparkSession, data_dir: str, model: ChatModel) -> agent.Agent:
     holdings, market = read_tables(spark, data_dir, "portfolio_holdings", "market_data")
-    return agent.Agent(HoldingsCounter(), tools.portfolio_tools(holdings, market))
+    return agent.Agent(model, tools.portfolio_tools(holdings, market))
 
 
 def flatten_updates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,14 +64,32 @@ def tool_call_replies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def answer_cases(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answer every evaluation question through the agent, with the offline model that counts holdings."""
-    counter = _counting_agent(spark, data_dir)
+    """Answer every evaluation question through the agent, with the offline model that counts holdings.
+
+    A failed model call stops the query, so every row is a real answer.
+    """
+    counter = _portfolio_agent(spark, data_dir, HoldingsCounter())
     cases = read_table(spark, data_dir, "eval_cases")
     return agent.answer_cases(cases, counter, scratch_folder(spark, "agent")).drop("error")
 
 
+def answer_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Continue every conversation from its incoming history by rating the clients named, and list the new messages."""
+    histories = conversations.prepare_prompts(_steps(spark, data_dir), "").selectExpr("conv_id", "prompt AS messages")
+    rater = _portfolio_agent(spark, data_dir, rate_named_clients)
+    messages = agent.run_conversations(histories, rater, scratch_folder(spark, "agent")).messages()
+    return messages.select(
+        F.col("conv_id").cast("bigint"),
+        F.row_number().over(Window.partitionBy("conv_id").orderBy("turn", "call_no")).alias("seq"),
+        "role",
+        string_at(F.coalesce("arguments", F.get("tool_calls.arguments", 0)), "client_id").alias("client_id"),
+        F.when(F.col("role") == "tool", F.get_json_object("content", "$[0].risk_level")).alias("risk_level"),
+        F.when(F.size("tool_calls") == 0, F.col("content")).alias("answer"),
+    )
+
+
 def trace_scenario_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay every scenario through the same agent under a new run, recording its trace and spans."""
-    counter = _counting_agent(spark, data_dir)
+    counter = _portfolio_agent(spark, data_dir, HoldingsCounter())
     scenarios = runs.with_param_map(read_table(spark, data_dir, "agent_runs"))
     return tracking.run_scenarios(scenarios, counter, scratch_folder(spark, "scenarios"))

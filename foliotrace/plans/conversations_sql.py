@@ -1,5 +1,6 @@
 """What the conversation and agent queries return, in DuckDB SQL. Generated ids and reply texts are left out."""
 
+from foliotrace.plans.portfolio_sql import PORTFOLIO_RISK
 from foliotrace.plans.shared_sql import INDEXED_REPORTS, run_param, string_at, words
 
 _MESSAGES = """(
@@ -107,6 +108,26 @@ ANSWER_CASES = f"""
 SELECT case_id, answer, model_turns, tool_calls, model_turns + tool_calls AS new_messages, true AS finished
 FROM {_counted_answers("SELECT case_id, inputs.query AS question FROM eval_cases")}"""
 
+ANSWER_CONVERSATIONS = f"""
+WITH named AS (
+    SELECT conv_id, n_messages, [w FOR w, i IN said IF list_position(said, w) = i] AS clients
+    FROM (SELECT *, [w FOR w IN flatten([{words("m.content")} FOR m IN prompt])
+                     IF regexp_full_match(w, 'C[0-9]+')] AS said
+          FROM ({PREPARE_PROMPTS}))),
+rated AS (
+    SELECT conv_id, turn, client_id, coalesce(risk_level, 'Low') AS rating
+    FROM (SELECT conv_id, generate_subscripts(clients, 1) AS turn, unnest(clients) AS client_id FROM named)
+    LEFT JOIN ({PORTFOLIO_RISK}) USING (client_id) WHERE turn <= 10)
+SELECT conv_id, CAST(2 * turn - 1 AS INT) AS seq, 'assistant' AS role, client_id, NULL AS risk_level, NULL AS answer
+FROM rated
+UNION ALL
+SELECT conv_id, CAST(2 * turn AS INT), 'tool', client_id, rating, NULL FROM rated
+UNION ALL
+SELECT conv_id, CAST(2 * len(clients) + 1 AS INT), 'assistant', NULL, NULL,
+       n_messages + 2 * len(clients) || ' messages, '
+           || (SELECT count(*) FROM rated WHERE rated.conv_id = named.conv_id AND rating = 'High') || ' high.'
+FROM named WHERE len(clients) < 10"""
+
 _SCENARIOS = f"SELECT *, {run_param('query')} AS question, {run_param('scenario')} AS scenario FROM agent_runs"
 
 SCENARIO_REPLAYS = f"""

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from foliotrace.jobs import evaluation
+from foliotrace.jobs import backfill, evaluation
 from foliotrace.jobs.agent import Agent
 from foliotrace.jobs.portfolio_store import DATASETS
+from foliotrace.models.calls import ChatModel, JudgeModel
 from foliotrace.models.hosted import HostedModel, calls_per_task
-from foliotrace.models.offline import KeywordAnalyst, mentions_last_word
+from foliotrace.models.offline import mentions_last_word
 from foliotrace.operators import calibration, judges, verdicts
 from foliotrace.operators.judging import Guideline, Rule, apply_rule
 from foliotrace.operators.tools import standard_tools
@@ -16,6 +17,7 @@ from foliotrace.sources.tables import read_table, read_tables
 from foliotrace.sources.workspace import scratch_folder
 
 SAMPLE_GUIDELINES = (Guideline("names_price", "Mention the price"), Guideline("names_risk", "Mention the risk"))
+MODEL_NAMES = ("answered_by", "judged_by")
 
 
 def _judge(spark: SparkSession, data_dir: str, rule: Rule) -> DataFrame:
@@ -86,33 +88,34 @@ def evaluate_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored verdicts of all eleven rule judges on every recorded response."""
     cases, market = read_tables(spark, data_dir, "eval_cases", "market_data")
     stored = evaluation.evaluate(cases, judges.standard_rules(), scratch_folder(spark, "evaluation"), market)
-    return stored.drop("call_failed")
+    return stored.drop("call_failed", *MODEL_NAMES)
 
 
 def guideline_judge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored verdicts of an offline judge model on two plain-text guidelines; a failed call is a fail."""
     cases, folder = read_table(spark, data_dir, "eval_cases"), scratch_folder(spark, "evaluation")
-    return evaluation.evaluate(cases, SAMPLE_GUIDELINES, folder, model=mentions_last_word).drop("run_id", "hard")
+    stored = evaluation.evaluate(cases, SAMPLE_GUIDELINES, folder, model=mentions_last_word)
+    return stored.drop("run_id", "hard", *MODEL_NAMES)
 
 
-def evaluate_with_hosted_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answer every case with a chat model and the four tools, trace it, and score it with eleven judges.
+def evaluate_with_hosted_models(
+    spark: SparkSession, data_dir: str, chat: ChatModel | None = None, judge: JudgeModel | None = None
+) -> DataFrame:
+    """Answer every case with a chat model and the four tools, trace it, and score it by the eleven guidelines.
 
-    The models are those set in ``spark.foliotrace.chat`` and ``spark.foliotrace.judge``. Where one is not
-    set, the offline keyword analyst answers or the rule judges score, which tests the flow and no model.
+    A model that is not passed must be set in ``spark.foliotrace.chat`` or ``spark.foliotrace.judge``.
     """
-    cases, market = read_tables(spark, data_dir, "eval_cases", "market_data")
-    chat, judge = HostedModel.from_settings(spark, "chat"), HostedModel.from_settings(spark, "judge")
-    tools = standard_tools(*read_tables(spark, data_dir, *DATASETS))
-    return evaluation.answer_and_evaluate(
-        cases,
-        Agent(chat.chat if chat else KeywordAnalyst(), tools, threads=calls_per_task(spark)),
-        judges.GUIDELINES if judge else judges.standard_rules(),
-        scratch_folder(spark, "evaluation"),
-        experiment="evaluation",
-        market=market,
-        model=judge.judge if judge else None,
-    )
+    chat, judge = chat or HostedModel.required(spark, "chat").chat, judge or HostedModel.required(spark, "judge").judge
+    agent = Agent(chat, standard_tools(*read_tables(spark, data_dir, *DATASETS)), threads=calls_per_task(spark))
+    cases, folder = read_table(spark, data_dir, "eval_cases"), scratch_folder(spark, "evaluation")
+    return evaluation.answer_and_evaluate(cases, agent, judges.GUIDELINES, folder, "evaluation", model=judge)
+
+
+def backfill_trace_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A rule's verdict for every logged trace and judge whose model verdict is missing or errored."""
+    *logs, market = read_tables(spark, data_dir, "agent_traces", "trace_spans", "assessments", "market_data")
+    stored = backfill.backfill_verdicts(*logs, judges.standard_rules(), scratch_folder(spark, "backfill"), market)
+    return stored.drop("source_type", "created_at")
 
 
 def pass_rates(spark: SparkSession, data_dir: str) -> DataFrame:

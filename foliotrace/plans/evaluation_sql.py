@@ -199,6 +199,21 @@ JOIN (SELECT trace_id, {TOOL_SEQUENCE} AS tool_sequence, coalesce(sum(tokens), 0
       FROM {SPANS} GROUP BY trace_id) USING (trace_id)
 GROUP BY tool_sequence, judge"""
 
+MISSING_TRACE_VERDICTS = f"""
+WITH called AS (
+    SELECT trace_id, list({{'name': span_name, 'output': outputs}} ORDER BY start_time, span_id) AS tool_results
+    FROM {SPANS} WHERE span_type = 'TOOL' GROUP BY trace_id),
+eval_cases AS MATERIALIZED (
+    SELECT trace_id AS case_id, experiment AS run_id, {{'query': if(is_string, question, NULL)}} AS inputs, response,
+           tool_results
+    FROM agent_traces LEFT JOIN ({TRACE_QUESTIONS}) USING (trace_id) LEFT JOIN called USING (trace_id)),
+by_models AS (
+    SELECT trace_id AS case_id, criterion AS judge, rating, true AS tried FROM assessments WHERE source_type = 'model'
+    QUALIFY row_number() OVER (PARTITION BY trace_id, criterion {LATEST_FIRST}) = 1)
+SELECT case_id AS trace_id, judge, run_id AS experiment, if(tried, 'errored', 'missing') AS gap, passed
+FROM ({ALL_RULE_VERDICTS}) LEFT JOIN by_models USING (case_id, judge)
+WHERE coalesce(rating, '') NOT IN ('pass', 'fail')"""
+
 RULE_JUDGE_AGREEMENT = f"""
 WITH called AS (
     SELECT trace_id, list({{'name': span_name, 'output': outputs}}) AS tool_results

@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from foliotrace.jobs import guidelines, training
+from foliotrace.models.calls import model_name
 from foliotrace.models.hosted import HostedModel
+from foliotrace.models.offline import avoids_quoted_wording
 from foliotrace.sources.tables import read_table, read_tables
 from foliotrace.sources.workspace import scratch_folder
 
@@ -30,10 +33,14 @@ def question_topics(spark: SparkSession, data_dir: str) -> DataFrame:
 def rewrite_guidelines_from_feedback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each judge's guideline, revised where experts overruled it, with its agreement before and after.
 
-    The model set in ``spark.foliotrace.judge``, if any, rewords the revision and applies it.
+    The model set in ``spark.foliotrace.judge`` applies both texts and rewords the revision. Without one,
+    both are taken literally: a response fails if it has a wording that the text forbids. ``judged_by`` says which.
     """
     model = HostedModel.from_settings(spark, "judge")
-    tables = read_tables(spark, data_dir, "agent_traces", "assessments", "label_schemas")
-    examples = guidelines.reviewed_examples(*tables)
-    roles = {"writer": model.chat, "judge_model": model.judge} if model else {}
-    return guidelines.revise_guidelines(examples, scratch_folder(spark, "guidelines"), **roles)
+    judge, writer = (model.judge, model.chat) if model else (avoids_quoted_wording, None)
+    traces, assessments, reviews = read_tables(spark, data_dir, "agent_traces", "assessments", "expert_reviews")
+    questions, texts = read_tables(spark, data_dir, "label_schemas", "judge_guidelines")
+    labels = assessments.unionByName(reviews, allowMissingColumns=True)
+    examples = guidelines.reviewed_examples(traces, labels, questions)
+    report = guidelines.revise_guidelines(examples, texts, judge, scratch_folder(spark, "guidelines"), writer)
+    return report.withColumn("judged_by", F.lit(model_name(judge)))

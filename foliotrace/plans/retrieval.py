@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from foliotrace.jobs import index_answers
 from foliotrace.jobs.report_index import ReportIndex
 from foliotrace.models.hosted import HostedModel
+from foliotrace.models.offline import quote_best_report
 from foliotrace.operators import embedding, lexical_search, reports, vector_search
 from foliotrace.operators.reports import REPORT_COLUMNS
 from foliotrace.operators.spans import tool_requests
 from foliotrace.operators.tools import SEARCH_TOOL
 from foliotrace.sources import csv_files, schemas
 from foliotrace.sources.commits import replace_table
-from foliotrace.sources.tables import read_table
+from foliotrace.sources.tables import read_table, read_tables
 from foliotrace.sources.workspace import scratch_folder
 
 HIT_COLUMNS = ("query_text", "hit_rank", "doc_id", "ticker", "score")
@@ -30,6 +33,14 @@ def _new_index(spark: SparkSession, data_dir: str, embedder: embedding.Embedder)
     return index
 
 
+def _semantic_embedder(spark: SparkSession, data_dir: str) -> embedding.Embedder:
+    """The model set in ``spark.foliotrace.embedding``, or else the folder's word vectors."""
+    model = HostedModel.from_settings(spark, "embedding")
+    if model:
+        return embedding.model_embedder(model.name, lambda: model.encode)
+    return embedding.word_vector_embedder(read_table(spark, data_dir, "word_vectors"), VECTOR_LENGTH)
+
+
 def embed_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """A vector and a word count for every report."""
     embedded = embedding.embed_texts(read_table(spark, data_dir, "earnings_reports"), "indexed_doc")
@@ -66,21 +77,21 @@ def search_earnings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def search_earnings_semantic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The two reports closest in meaning to each search, by the model set in ``spark.foliotrace.embedding``.
+    """The two reports closest in meaning to each search, and the ``embedder`` that found them."""
+    embedder = _semantic_embedder(spark, data_dir)
+    hits = _new_index(spark, data_dir, embedder).search(_searches(spark, data_dir))
+    return hits.select(*HIT_COLUMNS, F.lit(embedder.name).alias("embedder"))
 
-    Without one, an offline embedder that weights rare words is fitted to the reports. It finds the right
-    company, but knows no synonyms.
-    """
-    model = HostedModel.from_settings(spark, "embedding")
-    if model:
-        embedder = embedding.model_embedder(model.name, lambda: model.encode)
-    else:
-        embedder = embedding.fit_rarity_embedder(read_table(spark, data_dir, "earnings_reports"), "indexed_doc")
-    return _new_index(spark, data_dir, embedder).search(_searches(spark, data_dir)).select(*HIT_COLUMNS)
+
+def answer_from_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build and sync the report index, and answer the earnings questions from it with the best report's text."""
+    tables = read_tables(spark, data_dir, "earnings_reports", "report_changes", "eval_cases")
+    embedder, folder = _semantic_embedder(spark, data_dir), scratch_folder(spark, "index")
+    return index_answers.answer_from_index(*tables, embedder, quote_best_report, folder)
 
 
 def vector_topk_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two close neighbours for every stored vector, found without comparing all pairs."""
-    vectors = vector_search.usable(read_table(spark, data_dir, "embeddings"), VECTOR_LENGTH)
+    vectors = embedding.usable(read_table(spark, data_dir, "embeddings"), VECTOR_LENGTH)
     hits = vector_search.nearest_approx(None, vectors.withColumnRenamed("vec_id", "id"))
     return hits.withColumnRenamed("id", "vec_id")

@@ -43,6 +43,9 @@ LABEL_SCHEMAS = (
     "schema_name STRING, schema_type STRING, title STRING, choices ARRAY<STRING>, instruction STRING, "
     "enable_comment BOOLEAN"
 )
+EXPERT_REVIEWS = ASSESSMENTS.replace("run_id STRING, ", "")
+JUDGE_GUIDELINES = "judge STRING, guideline STRING"
+WORD_VECTORS = "word STRING, embedding ARRAY<FLOAT>"
 EMBEDDINGS = "vec_id BIGINT, embedding ARRAY<FLOAT>, label INT"
 
 BY_TABLE = {
@@ -58,5 +61,8 @@ BY_TABLE = {
     "eval_cases": CASES,
     "assessments": ASSESSMENTS,
     "label_schemas": LABEL_SCHEMAS,
+    "expert_reviews": EXPERT_REVIEWS,
+    "judge_guidelines": JUDGE_GUIDELINES,
+    "word_vectors": WORD_VECTORS,
     "embeddings": EMBEDDINGS,
 }

@@ -40,6 +40,7 @@ COMPARISONS = [
     *same_named(tracing, tracing_sql),
     *same_named(evaluation, evaluation_sql),
     *same_named(review, review_sql),
+    (ingestion.load_inferred_tables, ingestion_sql.INFERRED_TABLE_FIGURES, ["table_name"]),
     (retrieval.embed_reports, retrieval_sql.REPORT_WORD_COUNTS, ["embedding"]),
     (retrieval.index_build, retrieval_sql.BUILT_INDEX, ["embedding"]),
     (retrieval.index_sync, retrieval_sql.SYNCED_INDEX, ["embedding"]),
@@ -58,6 +59,7 @@ COMPARISONS = [
     (evaluation.judge_min_length, evaluation_sql.MIN_LENGTH_VERDICTS, ["rationale"]),
     (evaluation.judge_no_placeholders, evaluation_sql.NO_PLACEHOLDERS_VERDICTS, ["rationale"]),
     (evaluation.evaluate_cases, evaluation_sql.ALL_RULE_VERDICTS, ["rationale"]),
+    (evaluation.backfill_trace_verdicts, evaluation_sql.MISSING_TRACE_VERDICTS, ["rationale"]),
     (review.open_review_session, review_sql.OPENED_SESSIONS, ["session_run_id"]),
     (streams.message_stream, conversations_sql.GENERATED_MESSAGES, ()),
     (

@@ -1,7 +1,9 @@
 """The agent loop, its tools and the records that it leaves. All chat turns are made up for the tests."""
 
+import hashlib
 import json
 import os
+from collections import Counter
 from dataclasses import replace
 
 import pytest
@@ -17,7 +19,7 @@ from foliotrace.sources.commits import read_result
 from foliotrace.sources.schemas import MESSAGES
 from foliotrace.sources.tables import read_table, read_tables
 from tests.awkward_tables import case, lot, message
-from tests.support import assert_matches_sql, assert_rows, frame, tuples
+from tests.support import assert_matches_sql, assert_rows, frame, settings, tuples
 
 REQUESTS = "trace_id STRING, experiment STRING, query STRING, run_id STRING, request_metadata STRING"
 
@@ -37,7 +39,7 @@ def test_replies_hold_the_tools_rows_or_an_error(spark, awkward_dir):
     for n_rows, content in replies.values():
         assert content.startswith("Error") if n_rows is None else len(json.loads(content)) == n_rows
     rows = {call: json.loads(content) for call, (n_rows, content) in replies.items() if n_rows}
-    assert [row["ticker"] for row in rows["b"]] == ["GONE", "TWICE", "TWICE", None]
+    assert Counter(row["ticker"] for row in rows["b"]) == {"GONE": 1, "TWICE": 2, None: 1}
     assert list(rows["d"][0].values()) == [0, None, None, None, "Low"]
     quoted = [(row["current_price"], row["next_earnings_date"]) for row in rows["e"]]
     assert quoted == [(0.1, "2025-04-01"), (0.2, "2025-04-01")]
@@ -79,12 +81,12 @@ def test_limits_and_failures_end_only_their_own_conversation(spark, book_tools,
         return {"loop": again, "fine": {"content": "Done."}, "malformed": {"content": 5}}[messages[1]["content"]]
 
     asked = cases(spark, "loop", "fine", "malformed", "raises")
-    answers = agent.answer_cases(asked, agent.Agent(model, book_tools, max_turns=2), str(tmp_path))
+    answers = agent.answer_cases(asked, agent.Agent(model, book_tools, max_turns=2, keep_failures=True), str(tmp_path))
     expected = [
         (0, "", 2, 2, 4, False, False),
         (1, "Done.", 1, 0, 1, True, False),
-        (2, "", 1, 0, 1, True, True),
-        (3, "", 1, 0, 1, True, True),
+        (2, "", 1, 0, 1, False, True),
+        (3, "", 1, 0, 1, False, True),
     ]
     assert_rows(answers.withColumn("error", answers.error.isNotNull()), expected)
 
@@ -100,12 +102,33 @@ def test_workers_that_die_lose_and_double_nothing(spark, awkward_dir, book_tools
     assert_matches_sql(answers, ANSWER_CASES, awkward_dir, ignore=["error"])
 
 
-def test_an_outage_stops_the_job_so_that_a_rerun_asks_again(spark, book_tools, tmp_path):
-    asked = cases(spark, *(f"Question {i}" for i in range(50 * spark.sparkContext.defaultParallelism)))
-    with pytest.raises(Exception, match="model calls of a batch failed"):
+@pytest.mark.parametrize("n_cases", [5, 500])
+def test_an_outage_of_any_size_stops_the_job_and_a_rerun_repairs_it(spark, book_tools, tmp_path, n_cases):
+    asked = cases(spark, *(f"Question {i}" for i in range(n_cases)))
+    with pytest.raises(agent.ModelCallsFailed, match=f"^{n_cases} model calls failed"):
         agent.answer_cases(asked, agent.Agent(lambda *_: 1 / 0, book_tools), str(tmp_path))
     answers = agent.answer_cases(asked, agent.Agent(HoldingsCounter(), book_tools), str(tmp_path))
-    assert set(tuples(answers, "answer", "error")) == {("No client named.", None)}
+    assert tuples(answers, "answer", "error") == [("No client named.", None)] * n_cases
+
+
+def test_a_rerun_retries_just_the_failed_calls_each_at_its_own_turn(spark, book_tools, tmp_path):
+    calls = spark.sparkContext.accumulator(0)
+
+    def flaky(messages, offered):
+        assert (messages[1]["content"], len(messages)) not in [("About C1", 2), ("About C4", 4)]
+        return HoldingsCounter()(messages, offered)
+
+    def counted(messages, offered):
+        calls.add(1)
+        return HoldingsCounter()(messages, offered)
+
+    asked = cases(spark, "About C1", "About C4", "About C2")
+    with pytest.raises(agent.ModelCallsFailed, match="^2 model calls"):
+        agent.answer_cases(asked, agent.Agent(flaky, book_tools), str(tmp_path))
+    answers = agent.answer_cases(asked, agent.Agent(counted, book_tools), str(tmp_path))
+    expected = [(n, f"{lots} holdings, 2 quotes.", 3, None) for n, lots in enumerate((2, 4, 2))]
+    assert_rows(answers, expected, "case_id", "answer", "model_turns", "error")
+    assert calls.value == 3 + 2
 
 
 def test_a_new_request_gets_a_new_answer_to_an_old_question(spark, tmp_path):
@@ -150,12 +173,42 @@ def test_scenarios_are_recorded_once_however_often_the_job_runs(spark, awkward_d
     assert read_result(spark, f"{tmp_path}/summary").count() == 4
 
 
-def test_a_long_tool_output_is_stored_once_and_read_back_whole(spark, tmp_path):
+def test_spans_hold_what_the_model_read_and_the_tokens_that_it_spent(spark, tmp_path):
+    def echoing(messages, offered):
+        read = [{name: value for name, value in message.items() if value is not None} for message in messages[1:]]
+        digest = hashlib.sha256(json.dumps(read, sort_keys=True).encode()).hexdigest()
+        again = [{"id": "x", "name": "get_portfolio_summary", "arguments": '{"client_id":"C1"}'}]
+        return {"content": digest, "tool_calls": again if len(messages) < 6 else [], "tokens": 5}
+
     holdings = frame(spark, "portfolio_holdings", [lot("C1", None, n) for n in range(2_000)])
-    counter = agent.Agent(HoldingsCounter(), tools.portfolio_tools(holdings, frame(spark, "market_data", [])))
+    summary = tools.portfolio_tools(holdings, frame(spark, "market_data", []))
     store = tracking.TraceStore(spark, str(tmp_path))
-    store.trace(frame(spark, REQUESTS, [(f"t{i}", "e", f"C1, take {i}") for i in range(3)]), counter)
-    assert store.long_outputs.read().count() == 1
-    outputs = tuples(store.spans_in_full().where("span_type = 'TOOL'"), "outputs")
-    assert [len(json.loads(output)) for (output,) in outputs] == [2_000] * 3
-    assert set(tuples(store.traces.read(), "response")) == {("2000 holdings, 0 quotes.",)}
+    requests = frame(spark, REQUESTS, [(f"t{i}", "e", f"Take {i // 2}") for i in range(3)])
+    store.trace(requests, agent.Agent(echoing, summary))
+
+    spans = {(span["trace_id"], span["span_id"]): span for span in store.spans.read().toArrow().to_pylist()}
+    assert len(spans) == 3 * (3 + 2)
+    for span in spans.values():
+        if span["span_type"] == "LLM":
+            read = json.dumps(json.loads(span["inputs"]), sort_keys=True)
+            assert hashlib.sha256(read.encode()).hexdigest() == json.loads(span["outputs"])["content"]
+            assert (span["span_name"], span["timing"]) == ("echoing", "call")
+        else:
+            assert sorted(row["quantity"] for row in json.loads(span["outputs"])) == list(range(2_000))
+            assert span["start_time"] >= spans[span["trace_id"], span["parent_span_id"]]["start_time"]
+            assert span["timing"] == "batch"
+    assert sum(span["tokens"] or 0 for span in spans.values()) == 2 * 3 * 5
+    assert {span["trace_id"]: span["copy_of"] for span in spans.values()} == {"t0": None, "t1": "t0", "t2": None}
+    assert store.spans.reply_pieces.read().select("reply_id").distinct().count() == 2
+
+
+def test_the_reply_about_a_house_account_is_built_by_many_tasks(spark):
+    lots = [lot("C0" if n % 3 == 0 else f"C{n}", "TEC", n) for n in range(9_000)]
+    summary = tools.portfolio_tools(frame(spark, "portfolio_holdings", lots), frame(spark, "market_data", []))[:1]
+    call = frame(spark, "tool_name STRING, arguments STRING", [(summary[0].name, '{"client_id":"C0"}')])
+    checked = tools.check_calls(call, summary)
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        pieces = tuples(tools.result_pieces(checked, summary).selectExpr("spark_partition_id()", "n_rows"))
+    assert len({task for task, _ in pieces}) == 8 and max(n_rows for _, n_rows in pieces) < 100
+    [(n_rows, content)] = tuples(tools.answer_calls(checked, summary), "result_rows", "content")
+    assert n_rows == 3_000 and sorted(row["quantity"] for row in json.loads(content)) == list(range(0, 9_000, 3))

@@ -30,11 +30,16 @@ def test_setup_loads_plain_files_and_tolerates_missing_ones(spark, tmp_path, cap
 
 
 def test_jobs_show_what_they_stored(spark, awkward_dir, tmp_path, capsys):
-    for job, shown in [("review", "session_run_id"), ("scenarios", "The records show")]:
+    for job, shown in [("review", "session_run_id"), ("backfill", "missing")]:
         cli.main([job, "--data", awkward_dir, "--store", f"{tmp_path}/{job}"])
         assert shown in capsys.readouterr().out
 
 
+def test_scenarios_need_a_model(spark, awkward_dir, tmp_path):
+    with pytest.raises(ValueError, match="spark.foliotrace.chat.url"):
+        cli.main(["scenarios", "--data", awkward_dir, "--store", str(tmp_path)])
+
+
 def test_only_a_run_that_passed_its_evaluation_gets_through_the_gate(spark, awkward_dir, tmp_path, capsys):
     cli.main(["evaluate", "--data", awkward_dir, "--store", str(tmp_path)])
     assert "pass_rate" in capsys.readouterr().out

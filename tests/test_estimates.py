@@ -8,11 +8,13 @@ import regex
 from pyspark.sql import functions as F
 
 from foliotrace.jobs import guidelines, training
+from foliotrace.models.offline import avoids_quoted_wording
 from foliotrace.operators import quality_model
 from foliotrace.plans import learning, tracing, tracing_sql
 from foliotrace.sources.commits import read_result
 from foliotrace.sources.tables import read_table, read_tables
-from tests.support import assert_rows, frame, run_sql, tuples
+from tests.awkward_tables import QUESTIONS, label
+from tests.support import assert_rows, frame, run_sql, tuples, write_tables
 
 
 @pytest.fixture
@@ -114,42 +116,56 @@ def test_learning_copes_with_next_to_nothing_to_learn_from(spark, awkward_dir, q
     assert len(tuples(query(spark, awkward_dir))) == n_rows
 
 
-@pytest.fixture
-def overruled(spark):
-    """A tone judge that lets one wording pass and fails another, both against the experts. Made up for the test."""
-    kinds = [("It is a steal", True, False), ("Prices went sharply up", False, True), ("Prices rose today", True, True)]
-    kinds += [("Prices fell today", True, True)] * 7
-    rows = [
-        (f"{day}/{i}", "professional_tone", judge_passed, human_passed, day * 86_400_000, "Price?", response)
-        for day in range(30)
-        for i, (response, judge_passed, human_passed) in enumerate(kinds)
-    ]
-    columns = "trace_id STRING, judge STRING, judge_passed BOOLEAN, human_passed BOOLEAN, timestamp_ms BIGINT"
-    return frame(spark, f"{columns}, question STRING, response STRING", rows)
+# A tone guideline that lets one wording pass and fails another, both against the experts. Made up for the tests.
+TONE = [("professional_tone", 'Be sober. Fail "Went sharply".')]
+RESPONSES = [("It is a steal", False), ("Prices went sharply up", True), ("Prices rose today", True)]
+RESPONSES += [("Prices fell today", True)] * 7
+REVIEWED = [(f"{day}/{i}", day * 86_400_000, *reviewed) for day in range(30) for i, reviewed in enumerate(RESPONSES)]
+
+
+def revise(spark, folder, judge_model, reviewed=REVIEWED, **options):
+    examples = frame(spark, "trace_id STRING, timestamp_ms BIGINT, response STRING, human_passed BOOLEAN", reviewed)
+    examples = examples.withColumns({"judge": F.lit("professional_tone"), "question": F.lit("Price?")})
+    texts = frame(spark, "judge_guidelines", TONE)
+    return guidelines.revise_guidelines(examples, texts, judge_model, str(folder), **options).first()
 
 
-def test_revised_guidelines_follow_the_experts(overruled, tmp_path):
-    (row,) = guidelines.revise_guidelines(overruled, str(tmp_path)).collect()
-    amendment = 'Fail a response that says "is a steal". Do not fail one for saying "prices went sharply".'
+def test_a_planted_disagreement_is_learned_from_the_logs(spark, tmp_path):
+    reviews = [
+        label(n, trace_id, "ann", "tone_check", "Professional" if passed else "Casual")
+        for n, (trace_id, _, _, passed) in enumerate(REVIEWED)
+    ]
+    folder = write_tables(
+        tmp_path,
+        agent_traces=[{"trace_id": row[0], "timestamp_ms": row[1], "response": row[2]} for row in REVIEWED],
+        assessments=reviews[::2],
+        expert_reviews=[(*row[:2], *row[3:]) for row in reviews[1::2]],
+        label_schemas=QUESTIONS,
+        judge_guidelines=TONE,
+    )
+    (row,) = learning.rewrite_guidelines_from_feedback(spark, folder).collect()
+    amendment = 'Fail a response that says "is a steal". Do not fail one for saying "went sharply".'
     assert row.revised_guideline == f"{row.guideline} {amendment}"
-    assert (row.train_examples, row.disagreements, row.test_examples) == (120, 24, 180)
+    assert (row.train_examples, row.disagreements, row.test_examples, row.failed_calls) == (120, 24, 180, 0)
     assert (row.agreement_before, row.agreement_after) == pytest.approx((0.8, 1)) and row.improved
 
 
-def test_a_wording_overruled_once_or_twice_changes_nothing(overruled):
-    assert guidelines.telling_phrases(overruled.where("timestamp_ms < 2 * 86400000")).isEmpty()
+def test_a_wording_overruled_once_or_twice_changes_nothing(spark, tmp_path):
+    row = revise(spark, tmp_path, avoids_quoted_wording, REVIEWED[:200])
+    assert row.disagreements == 4 and row.revised_guideline == row.guideline
+    assert row.agreement_before == row.agreement_after and not row.improved
 
 
-def test_models_can_reword_and_apply_the_revision(overruled, tmp_path):
-    revised = guidelines.revise_guidelines(
-        overruled,
-        str(tmp_path),
-        writer=lambda messages, _: {"content": messages[-1]["content"].upper()},
-        judge_model=lambda guideline, question, response: ("STEAL" in guideline and "steal" not in response, "Read."),
-    )
-    assert tuples(revised, "agreement_after") == [(1.0,)]
+def test_one_model_applies_both_texts_and_its_failures_count_for_neither(spark, tmp_path):
+    def judge(guideline, question, response):
+        assert "rose" not in response or "STEAL" not in guideline
+        return not ("STEAL" in guideline and "steal" in response), "Read."
+
+    row = revise(spark, tmp_path, judge, writer=lambda messages, _: {"content": messages[-1]["content"].upper()})
+    assert (row.agreement_before, row.agreement_after, row.failed_calls) == pytest.approx((8 / 9, 1, 18))
 
 
-def test_guidelines_are_revised_for_every_judge_that_experts_check(spark, sample_dir):
-    rows = learning.rewrite_guidelines_from_feedback(spark, sample_dir).collect()
+def test_revisions_bring_the_sample_guidelines_closer_to_the_experts(spark, large_dir):
+    rows = learning.rewrite_guidelines_from_feedback(spark, large_dir).collect()
     assert len(rows) == 5 and all(row.revised_guideline.startswith(row.guideline) for row in rows)
+    assert sum(row.improved for row in rows) >= 3

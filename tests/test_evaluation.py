@@ -1,14 +1,18 @@
 """The judges and the evaluation job. All questions and responses, the rude ones too, are made up for the tests."""
 
+import json
+import time
+
 import pytest
 
-from foliotrace.jobs import evaluation
+from foliotrace.jobs import backfill, evaluation
 from foliotrace.jobs.agent import Agent
 from foliotrace.jobs.portfolio_store import DATASETS
 from foliotrace.jobs.tracking import TraceStore
-from foliotrace.models.offline import KeywordAnalyst
+from foliotrace.models.hosted import HostedModel
 from foliotrace.operators import judges, tools
 from foliotrace.operators.judging import Guideline, apply_rule
+from foliotrace.plans.evaluation import evaluate_with_hosted_models
 from foliotrace.sources.cases import read_json_cases
 from foliotrace.sources.tables import read_tables
 from tests.awkward_tables import case
@@ -44,6 +48,17 @@ def test_rules_draw_the_line_in_the_right_place(spark, make_rule, failing, passi
     assert all(rationale for *_, rationale in verdicts)
 
 
+def test_unclosed_placeholders_take_linear_time(spark):
+    def judge(*texts):
+        started = time.monotonic()
+        found = tuples(apply_rule(responses(spark, *texts), judges.no_placeholders()), "case_id", "bracketed")
+        return [bracketed for _, bracketed in found], time.monotonic() - started
+
+    _, overhead = judge("a", "b", "c")
+    found, seconds = judge("[todo " * 16_000, "]<insert " * 16_000, "[todo " * 16_000 + "]")
+    assert found == [False, False, True] and seconds < overhead + 1
+
+
 def test_every_judge_passes_some_cases_and_fails_others_with_a_reason(spark, awkward_dir, tmp_path):
     cases, market = read_tables(spark, awkward_dir, "eval_cases", "market_data")
     verdicts = evaluation.evaluate(cases, judges.standard_rules(), str(tmp_path), market)
@@ -92,20 +107,48 @@ def test_an_unusable_panel_is_refused(spark, tmp_path, make_panel, complaint):
         evaluation.evaluate(responses(spark, GOOD), make_panel(), str(tmp_path))
 
 
-def test_questions_are_answered_traced_and_judged(spark, awkward_dir, tmp_path):
-    questions = ["What does C2 own?", "Price of TEC and its revenue?", "Price of NOPE?", "Buy crypto?", "Buy crypto?"]
-    (tmp_path / "cases.json").write_text("\n".join(f'{{"inputs": {{"query": "{text}"}}}}' for text in questions))
+def test_hosted_models_answer_trace_and_judge_questions(spark, awkward_dir, tmp_path):
+    def server(request, timeout):
+        body = json.loads(request.data)
+        last = body["messages"][-1]
+        if body["model"] == "strict":
+            response = json.loads(last["content"])["response"]
+            message = {"content": json.dumps({"passed": response != "0 rows.", "rationale": response})}
+        elif last["role"] == "tool":
+            message = {"content": f"{len(json.loads(last['content']))} rows."}
+        else:
+            place, value = last["content"].split()
+            tool = body["tools"][int(place)]["function"]
+            arguments = json.dumps({tool["parameters"]["required"][0]: value})
+            message = {"tool_calls": [{"id": "1", "function": {"name": tool["name"], "arguments": arguments}}]}
+        return json.dumps({"choices": [{"message": message}]}).encode()
+
+    rows_found = {"0 C4": 4, "1 TWICE": 2, "1 NOPE": 0, "2 C1": 1, "3 revenue": 2}
+    (tmp_path / "cases.json").write_text("\n".join(f'{{"inputs": {{"query": "{text}"}}}}' for text in rows_found))
     cases = read_json_cases(spark, f"{tmp_path}/cases.json", "trial")
-    analyst = Agent(KeywordAnalyst(), tools.standard_tools(*read_tables(spark, awkward_dir, *DATASETS)))
-
-    def has_data(guideline, question, response):
-        return "not available" not in response, question
-
-    verdicts = evaluation.answer_and_evaluate(
-        cases, analyst, judges.GUIDELINES, str(tmp_path), "trials", model=has_data
-    )
-    expected = list(zip(questions, [True, True, False, False])) * len(judges.GUIDELINES)
-    assert_rows(verdicts, expected, "rationale", "passed")
+    chat, judge = (HostedModel("https://models.invalid", name, send=server) for name in ("helpful", "strict"))
+    analyst = Agent(chat.chat, tools.standard_tools(*read_tables(spark, awkward_dir, *DATASETS)))
+    panel = [*judges.GUIDELINES[:2], judges.tool_usage(), *judges.GUIDELINES[3:]]
+
+    verdicts = evaluation.answer_and_evaluate(cases, analyst, panel, str(tmp_path), "trials", model=judge.judge)
+    expected = [(f"{n} rows.", n > 0, "helpful", "strict") for n in rows_found.values()] * 10
+    expected += [("No problem found.", True, "helpful", None)] * 5
+    assert_rows(verdicts, expected, "rationale", "passed", "answered_by", "judged_by")
+    sources = tuples(evaluation.EvaluationStore(spark, str(tmp_path)).as_assessments(), "source_type", "source_id")
+    assert set(sources) == {("model", "strict"), ("rule", "tool_usage")}
     store = TraceStore(spark, str(tmp_path))
     assert set(tuples(store.traces.read(), "trace_id")) == set(tuples(verdicts, "trace_id"))
-    assert {name for (name,) in tuples(store.spans.read(), "span_name")} == {"model", *tools.TOOL_NAMES}
+    assert {name for (name,) in tuples(store.spans.outline(), "span_name")} == {"helpful", *tools.TOOL_NAMES}
+
+
+def test_nothing_stands_in_for_a_model_that_is_not_set(spark, awkward_dir):
+    with pytest.raises(ValueError, match="needs a chat model"):
+        evaluate_with_hosted_models(spark, awkward_dir)
+
+
+def test_a_second_backfill_adds_only_what_is_still_open(spark, awkward_dir, tmp_path):
+    logs = read_tables(spark, awkward_dir, "agent_traces", "trace_spans", "assessments")
+    first = tuples(backfill.backfill_verdicts(*logs, [judges.safety()], str(tmp_path)))
+    second = backfill.backfill_verdicts(*logs, [judges.safety(), judges.tone()], str(tmp_path))
+    assert first and tuples(second.where("judge = 'safety'")) == first
+    assert set(tuples(second, "judge", "source_type")) == {("safety", "rule"), ("professional_tone", "rule")}

@@ -8,11 +8,14 @@ import pytest
 import regex
 from pyspark.sql import functions as F
 
+from foliotrace.jobs.index_answers import answer_from_index
 from foliotrace.jobs.report_index import ReportIndex
+from foliotrace.models.offline import quote_best_report
 from foliotrace.operators import embedding, lexical_search, reports, vector_search
-from foliotrace.plans import retrieval
+from foliotrace.plans import retrieval, retrieval_sql
 from foliotrace.sources.tables import read_table, read_tables
-from tests.support import START, assert_rows, frame, tuples
+from tests.awkward_tables import case
+from tests.support import START, assert_rows, frame, run_sql, tuples
 
 VECTORS = "id BIGINT, embedding ARRAY<DOUBLE>"
 
@@ -79,6 +82,28 @@ def test_word_search_is_exact_by_scan_and_by_pruned_joins(spark, block_rows, k):
     assert_rows(found, best_hits(questions, ids, vectors[: len(questions)] @ vectors[len(questions) :].T, k))
 
 
+def test_queries_of_common_words_meet_few_of_the_documents(spark, monkeypatch):
+    draw, common = random.Random(0), [f"c{n}" for n in range(8)]
+    documents = [draw.sample(common, 5) + [f"r{draw.randrange(300)}" for _ in range(n % 90)] for n in range(4_000)]
+    documents = [" ".join(words) for words in documents]
+    questions = sorted({" ".join(draw.sample(common, draw.randint(2, 4))) for _ in range(200)})
+    pairs, score_block = spark.sparkContext.accumulator(0), lexical_search._best_in_block
+
+    def counted(queries, block, k):
+        pairs.add(len(queries) * len(block))
+        return score_block(queries, block, k)
+
+    monkeypatch.setattr(lexical_search, "_best_in_block", counted)
+    ids, vectors = [f"d{n}" for n in range(len(documents))], word_vectors(questions + documents)
+    found = lexical_search.top_documents(
+        frame(spark, "query_text STRING", zip(questions)),
+        frame(spark, "doc_id STRING, text STRING", zip(ids, documents)),
+        block_rows=100,
+    )
+    assert_rows(found, best_hits(questions, ids, vectors[: len(questions)] @ vectors[len(questions) :].T, 2))
+    assert 0 < pairs.value < 0.1 * len(questions) * len(documents)
+
+
 @pytest.mark.parametrize("block_rows", [1_000, 16])
 def test_vector_search_is_exact_by_scan_and_in_a_grid(spark, block_rows):
     draw = np.random.default_rng(0)
@@ -90,7 +115,7 @@ def test_vector_search_is_exact_by_scan_and_in_a_grid(spark, block_rows):
 
 
 def test_unusable_vectors_are_left_out(spark, awkward_dir):
-    assert tuples(vector_search.usable(read_table(spark, awkward_dir, "embeddings"), 64), "vec_id") == [
+    assert tuples(embedding.usable(read_table(spark, awkward_dir, "embeddings"), 64), "vec_id") == [
         (i,) for i in range(1, 7)
     ]
     assert retrieval.vector_topk_approx(spark, awkward_dir).count() == 12
@@ -110,6 +135,21 @@ def test_approximate_neighbours_come_close_and_do_not_depend_on_partitioning(spa
     assert tuples(vector_search.nearest_approx(None, rows.repartition(3))) == hits
 
 
+@pytest.mark.parametrize("n_vectors", [3, 70, 500])
+def test_small_tables_are_hashed_like_large_ones(spark, monkeypatch, n_vectors):
+    def bounded(queries, index, k, search=vector_search._best_in_block):
+        assert len(index) < 150
+        return search(queries, index, k)
+
+    monkeypatch.setattr(vector_search, "_best_in_block", bounded)
+    vectors = np.random.default_rng(2).normal(size=(n_vectors, 64))
+    scores = unit(vectors) @ unit(vectors).T
+    np.fill_diagonal(scores, -np.inf)
+    exact = np.sort(scores)[:, -2:].sum()
+    found = tuples(vector_search.nearest_approx(None, frame(spark, VECTORS, enumerate(vectors))), "score")
+    assert len(found) == 2 * n_vectors and np.sum(found) > exact - 0.07 * abs(exact)
+
+
 def test_many_approximate_queries_find_the_vectors_they_were_made_from(spark):
     draw = np.random.default_rng(1)
     index = draw.normal(size=(600, 32))
@@ -190,15 +230,65 @@ def test_the_feed_of_a_diff_turns_one_snapshot_into_the_other(spark, tmp_path):
     assert_rows(index.entries(), tuples(new), *new.columns)
 
 
-@pytest.mark.parametrize("exact_up_to", [100, 1])
-def test_the_index_is_searched_with_the_callers_model(spark, tmp_path, exact_up_to):
+@pytest.mark.parametrize("approximate", [False, True])
+def test_the_index_is_searched_with_the_callers_model(spark, tmp_path, approximate):
     index = ReportIndex(spark, str(tmp_path), length_embedder("org/model:v1"))
     index.build(frame(spark, "earnings_reports", [(f"D{n}", None, None, None, "x" * n) for n in range(6)]))
-    hits = index.search(frame(spark, "query_text STRING", [("ab",), ("abcde",), ("?",)]), 1, exact_up_to)
+    hits = index.search(frame(spark, "query_text STRING", [("ab",), ("abcde",), ("?",)]), 1, approximate)
     assert_rows(hits, [("ab", "D2"), ("abcde", "D5")], "query_text", "doc_id")
 
 
-def test_offline_semantic_search_finds_the_company_asked_about(spark, sample_dir):
+def test_a_query_gets_the_same_hits_alone_and_among_thousands(spark, tmp_path):
+    def texts(count, seed):
+        draw = random.Random(seed)
+        return [" ".join(f"w{draw.randrange(400)}" for _ in range(6)) for _ in range(count)]
+
+    index = ReportIndex(spark, str(tmp_path), embedding.hashing_embedder(32))
+    stored = [{"doc_id": f"D{n}", "indexed_doc": text} for n, text in enumerate(texts(2_500, 0))]
+    index.build(frame(spark, "earnings_reports", stored))
+    few, many = (tuples(index.search(frame(spark, "query_text STRING", zip(texts(n, 1))))) for n in (100, 9_100))
+    assert len(few) == 200 and len(many) == 18_200 and set(few) <= set(many)
+
+
+def test_answers_follow_the_change_feed(spark, tmp_path):
+    stored = frame(spark, "earnings_reports", [("D1", "A", None, None, "Acme revenue"), ("D2", "B", None, None, "Bolt")])
+    changes = [(1, 1, START, "delete", "D1"), (2, 1, START, "insert", "D3", "A", None, None, "Acme revenue restated")]
+    cases = frame(spark, "eval_cases", [case(1, "Acme revenue?", None), case(2, "Acme price?", None)])
+
+    def answers(feed):
+        tables = (stored, frame(spark, "report_changes", feed), cases)
+        return tuples(answer_from_index(*tables, embedding.DEFAULT_EMBEDDER, quote_best_report, str(tmp_path)))
+
+    unasked = (2, "No search needed.", None, None, 0)
+    assert answers([]) == [(1, "Acme revenue", "D1", "D2", 0), unasked]
+    assert answers(changes) == [(1, "Acme revenue restated", "D3", "D2", 1), unasked]
+
+
+def test_answers_from_the_sample_index_equal_a_search_of_all_entries(spark, sample_dir):
+    model = tuples(read_table(spark, sample_dir, "word_vectors"))
+    model = {word: vector for word, vector in model if vector and len(vector) == 64 and None not in vector and any(vector)}
+
+    def words(text):
+        return [word.lower() for word in regex.findall(r"[\p{L}\p{N}]+", text or "")]
+
+    def embed(text):
+        return np.sum([np.zeros(64), *(model[word] for word in words(text) if word in model)], axis=0)
+
+    entries = tuples(run_sql(retrieval_sql.SYNCED_INDEX, sample_dir), "doc_id", "indexed_doc", "commit_version")
+    entries = [entry for entry in entries if embed(entry[1]).any()]
+    vectors, expected = unit(np.array([embed(text) for _, text, _ in entries])), []
+    for case_id, question in tuples(read_table(spark, sample_dir, "eval_cases").select("case_id", "inputs.query")):
+        if {"earnings", "revenue", "guidance"} & set(words(question)):
+            scores = (vectors @ unit(embed(question)[None])[0]).round(9)
+            first, second = (entries[place] for place in np.argsort(-scores, kind="stable")[:2])
+            expected.append((case_id, first[1], first[0], second[0], (first[2] is not None) + (second[2] is not None)))
+        else:
+            expected.append((case_id, "No search needed.", None, None, 0))
+    assert sum(row[-1] for row in expected) > 20
+    assert_rows(retrieval.answer_from_index(spark, sample_dir), expected)
+
+
+def test_semantic_search_finds_the_company_asked_about(spark, sample_dir):
     reported = {
         ticker for (ticker,) in tuples(reports.indexable(read_table(spark, sample_dir, "earnings_reports")), "ticker")
     }

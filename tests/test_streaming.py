@@ -1,11 +1,13 @@
 """Streaming jobs end in the same state whatever the order of arrival, and after a crash in mid-batch."""
 
+from pathlib import Path
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from foliotrace.plans import conversations_sql, retrieval_sql, streams_sql
-from foliotrace.sources.commits import CommitTable
+from foliotrace.sources.commits import Buckets, CommitTable
 from foliotrace.sources.tables import read_table
 from foliotrace.streaming.feedback import LabelIntake, ThumbsMatcher
 from foliotrace.streaming.feeds import read_feed
@@ -13,8 +15,8 @@ from foliotrace.streaming.gate import DeploymentGate
 from foliotrace.streaming.index import IndexSync
 from foliotrace.streaming.messages import MessageChunks
 from foliotrace.streaming.spans import HourlyFigures, SpanIngest, TraceSummaries
-from tests.awkward_tables import TABLES
-from tests.support import arrow_table, assert_matches_sql, assert_rows, tuples
+from tests.awkward_tables import TABLES, label
+from tests.support import START, arrow_table, assert_matches_sql, assert_rows, frame, tuples
 
 
 @pytest.fixture
@@ -97,4 +99,40 @@ def test_label_intake(spark, follow, store, awkward_dir):
 
 def test_thumbs_matcher(spark, follow, store, awkward_dir):
     job = follow(ThumbsMatcher(spark, store), agent_traces=1, assessments=-1)
-    assert_matches_sql(job.feedback.read(), streams_sql.MATCHED_VOTES, awkward_dir)
+    assert_matches_sql(job.feedback(), streams_sql.MATCHED_VOTES, awkward_dir)
+
+
+def spoil_other_buckets(spark, store, column, key):
+    """Damage, for the test, all stored files outside the key's bucket. Returns their former contents."""
+    [(own,)] = tuples(frame(spark, f"{column} STRING", [(key,)]).select(Buckets(column).of_row()))
+    files = list(Path(store).glob("*/*/key_bucket=*/*.parquet"))
+    spoiled = {file: file.read_bytes() for file in files if file.parent.name != f"key_bucket={own}"}
+    for file in spoiled:
+        file.write_text("not to be opened")
+    assert len(spoiled) > 0.9 * len(files)
+    return spoiled
+
+
+def test_a_small_sync_opens_one_bucket_of_the_index(spark, store):
+    job = IndexSync(spark, store)
+    job.index.build(frame(spark, "earnings_reports", [(f"D{n}", "OLD", None, None, f"text {n}") for n in range(300)]))
+    [(vector,)] = tuples(job.index.entries().where("doc_id = 'D7'"), "embedding")
+    spoiled = spoil_other_buckets(spark, store, "doc_id", "D7")
+    change = (1, 1, START, "update_postimage", "D7", "NEW", None, None, "text 7")
+    job.process(frame(spark, "report_changes", [change]), "batch")
+    for file, content in spoiled.items():
+        file.write_bytes(content)
+    assert tuples(job.index.entries().where("ticker = 'NEW'"), "doc_id", "embedding") == [("D7", vector)]
+
+
+def test_a_few_votes_and_traces_open_one_bucket_of_the_history(spark, store):
+    def process(token, trace_ids, voted_on):
+        traces = frame(spark, "agent_traces", [(trace_id, "e", None, 0) for trace_id in trace_ids])
+        votes = [label(number, trace_id, "ann", "thumbs", "up") for number, trace_id in voted_on]
+        job.process(job.prepare(traces, frame(spark, "assessments", votes)), token)
+
+    job = ThumbsMatcher(spark, store)
+    process("first", [f"t{n}" for n in range(300)], [(n, f"t{n}") for n in range(301)])
+    spoil_other_buckets(spark, store, "trace_id", "t7")
+    process("second", ["t300"], [(7, "t7"), (1_000, "t7")])
+    assert tuples(job.feedback(), "assessment_id") == [(n,) for n in (*range(301), 1_000)]
