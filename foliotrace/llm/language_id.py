@@ -26,7 +26,7 @@ UNDETERMINED = "und"
 LETTERS = word_alphabet(rb"[^a-z\x80-\xff]")
 SUBWORD_BYTES = (2, 3, 5)
 MAX_LANGUAGES = 500
-MIN_SNIPPET_BYTES = 8
+MIN_SNIPPET_BYTES = 4
 CALIBRATION_SNIPPETS = 4
 CALIBRATION_EVERY = 5
 MIN_CALIBRATION_ERRORS = 10
@@ -36,7 +36,7 @@ DRAWS = 1 << 30
 
 @dataclass(frozen=True)
 class Training:
-    """How to fit a model. At most ``max_examples`` excerpts of ``max_characters`` reach the driver."""
+    """How to fit a model. At most ``max_examples`` excerpts of ``max_characters`` are collected."""
 
     max_examples: int = 4_000
     max_characters: int = 2_000
