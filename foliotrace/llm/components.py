@@ -35,7 +35,8 @@ def _lowest(links: DataFrame, key: str) -> DataFrame:
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Attach every node's larger neighbours to its least neighbour."""
-    return _downwards(lookup_join(links, _lowest(links, "root"), ["root"], "left"), "node", F.coalesce("lowest", "root"))
+    above = lookup_join(links, _lowest(links, "root"), ["root"], "left")
+    return _downwards(above, "node", F.coalesce("lowest", "root"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:

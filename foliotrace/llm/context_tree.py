@@ -117,7 +117,7 @@ def _per_bit(values: np.ndarray) -> pa.ListArray:
 
 
 def _mix(keys: np.ndarray, counts: np.ndarray, evidence: np.ndarray | None, levels: int) -> Mixture:
-    """Weigh ``levels`` levels upwards, from the contexts of the ascending ``keys``, which are leaves without evidence."""
+    """Weigh ``levels`` levels up from the contexts of the ascending ``keys``; without evidence those are leaves."""
     mixture = Mixture(*(np.empty((len(keys), BITS)) for _ in Mixture._fields))
     for bit in range(BITS):
         tree = ((keys & 255) >> (BITS - bit)).astype(np.uint8)

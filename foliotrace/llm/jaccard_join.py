@@ -164,7 +164,8 @@ def _pairs_of_blocks(nodes: DataFrame, ratio: Fraction, block_sets: int, store:
     """A row for each node and each ``tile`` that it takes part in: a pair of blocks of one of its groups."""
     least_overlap = F.expr(f"(size * {ratio.numerator} + {ratio.denominator - 1}) DIV {ratio.denominator}")
     prefix = F.slice("tokens", 1, (F.col("n_tokens") - least_overlap + 1).cast("int"))
-    prefixes = nodes.withColumn("n_tokens", F.size("tokens")).select("node", "n_tokens", F.explode(prefix).alias("token"))
+    sized = nodes.withColumn("n_tokens", F.size("tokens"))
+    prefixes = sized.select("node", "n_tokens", F.explode(prefix).alias("token"))
     leaders = prefixes.groupBy("token").agg(F.min("node").alias("group"), F.count("*").alias("holders"))
     led = lookup_exploded(prefixes, leaders.where("holders > 1").drop("holders"), ["token"])
     visits = store(led.groupBy("group", "node", "n_tokens").agg(F.collect_list("token").alias("openers")))
@@ -216,7 +217,8 @@ def _classes(
     """Per set ``digest``, the ``first`` row of its component and the ``n_links`` of each of its documents."""
     linked = forests.groupBy("node").agg(F.sum("linked").alias("linked"))
     outcomes = linked.join(roots(forests.select("node", "root"), store), "node", "left")
-    in_nodes = lookup_join(ranked.drop("tokens"), nodes.drop("tokens").join(outcomes, "node", "left"), ["profile", "size"])
+    outcomes = nodes.drop("tokens").join(outcomes, "node", "left")
+    in_nodes = lookup_join(ranked.drop("tokens"), outcomes, ["profile", "size"])
     # Two sets of one node have just the node's tokens in common.
     siblings_link = F.col("n_tokens") * (ratio.numerator + ratio.denominator) >= F.col("size") * 2 * ratio.numerator
     others = or_zero("linked") + F.when(siblings_link, F.col("weight") - F.col("copies")).otherwise(0)

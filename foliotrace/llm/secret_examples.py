@@ -1,4 +1,4 @@
-"""Labelled findings to train a first secret filter on, until reviewers have labelled real ones.
+"""Labelled findings to train a first secret filter on, until real ones have been labelled.
 
 Every value is made up: it is a hash of the row number, dressed in the shape of a credential or of a look-alike.
 """

@@ -41,6 +41,7 @@ DICTIONARY = (
     "version view window write your"
 ).split()
 
+MASK = "[SECRET]"
 CONTEXT_CHARACTERS = 40
 _KEY_CHARACTER = "[A-Za-z0-9+/_-]"
 _ASSIGNMENT = r"""[=:][ \t]{0,2}["']?"""
@@ -75,9 +76,9 @@ def train_forest(
     max_findings: int = 200_000,
     seed: int = 0,
 ) -> Forest:
-    """Learn from findings with ``path``, ``before``, ``value``, ``after`` and a reviewer's ``is_secret``.
+    """Learn from findings with ``path``, ``before``, ``value``, ``after`` and the label ``is_secret``.
 
-    These are the fields that ``scan`` reports, so reviewed findings can be fed back. Rows without a value or a
+    These are the fields that ``scan`` reports, so corrected findings can be fed back. Rows without a value or a
     label are skipped, and other nulls are empty. At most ``max_findings`` are used, drawn by hash.
     """
     finding = F.struct(*(F.coalesce(name, F.lit("")).alias(name) for name in ("path", "before", "value", "after")))
@@ -131,7 +132,7 @@ def features(finding: Column, dictionary: Sequence[str]) -> Column:
 
 
 def scan(
-    docs: DataFrame, forest: Forest, path: str | None = None, min_votes: float = 0.5, mask: str = "[SECRET]"
+    docs: DataFrame, forest: Forest, path: str | None = None, min_votes: float = 0.5, mask: str = MASK
 ) -> DataFrame:
     """Report the candidates in each whole text. ``path`` names the column that says where a text came from.
 
@@ -147,7 +148,7 @@ def scan(
 
 
 def redact(
-    docs: DataFrame, forest: Forest, path: str | None = None, min_votes: float = 0.5, mask: str = "[SECRET]"
+    docs: DataFrame, forest: Forest, path: str | None = None, min_votes: float = 0.5, mask: str = MASK
 ) -> DataFrame:
     """The documents with all their columns, and with ``text`` redacted as by ``scan``."""
     scanned = _scan(docs, F.struct("*").alias("doc"), forest, path, min_votes, mask)

@@ -51,4 +51,5 @@ def documents(spark, rows, extra=""):
 
 def sample_rows(data_root, table="documents", columns=("doc_id", "text")):
     """The smallest sample table as tuples."""
-    return list(zip(*pq.read_table(data_root / "sf0.001" / f"{table}.parquet", columns=[*columns]).to_pydict().values()))
+    stored = pq.read_table(data_root / "sf0.001" / f"{table}.parquet", columns=[*columns])
+    return list(zip(*stored.to_pydict().values()))

@@ -74,9 +74,10 @@ def test_the_baseline_counts_every_token(spark, broadcast_keys):
     tokens = [[*(text or "").encode().lower().split(), None] for _, text in rows]
     counts = Counter(token for (n, _), own in zip(rows, tokens) if n is not None and n % 2 == 0 for token in own)
     total, share = counts.total(), counts.total() + 0.5 * (len(counts) + 1)
+    scores = [math.fsum(math.log10((counts[token] + 0.5) / share) for token in own) for own in tokens]
     expected = [
-        (n, len(own), sum(t in counts for t in own), total, math.fsum(math.log10((counts[t] + 0.5) / share) for t in own))
-        for (n, _), own in zip(rows, tokens)
+        (n, len(own), sum(token in counts for token in own), total, score)
+        for (n, _), own, score in zip(rows, tokens, scores)
     ]
     found = unigram.score(documents(spark, rows), F.col("doc_id") % 2 == 0, broadcast_keys)
     assert_rows(found, expected, "doc_id", "n_tokens", "n_known", "train_tokens", "log10_probability")

@@ -53,7 +53,8 @@ def test_small_edits_move_few_bits(spark):
 def test_the_tables_find_all_within_the_radius(spark, radius, blocks):
     draw = random.Random(radius)
     centres = [draw.getrandbits(64) for _ in range(3)]
-    values = [draw.choice(centres) ^ sum(1 << b for b in draw.sample(range(64), draw.randint(0, 4))) for _ in range(200)]
+    flips = [sum(1 << bit for bit in draw.sample(range(64), draw.randint(0, 4))) for _ in range(200)]
+    values = [draw.choice(centres) ^ flipped for flipped in flips]
     rows = [(n, signed(value), 1) for n, value in enumerate(values)] + [(200, 0, 0), (201, 0, 0), (202, 0, 1)]
     prints = frame(spark, "doc_id BIGINT, fingerprint BIGINT, weight BIGINT", rows)
     prints = prints.withColumn("row_key", F.struct("doc_id"))
