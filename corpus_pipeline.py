@@ -38,10 +38,11 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask credentials, with ``source`` as the path, and count ``n_chars`` anew. No document is dropped."""
+    """Mask credentials, with ``source`` as the path, and correct those texts' ``n_chars``. No document is dropped."""
     forest = secret_scan.train_forest(starter_findings(spark))
     redacted = secret_scan.redact(docs, forest, "source")
-    return redacted.withColumn("n_chars", F.coalesce(F.length("text").cast("long"), "n_chars"))
+    is_masked = F.col("text").contains(secret_scan.MASK)
+    return redacted.withColumn("n_chars", F.when(is_masked, F.length("text")).otherwise(F.col("n_chars")))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
