@@ -154,7 +154,8 @@ def _search_tiers(terms: DataFrame, postings: DataFrame, documents: DataFrame, k
     depth = F.sum("documents").over(Window.partitionBy("word").orderBy(F.desc("band")))
     bands = materialize(bands.withColumn("tier", F.ceil(F.log2(F.ceil(depth / FIRST_TIER_DOCUMENTS)))), "bands")
     tier = ["word", "tier"]
-    tiers = bands.groupBy(*tier).agg(F.ceil(F.sum("documents") / block_rows).alias("columns"), F.max("best").alias("best"))
+    blocks = F.ceil(F.sum("documents") / block_rows)
+    tiers = bands.groupBy(*tier).agg(blocks.alias("columns"), F.max("best").alias("best"))
     next_best = F.lead("best", default=0.0).over(Window.partitionBy("word").orderBy("tier"))
 
     # Reading a tier lowers what an unread document can get from the word by its drop. So the drops of this

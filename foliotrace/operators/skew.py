@@ -66,7 +66,7 @@ def keep_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
 def fetch_if_small(rows: DataFrame, max_rows: int) -> pa.Table | None:
     """All the rows, for broadcasting, if they are few and small enough. Otherwise None: take another way.
 
-    Spark measures them, so rows that turn out too many or too large never reach the driver.
+    Spark measures them, so rows that turn out too many or too large are never collected.
     """
     candidates = rows.limit(max_rows + 1).select(F.struct("*").alias("row"))
     together = Window.partitionBy(F.col("row").isNull())

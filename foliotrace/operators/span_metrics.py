@@ -24,6 +24,7 @@ from foliotrace.operators.spans import (
     latency,
     total_tokens,
 )
+from foliotrace.sources.workspace import materialize
 
 PERCENTILES = {"p50_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99}
 
@@ -138,7 +139,7 @@ def run_usage(runs: DataFrame, spans: DataFrame) -> DataFrame:
         F.percentile("llm_ms", 0.5, F.col("llm_calls")).alias("median_llm_ms"),
     )
     traces = in_runs.groupBy("run_id").agg(F.count_distinct("trace_id").alias("traces"))
-    known = runs.select("run_id", "experiment").join(usage, "run_id", "left")
+    known = materialize(runs.select("run_id", "experiment").join(usage, "run_id", "left"), "usage")
     totals = known.groupBy("experiment").agg(F.sum("tokens").alias("experiment_tokens"))
     return lookup_join(known.join(traces, "run_id", "left"), totals, ["experiment"], "left").select(
         "run_id",

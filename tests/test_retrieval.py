@@ -251,7 +251,8 @@ def test_a_query_gets_the_same_hits_alone_and_among_thousands(spark, tmp_path):
 
 
 def test_answers_follow_the_change_feed(spark, tmp_path):
-    stored = frame(spark, "earnings_reports", [("D1", "A", None, None, "Acme revenue"), ("D2", "B", None, None, "Bolt")])
+    rows = [("D1", "A", None, None, "Acme revenue"), ("D2", "B", None, None, "Bolt")]
+    stored = frame(spark, "earnings_reports", rows)
     changes = [(1, 1, START, "delete", "D1"), (2, 1, START, "insert", "D3", "A", None, None, "Acme revenue restated")]
     cases = frame(spark, "eval_cases", [case(1, "Acme revenue?", None), case(2, "Acme price?", None)])
 
@@ -266,7 +267,7 @@ def test_answers_follow_the_change_feed(spark, tmp_path):
 
 def test_answers_from_the_sample_index_equal_a_search_of_all_entries(spark, sample_dir):
     model = tuples(read_table(spark, sample_dir, "word_vectors"))
-    model = {word: vector for word, vector in model if vector and len(vector) == 64 and None not in vector and any(vector)}
+    model = {word: own for word, own in model if own and len(own) == 64 and None not in own and any(own)}
 
     def words(text):
         return [word.lower() for word in regex.findall(r"[\p{L}\p{N}]+", text or "")]
