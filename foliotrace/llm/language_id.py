@@ -2,7 +2,8 @@
 
 Subwords are byte n-grams, hashed into a table of fixed size. The model is fitted by stochastic gradient
 descent on a bounded sample, and then applied to every whole text in a map without a shuffle. Part of the
-sample is held back to calibrate the probabilities, and to set the confidence below which a text is rejected.
+sample is held back to calibrate the probabilities by a temperature that depends on the text's length. A score
+is then the chance of being right, and a text is rejected where that is too low (Chow, 1970).
 """
 
 from __future__ import annotations
@@ -30,7 +31,6 @@ MIN_SNIPPET_BYTES = 4
 CALIBRATION_SNIPPETS = 4
 CALIBRATION_EVERY = 5
 MIN_CALIBRATION_ERRORS = 10
-MIN_THRESHOLD = 0.5
 DRAWS = 1 << 30
 
 
@@ -44,7 +44,6 @@ class Training:
     dimensions: int = 16
     steps: int = 30_000
     learning_rate: float = 0.2
-    target_precision: float = 0.98
     seed: int = 0
 
 
@@ -56,7 +55,7 @@ class LanguageModel(NamedTuple):
     weights: np.ndarray
     temperature: float = 1.0
     doubt: float = 0.0
-    threshold: float = MIN_THRESHOLD
+    threshold: float = 0.7
 
 
 def fit(docs: DataFrame, training: Training = Training()) -> LanguageModel:
@@ -72,7 +71,7 @@ def fit(docs: DataFrame, training: Training = Training()) -> LanguageModel:
     learning = [example for example, place in zip(examples, places) if place % CALIBRATION_EVERY]
     held_back = [example for example, place in zip(examples, places) if not place % CALIBRATION_EVERY]
     model = _descend(learning, languages, training, random)
-    return _calibrate(model, held_back, training.target_precision, random) if held_back else model
+    return _calibrate(model, held_back, random) if held_back else model
 
 
 def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -199,28 +198,20 @@ def _descend(
     return LanguageModel(languages, embeddings, weights)
 
 
-def _calibrate(
-    model: LanguageModel, examples: list[tuple[bytes, int]], target_precision: float, random: np.random.Generator
-) -> LanguageModel:
-    """Choose the temperature of least log loss, then the lowest threshold that reaches the target precision.
+def _calibrate(model: LanguageModel, examples: list[tuple[bytes, int]], random: np.random.Generator) -> LanguageModel:
+    """Choose the temperature of least log loss on snippets of the held-back examples.
 
     With hardly any mistakes to learn from, the least loss would lie at blind certainty; the temperature then stays 1.
     """
     snippets = [_snippet(text, random) for text, _ in examples * CALIBRATION_SNIPPETS]
     labels = np.array([label for _, label in examples * CALIBRATION_SNIPPETS])
     logits, sizes = _mean_logits(snippets, model.weights.T @ model.embeddings.T), _sizes(snippets)
-    right = logits.argmax(axis=1) == labels
+    if np.count_nonzero(logits.argmax(axis=1) != labels) < MIN_CALIBRATION_ERRORS:
+        return model
 
     def log_loss(setting: tuple[float, float]) -> float:
         return -np.log(_probabilities(logits, sizes, *setting)[np.arange(len(labels)), labels] + 1e-12).mean()
 
-    if np.count_nonzero(~right) >= MIN_CALIBRATION_ERRORS:
-        settings = itertools.product(np.geomspace(0.25, 4, 17).tolist(), [0.0, *np.geomspace(4, 256, 7).tolist()])
-        temperature, doubt = min(settings, key=log_loss)
-        model = model._replace(temperature=temperature, doubt=doubt)
-    confidence = _probabilities(logits, sizes, model.temperature, model.doubt).max(axis=1)
-    order = np.argsort(-confidence, kind="stable")
-    precise = np.cumsum(right[order]) >= target_precision * np.arange(1, len(order) + 1)
-    if precise[-1] or not precise.any():
-        return model
-    return model._replace(threshold=max(MIN_THRESHOLD, float(confidence[order][precise][-1])))
+    settings = itertools.product(np.geomspace(0.25, 4, 17).tolist(), [0.0, *np.geomspace(4, 256, 7).tolist()])
+    temperature, doubt = min(settings, key=log_loss)
+    return model._replace(temperature=temperature, doubt=doubt)
