@@ -6,17 +6,17 @@ that equal windows always meet, and each merge (see ``bwt_merge``) stays within
 1. Every window is anchored at its substring of least hash. Equal windows have equal anchors, so a window whose
    anchor occurs once is not repeated.
 2. A rare anchor joins the group of the first place where it occurs, which keeps a copied passage in one piece.
-   A common anchor is a group of its own. If that is still crowded, it is split by ever longer anchors.
-3. Equal pieces are counted instead of repeated. A task deals its groups' pieces into shards, transforms each,
-   merges the transforms, and reads the repeated windows off the intervals of long common prefixes.
+   A common anchor is a group of its own. Equal pieces are counted instead of repeated, and a group that is
+   still crowded with different ones is split by ever longer anchors.
+3. A task deals its groups' pieces into shards, transforms each, merges the transforms, and reads the repeated
+   windows off the intervals of long common prefixes.
 
 Hashes only route text. Whether a window repeats is decided on its bytes.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from functools import reduce
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -55,11 +55,9 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 200, max_group_pieces: int
         raise ValueError("min_bytes must be positive.")
     texts = keyed_texts(docs)
     with scratch_tables(docs.sparkSession, "repeats") as store:
-        pieces = _split_crowds(_pieces(texts, min_bytes, store), min_bytes, max_group_pieces, store)
-        distinct = pieces.groupBy("group", "digest", "piece").agg(F.count("*").alias("copies"))
-        found = lookup_join(pieces.select("row_key", "offset", "digest"), _merge_groups(distinct, min_bytes), ["digest"])
-        placed = span(F.col("offset") + F.col("start"), F.col("offset") + F.col("end"))
-        per_document = found.groupBy("row_key").agg(F.collect_set(placed).alias("spans"))
+        pieces = _pieces(texts, min_bytes, store).withColumn("copies", F.lit(1))
+        found = _repeated_in(pieces, min_bytes, max_group_pieces, SLACKS, store).groupBy("row_key")
+        per_document = found.agg(F.collect_set(span(F.col("start"), F.col("end"))).alias("spans"))
         spans = materialize(per_document.withColumn("spans", merge_spans(F.col("spans"))), "repeats")
 
     marked = texts.join(spans, "row_key", "left").withColumn("spans", or_empty("spans"))
@@ -116,18 +114,23 @@ def _cut_pieces(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[Colu
             yield [batch["row_key"].take(row[a:b]), start[a:b], group[a:b], leads, pieces]
 
 
-def _split_crowds(pieces: DataFrame, window: int, limit: int, store: Store) -> DataFrame:
-    """Split common anchors' groups until none has more than ``limit`` different pieces."""
-    settled = []
-    for slack in SLACKS:
-        sizes = pieces.where(F.col("lead").isNotNull()).groupBy("group").agg(F.count_distinct("digest").alias("n"))
-        crowded = store(sizes.where(F.col("n") > limit).select("group"))
-        if crowded.isEmpty():
-            break
+def _repeated_in(pieces: DataFrame, window: int, limit: int, slacks: Sequence[int], store: Store) -> DataFrame:
+    """A row for each piece and repeated span, whose ``start`` and ``end`` count from where the piece's ``offset`` does.
+
+    A common anchor's group of more than ``limit`` different pieces is cut into parts, which are pieces in turn.
+    """
+    distinct = store(pieces.groupBy("group", "lead", "digest", "piece").agg(F.sum("copies").alias("copies")))
+    sizes = distinct.where(F.col("lead").isNotNull()).groupBy("group").count()
+    crowded = store(sizes.where(F.col("count") > limit).select("group")) if slacks else None
+    if crowded is None or crowded.isEmpty():
+        found = _merge_groups(distinct, window)
+    else:
         crowded = broadcast_if_few(crowded)
-        settled.append(pieces.join(crowded, "group", "left_anti"))
-        pieces = store(_widen_anchors(pieces.join(crowded, "group", "left_semi"), window, min(slack, window)))
-    return reduce(DataFrame.unionByName, settled, pieces)
+        parts = store(_widen_anchors(distinct.join(crowded, "group", "left_semi"), window, min(slacks[0], window)))
+        in_parts = _repeated_in(parts, window, limit, slacks[1:], store).select("whole", "start", "end")
+        found = _merge_groups(distinct.join(crowded, "group", "left_anti"), window).union(in_parts)
+    moved = {side: F.col("offset") + F.col(side) for side in ("start", "end")}
+    return lookup_join(pieces, found, ["digest"]).withColumns(moved)
 
 
 def _widen_anchors(pieces: DataFrame, window: int, slack: int) -> DataFrame:
@@ -145,8 +148,9 @@ def _widen_anchors(pieces: DataFrame, window: int, slack: int) -> DataFrame:
     banded = pieces.withColumn("band", F.explode(F.sequence(least_lead - least_lead % slack, lead, F.lit(slack))))
     return _with_digest(
         banded.select(
-            "row_key",
-            (F.col("offset") + lead - high).alias("offset"),
+            F.col("digest").alias("whole"),
+            "copies",
+            (lead - high).alias("offset"),
             F.xxhash64(part(lead - band, F.lit(window - slack + 1))).alias("group"),
             high.alias("lead"),
             part(lead - high, high - low + window).alias("piece"),
@@ -166,7 +170,8 @@ def _merge_groups(distinct: DataFrame, window: int) -> DataFrame:
         edges = np.flatnonzero(np.diff(repeated, prepend=False))
         bounds = bounds_of([len(string) + 1 for shard in strings for string in shard])
         piece = np.searchsorted(bounds, edges[::2], side="right") - 1
-        return [bundle["digest"].take(rows[piece]), edges[::2] - bounds[piece], edges[1::2] - bounds[piece] + window - 1]
+        first, last = edges[::2] - bounds[piece], edges[1::2] - bounds[piece]
+        return [bundle["digest"].take(rows[piece]), first, last + window - 1]
 
     return map_groups(distinct, "group", compute, "digest BINARY, start INT, end INT", MERGE_BYTES)
 
