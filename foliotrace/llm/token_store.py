@@ -19,7 +19,6 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -28,8 +27,9 @@ from tokenizers import Tokenizer
 
 from foliotrace.functions.columns import or_zero
 from foliotrace.llm import files
-from foliotrace.llm.batches import Columns, forget_newest, lists, map_batches, map_texts, pack, per_worker, text_slices
-from foliotrace.llm.hashing import bounds_of
+from foliotrace.llm.batches import Columns, lists, map_batches, map_texts, pack, per_worker, text_slices
+from foliotrace.llm.hashing import BETWEEN_SPACES, SPACE, bounds_of
+from foliotrace.llm.piece_cache import PieceCache
 from foliotrace.llm.vocabularies import read_vocabulary
 
 MAGIC = b"TOKZSTD1"
@@ -38,13 +38,14 @@ FOOTER = "<QQB32s8s"
 INDEX_ENTRY = np.dtype([("doc_id", "<i8"), ("has_id", "?"), ("offset", "<u8"), ("length", "<u4"), ("n_tokens", "<u4")])
 MANIFEST = "part INT, piece INT, file STRING, first_id BIGINT, last_id BIGINT, n_docs BIGINT, n_tokens BIGINT"
 
-ENCODE_BYTES = 1 << 20
 READ_BYTES = 1 << 20
 MAX_DOCS_PER_SHARD = 250_000
-MAX_REMEMBERED_WORDS = 900_000
 SAMPLE_CHARACTERS = 2_000
-WORDS_PER_CALL = 200
-WORD_DIVIDER = "~"
+WORDS_PER_CALL = 500
+WORD_DIVIDER = b"~"
+# The first UTF-8 byte of U+0300 to U+033F.
+COMBINING_ACCENT = b"\xcc"
+PROBE = "Tokenizers differ,\tas  ONE\nsentence shows. It's 12,5% café...".encode()
 
 
 class Document(NamedTuple):
@@ -64,43 +65,52 @@ class IdSerializer:
         self.tokenizer.no_padding()
         self.dtype = np.dtype("<u2" if max(end_id, *self.tokenizer.get_vocab().values()) < 1 << 16 else "<u4")
         self.end = np.array([end_id], self.dtype).tobytes()
-        self.by_word = by_word
-        self.divider = self._ids([WORD_DIVIDER])[0]
-        self.words: dict[bytes, bytes] = {}
+        self.divider = self._whole(WORD_DIVIDER)
+        added = [token.content.encode().lower() for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.case_matters_near = [COMBINING_ACCENT, *added]
+        self.words = PieceCache(self._each_word, self.dtype) if by_word else None
+        if by_word and not np.array_equal(self._by_word([PROBE])[0], self._whole(PROBE)):
+            raise ValueError("This tokenizer cannot be applied word by word.")
 
     def serialize(self, texts: list[bytes]) -> list[bytes]:
         """The ids of each text, followed by the end id."""
-        bodies = self._by_word(texts) if self.by_word else self._whole([t.decode(errors="replace") for t in texts])
-        return [body + self.end for body in bodies]
-
-    def _ids(self, texts: list[str]) -> list[np.ndarray]:
-        encodings = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(encoding.ids, self.dtype) for encoding in encodings]
-
-    def _whole(self, texts: list[str]) -> list[bytes]:
-        return [ids.tobytes() for text in texts for ids in self._ids([text])]
-
-    def _by_word(self, texts: list[bytes]) -> list[bytes]:
-        split = pc.ascii_split_whitespace(pa.array(texts, pa.binary()).view(pa.string()))
-        occurrences = split.values.view(pa.binary()).dictionary_encode()
-        distinct = occurrences.dictionary.to_numpy(zero_copy_only=False).tolist()
-        forget_newest(self.words, MAX_REMEMBERED_WORDS)
-        new = list(itertools.filterfalse(self.words.__contains__, distinct))
-        for first in range(0, len(new), WORDS_PER_CALL):
-            some = new[first : first + WORDS_PER_CALL]
-            self.words.update(zip(some, self._each_word(some)))
-        ids = pa.array(list(map(self.words.__getitem__, distinct)), pa.binary()).take(occurrences.indices)
-        return pc.binary_join(pa.ListArray.from_arrays(split.offsets, ids), b"").to_pylist()
-
-    def _each_word(self, words: list[bytes]) -> list[bytes]:
+        arrays = self._by_word(texts) if self.words else map(self._whole, texts)
+        return [ids.tobytes() + self.end for ids in arrays]
+
+    def _whole(self, text: bytes) -> np.ndarray:
+        [encoding] = self.tokenizer.encode_batch_fast([text.decode(errors="replace")], add_special_tokens=False)
+        return np.array(encoding.ids, self.dtype)
+
+    def _by_word(self, texts: list[bytes]) -> list[np.ndarray]:
+        """Words are lower-cased, and end at white space or where a full stop or comma follows an ASCII letter."""
+        texts = [text.replace(b"\xff", "\ufffd".encode()) for text in texts]
+        data = b" ".join([b"", *texts, b""]).translate(BETWEEN_SPACES)
+        before, after = np.frombuffer(data, np.uint8)[:-1], np.frombuffer(data, np.uint8)[1:]
+        stops = (before - ord("a") < 26) & ((after == ord(".")) | (after == ord(",")))
+        starts = np.flatnonzero(stops | (before == SPACE) & (after != SPACE)) + 1
+        ends = np.flatnonzero(stops | (before != SPACE) & (after == SPACE)) + 1
+        ids, bounds = self.words.ids(data, starts, ends)
+        arrays = np.split(ids, bounds[np.searchsorted(starts, bounds_of([len(text) + 1 for text in texts[:-1]])[1:])])
+        # The tokenizer matches added tokens and composes accents before it lower-cases, so such texts go whole.
+        delicate = (any(mark in text for mark in self.case_matters_near) for text in map(bytes.lower, texts))
+        return [self._whole(text) if whole else own for text, whole, own in zip(texts, delicate, arrays)]
+
+    def _each_word(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Lower-case ASCII letters need no normalising or splitting, so they go straight to the tokenizer's model."""
+        tokenize, others = self.tokenizer.model.tokenize, [word for word in words if not word.isalpha()]
+        calls = (self._together(others[at : at + WORDS_PER_CALL]) for at in range(0, len(others), WORDS_PER_CALL))
+        prepared = itertools.chain.from_iterable(calls)
+        encoded = [[one.id for one in tokenize(word.decode())] if word.isalpha() else next(prepared) for word in words]
+        return np.fromiter(itertools.chain.from_iterable(encoded), self.dtype), np.fromiter(map(len, encoded), np.int64)
+
+    def _together(self, words: list[bytes]) -> list[list[int]]:
         """One call serves many words, if the divider's id turns up between them and nowhere else."""
-        [ids] = self._ids([f" {WORD_DIVIDER} ".encode().join(words).decode(errors="replace")])
-        dividers = np.flatnonzero(np.isin(ids, self.divider))
-        if len(self.divider) != 1 or len(dividers) != len(words) - 1:
-            return self._whole([word.decode(errors="replace") for word in words])
-        data, width = ids.tobytes(), self.dtype.itemsize
-        ends = (dividers * width).tolist()
-        return [data[start + width : end] for start, end in zip([-width, *ends], [*ends, len(data)])]
+        ids = self._whole((b" %b " % WORD_DIVIDER).join(words))
+        dividers = np.flatnonzero(ids == self.divider).tolist() if len(self.divider) == 1 else []
+        if len(dividers) != len(words) - 1:
+            return [self._whole(word).tolist() for word in words]
+        ids = ids.tolist()
+        return [ids[start + 1 : end] for start, end in zip([-1, *dividers], [*dividers, len(ids)])]
 
 
 def write_tokens(
@@ -118,7 +128,8 @@ def write_tokens(
     """Tokenise the documents, end each with ``end_id``, and store them in ``doc_id`` order. Returns the manifest.
 
     ``tokenizer_path`` is a JSON file of the tokenizers library; no special tokens are added. If the tokenizer
-    splits at white space and drops it, ``by_word`` gives the same ids faster, by encoding a word only once.
+    lower-cases, drops white space and parts letters from punctuation, ``by_word`` gives the same ids several times
+    faster, by encoding a word only once; a tokenizer that evidently does not is refused.
     The dictionary is trained on ``SAMPLE_CHARACTERS`` of at most ``sample_docs`` documents, and affects only
     the size of the files. A sample too small to train on gives an empty dictionary.
 
@@ -138,7 +149,7 @@ def write_tokens(
         compressor = zstandard.ZstdCompressor(level, _loaded(dictionary), write_checksum=True, write_dict_id=False)
         documents = (
             Document(doc_id, len(ids) // width, compressor.compress(ids))
-            for part, some in text_slices(batches, ENCODE_BYTES)
+            for part, some in text_slices(batches)
             for doc_id, ids in zip(part["doc_id"].to_pylist(), serializer().serialize(some))
         )
         for piece, first in enumerate(documents):
@@ -189,7 +200,9 @@ def _loaded(dictionary: bytes) -> zstandard.ZstdCompressionDict | None:
 
 def _train_dictionary(texts: DataFrame, serializer: Callable[[], IdSerializer], sample_docs: int, size: int) -> bytes:
     excerpts = texts.select(F.xxhash64("doc_id").alias("draw"), F.left("text", F.lit(SAMPLE_CHARACTERS)).alias("text"))
-    sample = excerpts.orderBy("draw", "text").limit(sample_docs).select("text")
+    # Only about twice the wanted number are ranked, however many tasks read the table.
+    likely = excerpts.where(F.pmod("draw", F.lit(max(1, texts.count()))) < 2 * sample_docs)
+    sample = likely.orderBy("draw", "text").limit(sample_docs).select("text")
     arrays = map_texts(sample, lambda some: [serializer().serialize(some)], "ids BINARY").toArrow()["ids"].to_pylist()
     try:
         return zstandard.train_dictionary(size, arrays, k=256, d=8).as_bytes()

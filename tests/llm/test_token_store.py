@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from foliotrace.llm import queries, token_store
+from foliotrace.llm import piece_cache, queries, token_store
 from foliotrace.llm.vocabularies import read_vocabulary, vocabulary_path
 from tests.llm.support import ODD_ROWS, documents, prose, sample_rows
 from tests.support import assert_rows, tuples
@@ -31,12 +31,26 @@ def library_ids(path, rows, end_id):
 
 
 @settings(deadline=None, database=None, derandomize=True, max_examples=300)
-@given(texts=st.lists(st.text() | st.text("aΣ's ~\t\n\x0b\x1c\x85́ <|>1."), min_size=1, max_size=4))
+@given(texts=st.lists(st.text() | st.text("aAΣ's,\x00 ~\t\n\x0b\x1c\x85́ <|>1."), min_size=1, max_size=4))
 def test_word_by_word_gives_the_ids_of_the_whole_text(serializers, texts):
     by_word, whole = (serializer.serialize([text.encode() for text in texts]) for serializer in serializers)
     assert by_word == whole
 
 
+def test_added_tokens_long_words_and_a_full_cache(serializers, monkeypatch):
+    monkeypatch.setattr(piece_cache, "MAX_REMEMBERED_IDS", 20)
+    # The last text is broken UTF-8, made up for the test.
+    texts = [b"a<|endoftext|>b", b"<|ENDOFTEXT|>", *(b"ab" * 11 + b"c" * n for n in range(6)), b"a\xff a \xc3 \xa9."]
+    texts.insert(0, "J\u030c".encode())
+    for _ in range(3):
+        assert serializers[0].serialize(texts) == serializers[1].serialize(texts)
+
+
+def test_a_tokenizer_that_keeps_spaces_is_not_applied_word_by_word():
+    with pytest.raises(ValueError, match="word by word"):
+        token_store.IdSerializer(read_vocabulary(vocabulary_path("byte_bpe_50k.json")).decode(), 2, by_word=True)
+
+
 def test_the_query_reports_positions_and_checksums(spark, data_root, path):
     rows = sorted(sample_rows(data_root))
     ids = library_ids(path, rows, queries.END_ID)
@@ -50,7 +64,7 @@ def test_the_query_reports_positions_and_checksums(spark, data_root, path):
 @pytest.mark.parametrize(("name", "end_id"), [(queries.WORD_VOCABULARY, 2), ("byte_bpe_50k.json", 70_000)])
 def test_odd_rows_in_many_shards(spark, tmp_path, name, end_id):
     rows, path = ODD_ROWS + [(n, prose(n, 20)) for n in range(40)], vocabulary_path(name)
-    options = {"by_word": name == queries.WORD_VOCABULARY, "shard_bytes": 1_000}
+    options = {"by_word": name == queries.WORD_VOCABULARY, "shard_bytes": 200}
     assert token_store.write_tokens(documents(spark, rows), str(tmp_path), path, end_id, **options).count() > 3
     found = tuples(token_store.read_tokens(spark, str(tmp_path)), "start", "doc_id", "token_ids")
     expected = [(doc_id, ids) for (doc_id, _), ids in zip(rows, library_ids(path, rows, end_id))]
