@@ -38,6 +38,12 @@ def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with the scheme under which Spark finds it, so that other libraries mean the same place."""
+    file_system, located = _locate(spark, path)
+    return file_system.makeQualified(located).toString()
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Make a new, empty folder inside the shared one. It lasts until the application ends."""
     path = f"{shared_folder(spark).rstrip('/')}/foliotrace-{purpose}-{uuid.uuid4().hex}"
