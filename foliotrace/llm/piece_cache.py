@@ -25,13 +25,12 @@ class PieceCache:
     A slot holds a piece's bytes and the place of its ids in a pool. A newcomer takes over its slot.
     """
 
-    def __init__(self, encode: Encode, dtype: np.dtype) -> None:
-        self.encode = encode
+    def __init__(self, dtype: np.dtype) -> None:
         self.slots = np.zeros((1 << SLOT_BITS, KEY_BYTES // 8 + 1), np.uint64)
         # Place 0 stays unused, so that an empty slot is told by its zero.
         self.pool, self.used = np.zeros(1, dtype), 1
 
-    def ids(self, data: bytes, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def ids(self, data: bytes, starts: np.ndarray, ends: np.ndarray, encode: Encode) -> tuple[np.ndarray, np.ndarray]:
         """The ids of the pieces ``data[start:end]`` of valid UTF-8, end to end, and their bounds."""
         if self.used > MAX_REMEMBERED_IDS:
             self.slots[:], self.used = 0, 1
@@ -50,7 +49,8 @@ class PieceCache:
             unknown |= part != stored_part
         missed = np.flatnonzero(unknown)
         if len(missed):
-            entries[missed] = self._add([data[a:b] for a, b in zip(starts[missed].tolist(), ends[missed].tolist())])
+            pieces = [data[start:end] for start, end in zip(starts[missed].tolist(), ends[missed].tolist())]
+            entries[missed] = self._add(pieces, encode)
             short = missed[lengths[missed] <= KEY_BYTES]
             winners = short[np.unique(slot[short], return_index=True)[1]]
             self.slots[slot[winners]] = np.column_stack((keys[winners], entries[winners]))
@@ -59,10 +59,10 @@ class PieceCache:
         bounds = bounds_of(counts)
         return self.pool.take(np.repeat(places - bounds[:-1], counts) + np.arange(bounds[-1])), bounds
 
-    def _add(self, pieces: list[bytes]) -> np.ndarray:
+    def _add(self, pieces: list[bytes], encode: Encode) -> np.ndarray:
         """Encode the pieces into the pool. Each gets an entry with its place above and its count below."""
         distinct = pa.array(pieces, pa.large_binary()).dictionary_encode()
-        ids, counts = self.encode(distinct.dictionary.to_numpy(zero_copy_only=False).tolist())
+        ids, counts = encode(distinct.dictionary.to_numpy(zero_copy_only=False).tolist())
         places = self.used + bounds_of(counts)
         self.used = places[-1]
         if self.used > len(self.pool):

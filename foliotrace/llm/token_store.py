@@ -31,6 +31,7 @@ from foliotrace.llm.batches import Columns, lists, map_batches, map_texts, pack,
 from foliotrace.llm.hashing import BETWEEN_SPACES, SPACE, bounds_of
 from foliotrace.llm.piece_cache import PieceCache
 from foliotrace.llm.vocabularies import read_vocabulary
+from foliotrace.sources.workspace import qualified
 
 MAGIC = b"TOKZSTD1"
 # Offset of the index, number of documents, bytes per id, SHA-256 of the dictionary, MAGIC.
@@ -68,7 +69,7 @@ class IdSerializer:
         self.divider = self._whole(WORD_DIVIDER)
         added = [token.content.encode().lower() for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.case_matters_near = [COMBINING_ACCENT, *added]
-        self.words = PieceCache(self._each_word, self.dtype) if by_word else None
+        self.words = PieceCache(self.dtype) if by_word else None
         if by_word and not np.array_equal(self._by_word([PROBE])[0], self._whole(PROBE)):
             raise ValueError("This tokenizer cannot be applied word by word.")
 
@@ -89,7 +90,7 @@ class IdSerializer:
         stops = (before - ord("a") < 26) & ((after == ord(".")) | (after == ord(",")))
         starts = np.flatnonzero(stops | (before == SPACE) & (after != SPACE)) + 1
         ends = np.flatnonzero(stops | (before != SPACE) & (after == SPACE)) + 1
-        ids, bounds = self.words.ids(data, starts, ends)
+        ids, bounds = self.words.ids(data, starts, ends, self._each_word)
         arrays = np.split(ids, bounds[np.searchsorted(starts, bounds_of([len(text) + 1 for text in texts[:-1]])[1:])])
         # The tokenizer matches added tokens and composes accents before it lower-cases, so such texts go whole.
         delicate = (any(mark in text for mark in self.case_matters_near) for text in map(bytes.lower, texts))
@@ -136,7 +137,7 @@ def write_tokens(
     A null or empty text is stored as the end id alone. Null ids come first, and rows with one id are all stored,
     in the order of their texts' hashes. An empty table gives a store without shards.
     """
-    definition = read_vocabulary(tokenizer_path).decode()
+    folder, definition = qualified(docs.sparkSession, folder), read_vocabulary(tokenizer_path).decode()
     serializer = per_worker(docs.sparkSession, IdSerializer, definition, end_id, by_word)
     texts = docs.select(docs["doc_id"].cast("long"), F.coalesce(docs["text"], F.lit("")).alias("text"))
     dictionary = _train_dictionary(texts, serializer, sample_docs, dictionary_bytes)
@@ -173,6 +174,7 @@ def read_tokens(
     With ``doc_ids``, only their shards are opened and only their frames are read. The ids are an array, or with
     ``packed`` little-endian unsigned 32-bit integers in one binary value. A damaged file is an error.
     """
+    folder = qualified(spark, folder)
     # This window sees one row per shard.
     earlier = Window.orderBy("part", "piece").rowsBetween(Window.unboundedPreceding, -1)
     shards = files.read_manifest(spark, folder).withColumn("start", or_zero(F.sum("n_tokens").over(earlier)))
