@@ -129,10 +129,3 @@ def per_worker(spark: SparkSession, build: Callable[..., Built], *arguments: Any
         return state["built"]
 
     return get
-
-
-def forget_newest(memo: dict, limit: int) -> None:
-    """Keep a memo within ``limit`` entries. Frequent keys are met early, so it is the newest that go."""
-    if len(memo) > limit:
-        for _ in range(len(memo) - limit * 3 // 4):
-            memo.popitem()

@@ -12,7 +12,9 @@ from __future__ import annotations
 
 import base64
 import math
+from collections import defaultdict
 from collections.abc import Iterator
+from itertools import chain
 
 import ahocorasick
 import numpy as np
@@ -22,16 +24,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
-from foliotrace.llm.batches import Columns, forget_newest, lists, map_batches, map_texts, per_worker, schema_with
+from foliotrace.llm.batches import Columns, lists, map_batches, map_texts, per_worker, schema_with
 from foliotrace.llm.documents import keyed_texts, with_doc_id
-from foliotrace.llm.hashing import bounds_of
+from foliotrace.llm.piece_cache import PieceCache
 from foliotrace.llm.vocabularies import read_vocabulary
 
 # The split pattern that goes with the 50k byte-level vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 PACKED_ID = np.dtype("<u4")
-MAX_REMEMBERED_PIECES = 600_000
-MAX_REMEMBERED_PAIRS = 400_000
+MAX_REMEMBERED_PAIRS = 1_000_000
 
 
 def parse_ranks(content: bytes) -> dict[str, int]:
@@ -49,52 +50,56 @@ class BacktrackingEncoder:
     def __init__(self, ranks: dict[str, int], pattern: str) -> None:
         self.ranks = ranks
         self.splitter = regex.compile(pattern)
-        self.packed = {token: rank.to_bytes(PACKED_ID.itemsize, "little") for token, rank in ranks.items()}
-        self.pieces: dict[str, bytes] = {}
-        self.pairs: dict[tuple[str, str], bool] = {}
+        self.pieces = PieceCache(PACKED_ID)
+        self.may_follow: dict[str, dict[str, bool]] = defaultdict(dict)
+        self.n_pairs = 0
         # The automaton reports matches by their ends, so it holds the tokens reversed to find their starts.
         self.automaton = ahocorasick.Automaton()
+        shared = {token: token for token in ranks}
         for token in ranks:
             prefixes = (token[:length] for length in range(len(token), 0, -1))
-            self.automaton.add_word(token[::-1], tuple(prefix for prefix in prefixes if prefix in ranks))
+            self.automaton.add_word(token[::-1], tuple(shared[prefix] for prefix in prefixes if prefix in shared))
         self.automaton.make_automaton()
 
-    def encode(self, text: str) -> bytes:
-        """The text's ids as little-endian unsigned 32-bit integers."""
-        forget_newest(self.pieces, MAX_REMEMBERED_PIECES)
-        forget_newest(self.pairs, MAX_REMEMBERED_PAIRS)
-        known = self.pieces.get
-        return b"".join([known(piece) or self._encode_piece(piece) for piece in self.splitter.findall(text)])
-
-    def _encode_piece(self, piece: str) -> bytes:
-        raw = piece.encode().decode("latin-1")
-        ids = self.packed.get(raw) or b"".join([self.packed[token] for token in self.tokens(raw)])
-        self.pieces[piece] = ids
-        return ids
+    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the texts, end to end, and their bounds."""
+        split = [self.splitter.findall(text, concurrent=False) for text in texts]
+        pieces = pa.array(split, pa.large_list(pa.large_string()))
+        _, offsets, data = pieces.values.buffers()
+        edges = np.frombuffer(offsets, np.int64, len(pieces.values) + 1)
+        ids, bounds = self.pieces.ids(data.to_pybytes(), edges[:-1], edges[1:], self._encode_pieces)
+        return ids, bounds[pieces.offsets.to_numpy()]
+
+    def _encode_pieces(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        if self.n_pairs > MAX_REMEMBERED_PAIRS:
+            self.may_follow, self.n_pairs = defaultdict(dict), 0
+        as_latin = (piece.decode("latin-1") for piece in pieces)
+        encoded = [[raw] if raw in self.ranks else self.tokens(raw) for raw in as_latin]
+        ids = np.fromiter(map(self.ranks.__getitem__, chain.from_iterable(encoded)), PACKED_ID)
+        return ids, np.fromiter(map(len, encoded), np.int64)
 
     def tokens(self, raw: str) -> list[str]:
         """The tokens that merging would leave of these bytes. Positions count the bytes still to encode."""
         # The longest match at a position is reported first, and brings along all the shorter ones.
         starting = dict(reversed(list(self.automaton.iter(raw[::-1]))))
-        pairs, left = self.pairs, len(raw)
-        chosen, untried, dead_ends = [""], [iter(starting[left - 1])], set()
-        while True:
-            last = chosen[-1]
+        left = len(raw)
+        chosen, untried, dead_ends = [""], [iter(starting.get(left - 1, ()))], set()
+        while left:
+            known = self.may_follow[chosen[-1]]
             for token in untried[-1]:
-                if left - len(token) in dead_ends:
-                    continue
-                fits = pairs.get((last, token))
-                if fits or fits is None and self._compatible(last, token):
+                fits = known.get(token)
+                if fits is None:
+                    fits = known[token] = self._compatible(chosen[-1], token)
+                if fits and left - len(token) not in dead_ends:
                     chosen.append(token)
                     left -= len(token)
-                    if not left:
-                        return chosen[1:]
-                    untried.append(iter(starting[left - 1]))
+                    untried.append(iter(starting.get(left - 1, ())))
                     break
             else:
                 dead_ends.add(left)
                 left += len(chosen.pop())
                 untried.pop()
+        return chosen[1:]
 
     def _compatible(self, first: str, second: str) -> bool:
         """Whether merging the bytes of both tokens ends in just these. An empty ``first`` is a piece's start."""
@@ -106,28 +111,35 @@ class BacktrackingEncoder:
             del ranks[at]
             for pair in range(max(at - 1, 0), min(at + 1, len(ranks))):
                 ranks[pair] = rank_of(parts[pair] + parts[pair + 1], math.inf)
-        fits = self.pairs[first, second] = parts == ([first, second] if first else [second])
-        return fits
+        self.n_pairs += 1
+        return parts == ([first, second] if first else [second])
 
 
-def encode(docs: DataFrame, ranks_path: str, pattern: str = SPLIT_PATTERN, packed: bool = False) -> DataFrame:
+def encode(
+    docs: DataFrame, ranks_path: str, pattern: str = SPLIT_PATTERN, packed: bool = False, round_trip: bool = False
+) -> DataFrame:
     """Give each document its ``n_tokens`` and ``token_ids``, by the merge ranks in a ``.tiktoken`` file.
 
     Every match of ``pattern`` is encoded by itself, and one that is a token as a whole stays one. There are no
     special tokens. A null or empty text has no ids, and bytes that are not UTF-8 are read as U+FFFD.
     The ids are an array, or with ``packed`` little-endian unsigned 32-bit integers in one binary value.
+    ``round_trip`` also adds what ``decode`` makes of them, without a second Python worker for each task.
     """
     if regex.compile(pattern).groups:
         raise ValueError("The split pattern must not have capturing groups.")
-    encoder = per_worker(docs.sparkSession, BacktrackingEncoder, parse_ranks(read_vocabulary(ranks_path)), pattern)
+    ranks = parse_ranks(read_vocabulary(ranks_path))
+    encoder = per_worker(docs.sparkSession, BacktrackingEncoder, ranks, pattern)
+    vocabulary = per_worker(docs.sparkSession, _tokens_by_id, ranks) if round_trip else None
 
     def compute(texts: list[bytes]) -> Columns:
-        encoded = [encoder().encode(text.decode(errors="replace")) for text in texts]
-        counts = [len(ids) // PACKED_ID.itemsize for ids in encoded]
-        return [counts, encoded if packed else lists(np.frombuffer(b"".join(encoded), PACKED_ID), bounds_of(counts))]
+        ids, bounds = encoder().encode([text.decode(errors="replace") for text in texts])
+        arrays = np.split(ids, bounds[1:-1])
+        columns = [np.diff(bounds), [own.tobytes() for own in arrays] if packed else lists(ids, bounds)]
+        return [*columns, [_bytes_of(own, vocabulary()) for own in arrays]] if round_trip else columns
 
-    added = f"n_tokens BIGINT, token_ids {'BINARY' if packed else 'ARRAY<INT>'}"
-    return with_doc_id(map_texts(keyed_texts(docs), compute, added), "n_tokens", "token_ids")
+    added = {"n_tokens": "BIGINT", "token_ids": "BINARY" if packed else "ARRAY<INT>"}
+    added |= {"decoded": "BINARY"} if round_trip else {}
+    return with_doc_id(map_texts(keyed_texts(docs), compute, ", ".join(map(" ".join, added.items()))), *added)
 
 
 def decode(rows: DataFrame, ranks_path: str) -> DataFrame:
@@ -138,9 +150,14 @@ def decode(rows: DataFrame, ranks_path: str) -> DataFrame:
     packed = isinstance(rows.schema["token_ids"].dataType, BinaryType)
     vocabulary = per_worker(rows.sparkSession, _tokens_by_id, parse_ranks(read_vocabulary(ranks_path)))
 
+    def ids_of(cell: pa.Scalar) -> np.ndarray:
+        if not cell.is_valid:
+            return np.empty(0, PACKED_ID)
+        return np.frombuffer(cell.as_buffer(), PACKED_ID) if packed else cell.values.drop_null().to_numpy()
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
-            yield [*batch.columns, [_decode_one(ids, packed, vocabulary()) for ids in batch["token_ids"]]]
+            yield [*batch.columns, [_bytes_of(ids_of(cell), vocabulary()) for cell in batch["token_ids"]]]
 
     rows = rows.drop(F.col("decoded"))
     return map_batches(rows, run, schema_with(rows, rows.columns, "decoded BINARY"))
@@ -151,10 +168,8 @@ def _tokens_by_id(ranks: dict[str, int]) -> pa.Array:
     return pa.array([by_id.get(rank) for rank in range(max(by_id) + 1)], pa.binary())
 
 
-def _decode_one(ids: pa.Scalar, packed: bool, vocabulary: pa.Array) -> bytes:
-    if not ids.is_valid:
-        return b""
-    tokens = vocabulary.take(np.frombuffer(ids.as_buffer(), PACKED_ID) if packed else ids.values.drop_null())
+def _bytes_of(ids: np.ndarray, vocabulary: pa.Array) -> bytes:
+    tokens = vocabulary.take(ids)
     if tokens.null_count:
         raise ValueError("The ids are not all in this vocabulary.")
     # The values of a freshly taken array lie end to end in its data buffer.

@@ -64,7 +64,7 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document with the multilingual byte-level vocabulary, and decode the ids again."""
     ranks = vocabulary_path(BYTE_VOCABULARY)
-    decoded = byte_bpe.decode(byte_bpe.encode(read_corpus_table(spark, data_dir), ranks, packed=True), ranks)
+    decoded = byte_bpe.encode(read_corpus_table(spark, data_dir), ranks, packed=True, round_trip=True)
     return decoded.select(
         "doc_id",
         "n_tokens",

@@ -43,21 +43,21 @@ def packed(ids):
 @settings(deadline=None, database=None, derandomize=True, max_examples=400)
 @given(text=st.text() | st.text("aeth n'sé.-\n0", max_size=60))
 def test_any_text_gets_the_ids_of_the_merges(encoder, expected, text):
-    assert encoder.encode(text) == packed(expected(text))
+    assert encoder.encode([text])[0].tolist() == expected(text)
 
 
 @settings(deadline=None, database=None, derandomize=True)
 @given(st.lists(st.text("ab", min_size=2, max_size=5), unique=True, max_size=14), st.text("ab", max_size=30))
 def test_ranks_in_any_order_with_tokens_that_no_merge_reaches(tokens, text):
     ranks = {token: rank for rank, token in enumerate([*map(chr, range(256)), *tokens])}
-    found = byte_bpe.BacktrackingEncoder(ranks, byte_bpe.SPLIT_PATTERN).encode(text)
-    assert found == packed(library_encoder(ranks)(text))
+    found, _ = byte_bpe.BacktrackingEncoder(ranks, byte_bpe.SPLIT_PATTERN).encode([text])
+    assert found.tolist() == library_encoder(ranks)(text)
 
 
 def test_one_huge_piece_takes_linear_time(encoder):
     def seconds(text):
         started = time.thread_time()
-        encoder.encode(text)
+        encoder.encode([text])
         return time.thread_time() - started
 
     assert seconds("ab" * 200_000) < 40 * seconds("ab" * 20_000) + 1
@@ -66,10 +66,11 @@ def test_one_huge_piece_takes_linear_time(encoder):
 @pytest.mark.parametrize("form", [list, packed])
 def test_round_trip_of_sample_and_odd_rows(spark, data_root, path, expected, form):
     rows = sample_rows(data_root) + ODD_ROWS
-    found = byte_bpe.decode(byte_bpe.encode(documents(spark, rows), path, packed=form is packed), path)
+    found = byte_bpe.encode(documents(spark, rows), path, packed=form is packed, round_trip=True)
     encoded = [(doc_id, expected(text or ""), (text or "").encode()) for doc_id, text in rows]
     wanted = [(doc_id, len(ids), form(ids), text) for doc_id, ids, text in encoded]
-    assert_rows(found, wanted, "doc_id", "n_tokens", "token_ids", "decoded")
+    for decoded in (found, byte_bpe.decode(found.drop("decoded"), path)):
+        assert_rows(decoded, wanted, "doc_id", "n_tokens", "token_ids", "decoded")
 
 
 def test_null_unknown_and_no_ids(spark, path):

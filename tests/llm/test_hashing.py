@@ -6,7 +6,7 @@ import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from foliotrace.llm.batches import forget_newest, pack
+from foliotrace.llm.batches import pack
 from foliotrace.llm.hashing import LETTERS_AND_DIGITS, bounds_of, gram_hashes, split_words, winnow
 
 examples = settings(deadline=None, database=None, derandomize=True)
@@ -39,9 +39,3 @@ def test_every_window_chooses_its_leftmost_least_gram(texts, k, slack):
 def test_runs_cover_all_items_and_stay_near_the_limit():
     assert pack(np.array([3, 3, 3, 50, 1, 1]), 5) == [(0, 2), (2, 4), (4, 5), (5, 6)]
     assert pack(np.array([], int), 5) == []
-
-
-def test_a_full_memo_keeps_its_oldest_entries():
-    memo = dict.fromkeys(range(10))
-    forget_newest(memo, 8)
-    assert list(memo) == list(range(6))
