@@ -47,8 +47,7 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each document its ``token_ids``, none for a null text, and the digest of what they decode to."""
-    ranks = vocabulary_path(BYTE_VOCABULARY)
-    decoded = byte_bpe.decode(byte_bpe.encode(docs, ranks), ranks)
+    decoded = byte_bpe.encode(docs, vocabulary_path(BYTE_VOCABULARY), round_trip=True)
     return decoded.select("doc_id", "n_tokens", "token_ids", F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
