@@ -1,11 +1,12 @@
 """Finding credentials in text: a broad pattern proposes candidates, and a random forest discards the false ones.
 
-The forest is trained with Spark ML on labelled findings, and then written out as one SQL expression. A scan is
-therefore a projection of built-in functions, without Python and without a shuffle, and also works on streams.
+The forest is trained with Spark ML on labelled findings, and its splits then become a constant array that
+an expression walks. A scan is therefore a projection of built-in functions, without Python and without a shuffle.
 """
 
 from __future__ import annotations
 
+import json
 import re
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
@@ -61,12 +62,43 @@ CANDIDATE = f"(?<!{_KEY_CHARACTER})(?:{_PRIVATE_KEY}|{_URL_PASSWORD}|{_ASSIGNED_
 HINT = "[0-9=:]|AKIA|-----"
 
 
+class Split(NamedTuple):
+    """Go on to node ``low`` if the feature is at most the threshold, and otherwise to node ``high``."""
+
+    feature: int
+    threshold: float
+    low: int
+    high: int
+
+
 class Forest(NamedTuple):
-    """Trained trees as SQL over an array ``x`` of features, and the dictionary that those features use."""
+    """The nodes of all trees, and the dictionary that their features use.
+
+    Nodes 0 and 1 lead to themselves and stand for all leaves, so a walk of ``depth`` steps ends at its own vote.
+    """
 
-    trees: tuple[str, ...]
+    nodes: tuple[Split, ...]
+    roots: tuple[int, ...]
+    depth: int
     dictionary: tuple[str, ...]
 
+    def votes(self, described: Column) -> Column:
+        """For each array of features in an array, the share of the trees that take them for a secret's."""
+
+        def share(nodes: Column, measures: Column) -> Column:
+            def descend(at: Column, _step: Column) -> Column:
+                node = nodes[at]
+                return F.when(measures[node["feature"]] <= node["threshold"], node["low"]).otherwise(node["high"])
+
+            def add_vote(total: Column, root: Column) -> Column:
+                return total + F.aggregate(F.sequence(F.lit(1), F.lit(self.depth)), root, descend)
+
+            return F.aggregate(F.lit(list(self.roots)), F.lit(0), add_vote) / len(self.roots)
+
+        as_json = json.dumps([node._asdict() for node in self.nodes])
+        constant = F.from_json(F.lit(as_json), "ARRAY<STRUCT<feature: INT, threshold: DOUBLE, low: INT, high: INT>>")
+        return let(constant, lambda nodes: F.transform(described, lambda measures: share(nodes, measures)))
+
 
 def train_forest(
     findings: DataFrame,
@@ -92,18 +124,22 @@ def train_forest(
         labelCol="is_secret", numTrees=n_trees, maxDepth=max_depth, featureSubsetStrategy="0.5", seed=seed
     )
     model = learner.fit(examples.withColumn("features", array_to_vector("x")).coalesce(1))
-    return Forest(tuple(_as_sql(iter(tree.toDebugString.splitlines()[1:])) for tree in model.trees), tuple(dictionary))
+    nodes = [Split(0, 0.0, vote, vote) for vote in (0, 1)]
+    roots = tuple(_add_subtree(iter(tree.toDebugString.splitlines()[1:]), nodes) for tree in model.trees)
+    return Forest(tuple(nodes), roots, max_depth, tuple(dictionary))
 
 
-def _as_sql(lines: Iterator[str]) -> str:
-    """The subtree that starts at the next line of a tree's description: a leaf, or If, a subtree, Else, a subtree."""
+def _add_subtree(lines: Iterator[str], nodes: list[Split]) -> int:
+    """Read a leaf, or If, a subtree, Else and a subtree, from a tree's description. Returns the number of its node."""
     line = next(lines).strip()
     if line.startswith("Predict: "):
-        return str(round(float(line.removeprefix("Predict: "))))
+        return round(float(line.removeprefix("Predict: ")))
     feature, threshold = re.fullmatch(r"If \(feature (\d+) <= (\S+)\)", line).groups()
-    low = _as_sql(lines)
+    low = _add_subtree(lines, nodes)
     next(lines)
-    return f"IF(x[{feature}] <= {threshold}D, {low}, {_as_sql(lines)})"
+    high = _add_subtree(lines, nodes)
+    nodes.append(Split(int(feature), float(threshold), low, high))
+    return len(nodes) - 1
 
 
 def features(finding: Column, dictionary: Sequence[str]) -> Column:
@@ -184,7 +220,7 @@ def _scan(docs: DataFrame, carried: Column, forest: Forest, path: str | None, mi
         {"parts": F.arrays_zip(values, before.alias("before"), after.alias("after"), ends.alias("end"))},
         {"candidates": F.coalesce(F.transform("parts", candidate), F.array())},
         {"described": F.transform("candidates", lambda finding: features(finding, forest.dictionary))},
-        {"votes": F.expr(f"transform(described, x -> ({' + '.join(forest.trees)}) / {len(forest.trees)})")},
+        {"votes": forest.votes(F.col("described"))},
         {"findings": F.zip_with("candidates", "votes", judged)},
         {"pieces": F.zip_with(gaps, shown, lambda gap, value: F.concat_ws("", gap, value))},
         {"redacted": F.coalesce(F.array_join("pieces", ""), text)},
