@@ -11,6 +11,7 @@ import gzip
 import hashlib
 import itertools
 import json
+import math
 import posixpath
 import re
 import zipfile
@@ -24,11 +25,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from foliotrace.functions.columns import or_zero
 from foliotrace.llm import files
 from foliotrace.llm.batches import Columns, map_batches, pack
 from foliotrace.llm.documents import broadcast_if_few
 from foliotrace.llm.zip_directory import STORED, read_directory, read_lines
-from foliotrace.sources.workspace import scratch_tables
+from foliotrace.operators.skew import tasks_for_calls
+from foliotrace.sources.workspace import materialize, qualified, scratch_tables
 
 ARCHIVE_MEMBER, INDEX_MEMBER = "archive/data.warc.gz", "indexes/index.cdxj"
 INDEX_NAME = r"(?:.*/)?indexes/[^/]*\.cdxj?(?:\.gz)?"
@@ -40,7 +43,8 @@ BLANK_LINE = b"\r\n\r\n"
 
 MAX_RECORDS_PER_PACKAGE = 200_000
 INDEX_ROWS_PER_BATCH = 5_000
-STRETCH_BYTES = 4 << 20
+STRETCH_BYTES = 2 << 20
+TASK_BYTES = 128 << 20
 READ_BYTES = 1 << 20
 
 INDEX = "package STRING, member STRING, offset BIGINT, length BIGINT, url STRING, timestamp STRING, mime STRING"
@@ -62,6 +66,7 @@ def write_packages(
     all responses, and a null id loses to any other. The id is kept in the header ``Page-ID``. A null url is
     written as ``about:blank``. Other columns are ignored, and an empty table gives no package.
     """
+    folder = qualified(pages.sparkSession, folder)
     moment = (captured_at or datetime.now(timezone.utc)).astimezone(timezone.utc)
     payload = F.coalesce(pages["html"], F.lit("")).cast("binary")
     rows = pages.select("page_id", "url", payload.alias("payload"), F.sha2(payload, 256).alias("digest"))
@@ -93,7 +98,8 @@ def write_packages(
 
 def list_packages(spark: SparkSession, folder: str) -> DataFrame:
     """The ``path`` of each package that ``write_packages`` committed to the folder."""
-    return files.read_manifest(spark, folder).select(F.concat(F.lit(f"{folder}/"), "file").alias("path"))
+    path = F.concat(F.lit(f"{qualified(spark, folder)}/"), "file")
+    return files.read_manifest(spark, folder).select(path.alias("path"))
 
 
 def read_index(packages: DataFrame) -> DataFrame:
@@ -129,8 +135,11 @@ def read_records(index: DataFrame) -> DataFrame:
                     for records in _read_ranges(file, ranges):
                         yield list(zip(*((path, offset, *parse_record(data)) for offset, data in records)))
 
-    stretch = F.floor(F.col("offset") / STRETCH_BYTES)
-    ranges = index.select("package", "offset", "length").repartition("package", stretch)
+    ranges = materialize(index.select("package", "offset", "length"), "ranges")
+    # These rows are tiny, so the number of tasks has to come from the bytes that they point to.
+    (n_bytes,) = ranges.agg(or_zero(F.sum("length"))).first()
+    tasks = tasks_for_calls(ranges, math.ceil(n_bytes / STRETCH_BYTES), TASK_BYTES / STRETCH_BYTES)
+    ranges = ranges.repartition(tasks, "package", F.floor(F.col("offset") / STRETCH_BYTES))
     header = F.col("headers")
     return map_batches(ranges.sortWithinPartitions("package", "offset"), run, RECORDS).select(
         header["warc-type"].alias("record_type"),

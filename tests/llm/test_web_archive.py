@@ -42,7 +42,7 @@ def test_every_page_comes_back_with_its_payload(spark, tmp_path):
 def test_packages_are_valid_zip_files_and_can_be_read_in_part(spark, tmp_path):
     folder = f"{tmp_path}/a [b]"
     packages = web_archive.write_packages(frame(spark, PAGES, ROWS).coalesce(1), folder, package_bytes=1_000)
-    paths = [path for (path,) in tuples(packages)]
+    paths = [path.removeprefix("file:") for (path,) in tuples(packages)]
     assert len(paths) > 2
     for path in paths:
         with zipfile.ZipFile(path) as package:
