@@ -11,6 +11,9 @@ The join itself is in ``prefix_tree``. This module brings together the sets that
    forest and link counts, never the pairs. A pair counts only in the group of its first common token.
 5. The forests are united into components.
 
+Counting links takes every pair of a group's blocks. Removing duplicates does not: nodes that are already known to
+be connected need not meet, so a crowd of near copies costs work in proportion to its size.
+
 Shingles are compared by 57-bit hashes.
 """
 
@@ -38,6 +41,7 @@ HASH_BITS = 57
 BLOCK_TOKENS = 1 << 19
 BUNDLE_BYTES = 1 << 20
 WITNESS_MARGIN = Fraction(3, 2)
+VISIT = ("group", "node", "n_tokens", "openers")
 
 
 def near_duplicates(
@@ -53,6 +57,23 @@ def near_duplicates(
     ``doc_id`` reachable by links) and ``is_first`` (this row has that id; the text's hash settles a tie). A null
     id names a component only if it has no other. Repeated rows link with each other and get equal results.
     """
+    return _self_join(docs, threshold, shingle_words, block_sets, count_links=True)
+
+
+def drop_near_duplicates(
+    docs: DataFrame, threshold: float = 0.75, shingle_words: int = 5, block_sets: int = 1024
+) -> DataFrame:
+    """One document of each group that ``near_duplicates`` finds, with all its columns: the one of smallest id.
+
+    If that row is repeated, one of the repeats stays. Documents without words are in no group and all stay.
+    """
+    linked = _self_join(docs, threshold, shingle_words, block_sets, count_links=False).where(F.col("n_links") > 0)
+    firsts = keep_rows(docs, linked.where("is_first")).dropDuplicates(["doc_id", "text"])
+    return drop_rows(docs, linked).union(firsts)
+
+
+def _self_join(docs: DataFrame, threshold: float, shingle_words: int, block_sets: int, count_links: bool) -> DataFrame:
+    """Without ``count_links`` the components are the same, but ``n_links`` only tells whether a row has any."""
     ratio = Fraction(threshold).limit_denominator(10_000)
     if not 0 < ratio <= 1:
         raise ValueError("threshold must be above 0 and at most 1.")
@@ -66,7 +87,11 @@ def near_duplicates(
                 F.min("set_no").alias("node"), F.sum("copies").alias("weight"), F.first("tokens").alias("tokens")
             )
         )
-        forests = store(_join_blocks(_pairs_of_blocks(nodes, ratio, block_sets, store), ratio))
+        placed = _in_blocks(store(_visits(nodes, ratio)), block_sets, settled=F.lit(False))
+        if count_links:
+            forests = store(_join_blocks(placed, nodes, ratio))
+        else:
+            forests = _connect(placed, nodes, ratio, block_sets, store)
         classes = _classes(sets, ranked, nodes, forests, ratio, store)
         first = F.coalesce("first.row_key", "row_key")
         result = with_doc_id(
@@ -79,16 +104,6 @@ def near_duplicates(
         return materialize(result, "near-duplicates")
 
 
-def drop_near_duplicates(docs: DataFrame, **options: float) -> DataFrame:
-    """One document of each group that ``near_duplicates`` finds, with all its columns: the one of smallest id.
-
-    If that row is repeated, one of the repeats stays. Documents without words are in no group and all stay.
-    """
-    linked = near_duplicates(docs, **options).where(F.col("n_links") > 0)
-    firsts = keep_rows(docs, linked.where("is_first")).dropDuplicates(["doc_id", "text"])
-    return drop_rows(docs, linked).union(firsts)
-
-
 def _shingle_sets(texts: list[bytes], width: int) -> list[np.ndarray]:
     words = split_words(texts, BETWEEN_SPACES)
     shingles = gram_hashes(words.hashes, width)
@@ -160,28 +175,65 @@ def _rank(texts: DataFrame, sets: DataFrame, width: int, ratio: Fraction, store:
     )
 
 
-def _pairs_of_blocks(nodes: DataFrame, ratio: Fraction, block_sets: int, store: Store) -> DataFrame:
-    """A row for each node and each ``tile`` that it takes part in: a pair of blocks of one of its groups."""
+def _visits(nodes: DataFrame, ratio: Fraction) -> DataFrame:
+    """A row for each node and each ``group`` that it visits, with the prefix tokens that lead there as ``openers``."""
     least_overlap = F.expr(f"(size * {ratio.numerator} + {ratio.denominator - 1}) DIV {ratio.denominator}")
     prefix = F.slice("tokens", 1, (F.col("n_tokens") - least_overlap + 1).cast("int"))
     sized = nodes.withColumn("n_tokens", F.size("tokens"))
     prefixes = sized.select("node", "n_tokens", F.explode(prefix).alias("token"))
     leaders = prefixes.groupBy("token").agg(F.min("node").alias("group"), F.count("*").alias("holders"))
     led = lookup_exploded(prefixes, leaders.where("holders > 1").drop("holders"), ["token"])
-    visits = store(led.groupBy("group", "node", "n_tokens").agg(F.collect_list("token").alias("openers")))
+    return led.groupBy("group", "node", "n_tokens").agg(F.collect_list("token").alias("openers"))
+
+
+def _in_blocks(visits: DataFrame, block_sets: int, settled: Column) -> DataFrame:
+    """Deal each group's visits into ``n_blocks`` blocks, of which the first ``n_open`` have to meet all.
+
+    The ``settled`` visits need not meet each other, and fill the later blocks. A group without others is left out.
+    """
+    # Whole numbers add up alike in any order, so a task that is run again deals the same blocks.
+    load = F.greatest(F.col("n_tokens"), F.lit(BLOCK_TOKENS // block_sets))
+
+    def blocks_for(chosen: Column) -> Column:
+        return F.least(F.ceil(F.sum(F.when(chosen, load).otherwise(0)) / BLOCK_TOKENS), F.count_if(chosen))
 
-    load = F.greatest(F.col("n_tokens") / BLOCK_TOKENS, F.lit(1 / block_sets))
-    groups = visits.groupBy("group").agg(F.least(F.ceil(F.sum(load)), F.count("*")).alias("n_blocks"))
-    placed = lookup_join(visits, groups, ["group"]).join(nodes, "node")
-    met = placed.withColumn("block", F.pmod(F.xxhash64("node"), F.col("n_blocks"))).withColumn(
-        "other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("n_blocks") - 1))
+    groups = visits.groupBy("group").agg(blocks_for(~settled).alias("n_open"), blocks_for(settled).alias("n_settled"))
+    draw, n_open, n_settled = F.xxhash64("node"), F.col("n_open"), F.col("n_settled")
+    block = F.when(settled, n_open + F.pmod(draw, n_settled)).otherwise(F.pmod(draw, n_open))
+    return lookup_join(visits, groups.where(n_open > 0), ["group"]).select(
+        *VISIT, block.alias("block"), n_open, (n_open + n_settled).alias("n_blocks")
     )
+
+
+def _connect(placed: DataFrame, nodes: DataFrame, ratio: Fraction, block_sets: int, store: Store) -> DataFrame:
+    """Forests that span the same components as those of all pairs of blocks, in two passes.
+
+    First only one block of each group meets the others, which connects nearly all of a crowd. Then the remaining
+    nodes meet each other, except where both are in the group's largest component, since a link there adds nothing.
+    """
+    scouted = store(_join_blocks(placed.withColumn("n_open", F.lit(1)), nodes, ratio))
+    waiting = placed.where(F.col("block") > 0).select(*VISIT)
+    if waiting.isEmpty():
+        return scouted
+    known = store(_united(scouted, store))
+    rooted = lookup_join(waiting, known.drop("linked"), ["node"], "left")
+    rest = store(rooted.withColumn("root", F.coalesce("root", "node")))
+    components = rest.groupBy("group", "root").count()
+    largest = components.groupBy("group").agg(F.max(F.struct("count", "root"))["root"].alias("largest"))
+    again = _in_blocks(lookup_join(rest, largest, ["group"]), block_sets, settled=F.col("root") == F.col("largest"))
+    return known.unionByName(store(_join_blocks(again, nodes, ratio)))
+
+
+def _tiles(placed: DataFrame, nodes: DataFrame) -> DataFrame:
+    """A row for each node and each ``tile`` that it takes part in: a pair of blocks of which at least one is open."""
+    reach = F.when(F.col("block") < F.col("n_open"), F.col("n_blocks")).otherwise(F.col("n_open"))
+    met = placed.join(nodes, "node").withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), reach - 1)))
     tile = F.xxhash64("group", F.least("block", "other"), F.greatest("block", "other"))
     side = F.signum(F.col("block") - F.col("other")).cast("int")
     return met.select(tile.alias("tile"), side.alias("side"), "node", "size", "weight", "tokens", "openers")
 
 
-def _join_blocks(tiles: DataFrame, ratio: Fraction) -> DataFrame:
+def _join_blocks(placed: DataFrame, nodes: DataFrame, ratio: Fraction) -> DataFrame:
     """Join each tile. A node that links there gets a row with a ``root`` of its tree and its ``linked`` documents."""
 
     def compute(bundle: pa.RecordBatch) -> Columns:
@@ -189,7 +241,7 @@ def _join_blocks(tiles: DataFrame, ratio: Fraction) -> DataFrame:
         forests = [_join_tile(bundle[first:last], ratio) for first, last in zip(firsts, [*firsts[1:], len(bundle)])]
         return list(np.concatenate(forests, axis=1))
 
-    return map_groups(tiles, "tile", compute, "node BIGINT, root BIGINT, linked BIGINT", BUNDLE_BYTES)
+    return map_groups(_tiles(placed, nodes), "tile", compute, "node BIGINT, root BIGINT, linked BIGINT", BUNDLE_BYTES)
 
 
 def _join_tile(tile: pa.RecordBatch, ratio: Fraction) -> np.ndarray:
@@ -211,13 +263,18 @@ def _join_tile(tile: pa.RecordBatch, ratio: Fraction) -> np.ndarray:
     return np.stack((node, root, linked))[:, linked > 0]
 
 
+def _united(forests: DataFrame, store: Store) -> DataFrame:
+    """The forests as one row per node, whose ``root`` is the least node of its whole component."""
+    linked = forests.groupBy("node").agg(F.sum("linked").alias("linked"))
+    rooted = linked.join(roots(forests.select("node", "root"), store), "node", "left")
+    return rooted.select("node", F.coalesce("root", "node").alias("root"), "linked")
+
+
 def _classes(
     sets: DataFrame, ranked: DataFrame, nodes: DataFrame, forests: DataFrame, ratio: Fraction, store: Store
 ) -> DataFrame:
     """Per set ``digest``, the ``first`` row of its component and the ``n_links`` of each of its documents."""
-    linked = forests.groupBy("node").agg(F.sum("linked").alias("linked"))
-    outcomes = linked.join(roots(forests.select("node", "root"), store), "node", "left")
-    outcomes = nodes.drop("tokens").join(outcomes, "node", "left")
+    outcomes = nodes.drop("tokens").join(_united(forests, store), "node", "left")
     in_nodes = lookup_join(ranked.drop("tokens"), outcomes, ["profile", "size"])
     # Two sets of one node have just the node's tokens in common.
     siblings_link = F.col("n_tokens") * (ratio.numerator + ratio.denominator) >= F.col("size") * 2 * ratio.numerator

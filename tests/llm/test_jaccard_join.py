@@ -9,6 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from foliotrace.llm import jaccard_join
 from foliotrace.llm.components import roots
 from foliotrace.llm.jaccard_join import drop_near_duplicates, near_duplicates
 from foliotrace.llm.prefix_tree import Block, Walkers, build_trie, similar_sets
@@ -37,6 +38,13 @@ def brute_force(rows, threshold=Fraction(3, 4), width=5):
         yield doc_id, len(sets[place]), min(ids, default=None), links[place]
 
 
+def crowd(seed, size, n_words=120):
+    """Near copies that all differ, each by two words. Every such change also occurs in other copies."""
+    words, draw = prose(seed, n_words).split(), random.Random(seed)
+    changes = draw.sample(list(combinations(range(0, n_words, 3), 2)), size)
+    return [" ".join("changed" if place in own else word for place, word in enumerate(words)) for own in changes]
+
+
 def block_of(sets):
     return Block([np.array(sorted(own)) for own in sets], np.array([len(own) for own in sets]))
 
@@ -92,6 +100,31 @@ def test_one_row_of_each_group_stays(spark):
     assert_rows(kept, [rows[1], rows[3], *rows[5:]], "doc_id", "text")
 
 
+def test_skipping_connected_nodes_loses_no_link(spark):
+    """Two crowds that share a passage, a chain that leads away from one, and sets that link by chance."""
+    draw, passage, drifting = random.Random(2), prose("passage", 60), f"{prose('a', 120)} {prose('on', 200)}".split()
+    texts = [f"{passage} {text}" for text in (*crowd("a", 60), *crowd("b", 40))]
+    texts += [f"{passage} {' '.join(drifting[start : start + 120])}" for start in range(40, 200, 40)]
+    texts += [" ".join(draw.choices("abcde", k=draw.randint(1, 14))) for _ in range(200)]
+    rows = list(enumerate(draw.sample(texts, len(texts))))
+    firsts = {(component,) for _, _, component, _ in brute_force(rows, Fraction(55, 100), 2)}
+    kept = drop_near_duplicates(documents(spark, rows), threshold=0.55, shingle_words=2, block_sets=4)
+    assert_rows(kept, firsts, "doc_id")
+
+
+def test_a_crowd_of_near_copies_is_removed_without_pairing_all_its_blocks(spark, monkeypatch):
+    def counted(placed, nodes, tiles=jaccard_join._tiles):
+        passes.append((*placed.selectExpr("count(*)", "sum(n_blocks)").first(), tiles(placed, nodes).count()))
+        return tiles(placed, nodes)
+
+    passes = []
+    monkeypatch.setattr(jaccard_join, "_tiles", counted)
+    kept = drop_near_duplicates(documents(spark, list(enumerate(crowd("crowd", 700)))), block_sets=16)
+    assert tuples(kept, "doc_id") == [(0,)]
+    (visits, rows_for_all_pairs, _), rows = passes[0], sum(own for _, _, own in passes)
+    assert rows < 2.5 * visits and rows < rows_for_all_pairs / 5
+
+
 def test_an_empty_table(spark):
     assert near_duplicates(documents(spark, [])).isEmpty()
     with pytest.raises(ValueError, match="threshold"):
