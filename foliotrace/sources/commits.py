@@ -173,20 +173,12 @@ class KeyedLog(CommitTable):
 class DatedLog(KeyedLog):
     """A keyed log whose rows have a ``day``, which a copy shares with its original.
 
-    A batch is checked against its own days only, and each commit's token ends in its last day, so that
-    older commits need not even be opened. The cost then depends on how late rows are, not on the log's age.
+    Rows are filed by day, and a batch is checked against the files of its own days only. Each commit's token
+    ends in its last day, so older commits are not even listed. A late row then costs one day's keys.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: str | StructType,
-        key: Sequence[str],
-        day: str,
-        partition_by: Sequence[str] = (),
-    ):
-        super().__init__(spark, path, schema, key, partition_by)
+    def __init__(self, spark: SparkSession, path: str, schema: str | StructType, key: Sequence[str], day: str):
+        super().__init__(spark, path, schema, key, [day])
         self.day = day
 
     def append_new(self, rows: DataFrame, token: str | None = None) -> DataFrame:

@@ -38,7 +38,7 @@ class SpanIngest(StreamingJob):
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(path)
-        self.spans = DatedLog(spark, f"{path}/spans", _dated_schema(), SPAN_KEY, "span_date", ["span_date"])
+        self.spans = DatedLog(spark, f"{path}/spans", _dated_schema(), SPAN_KEY, "span_date")
 
     def prepare(self, feed: DataFrame) -> DataFrame:
         return _for_log(feed, self.spans)

@@ -62,6 +62,20 @@ def test_a_dated_log_finds_late_copies_and_leaves_older_commits_unopened(spark,
     assert log.append_new(rows()).isEmpty()
 
 
+def test_a_late_row_opens_only_the_files_of_its_own_day(spark, tmp_path):
+    def rows(*pairs):
+        return frame(spark, "key INT, day DATE", [(key, at(days=day).date()) for key, day in pairs])
+
+    log = DatedLog(spark, str(tmp_path), "key INT, day DATE", ["key"], "day")
+    log.append_new(rows((1, 1), (2, 2)))
+    log.append_new(rows((3, 3), (4, 4)))
+    other_days = [file for file in log.read().inputFiles() if f"day={at(days=1).date()}" not in file]
+    for file in other_days:
+        Path(file.removeprefix("file:")).write_text("damaged for the test, so that reading it would fail")
+    assert len(other_days) == 3
+    assert tuples(log.append_new(rows((1, 1), (5, 1))), "key") == [(5,)]
+
+
 def test_a_merged_table_compacts_and_still_knows_old_tokens(spark, tmp_path):
     table = MergedTable(spark, str(tmp_path), PAIRS, add_up, compact_every=3)
     for batch in (0, 1, 2, 1, 3):
