@@ -10,38 +10,54 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from foliotrace.functions.columns import or_zero
-from foliotrace.llm.documents import keyed_texts, with_doc_id
-from foliotrace.operators.skew import lookup_exploded, lookup_join
+from foliotrace.functions.columns import let, or_zero
+from foliotrace.llm.documents import broadcast_if_few, keyed_texts, with_doc_id
+from foliotrace.operators.skew import lookup_exploded, lookup_join, spread
 from foliotrace.sources.workspace import materialize
 
 BITS = 64
 LANE_BITS = 32
 BOTH_LANES = 1 << LANE_BITS | 1
+MAX_TERM_WEIGHT = 8
+# Replacing one word in 35 leaves a Jaccard similarity of 0.75 on five-word shingles. It moves a fingerprint of
+# single words by 5 or 6 bits, give or take 2, while unrelated texts lie about 30 bits apart.
+RADIUS = 10
+TILE_SIZE = 1024
 
 
-def fingerprints(docs: DataFrame, shingle_words: int = 5) -> DataFrame:
+def fingerprints(docs: DataFrame, shingle_words: int = 1) -> DataFrame:
     """Give each document a 64-bit ``fingerprint`` of its whole text, and its total term ``weight``.
 
-    Terms are shingles of lower-cased words between white space; a shorter text is one term. A term's weight is
-    its frequency in the text. It votes with that weight for each bit that is set in its hash and against the
-    others, and a bit of the fingerprint is set if its votes add up to more than zero.
+    Terms are the distinct lower-cased words between white space, or shingles of them; a shorter text is one term.
+    An edit changes every shingle that covers it, so longer shingles need a wider radius than ``RADIUS``.
 
-    Equal texts have equal fingerprints. A null text or one without words has weight 0 and fingerprint 0.
+    A term weighs its length, up to ``MAX_TERM_WEIGHT``: the words that all texts share are short, and one long
+    code must not outvote the rest. Unlike an inverse document frequency, this depends on no other text, and does not
+    fade for the words of a much copied one. A term votes with its weight for each bit that is set in its hash and
+    against the others, and a bit of the fingerprint is set if its votes add up to more than zero.
+
+    Texts with equal terms have equal fingerprints. A null text or one without words has weight 0 and fingerprint 0.
     """
-    words = F.transform(F.array_remove(F.split(F.lower("text"), r"\s+"), ""), lambda word: F.xxhash64(word))
-    starts = F.sequence(F.lit(0), F.greatest(F.size("words") - shingle_words, F.lit(0)))
-    term = F.xxhash64(*(F.get("words", F.col("start") + offset) for offset in range(shingle_words)))
-    occurrences = (
+
+    def shingles(words: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.size(words) - shingle_words + 1, F.lit(1)))
+        return F.array_remove(F.transform(starts, lambda at: F.array_join(F.slice(words, at, shingle_words), " ")), "")
+
+    words = F.array_remove(F.split(F.lower("text"), r"\s+"), "")
+    terms = F.array_distinct(words if shingle_words == 1 else let(words, shingles))
+    weight = F.least(or_zero(F.length("term")), F.lit(MAX_TERM_WEIGHT))
+    voters = (
         keyed_texts(docs)
-        .select("row_key.*", words.alias("words"))
-        .select("*", F.explode(starts).alias("start"))
-        .select("doc_id", "text_hash", (F.size("words") > 0).alias("has_words"), "start", term.alias("term"))
+        .select("row_key.*", F.posexplode_outer(terms).alias("place", "term"))
+        .select("doc_id", "text_hash", "place", F.xxhash64("term").alias("term"), weight.alias("weight"))
     )
     # Each sum counts two bits at once, in its two halves. A document's terms are added up before the shuffle.
-    lanes = [F.expr(f"sum(shiftrightunsigned(term, {bit}) & {BOTH_LANES}L) AS lanes{bit}") for bit in range(LANE_BITS)]
-    tallied = occurrences.groupBy("doc_id", "text_hash", "has_words").agg(
-        F.count("*").alias("votes"), F.count_if(F.col("start") == 0).alias("copies"), *lanes
+    lanes = [
+        F.expr(f"sum((shiftrightunsigned(term, {bit}) & {BOTH_LANES}L) * weight) AS lanes{bit}")
+        for bit in range(LANE_BITS)
+    ]
+    tallied = voters.groupBy("doc_id", "text_hash").agg(
+        F.sum("weight").alias("votes"), F.count_if(or_zero(F.col("place")) == 0).alias("copies"), *lanes
     )
 
     def elected(bit: int) -> str:
@@ -50,8 +66,8 @@ def fingerprints(docs: DataFrame, shingle_words: int = 5) -> DataFrame:
 
     rows = tallied.select(
         F.struct("doc_id", "text_hash").alias("row_key"),
-        F.expr(f"IF(has_words, {' | '.join(map(elected, range(BITS)))}, 0L)").alias("fingerprint"),
-        F.expr("IF(has_words, votes DIV copies, 0L)").alias("weight"),
+        F.expr(" | ".join(map(elected, range(BITS)))).alias("fingerprint"),
+        F.expr("votes DIV copies").alias("weight"),
         "copies",
     )
     return with_doc_id(rows.select("*", F.explode(F.sequence(F.lit(1), "copies"))), "fingerprint", "weight")
@@ -67,11 +83,16 @@ def likeness(one: Column, other: Column) -> Column:
     return 1 - distance(one, other) / BITS
 
 
-def near_pairs(prints: DataFrame, radius: int = 3, blocks: int = 6, tile_size: int = 256) -> DataFrame:
+def near_pairs(
+    prints: DataFrame, radius: int = RADIUS, blocks: int | None = None, tile_size: int = TILE_SIZE
+) -> DataFrame:
     """Every two different fingerprints within ``radius`` bits, once: ``fingerprint``, ``other``, ``distance``.
 
     ``prints`` is a stored result of ``fingerprints``, and also tells which documents have each fingerprint.
     Documents without terms are near nothing. ``blocks`` and ``tile_size`` affect only the speed.
+
+    By default there are two blocks more than ``radius``. At 10 bits that makes 66 tables, in which about one in 25
+    of all pairs of random fingerprints is compared. More blocks mean fewer comparisons but more tables.
     """
     found = _neighbours(_classes(prints), radius, blocks, tile_size)
     pairs = found.select("fingerprint", F.explode("near.fingerprint").alias("other"))
@@ -79,7 +100,9 @@ def near_pairs(prints: DataFrame, radius: int = 3, blocks: int = 6, tile_size: i
     return pairs.where(one < other).withColumn("distance", distance(one, other))
 
 
-def near_documents(prints: DataFrame, radius: int = 3, blocks: int = 6, tile_size: int = 256) -> DataFrame:
+def near_documents(
+    prints: DataFrame, radius: int = RADIUS, blocks: int | None = None, tile_size: int = TILE_SIZE
+) -> DataFrame:
     """Summarise ``near_pairs`` per document, without ever listing the pairs.
 
     Adds ``n_near``, the number of other rows within ``radius`` bits, and ``first_near_id``, the smallest id among
@@ -110,40 +133,68 @@ def table_masks(radius: int, blocks: int) -> list[int]:
     """
     if not 0 <= radius < blocks <= BITS:
         raise ValueError(f"blocks must be above radius and at most {BITS}.")
+    return [sum(chosen) for chosen in combinations(_block_masks(blocks), blocks - radius)]
+
+
+def _block_masks(blocks: int) -> list[int]:
     edges = [BITS * block // blocks for block in range(blocks + 1)]
-    block_masks = [(1 << high) - (1 << low) for low, high in zip(edges, edges[1:])]
-    masks = (sum(chosen) for chosen in combinations(block_masks, blocks - radius))
+    masks = ((1 << high) - (1 << low) for low, high in zip(edges, edges[1:]))
     return [mask - (1 << BITS) if mask >> (BITS - 1) else mask for mask in masks]
 
 
+def _skipped_blocks(table_mask: Column, blocks: int) -> Column:
+    """The blocks that a table leaves out below its last. A pair that agrees in one also meets in an earlier table."""
+
+    def is_skipped(mask: Column) -> Column:
+        # The shifts compare the masks without their signs.
+        is_below = F.shiftrightunsigned(mask, 1) < F.shiftrightunsigned(table_mask, 1)
+        return is_below & (table_mask.bitwiseAND(mask) == 0)
+
+    return F.filter(F.lit(_block_masks(blocks)).cast("array<bigint>"), is_skipped)
+
+
 def _classes(prints: DataFrame) -> DataFrame:
     """Copies count once: each fingerprint with its number of documents and their smallest id."""
     groups = prints.where(F.col("weight") > 0).groupBy("fingerprint")
     return materialize(groups.agg(F.count("*").alias("n_docs"), F.min("doc_id").alias("first_id")), "fingerprints")
 
 
-def _neighbours(classes: DataFrame, radius: int, blocks: int, tile_size: int) -> DataFrame:
+def _neighbours(classes: DataFrame, radius: int, blocks: int | None, tile_size: int) -> DataFrame:
     """Rows of a ``fingerprint`` and an array of classes ``near`` it. Each neighbour is in exactly one such row.
 
-    A crowded bucket is cut into tiles of about ``tile_size``, and its members visit each tile in parallel.
+    A crowded bucket is cut into tiles of about ``tile_size``, which visit each other in parallel.
     """
+    blocks = min(radius + 2, BITS) if blocks is None else blocks
     masks = F.lit(table_masks(radius, blocks)).cast("array<bigint>")
-    own = F.col("fingerprint")
-    entries = classes.select("*", F.posexplode(masks).alias("table", "mask"))
-    entries = entries.withColumn("prefix", own.bitwiseAND(F.col("mask"))).drop("mask")
-    bucket = ["table", "prefix"]
-    sizes = entries.groupBy(*bucket).count().where(F.col("count") > 1)
-    shared = lookup_exploded(entries, sizes.select(*bucket, F.ceil(F.col("count") / tile_size).alias("tiles")), bucket)
-    members = materialize(shared, "buckets")
-
-    tiled = members.withColumn("tile", F.pmod(F.xxhash64(own), F.col("tiles"))).groupBy(*bucket, "tile")
-    tiles = tiled.agg(F.collect_list(F.struct("fingerprint", "n_docs", "first_id")).alias("residents"))
-    visits = members.select(*bucket, own, F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("tile"))
-
-    def first_met_here(resident: Column) -> Column:
-        differing = own.bitwiseXOR(resident["fingerprint"])
-        first_table = F.array_position(F.transform(masks, lambda mask: mask.bitwiseAND(differing) == 0), True) - 1
-        return F.bit_count(differing).between(1, radius) & (first_table == F.col("table"))
-
-    met = lookup_exploded(visits, tiles, [*bucket, "tile"])
-    return met.select(own, F.filter("residents", first_met_here).alias("near"))
+    entries = spread(classes).select("*", F.explode(masks).alias("mask"))
+    entries = entries.withColumn("prefix", F.col("fingerprint").bitwiseAND(F.col("mask")))
+    bucket = ["mask", "prefix"]
+    sizes = entries.groupBy(*bucket).agg(F.ceil(F.count("*") / tile_size).alias("tiles"))
+    crowded = materialize(sizes.where(F.col("tiles") > 1), "crowded-buckets")
+    members = entries.join(broadcast_if_few(crowded), bucket, "left").fillna({"tiles": 1})
+
+    tiled = members.withColumn("tile", F.pmod(F.xxhash64("fingerprint"), F.col("tiles"))).repartition(*bucket, "tile")
+    residents = F.collect_list(F.struct("fingerprint", "n_docs", "first_id")).alias("residents")
+    gathered = tiled.groupBy(*bucket, "tile", "tiles").agg(residents)
+    tiles = materialize(gathered.where((F.size("residents") > 1) | (F.col("tiles") > 1)), "buckets")
+
+    visitors = F.col("residents").alias("visitors")
+    parts = tiles.where(F.col("tiles") > 1)
+    other_tiles = F.array_remove(F.sequence(F.lit(0), F.col("tiles") - 1), F.col("tile"))
+    visits = parts.select(*bucket, visitors, F.explode(other_tiles).alias("tile"))
+    away = lookup_exploded(visits, parts, [*bucket, "tile"]).select("mask", "visitors", "residents")
+    met = tiles.select("mask", visitors, "residents").unionByName(away)
+
+    def with_near(visitor: Column, skipped: Column) -> Column:
+        def first_met_here(resident: Column) -> Column:
+            differing = visitor.bitwiseXOR(resident["fingerprint"])
+            is_first = F.forall(skipped, lambda mask: mask.bitwiseAND(differing) != 0)
+            return (F.bit_count(differing) <= radius) & (differing != 0) & is_first
+
+        return F.struct(visitor.alias("fingerprint"), F.filter("residents", first_met_here).alias("near"))
+
+    def compared(skipped: Column) -> Column:
+        found = F.transform("visitors.fingerprint", lambda visitor: with_near(visitor, skipped))
+        return F.filter(found, lambda one: F.size(one["near"]) > 0)
+
+    return met.select(F.inline(let(_skipped_blocks(F.col("mask"), blocks), compared)))

@@ -1,7 +1,6 @@
 """Fingerprints against a plain vote, and the block tables against comparing every pair."""
 
 import random
-from collections import Counter
 from itertools import combinations
 
 import pytest
@@ -23,16 +22,13 @@ def differing_bits(one, other):
     return ((one ^ other) % (1 << 64)).bit_count()
 
 
-def plain_vote(text):
-    words = [xxhash.xxh64_intdigest(word, SPARK_SEED) for word in (text or "").lower().encode().split()]
-    weights = Counter()
-    for start in range(max(len(words) - 4, 1) if words else 0):
-        term = SPARK_SEED
-        for word in words[start : start + 5]:
-            term = xxhash.xxh64_intdigest(word.to_bytes(8, "little"), term)
-        weights[term] += 1
+def plain_vote(text, shingle_words=1):
+    words = (text or "").lower().encode().split()
+    starts = range(max(len(words) - shingle_words + 1, 1) if words else 0)
+    terms = {b" ".join(words[start : start + shingle_words]) for start in starts}
+    weights = {xxhash.xxh64_intdigest(term, SPARK_SEED): min(len(term.decode()), 8) for term in terms}
     votes = [sum(weight if term >> bit & 1 else -weight for term, weight in weights.items()) for bit in range(64)]
-    return signed(sum(1 << bit for bit in range(64) if votes[bit] > 0)), weights.total()
+    return signed(sum(1 << bit for bit in range(64) if votes[bit] > 0)), sum(weights.values())
 
 
 def test_fingerprints_of_odd_rows(spark):
@@ -42,6 +38,26 @@ def test_fingerprints_of_odd_rows(spark):
     assert not any(word in executed_plan(found) for word in ("Python", "Arrow", "Pandas"))
 
 
+def test_fingerprints_of_shingles(spark):
+    found = simhash.fingerprints(documents(spark, ODD_ROWS), shingle_words=5)
+    assert_rows(found, [(doc_id, *plain_vote(text, 5)) for doc_id, text in ODD_ROWS], "doc_id", "fingerprint", "weight")
+
+
+def test_near_copies_are_neighbours_and_unrelated_texts_are_not(spark):
+    def shingles(text):
+        words = text.split()
+        return {tuple(words[start : start + 5]) for start in range(len(words) - 4)}
+
+    texts = [prose(n, 300) for n in range(100)]
+    copies = [edited(text, n, 8) for n, text in enumerate(texts)]
+    for one, other in zip(map(shingles, texts), map(shingles, copies)):
+        assert 0.75 <= len(one & other) / len(one | other) < 0.9
+    found = simhash.near_documents(simhash.fingerprints(documents(spark, list(enumerate(texts + copies)))))
+    rows = tuples(found, "doc_id", "n_near", "first_near_id")
+    assert sum(first == doc_id - 100 for doc_id, _, first in rows) >= 90
+    assert all(n_near <= 1 and first % 100 == doc_id % 100 for doc_id, n_near, first in rows)
+
+
 def test_small_edits_move_few_bits(spark):
     text = prose("text", 2_000)
     rows = [(0, text), (1, edited(text, 1, 1)), (2, prose("other", 2_000))]
@@ -49,11 +65,12 @@ def test_small_edits_move_few_bits(spark):
     assert differing_bits(own, near) <= 4 and differing_bits(own, far) > 20
 
 
-@pytest.mark.parametrize(("radius", "blocks"), [(3, 6), (5, 7), (0, 1)])
+@pytest.mark.parametrize(("radius", "blocks"), [(3, 6), (5, 7), (0, 1), (1, 64), (10, None)])
 def test_the_tables_find_all_within_the_radius(spark, radius, blocks):
     draw = random.Random(radius)
     centres = [draw.getrandbits(64) for _ in range(3)]
-    flips = [sum(1 << bit for bit in draw.sample(range(64), draw.randint(0, 4))) for _ in range(200)]
+    most_flips = max(4, radius - 1)
+    flips = [sum(1 << bit for bit in draw.sample(range(64), draw.randint(0, most_flips))) for _ in range(200)]
     values = [draw.choice(centres) ^ flipped for flipped in flips]
     rows = [(n, signed(value), 1) for n, value in enumerate(values)] + [(200, 0, 0), (201, 0, 0), (202, 0, 1)]
     prints = frame(spark, "doc_id BIGINT, fingerprint BIGINT, weight BIGINT", rows)
