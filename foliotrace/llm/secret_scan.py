@@ -200,16 +200,17 @@ def _scan(docs: DataFrame, carried: Column, forest: Forest, path: str | None, mi
         return F.struct(
             (parts["end"] - F.length(parts["values"])).alias("start"),
             parts["values"].alias("value"),
-            F.right(parts["before"], F.lit(CONTEXT_CHARACTERS)).alias("before"),
-            F.left(parts["after"], F.lit(CONTEXT_CHARACTERS)).alias("after"),
+            parts["before"].alias("before"),
+            parts["after"].alias("after"),
             F.col("path"),
         )
 
     def judged(finding: Column, votes: Column) -> Column:
         return finding.withField("votes", votes).withField("is_secret", votes >= min_votes)
 
-    before, after = (F.slice(gaps, first, F.size(values)) for first in (1, 2))
-    ends = _running_sums(F.zip_with(before, values, lambda gap, value: F.length(gap) + F.length(value)))
+    leading, trailing = (F.slice(gaps, first, F.size(values)) for first in (1, 2))
+    before, after = _texts_before(leading, values), _texts_after(trailing, values)
+    ends = _running_sums(F.zip_with(leading, values, lambda gap, value: F.length(gap) + F.length(value)))
     shown = F.transform("findings", lambda finding: F.when(finding["is_secret"], mask).otherwise(finding["value"]))
     steps = [
         {"hinted": F.when(text.rlike(HINT), text)},
@@ -231,6 +232,33 @@ def _scan(docs: DataFrame, carried: Column, forest: Forest, path: str | None, mi
     return rows.select(rows.columns[0], "findings", "redacted")
 
 
+def _texts_before(gaps: Column, values: Column) -> Column:
+    """The context before each value, other values included, given the gap before each.
+
+    It is joined from the nearest pieces, none of which is empty. Cutting it out of the text would count
+    characters from the text's start again for every value.
+    """
+    width = F.lit(CONTEXT_CHARACTERS)
+
+    def context(pieces: Column, gap: Column, i: Column) -> Column:
+        earlier = F.slice(pieces, F.greatest(i - width, F.lit(0)) + 1, F.least(i, width))
+        return F.right(F.concat_ws("", earlier, gap), width)
+
+    tails = F.zip_with(gaps, values, lambda gap, value: F.right(F.concat(gap, value), width))
+    return let(tails, lambda pieces: F.transform(gaps, lambda gap, i: context(pieces, gap, i)))
+
+
+def _texts_after(gaps: Column, values: Column) -> Column:
+    """The mirror image of ``_texts_before``, given the gap after each value."""
+    width = F.lit(CONTEXT_CHARACTERS)
+
+    def context(pieces: Column, gap: Column, i: Column) -> Column:
+        return F.left(F.concat_ws("", gap, F.slice(pieces, i + 2, width)), width)
+
+    heads = F.zip_with(gaps, values, lambda gap, value: F.left(F.concat(value, gap), width))
+    return let(heads, lambda pieces: F.transform(gaps, lambda gap, i: context(pieces, gap, i)))
+
+
 def _running_sums(numbers: Column) -> Column:
     """Prefix sums by doubling, which unlike appending to an array is not quadratic in their number."""
 
