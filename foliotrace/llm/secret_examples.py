@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from foliotrace.functions.columns import strings
 from foliotrace.llm.secret_scan import DICTIONARY
 
-# Value shapes as format strings over five random strings: 1 hexadecimal, 2 alphanumeric, 3 digits, 4 and 5 words.
+# Value shapes as format strings over random strings: 1 hexadecimal, 2 alphanumeric, 3 digits, 4 and 5 words, 6 letters.
 HEX = ("%1$.32s", "%1$.40s", "%1$.64s", "%1$.32S", "%1$.40S", "%1$.24s")
 RANDOM = ("%2$.20s", "%2$.28s", "%2$.32s", "%2$.40s", "%2$.43s=", "%2$.64s")
 ISSUED = (
@@ -27,6 +27,8 @@ ISSUED = (
     "eyJ%2$.33s.eyJ%1$.40s.%2$.43S",
     "-----BEGIN PRIVATE KEY-----\n%2$.64s\n%2$.64S\n-----END PRIVATE KEY-----",
 )
+# Issued credentials that happen to have few digits or none.
+FEW_DIGITS = ("AKIA%6$.16S", "AIza%6$.35s", "ghp_%6$.36s", "glpat-%6$.20s", "sk_live_%6$.24s", "AKIA%6$.10S%2$.6S")
 PASSWORDS = ("%2$.8s%3$.1s", "%2$.12s", "%2$.10s!%3$.2s", "%2$.14s#", "%2$.5s@%3$.4s", "%2$.16s")
 NUMBERS = ("%3$.16s", "%3$.19s", "%3$.24s", "%3$.4s-%3$.6s-%3$.8s", "+%3$.2s-%3$.4s-%3$.9s")
 UUIDS = ("%1$.8s-%3$.4s-4%1$.3s-a%3$.3s-%1$.12s",)
@@ -44,6 +46,17 @@ PLACEHOLDERS = (
     "********",
     "00000000000000000000000000000000",
 )
+# Names and placeholders that merely begin like an issued credential.
+PREFIXED_WORDS = (
+    "sk-%4$s-based-%5$s",
+    "sk-overview-of-the-%4$s",
+    "sk-frequently-asked-questions",
+    "sk_live_YOUR_%4$S_HERE",
+    "glpat-your-%4$s-here",
+    "github_pat_%4$s_%5$s",
+    "xoxb-%4$s-%5$s-token",
+    "ghp_xxxxxxxxxxxxxxxxxxxxxxxx",
+)
 PLAIN_WORDS = ("Patience", "whatever", "throughout", "Understanding", "between", "nothing.", "carefully", "forgotten")
 
 KEY_LEADS = ('api_key = "', "SECRET_KEY=", '"access_token": "', "Authorization: Bearer ", "token: ", "my key is ")
@@ -69,6 +82,8 @@ KINDS = (
     (False, HEX + NUMBERS + UUIDS + NAMES, PROSE_LEADS, TAILS, ALL_PATHS),
     (False, PLACEHOLDERS + NAMES + PLAIN_WORDS, KEY_LEADS + PASSWORD_LEADS, TAILS, ALL_PATHS),
     (False, HEX + RANDOM, EXAMPLE_LEADS, TAILS, ALL_PATHS),
+    (False, PREFIXED_WORDS, KEY_LEADS + PROSE_LEADS, TAILS, ALL_PATHS),
+    (True, FEW_DIGITS, KEY_LEADS + PROSE_LEADS, TAILS, ALL_PATHS),
 )
 
 
@@ -92,6 +107,7 @@ def starter_findings(spark: SparkSession, count: int = 5_000, seed: int = 0) ->
         F.regexp_replace(F.sha2(drawn("digits"), 512), "[a-f]", ""),
         pick(strings(DICTIONARY), "word"),
         pick(strings(DICTIONARY), "other word"),
+        F.regexp_replace(F.base64(F.unhex(F.sha2(drawn("only letters"), 512))), "[^A-Za-z]", ""),
     )
     return spark.range(count, numPartitions=1).select(
         of_kind(paths, "path").alias("path"),

@@ -54,12 +54,12 @@ _ASSIGNED_VALUE = (
 )
 _URL_PASSWORD = r"(?<=:)(?<=://[\w.-]{1,30}:)[^\s/@]{4,200}+(?=@)"
 _LONG_CODE = (
-    rf"(?={_KEY_CHARACTER}{{16}})(?=AKIA|[A-Za-z+/_-]*+[0-9]){_KEY_CHARACTER}++"
+    rf"(?={_KEY_CHARACTER}{{16}})(?={ISSUER_PREFIXES}|[A-Za-z+/_-]*+[0-9]){_KEY_CHARACTER}++"
     r"(?:\.[\w-]{10,}+){0,2}(?:={1,2}+(?!\w))?"
 )
 CANDIDATE = f"(?<!{_KEY_CHARACTER})(?:{_PRIVATE_KEY}|{_URL_PASSWORD}|{_ASSIGNED_VALUE}|{_LONG_CODE})"
 # Every text with a candidate also matches this, which is far cheaper to search for.
-HINT = "[0-9=:]|AKIA|-----"
+HINT = f"[0-9=:]|{ISSUER_PREFIXES}"
 
 
 class Split(NamedTuple):
