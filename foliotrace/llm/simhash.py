@@ -5,14 +5,14 @@ Everything here is built-in DataFrame functions; no Python runs on the executors
 
 from __future__ import annotations
 
-from itertools import combinations
+from itertools import combinations, permutations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foliotrace.functions.columns import let, or_zero
 from foliotrace.llm.documents import broadcast_if_few, keyed_texts, with_doc_id
-from foliotrace.operators.skew import lookup_exploded, lookup_join, spread
+from foliotrace.operators.skew import lookup_join, spread
 from foliotrace.sources.workspace import materialize
 
 BITS = 64
@@ -22,7 +22,8 @@ MAX_TERM_WEIGHT = 8
 # Replacing one word in 35 leaves a Jaccard similarity of 0.75 on five-word shingles. It moves a fingerprint of
 # single words by 5 or 6 bits, give or take 2, while unrelated texts lie about 30 bits apart.
 RADIUS = 10
-TILE_SIZE = 1024
+# A tile is copied once for each other tile of its bucket. At this size, comparing two takes a fraction of a second.
+TILE_SIZE = 8192
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = 1) -> DataFrame:
@@ -94,26 +95,26 @@ def near_pairs(
     By default there are two blocks more than ``radius``. At 10 bits that makes 66 tables, in which about one in 25
     of all pairs of random fingerprints is compared. More blocks mean fewer comparisons but more tables.
     """
-    found = _neighbours(_classes(prints), radius, blocks, tile_size)
-    pairs = found.select("fingerprint", F.explode("near.fingerprint").alias("other"))
-    one, other = F.col("fingerprint"), F.col("other")
-    return pairs.where(one < other).withColumn("distance", distance(one, other))
+    pair = F.col("one.fingerprint"), F.col("other.fingerprint")
+    return _neighbours(_classes(prints), radius, blocks, tile_size).select(
+        F.least(*pair).alias("fingerprint"), F.greatest(*pair).alias("other"), distance(*pair).alias("distance")
+    )
 
 
 def near_documents(
     prints: DataFrame, radius: int = RADIUS, blocks: int | None = None, tile_size: int = TILE_SIZE
 ) -> DataFrame:
-    """Summarise ``near_pairs`` per document, without ever listing the pairs.
+    """Summarise ``near_pairs`` per document, without ever storing or shuffling the pairs.
 
     Adds ``n_near``, the number of other rows within ``radius`` bits, and ``first_near_id``, the smallest id among
     them and the row itself. Repeated rows are near each other, unless they have no terms.
     """
     classes = _classes(prints)
-    found = _neighbours(classes, radius, blocks, tile_size).select(
-        "fingerprint",
-        F.aggregate("near.n_docs", F.lit(0).cast("long"), lambda total, more: total + more).alias("n_docs"),
-        F.array_min("near.first_id").alias("first_id"),
+    both_ways = (
+        F.struct(f"{own}.fingerprint", f"{near}.n_docs", f"{near}.first_id")
+        for own, near in permutations(["one", "other"])
     )
+    found = _neighbours(classes, radius, blocks, tile_size).select(F.inline(F.array(*both_ways)))
     around = classes.unionByName(found).groupBy("fingerprint")
     totals = around.agg((F.sum("n_docs") - 1).alias("n_near"), F.min("first_id").alias("first_id"))
     has_terms = F.col("weight") > 0
@@ -142,15 +143,14 @@ def _block_masks(blocks: int) -> list[int]:
     return [mask - (1 << BITS) if mask >> (BITS - 1) else mask for mask in masks]
 
 
-def _skipped_blocks(table_mask: Column, blocks: int) -> Column:
-    """The blocks that a table leaves out below its last. A pair that agrees in one also meets in an earlier table."""
-
-    def is_skipped(mask: Column) -> Column:
-        # The shifts compare the masks without their signs.
-        is_below = F.shiftrightunsigned(mask, 1) < F.shiftrightunsigned(table_mask, 1)
-        return is_below & (table_mask.bitwiseAND(mask) == 0)
-
-    return F.filter(F.lit(_block_masks(blocks)).cast("array<bigint>"), is_skipped)
+def _meets_first(table_mask: Column, differing: Column, blocks: int) -> Column:
+    """Whether a pair meets in no earlier table: it differs in every block that this one leaves out below its last."""
+    is_first = F.lit(True)
+    for mask in _block_masks(blocks)[:-1]:
+        # The shift compares the masks without their signs.
+        is_skipped = (table_mask.bitwiseAND(mask) == 0) & (F.shiftrightunsigned(table_mask, 1) > mask >> 1)
+        is_first &= (differing.bitwiseAND(mask) != 0) | ~is_skipped
+    return is_first
 
 
 def _classes(prints: DataFrame) -> DataFrame:
@@ -160,9 +160,9 @@ def _classes(prints: DataFrame) -> DataFrame:
 
 
 def _neighbours(classes: DataFrame, radius: int, blocks: int | None, tile_size: int) -> DataFrame:
-    """Rows of a ``fingerprint`` and an array of classes ``near`` it. Each neighbour is in exactly one such row.
+    """Every two classes within ``radius`` bits, once, as the structs ``one`` and ``other``.
 
-    A crowded bucket is cut into tiles of about ``tile_size``, which visit each other in parallel.
+    A crowded bucket is cut into tiles of about ``tile_size``, and every two of them meet in a group of their own.
     """
     blocks = min(radius + 2, BITS) if blocks is None else blocks
     masks = F.lit(table_masks(radius, blocks)).cast("array<bigint>")
@@ -170,31 +170,26 @@ def _neighbours(classes: DataFrame, radius: int, blocks: int | None, tile_size:
     entries = entries.withColumn("prefix", F.col("fingerprint").bitwiseAND(F.col("mask")))
     bucket = ["mask", "prefix"]
     sizes = entries.groupBy(*bucket).agg(F.ceil(F.count("*") / tile_size).alias("tiles"))
-    crowded = materialize(sizes.where(F.col("tiles") > 1), "crowded-buckets")
-    members = entries.join(broadcast_if_few(crowded), bucket, "left").fillna({"tiles": 1})
-
-    tiled = members.withColumn("tile", F.pmod(F.xxhash64("fingerprint"), F.col("tiles"))).repartition(*bucket, "tile")
-    residents = F.collect_list(F.struct("fingerprint", "n_docs", "first_id")).alias("residents")
-    gathered = tiled.groupBy(*bucket, "tile", "tiles").agg(residents)
-    tiles = materialize(gathered.where((F.size("residents") > 1) | (F.col("tiles") > 1)), "buckets")
-
-    visitors = F.col("residents").alias("visitors")
-    parts = tiles.where(F.col("tiles") > 1)
-    other_tiles = F.array_remove(F.sequence(F.lit(0), F.col("tiles") - 1), F.col("tile"))
-    visits = parts.select(*bucket, visitors, F.explode(other_tiles).alias("tile"))
-    away = lookup_exploded(visits, parts, [*bucket, "tile"]).select("mask", "visitors", "residents")
-    met = tiles.select("mask", visitors, "residents").unionByName(away)
-
-    def with_near(visitor: Column, skipped: Column) -> Column:
-        def first_met_here(resident: Column) -> Column:
-            differing = visitor.bitwiseXOR(resident["fingerprint"])
-            is_first = F.forall(skipped, lambda mask: mask.bitwiseAND(differing) != 0)
-            return (F.bit_count(differing) <= radius) & (differing != 0) & is_first
-
-        return F.struct(visitor.alias("fingerprint"), F.filter("residents", first_met_here).alias("near"))
-
-    def compared(skipped: Column) -> Column:
-        found = F.transform("visitors.fingerprint", lambda visitor: with_near(visitor, skipped))
-        return F.filter(found, lambda one: F.size(one["near"]) > 0)
-
-    return met.select(F.inline(let(_skipped_blocks(F.col("mask"), blocks), compared)))
+    crowded = sizes.where(F.col("tiles") > 1).withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
+    members = entries.join(broadcast_if_few(materialize(crowded, "crowded-buckets")), bucket, "left")
+
+    tile, partner = or_zero(F.pmod(F.xxhash64("fingerprint"), F.col("tiles"))), or_zero("partner")
+    meeting = (F.least(tile, partner) * or_zero("tiles") + F.greatest(tile, partner)).alias("meeting")
+    placed = members.select(*bucket, meeting, (tile - partner).alias("side"), *classes.columns)
+    member, side = F.struct(*classes.columns), F.col("side")
+    meetings = placed.repartition(*bucket, "meeting").groupBy(*bucket, "meeting")
+    met = meetings.agg(
+        F.bool_and(side == 0).alias("at_home"),
+        F.collect_list(F.when(side < 0, member)).alias("visitors"),
+        F.collect_list(F.when(side >= 0, member)).alias("residents"),
+    )
+
+    # Two explodes and a filter compile to a nested loop over plain numbers. Lambdas over arrays are interpreted.
+    at_home, own, theirs = F.col("at_home"), F.col("own"), F.col("theirs")
+    visitors = F.when(at_home, F.col("residents")).otherwise(F.col("visitors"))
+    visits = met.withColumn("prints", F.col("residents.fingerprint")).withColumn("one", F.explode(visitors))
+    visits = visits.withColumn("own", F.col("one.fingerprint"))
+    compared = visits.select("*", F.posexplode("prints").alias("place", "theirs"))
+    is_new = (~at_home | (own < theirs)) & _meets_first(F.col("mask"), own.bitwiseXOR(theirs), blocks)
+    near = compared.where(F.when(distance(own, theirs) <= radius, is_new))
+    return near.select("one", F.get("residents", "place").alias("other"))

@@ -88,5 +88,12 @@ def test_the_tables_find_all_within_the_radius(spark, radius, blocks):
     assert_rows(found, [around(*row) for row in rows], "doc_id", "n_near", "first_near_id")
 
 
+@pytest.mark.parametrize("search", [simhash.near_pairs, simhash.near_documents])
+def test_fingerprints_are_compared_in_compiled_code(spark, search):
+    found = search(simhash.fingerprints(documents(spark, [(n, edited(prose(0, 300), n, 2)) for n in range(5)])))
+    comparisons = [line for line in executed_plan(found).splitlines() if "bit_count" in line]
+    assert comparisons and all("*(" in line and "lambda" not in line for line in comparisons)
+
+
 def test_an_empty_table(spark):
     assert simhash.near_documents(simhash.fingerprints(documents(spark, []))).isEmpty()
