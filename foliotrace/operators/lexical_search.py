@@ -12,7 +12,8 @@ since "revenue" is in every report. So it is pruned in the manner of MaxScore (T
    in the threshold algorithm (Fagin, Lotem and Naor, 2003). It stops where the tiers that are left cannot
    add up to its floor. Each tier is scored in blocks against just the queries that read it.
 
-Queries with the same word counts are searched once.
+A long query would meet each document again under every word that they share. It is not pruned, and meets all
+documents once, in blocks. Queries with the same word counts are searched once.
 """
 
 from __future__ import annotations
@@ -31,13 +32,15 @@ from foliotrace.operators import block_search
 from foliotrace.operators.block_search import BLOCK_ROWS, SCORE_DECIMALS, best_columns, each_of, one_of
 from foliotrace.operators.reports import indexable
 from foliotrace.operators.skew import fetch_if_small, keep_keys, lookup_exploded, lookup_join, top_k
-from foliotrace.sources.workspace import materialize
+from foliotrace.sources.workspace import materialize, measured_broadcasts
 
 CELLS_PER_MATRIX = 4_000_000
 # Lowers the floor just enough to keep whatever ties with it after rounding.
 FLOOR_MARGIN = 10.0 ** (1 - SCORE_DECIMALS)
 # Joins pay off for a query whose candidates are within this number, or within this share of the documents.
 FEW_CANDIDATES, FEW_CANDIDATES_SHARE = 100, 0.005
+# Pruning costs the square of a query's distinct words, and pays off up to about this many.
+MAX_PRUNED_WORDS = 64
 # A word of weight 0 that every text is given. It supplies the hits that share no real word with the query.
 ANY_TEXT = ""
 # Weights are told apart in this many bands. A word's first tier has about this many documents; later ones double.
@@ -58,17 +61,22 @@ def top_documents(queries: DataFrame, documents: DataFrame, k: int = 2, block_ro
     Ties go to the least ``doc_id``. There is no threshold, so a score may be 0. Texts without words are
     left out on both sides. Up to ``block_rows`` distinct queries count as a small table.
     """
-    bag = F.array_join(F.sort_array(lower_words("query_text")), " ").alias("query_id")
+    bag = F.array_join(F.sort_array(lower_words("query_text")), " ").alias("bag")
     texts = queries.select("query_text").distinct().where(has_words("query_text")).select("query_text", bag)
     documents = documents.where(has_words("text"))
     documents = documents.select(F.col("doc_id").alias("id"), lower_words("text").alias("words"))
-    queries = texts.select(F.col("query_text").alias("id"), _words_of("query_id"))
+    queries = texts.select(F.col("query_text").alias("id"), _words_of("bag"))
     few = fetch_if_small(queries, block_rows)
     if few is None:
         texts = materialize(texts, "queries")
-        bags = texts.select(F.col("query_id").alias("id")).distinct().select("id", _words_of("id"))
-        hits = block_search.rank_hits(_search_pruned(materialize(bags, "queries"), documents, k, block_rows), k)
-        hits = lookup_join(texts, hits, ["query_id"])
+        # A query's id is repeated for each of its words and candidates, so it must not grow with the query.
+        bags = texts.select("bag").distinct()
+        bags = materialize(bags.withColumn("query_id", F.monotonically_increasing_id()), "queries")
+        queries = bags.select(F.col("query_id").alias("id"), _words_of("bag"))
+        # Terms and postings have a row per word, and are many times larger than the files that they come from.
+        with measured_broadcasts(queries.sparkSession):
+            hits = block_search.rank_hits(_search_pruned(queries, documents, k, block_rows), k)
+            hits = materialize(lookup_join(texts, hits.join(bags, "query_id"), ["bag"]), "hits")
     else:
         schema = block_search.hit_schema(queries, documents)
         hits = block_search.search_by_scan(few, documents, partial(_best_in_block, k=k), schema)
@@ -127,6 +135,8 @@ def _search_pruned(queries: DataFrame, documents: DataFrame, k: int, block_rows:
     # Of one text under many ids, only the first k can be hits.
     prints = documents.withColumn("print", F.sha2(F.array_join("words", " "), 256))
     documents = materialize(top_k(prints, ["print"], ["id"], k, "copy_no").select("id", "words"), "documents")
+    is_long = F.size(F.array_distinct("words")) > MAX_PRUNED_WORDS
+    queries, long_queries = queries.where(~is_long), queries.where(is_long)
     terms = _postings(queries).toDF("query_id", "word", "query_weight")
     postings = materialize(keep_keys(_postings(documents), terms.select("word")), "postings")
 
@@ -143,11 +153,17 @@ def _search_pruned(queries: DataFrame, documents: DataFrame, k: int, block_rows:
     hits = seeds.unionByName(scored(lookup_join(postings, probes, ["word"]).where("weight >= needed")))
     broad = routes.where("NOT narrow").select("query_id", "floor")
     if not broad.isEmpty():
-        hits = hits.unionByName(_search_tiers(terms.join(broad, "query_id"), postings, documents, k, block_rows))
+        tiered = _search_tiers(queries, terms.join(broad, "query_id"), postings, documents, k, block_rows)
+        hits = hits.unionByName(tiered)
+    if not long_queries.isEmpty():
+        unpruned = block_search.search_in_grid(long_queries, documents, partial(_best_in_block, k=k), block_rows)
+        hits = hits.unionByName(unpruned)
     return hits.groupBy("query_id", "id").agg(F.max("score").alias("score"))
 
 
-def _search_tiers(terms: DataFrame, postings: DataFrame, documents: DataFrame, k: int, block_rows: int) -> DataFrame:
+def _search_tiers(
+    queries: DataFrame, terms: DataFrame, postings: DataFrame, documents: DataFrame, k: int, block_rows: int
+) -> DataFrame:
     """Each query's best ``k`` in every tier that it has to read, given the ``floor`` beside its terms."""
     banded = postings.where(F.col("word") != ANY_TEXT).withColumn("band", F.ceil(F.col("weight") * WEIGHT_BANDS))
     bands = banded.groupBy("word", "band").agg(F.count("*").alias("documents"), F.max("weight").alias("best"))
@@ -167,8 +183,8 @@ def _search_tiers(terms: DataFrame, postings: DataFrame, documents: DataFrame, k
 
     grid = reads.groupBy(*tier, "columns").agg(F.ceil(F.count("*") / block_rows).alias("rows"))
     rows, columns = F.col("rows"), F.col("columns")
-    asking = lookup_join(reads.drop("columns"), grid, tier)
-    asking = asking.select("id", _words_of("id"), *tier, one_of(rows).alias("row"), each_of(columns).alias("column"))
+    asking = lookup_join(reads.drop("columns"), grid, tier).join(queries, "id")
+    asking = asking.select("id", "words", *tier, one_of(rows).alias("row"), each_of(columns).alias("column"))
     placed = lookup_join(banded, bands.join(grid, tier), ["word", "band"]).join(documents, "id")
     placed = placed.select("id", "words", *tier, each_of(rows).alias("row"), one_of(columns).alias("column"))
     return block_search.search_in_blocks(asking, placed, [*tier, "row", "column"], partial(_best_in_block, k=k))

@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+ESTIMATED_BROADCAST_SETTING = "spark.sql.autoBroadcastJoinThreshold"
+MEASURED_BROADCAST_SETTING = "spark.sql.adaptive.autoBroadcastJoinThreshold"
 
 Store = Callable[[DataFrame], DataFrame]
 
@@ -79,6 +81,27 @@ def scratch_tables(spark: SparkSession, purpose: str) -> Iterator[Store]:
         file_system.delete(own_folder, True)
 
 
+@contextmanager
+def measured_broadcasts(spark: SparkSession) -> Iterator[None]:
+    """Let joins that run within the block broadcast a table only once its measured size is within the session's limit.
+
+    Spark otherwise goes by compressed file sizes and takes no account of explodes. A few stored megabytes of
+    repetitive rows can then turn into gigabytes in the one process that builds the broadcast.
+    """
+    before = {name: spark.conf.get(name, None) for name in (ESTIMATED_BROADCAST_SETTING, MEASURED_BROADCAST_SETTING)}
+    limit = before[MEASURED_BROADCAST_SETTING] or spark.conf.get(ESTIMATED_BROADCAST_SETTING)
+    spark.conf.set(MEASURED_BROADCAST_SETTING, limit)
+    spark.conf.set(ESTIMATED_BROADCAST_SETTING, "-1")
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def _stored(rows: DataFrame, path: str) -> DataFrame:
     rows.write.mode("append").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

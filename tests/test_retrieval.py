@@ -104,6 +104,27 @@ def test_queries_of_common_words_meet_few_of_the_documents(spark, monkeypatch):
     assert 0 < pairs.value < 0.1 * len(questions) * len(documents)
 
 
+def test_long_queries_meet_each_document_once(spark, monkeypatch):
+    draw, words = random.Random(0), [f"w{n}" for n in range(150)]
+    documents = [" ".join(draw.choices(words, k=30)) for _ in range(12)]
+    questions = [" ".join(draw.choices(words, k=length)) for length in (3, 4, 400, 500, 600)]
+    pairs, score_block = spark.sparkContext.accumulator(0), lexical_search._best_in_block
+
+    def counted(queries, block, k):
+        pairs.add(sum(len(asked) >= 400 for asked in queries["words"]) * len(block))
+        return score_block(queries, block, k)
+
+    monkeypatch.setattr(lexical_search, "_best_in_block", counted)
+    ids, vectors = [f"d{n}" for n in range(len(documents))], word_vectors(questions + documents)
+    found = lexical_search.top_documents(
+        frame(spark, "query_text STRING", zip(questions)),
+        frame(spark, "doc_id STRING, text STRING", zip(ids, documents)),
+        block_rows=4,
+    )
+    assert_rows(found, best_hits(questions, ids, vectors[: len(questions)] @ vectors[len(questions) :].T, 2))
+    assert pairs.value == 3 * len(documents)
+
+
 @pytest.mark.parametrize("block_rows", [1_000, 16])
 def test_vector_search_is_exact_by_scan_and_in_a_grid(spark, block_rows):
     draw = np.random.default_rng(0)
