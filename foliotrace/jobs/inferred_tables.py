@@ -3,25 +3,37 @@
 from __future__ import annotations
 
 import hashlib
+import json
 import re
-from collections.abc import Mapping
+from collections import defaultdict
+from collections.abc import Iterator, Mapping, Sequence
 from functools import partial, reduce
+from itertools import islice
+from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StringType, StructField
+from pyspark.sql.types import DateType, StringType, StructField, StructType
 
 from foliotrace.functions.columns import or_zero
 from foliotrace.functions.quoting import sql_name
 from foliotrace.functions.text import folder_name
 from foliotrace.jobs.concurrency import run_together
-from foliotrace.jobs.portfolio_store import create_schema, save_table
-from foliotrace.sources.csv_files import read_csv_inferred, stage_lines
-from foliotrace.sources.workspace import find
+from foliotrace.jobs.portfolio_store import create_schema
+from foliotrace.sources.csv_files import Layout, infer_layouts, read_laid_out, stage_lines
+from foliotrace.sources.workspace import find, scratch_folder, without_wildcards
 
 COLUMN_SCHEMA = "source STRING, column_no INT, table_name STRING, column_name STRING, stored_type STRING"
-CELL_SCHEMA = "table_name STRING, column_no INT, value STRING, size DOUBLE"
+FIGURE_SCHEMA = (
+    "table_name STRING, column_no INT, row_count BIGINT, null_count BIGINT, distinct_values BIGINT, "
+    "control_total DOUBLE"
+)
 NAME_LENGTH = 100
+# A table lies in the folder ``loaded_table=<name>`` of its schema, so that one partitioned write fills many tables.
+TABLE_FOLDER = "loaded_table"
+# The time to plan a union grows faster than its number of inputs.
+SCANS_PER_JOB = 16
 
 
 def table_name(source: str) -> str:
@@ -33,18 +45,39 @@ def table_name(source: str) -> str:
 
 
 def load_folder(spark: SparkSession, folder: str, schema: str, location: str | None = None) -> DataFrame:
-    """Replace one table in ``schema`` for each headed CSV file, or sub-folder of parts, and ``reconcile`` them."""
-    create_schema(spark, schema, location)
-
-    def load(path: str, name: str) -> bool:
-        rows = read_csv_inferred(spark, path)
-        if rows is not None:
-            save_table(rows, schema, name)
-        return rows is not None
+    """Replace one table in ``schema`` for each headed CSV file, or sub-folder of parts, and ``reconcile`` them.
 
-    paths = {path.rpartition("/")[2]: path for path in find(spark, folder, "[^._]*")}
-    loaded = run_together(spark, *(partial(load, path, table_name(source)) for source, path in paths.items()))
-    return reconcile(spark, schema, {source: table_name(source) for source, done in zip(paths, loaded) if done})
+    All files are typed in one pass, and files with the same header and types are written together.
+    """
+    create_schema(spark, schema, location)
+    root = spark.catalog.getDatabase(schema).locationUri
+    files = infer_layouts(spark, folder, [path.rpartition("/")[2] for path in find(spark, folder, "[^._]*")])
+
+    def table_folder(source: str) -> str:
+        return f"{root}/{TABLE_FOLDER}={table_name(source)}"
+
+    def write(sources: Sequence[str], layout: Layout) -> None:
+        rows = read_laid_out(spark, folder, sources, layout)
+        if len(sources) == 1:
+            rows.select("row.*").write.parquet(table_folder(sources[0]), "overwrite")
+            return
+        names = spark.createDataFrame(pa.table({"source": sources, TABLE_FOLDER: list(map(table_name, sources))}))
+        writer = rows.join(F.broadcast(names), "source").select("row.*", TABLE_FOLDER).write
+        writer.option("partitionOverwriteMode", "dynamic").parquet(root, "overwrite", TABLE_FOLDER)
+
+    def register(source: str, layout: Layout) -> None:
+        name = sql_name(schema, table_name(source))
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+        spark.catalog.createTable(name, table_folder(source), "parquet", layout.schema())
+
+    alike = defaultdict(list)
+    for source, layout in files.items():
+        # A partitioned write does not empty a table that gets no rows, and needs its column's name for itself.
+        alone = not layout.has_rows or TABLE_FOLDER in map(str.lower, layout.headings)
+        alike[layout, source if alone else None].append(source)
+    run_together(spark, *(partial(write, sources, layout) for (layout, _), sources in alike.items()))
+    run_together(spark, *(partial(register, source, layout) for source, layout in files.items()))
+    return reconcile(spark, schema, {source: table_name(source) for source in files})
 
 
 def load_delivery(lines: DataFrame, staging_dir: str, schema: str, location: str | None = None) -> DataFrame:
@@ -61,28 +94,56 @@ def reconcile(spark: SparkSession, schema: str, tables: Mapping[str, str]) -> Da
 
     ``control_total`` adds up a number's absolute value, a date's days since 1970 or a text's code points.
     """
-    stored = {name: spark.table(sql_name(schema, name)) for name in tables.values()}
+
+    def look_up(name: str) -> tuple[StructType, str | None]:
+        rows = spark.table(sql_name(schema, name))
+        folders = [*{unquote(file).rpartition("/")[0] for file in rows.inputFiles()}]
+        is_loaded = len(folders) == 1 and folders[0].endswith(f"/{TABLE_FOLDER}={name}")
+        return rows.schema, folders[0] if is_loaded else None
+
+    stored = dict(zip(tables.values(), run_together(spark, *(partial(look_up, name) for name in tables.values()))))
     columns = [
         (source, number, name, field.metadata.get("comment", field.name), field.dataType.simpleString())
         for source, name in tables.items()
-        for number, field in enumerate(stored[name].schema, 1)
+        for number, field in enumerate(stored[name][0], 1)
     ]
-    cells = (
-        rows.select(F.lit(name), F.inline(F.array(*(_cell(*column) for column in enumerate(rows.schema, 1)))))
-        for name, rows in stored.items()
-    )
-    by_column = reduce(DataFrame.union, cells, spark.createDataFrame([], CELL_SCHEMA).limit(0))
-    figures = by_column.groupBy("table_name", "column_no").agg(
-        F.count("*").alias("row_count"),
-        F.count_if(F.col("value").isNull()).alias("null_count"),
-        F.count_distinct("value").alias("distinct_values"),
-        F.sum("size").alias("control_total"),
-    )
+    scans, folder = _cell_scans(spark, schema, stored), scratch_folder(spark, "figures")
+    while batch := list(islice(scans, SCANS_PER_JOB)):
+        by_column = reduce(DataFrame.union, batch).groupBy("table_name", "column_no")
+        by_column.agg(
+            F.count("*").alias("row_count"),
+            F.count_if(F.col("value").isNull()).alias("null_count"),
+            F.count_distinct("value").alias("distinct_values"),
+            F.sum("size").alias("control_total"),
+        ).write.parquet(folder, "append")
+    figures = spark.read.schema(FIGURE_SCHEMA).parquet(folder)
     described = spark.createDataFrame(columns, COLUMN_SCHEMA)
     counted = described.join(figures, ["table_name", "column_no"], "left")
     return counted.select(*described.columns, *(or_zero(name).alias(name) for name in figures.columns[2:]))
 
 
+def _cell_scans(
+    spark: SparkSession, schema: str, stored: Mapping[str, tuple[StructType, str | None]]
+) -> Iterator[DataFrame]:
+    """The cells of tables, given their columns and folders. Loaded tables with equal columns share one scan."""
+
+    def cells(rows: DataFrame, name: Column) -> DataFrame:
+        values = F.array(*(_cell(*column) for column in enumerate(rows.schema, 1)))
+        named = rows.select(name.alias("table_name"), values.alias("cells"))
+        return named.select("table_name", F.inline_outer("cells"))
+
+    alike = defaultdict(list)
+    for name, (columns, folder) in stored.items():
+        if folder:
+            alike[columns.json()].append(without_wildcards(folder))
+        else:
+            yield cells(spark.table(sql_name(schema, name)), F.lit(name))
+    own_folder = F.split_part(F.input_file_name(), F.lit("/"), F.lit(-2))
+    for columns, folders in alike.items():
+        rows = spark.read.schema(StructType.fromJson(json.loads(columns))).parquet(*folders)
+        yield cells(rows, F.substring_index(own_folder, "=", -1))
+
+
 def _cell(number: int, field: StructField) -> Column:
     value = F.col(sql_name(field.name))
     if isinstance(field.dataType, StringType):
@@ -92,4 +153,5 @@ def _cell(number: int, field: StructField) -> Column:
     else:
         # Adding zero turns -0.0 into 0.0, which is the same value.
         value, size = value + 0, F.abs(value.cast("double"))
-    return F.struct(F.lit(number).alias("no"), value.cast("string").alias("value"), size.cast("double").alias("size"))
+    column_no = F.lit(number).alias("column_no")
+    return F.struct(column_no, value.cast("string").alias("value"), size.cast("double").alias("size"))

@@ -7,15 +7,18 @@ null and costs its line nothing else.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
+from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import DateType, DoubleType, IntegerType, LongType, StringType, StructField, StructType
 
-from foliotrace.functions.columns import or_zero
+from foliotrace.functions.columns import collect_in_order, or_zero
 from foliotrace.functions.text import folder_name
-from foliotrace.sources.workspace import find, first_line, without_wildcards
+from foliotrace.sources.workspace import find, first_lines, qualified, without_wildcards
 
 # Standard quoting, in which a quote is doubled. Spark's default is a backslash.
 DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
@@ -38,6 +41,26 @@ INFERABLE = {
     "double": r"-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?",
     "date": LOADABLE["date"],
 }
+TYPES = {kind.simpleString(): kind for kind in (IntegerType(), LongType(), DoubleType(), DateType(), StringType())}
+
+
+class Layout(NamedTuple):
+    """A file's header fields, the names of their types, and whether any data line follows."""
+
+    headings: tuple[str, ...]
+    types: tuple[str, ...]
+    has_rows: bool
+
+    def schema(self) -> StructType:
+        """The typed columns, named and commented as ``read_csv_inferred`` describes."""
+        schema, taken = StructType(), {""}
+        for number, (heading, kind) in enumerate(zip(self.headings, self.types), 1):
+            name = heading
+            while name.lower() in taken:
+                name = f"{name}_{number}"
+            taken.add(name.lower())
+            schema.add(name, TYPES[kind], metadata={"comment": heading})
+        return schema
 
 
 def _convert(text: Column, type_name: str, pattern: str | None) -> Column:
@@ -110,22 +133,51 @@ def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame | None:
     This reads all values twice. Each column's comment is its header field, and so is its name, unless that is
     empty or taken; the column's number is then appended. None if the file has no header.
     """
-    header = first_line(spark, path).removeprefix("\ufeff")
-    if not header.strip():
-        return None
-    (headings,) = spark.range(1).select(_split(F.lit(header))).first()
+    folder, _, source = qualified(spark, path).rpartition("/")
+    layout = infer_layouts(spark, folder, [source]).get(source)
+    return read_laid_out(spark, folder, [source], layout).select("row.*").to(layout.schema()) if layout else None
+
+
+def infer_layouts(spark: SparkSession, folder: str, sources: Sequence[str]) -> dict[str, Layout]:
+    """The layout of each named file or sub-folder of parts that has a header, from one pass over all their values."""
+    firsts = (line.removeprefix("\ufeff") for line in first_lines(spark, folder, sources))
+    headers = {source: header for source, header in zip(sources, firsts) if header.strip()}
+    if not headers:
+        return {}
+    cells = _fields_by_source(spark, folder, list(headers)).select("source", F.posexplode("fields"))
+    types = cells.groupBy("source", "pos").agg(_narrowest_type(F.col("col")).alias("type"))
+    headings = spark.createDataFrame(pa.table({"source": list(headers), "header": list(headers.values())}))
+    headings = headings.select("source", F.posexplode(_split("header")).alias("pos", "heading"))
+    columns = headings.join(types, ["source", "pos"], "left").groupBy("source")
+    layouts = columns.agg(
+        collect_in_order("heading", ["pos"]).alias("headings"),
+        collect_in_order(F.coalesce("type", F.lit("string")), ["pos"]).alias("types"),
+        (F.count("type") > 0).alias("has_rows"),
+    )
+    return {
+        found["source"]: Layout(tuple(found["headings"]), tuple(found["types"]), found["has_rows"])
+        for found in layouts.toArrow().to_pylist()
+    }
+
+
+def read_laid_out(spark: SparkSession, folder: str, sources: Sequence[str], layout: Layout) -> DataFrame:
+    """The data lines of named files or sub-folders that share a layout: their ``source`` and the typed ``row``."""
+    cells = (
+        F.expr(f"CAST(nullif(get(fields, {place}), '') AS {kind})").alias(field.name, metadata=field.metadata)
+        for place, (field, kind) in enumerate(zip(layout.schema(), layout.types))
+    )
+    return _fields_by_source(spark, folder, sources).select("source", F.struct(*cells).alias("row"))
+
+
+def _fields_by_source(spark: SparkSession, folder: str, sources: Sequence[str]) -> DataFrame:
+    """The ``fields`` of every data line, and as its ``source`` the entry of the folder in which it lies."""
+    lines = data_lines(spark, [without_wildcards(f"{folder}/{source}") for source in sources])
+    depth = len(re.split("/+", qualified(spark, f"{folder}/{sources[0]}")))
+    entry = F.element_at(F.split("_metadata.file_path", "/+"), depth)
+    # The path is a URI, in which a plus sign stands for itself.
+    source = F.url_decode(F.replace(entry, F.lit("+"), F.lit("%2B"))).alias("source")
     # As a generator's output the fields are split once, however many columns are taken from them.
-    rows = data_lines(spark, without_wildcards(path)).select(F.explode(F.array(_split("line_text"))).alias("fields"))
-    cells = [F.nullif(F.get("fields", place), F.lit("")) for place in range(len(headings))]
-    seen = rows.select(F.posexplode(F.slice("fields", 1, len(headings)))).groupBy("pos")
-    inferred = seen.agg(_narrowest_type(F.col("col")).alias("type")).toArrow().to_pydict()
-    types, names = dict(zip(inferred["pos"], inferred["type"])), []
-    for number, name in enumerate(headings, 1):
-        while not name or name.lower() in map(str.lower, names):
-            name = f"{name}_{number}"
-        names.append(name)
-    typed = (cell.cast(types.get(place, "string")) for place, cell in enumerate(cells))
-    return rows.select(*(c.alias(name, metadata={"comment": text}) for c, name, text in zip(typed, names, headings)))
+    return lines.select(source, "line_text").select("source", F.explode(F.array(_split("line_text"))).alias("fields"))
 
 
 def read_dataset(spark: SparkSession, folder: str, dataset: str, schema: str) -> DataFrame:

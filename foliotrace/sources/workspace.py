@@ -8,7 +8,7 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import closing, contextmanager
 
 from py4j.java_gateway import JavaObject
@@ -118,14 +118,21 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(glob) or ())
 
 
-def first_line(spark: SparkSession, path: str) -> str:
-    """The first line of a file, or of the first file by name below a folder. Empty if there is none."""
-    file_system, located = _locate(spark, path)
-    if file_system.getFileStatus(located).isDirectory():
-        return next((first_line(spark, entry) for entry in find(spark, path, "[^._]*")), "")
-    java_io = spark._jvm.java.io
-    with closing(java_io.BufferedReader(java_io.InputStreamReader(file_system.open(located), "UTF-8"))) as reader:
-        return reader.readLine() or ""
+def first_lines(spark: SparkSession, folder: str, names: Iterable[str]) -> Iterator[str]:
+    """The first line of each named file in the folder, or of the first file by name below it. Empty if none."""
+    file_system, _ = _locate(spark, folder)
+    # Looking a class up takes longer than reading a line.
+    java_io, hadoop_path = spark._jvm.java.io, spark._jvm.org.apache.hadoop.fs.Path
+    buffered, decoded = java_io.BufferedReader, java_io.InputStreamReader
+
+    def first_line(status: JavaObject) -> str:
+        if status.isDirectory():
+            entries = {entry.getPath().getName(): entry for entry in file_system.listStatus(status.getPath())}
+            return next((first_line(entries[name]) for name in sorted(entries) if name[0] not in "._"), "")
+        with closing(buffered(decoded(file_system.open(status.getPath()), "UTF-8"))) as reader:
+            return reader.readLine() or ""
+
+    return (first_line(file_system.getFileStatus(hadoop_path(f"{folder}/{name}"))) for name in names)
 
 
 def estimated_bytes(rows: DataFrame) -> int:

@@ -169,6 +169,44 @@ def test_each_file_replaces_a_table_of_its_own(spark, tmp_path):
     assert spark.table("inferred.quotes").columns == ["n", "N_2", "_3", 'a.b, "c"']
 
 
+def test_more_files_of_one_layout_take_no_more_jobs(spark, tmp_path):
+    def jobs_for(n_files):
+        folder, context = tmp_path / f"files_{n_files}", spark.sparkContext
+        folder.mkdir()
+        for n in range(n_files):
+            (folder / f"day_{n}.csv").write_text(f"amount\n{n}\n-1\n")
+        context.setLocalProperty("spark.jobGroup.id", folder.name)
+        try:
+            report = inferred_tables.load_folder(spark, str(folder), folder.name)
+            expected = [(f"day_{n}", 2, n + 1.0) for n in range(n_files)]
+            assert_rows(report, expected, "table_name", "row_count", "control_total")
+        finally:
+            context.setLocalProperty("spark.jobGroup.id", None)
+        return len(context.statusTracker().getJobIdsForGroup(folder.name))
+
+    assert jobs_for(20) <= jobs_for(2) + 2
+
+
+def test_files_written_together_replace_only_their_own_tables(spark, tmp_path):
+    def load(delivery, files):
+        folder = tmp_path / delivery
+        folder.mkdir()
+        for name, text in files.items():
+            (folder / name).write_text(text)
+        return inferred_tables.load_folder(spark, str(folder), "together", str(tmp_path / "the tables"))
+
+    odd, clashing = "a+b %41[1].csv", f"{inferred_tables.TABLE_FOLDER},source\nx,1\n"
+    load("first", {name: "n\n1\n" for name in ("kept.csv", "emptied.csv", "also.csv", "retyped.csv", odd)})
+    files = {"emptied.csv": "n\n", "also.csv": "n\n", "retyped.csv": "n\nx\n", odd: "n\ny\nz\n"}
+    report = load("second one", files | {"c.csv": clashing, "d.csv": clashing})
+    expected = {"emptied.csv": [], "also.csv": [], "retyped.csv": [("x",)], odd: [("y",), ("z",)]}
+    expected |= {"c.csv": [("x", 1)], "d.csv": [("x", 1)]}
+    counts = [(name, len(rows)) for name, rows in expected.items()]
+    assert_rows(report.where("column_no = 1"), counts, "source", "row_count")
+    for name, rows in (expected | {"kept.csv": [(1,)]}).items():
+        assert_rows(spark.table(f"together.{inferred_tables.table_name(name)}"), rows)
+
+
 def test_types_can_be_inferred_on_reading(spark, tmp_path):
     (tmp_path / "quotes.csv").write_text("ticker,price,size,day\nA,1.5,7,2024-02-01\nB,2,0,,\n\n")
     rows = csv_files.read_csv_inferred(spark, str(tmp_path))
