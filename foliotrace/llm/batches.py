@@ -87,6 +87,17 @@ def map_groups(
 
     Unlike a grouped map, this pays Python's overhead once for about ``bundle_bytes`` and not once per group.
     """
+    return flat_map_groups(rows, key, lambda bundle: [compute(bundle)], schema, bundle_bytes)
+
+
+def flat_map_groups(
+    rows: DataFrame,
+    key: str,
+    compute: Callable[[pa.RecordBatch], Iterable[Columns]],
+    schema: StructType | str,
+    bundle_bytes: int,
+) -> DataFrame:
+    """``map_groups`` for a function that yields a bundle's result in pieces, so that it need not fit in memory."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         held: list[pa.RecordBatch] = []
@@ -95,12 +106,12 @@ def map_groups(
             keys, firsts = (values.tolist() for values in np.unique(batch[key].to_numpy(), return_index=True))
             for group_key, first, last in zip(keys, firsts, [*firsts[1:], len(batch)]):
                 if held_bytes >= bundle_bytes and group_key != held_key:
-                    yield compute(pa.concat_batches(held))
+                    yield from compute(pa.concat_batches(held))
                     held, held_bytes = [], 0
                 held.append(batch[first:last])
                 held_bytes, held_key = held_bytes + held[-1].nbytes, group_key
         if held:
-            yield compute(pa.concat_batches(held))
+            yield from compute(pa.concat_batches(held))
 
     return map_batches(rows.repartition(key).sortWithinPartitions(key), run, schema)
 

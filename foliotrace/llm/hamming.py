@@ -1,0 +1,63 @@
+"""Comparing the fingerprints that ``simhash`` has brought together, in pieces of bounded size."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+
+from foliotrace.llm.batches import pack
+
+# The table whose buckets are crowds of near copies, keyed by their centre.
+CROWD_TABLE = -1
+PAIRS_AT_ONCE = 1 << 17
+
+Pairs = Iterator[tuple[np.ndarray, np.ndarray]]
+
+
+def near_rows(seats: pa.RecordBatch, radius: int, masks: list[int]) -> Pairs:
+    """The ``candidates`` within ``radius`` bits. A pair outside a crowd counts only in the first table it shares."""
+    values, table = seats["fingerprint"].to_numpy(), seats["table"].to_numpy()
+    for one, other in candidates(seats, radius, masks):
+        near = np.flatnonzero(np.bitwise_count((values[one] ^ values[other]).view(np.uint64)) <= radius)
+        one, other = one[near], other[near]
+        differing, first_table = values[one] ^ values[other], np.full(len(near), CROWD_TABLE)
+        apart = np.flatnonzero(table[one] != CROWD_TABLE)
+        for number, mask in enumerate(masks):
+            if not len(apart):
+                break
+            first_table[apart] = number
+            apart = apart[(differing[apart] & mask) != 0]
+        is_new = first_table == table[one]
+        yield one[is_new], other[is_new]
+
+
+def candidates(seats: pa.RecordBatch, radius: int, masks: list[int]) -> Pairs:
+    """The row numbers of every two seats of a meeting that have to be compared.
+
+    ``side`` is 0 in a tile that meets itself, and otherwise -1 or 1. Seats of one ``centre`` whose ``ring`` values
+    add up to at most ``radius`` are left out. In sorted order they form a run, so that costs nothing per pair.
+    """
+    names = "table", "meeting", "side", "fingerprint", "centre", "ring"
+    table, meeting, side, values, centre, ring = (seats[name].to_numpy() for name in names)
+    prefix = np.where(table == CROWD_TABLE, centre, values & np.array(masks, np.int64)[table])
+    order = np.lexsort((ring, centre, side, meeting, prefix, table))
+    side, ring = side[order], ring[order]
+    keys = np.stack((table[order], prefix[order], meeting[order]))
+    meeting_no = np.cumsum(np.append(True, (keys[:, 1:] != keys[:, :-1]).any(axis=0)))
+
+    # One ascending number per seat, from its meeting, side, centre and ring, makes every run a binary search.
+    crowd = np.unique(centre[order], return_inverse=True)[1] * (radius + 2)
+    width = crowd.max() + radius + 2
+    hosts = (2 * meeting_no + 1) * width
+    place = hosts - (side < 0) * width + crowd + ring
+    start = np.maximum(place.searchsorted(hosts), np.arange(1, len(place) + 1))
+    firsts = np.append(start, np.maximum(start, place.searchsorted(hosts + crowd + radius + 1 - ring)))
+    lengths = place.searchsorted(np.append(hosts + crowd, hosts + width)) - firsts
+    runs = np.flatnonzero((lengths > 0) & np.tile(side <= 0, 2))
+    for first, last in pack(lengths[runs], PAIRS_AT_ONCE):
+        some = runs[first:last]
+        counts = lengths[some]
+        partners = np.arange(counts.sum()) + np.repeat(firsts[some] + counts - np.cumsum(counts), counts)
+        yield np.repeat(order[some % len(order)], counts), order[partners]

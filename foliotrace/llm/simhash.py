@@ -1,19 +1,31 @@
 """SimHash fingerprints (Charikar, 2002) and their search by permuted block tables (Manku et al., 2007).
 
-Everything here is built-in DataFrame functions; no Python runs on the executors.
+Fingerprints come from built-in functions only. The search is exact:
+
+1. Equal fingerprints become one class, which enters one bucket of each table. Near ones share at least one.
+2. Near copies show as crowded buckets. They are gathered into crowds, each around a centre. Two members of a crowd
+   meet once, in a bucket of its own, and not in every table.
+3. A member's ring is its distance from the centre. Two whose rings add up to at most the radius must be near, so
+   they are counted by sums per ring and never compared.
+4. Large buckets are cut into tiles of bounded size. A task compares what is left and reports totals per class.
 """
 
 from __future__ import annotations
 
-from itertools import combinations, permutations
+from collections.abc import Iterator
+from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from foliotrace.functions.columns import let, or_zero
+from foliotrace.llm.batches import Columns, flat_map_groups
 from foliotrace.llm.documents import broadcast_if_few, keyed_texts, with_doc_id
+from foliotrace.llm.hamming import CROWD_TABLE, near_rows
 from foliotrace.operators.skew import lookup_join, spread
-from foliotrace.sources.workspace import materialize
+from foliotrace.sources.workspace import materialize, scratch_tables
 
 BITS = 64
 LANE_BITS = 32
@@ -22,8 +34,18 @@ MAX_TERM_WEIGHT = 8
 # Replacing one word in 35 leaves a Jaccard similarity of 0.75 on five-word shingles. It moves a fingerprint of
 # single words by 5 or 6 bits, give or take 2, while unrelated texts lie about 30 bits apart.
 RADIUS = 10
-# A tile is copied once for each other tile of its bucket. At this size, comparing two takes a fraction of a second.
+# A tile is copied once for each tile that it meets. At this size, comparing two takes a few seconds at most.
 TILE_SIZE = 8192
+# A part of the fingerprint has a table for each non-zero label, so at most 63.
+MAX_LABEL_BITS = 6
+# A bucket is crowded with this many classes beyond a multiple of those that chance puts there.
+CROWD_SIZE = 128
+CHANCE_MARGIN = 8
+# Buckets are mostly tiny, and travel in lots of about this many rows.
+LOT_ROWS = 4096
+BUNDLE_BYTES = 1 << 20
+BUCKET = ["table", "prefix"]
+CLASS = ["fingerprint", "n_docs", "first_id"]
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = 1) -> DataFrame:
@@ -90,106 +112,180 @@ def near_pairs(
     """Every two different fingerprints within ``radius`` bits, once: ``fingerprint``, ``other``, ``distance``.
 
     ``prints`` is a stored result of ``fingerprints``, and also tells which documents have each fingerprint.
-    Documents without terms are near nothing. ``blocks`` and ``tile_size`` affect only the speed.
-
-    By default there are two blocks more than ``radius``. At 10 bits that makes 66 tables, in which about one in 25
-    of all pairs of random fingerprints is compared. More blocks mean fewer comparisons but more tables.
+    Documents without terms are near nothing. ``blocks`` (see ``table_masks``) and ``tile_size`` affect only the speed.
     """
-    pair = F.col("one.fingerprint"), F.col("other.fingerprint")
-    return _neighbours(_classes(prints), radius, blocks, tile_size).select(
-        F.least(*pair).alias("fingerprint"), F.greatest(*pair).alias("other"), distance(*pair).alias("distance")
-    )
+    masks = table_masks(radius, blocks)
+    classes, crowded = _classes(prints, radius, masks, tile_size)
+
+    def compute(bundle: pa.RecordBatch) -> Iterator[Columns]:
+        values = bundle["fingerprint"].to_numpy()
+        for one, other in near_rows(bundle, radius, masks):
+            yield np.minimum(values[one], values[other]), np.maximum(values[one], values[other])
+
+    # Sums per ring name no pairs, so all members are seated as if they were far from their centre.
+    seats = _seats(classes.withColumn("ring", F.lit(radius + 1)), crowded, radius, masks, tile_size)
+    pairs = flat_map_groups(seats, "lot", compute, "fingerprint BIGINT, other BIGINT", BUNDLE_BYTES)
+    return pairs.withColumn("distance", distance(F.col("fingerprint"), F.col("other")))
 
 
 def near_documents(
     prints: DataFrame, radius: int = RADIUS, blocks: int | None = None, tile_size: int = TILE_SIZE
 ) -> DataFrame:
-    """Summarise ``near_pairs`` per document, without ever storing or shuffling the pairs.
+    """Summarise ``near_pairs`` per document, without ever making a row of a pair.
 
     Adds ``n_near``, the number of other rows within ``radius`` bits, and ``first_near_id``, the smallest id among
     them and the row itself. Repeated rows are near each other, unless they have no terms.
     """
-    classes = _classes(prints)
-    both_ways = (
-        F.struct(f"{own}.fingerprint", f"{near}.n_docs", f"{near}.first_id")
-        for own, near in permutations(["one", "other"])
-    )
-    found = _neighbours(classes, radius, blocks, tile_size).select(F.inline(F.array(*both_ways)))
-    around = classes.unionByName(found).groupBy("fingerprint")
-    totals = around.agg((F.sum("n_docs") - 1).alias("n_near"), F.min("first_id").alias("first_id"))
+    masks = table_masks(radius, blocks)
+    classes, crowded = _classes(prints, radius, masks, tile_size)
+    ringed = classes.withColumn("ring", distance(F.col("fingerprint"), F.col("centre")))
+    compared = _near_by_comparing(_seats(ringed, crowded, radius, masks, tile_size), radius, masks)
+    totals = _totals(_near_by_rings(ringed, radius).unionByName(compared), "fingerprint")
     has_terms = F.col("weight") > 0
     return with_doc_id(
         lookup_join(prints.select("row_key", "fingerprint", "weight"), totals, ["fingerprint"], "left"),
         "fingerprint",
-        or_zero(F.when(has_terms, F.col("n_near"))).alias("n_near"),
+        or_zero(F.when(has_terms, F.col("n_docs") - 1)).alias("n_near"),
         F.when(has_terms, F.col("first_id")).otherwise(F.col("row_key.doc_id")).alias("first_near_id"),
     )
 
 
-def table_masks(radius: int, blocks: int) -> list[int]:
-    """The leading bits of each permuted table, as signed masks.
+def table_masks(radius: int, blocks: int | None = None) -> list[int]:
+    """The leading bits of each permuted table, as signed masks. Masking the others is the same as permuting.
 
-    Fingerprints within ``radius`` bits agree in all but ``radius`` of their blocks. There is one table for each
-    choice of that many blocks, and masking the others is the same as permuting these to the front.
+    Fingerprints within ``radius`` bits agree in all but ``radius`` of their ``blocks``, and there is one table for
+    each choice of that many. For a wide radius those keys are short: 12 blocks at 10 bits make 66 tables, which
+    compare one in 25 of all pairs of random fingerprints. By default the blocks are therefore single bits, chosen by
+    a code. At 10 bits that makes 94 tables with keys of 16 bits or more, which compare one pair in 700.
     """
-    if not 0 <= radius < blocks <= BITS:
+    if not 0 <= radius < (BITS if blocks is None else blocks) <= BITS:
         raise ValueError(f"blocks must be above radius and at most {BITS}.")
-    return [sum(chosen) for chosen in combinations(_block_masks(blocks), blocks - radius)]
+    masks = _coded_masks(radius) if blocks is None else map(sum, combinations(_block_masks(blocks), blocks - radius))
+    return [mask - (1 << BITS) if mask >> (BITS - 1) else mask for mask in masks]
+
+
+def _cut(length: int, parts: int) -> list[range]:
+    return [range(length * part // parts, length * (part + 1) // parts) for part in range(parts)]
 
 
 def _block_masks(blocks: int) -> list[int]:
-    edges = [BITS * block // blocks for block in range(blocks + 1)]
-    masks = ((1 << high) - (1 << low) for low, high in zip(edges, edges[1:]))
-    return [mask - (1 << BITS) if mask >> (BITS - 1) else mask for mask in masks]
+    return [sum(1 << bit for bit in block) for block in _cut(BITS, blocks)]
+
+
+def _coded_masks(radius: int) -> Iterator[int]:
+    """Masks of which at least one avoids any ``radius`` bits (Pagh, 2016).
+
+    The bits of each part get labels of some width, and each table takes the bits whose label has an odd overlap with
+    its own. For fewer bits than that width, one table has an even overlap with them all. The widths add up to more
+    than ``radius``, so some part has that few.
+    """
+    parts = radius // MAX_LABEL_BITS + 1
+    for bits, width in zip(_cut(BITS, parts), map(len, _cut(radius + 1, parts))):
+        labels = range((1 << width) - 1, 0, -1)
+        for own in labels:
+            yield sum(1 << bit for at, bit in enumerate(bits) if (labels[at % len(labels)] & own).bit_count() % 2)
 
 
-def _meets_first(table_mask: Column, differing: Column, blocks: int) -> Column:
-    """Whether a pair meets in no earlier table: it differs in every block that this one leaves out below its last."""
-    is_first = F.lit(True)
-    for mask in _block_masks(blocks)[:-1]:
-        # The shift compares the masks without their signs.
-        is_skipped = (table_mask.bitwiseAND(mask) == 0) & (F.shiftrightunsigned(table_mask, 1) > mask >> 1)
-        is_first &= (differing.bitwiseAND(mask) != 0) | ~is_skipped
-    return is_first
+def _totals(rows: DataFrame, *keys: str) -> DataFrame:
+    return rows.groupBy(*keys).agg(F.sum("n_docs").alias("n_docs"), F.min("first_id").alias("first_id"))
 
 
-def _classes(prints: DataFrame) -> DataFrame:
-    """Copies count once: each fingerprint with its number of documents and their smallest id."""
-    groups = prints.where(F.col("weight") > 0).groupBy("fingerprint")
-    return materialize(groups.agg(F.count("*").alias("n_docs"), F.min("doc_id").alias("first_id")), "fingerprints")
+def _in_tables(classes: DataFrame, masks: list[int]) -> DataFrame:
+    """A row for each class and ``table``, with the ``prefix`` of its bucket there."""
+    entries = spread(classes).select("*", F.posexplode(F.lit(masks).cast("array<bigint>")).alias("table", "mask"))
+    return entries.withColumn("prefix", F.col("fingerprint").bitwiseAND(F.col("mask"))).drop("mask")
 
 
-def _neighbours(classes: DataFrame, radius: int, blocks: int | None, tile_size: int) -> DataFrame:
-    """Every two classes within ``radius`` bits, once, as the structs ``one`` and ``other``.
+def _classes(prints: DataFrame, radius: int, masks: list[int], tile_size: int) -> tuple[DataFrame, DataFrame]:
+    """Each fingerprint with its ``n_docs``, ``first_id`` and the ``centre`` of its crowd if any; the crowded buckets.
 
-    A crowded bucket is cut into tiles of about ``tile_size``, and every two of them meet in a group of their own.
+    A crowded bucket offers its bitwise majority as a centre to its classes within ``radius`` bits of that. Each takes
+    the offer with the most support. Any other choice would give the same neighbours, only more slowly.
+    """
+    majority = " | ".join(f"IF(avg(getbit(fingerprint, {bit})) > 0.5, shiftleft(1L, {bit}), 0L)" for bit in range(BITS))
+    with scratch_tables(prints.sparkSession, "crowds") as store:
+        groups = prints.where(F.col("weight") > 0).groupBy("fingerprint")
+        classes = store(groups.agg(F.count("*").alias("n_docs"), F.min("doc_id").alias("first_id")))
+        entries = _in_tables(classes, masks).select("fingerprint", *BUCKET)
+        by_chance = classes.count() >> min((mask % (1 << BITS)).bit_count() for mask in masks)
+        is_crowded = F.col("count") > min(tile_size, CROWD_SIZE + CHANCE_MARGIN * by_chance)
+        crowded = materialize(entries.groupBy(*BUCKET).count().where(is_crowded).drop("count"), "crowded-buckets")
+
+        inside = store(entries.join(broadcast_if_few(crowded), BUCKET, "left_semi"))
+        centres = inside.groupBy(*BUCKET).agg(F.expr(majority).alias("centre"), F.count("*").alias("size"))
+        centres = centres.withColumn("support", F.sum("size").over(Window.partitionBy("centre")))
+        offers = lookup_join(inside, centres, BUCKET).where(distance(F.col("fingerprint"), F.col("centre")) <= radius)
+        taken = offers.groupBy("fingerprint").agg(F.max(F.struct("support", "centre"))["centre"].alias("centre"))
+        return materialize(classes.join(taken, "fingerprint", "left"), "fingerprints"), crowded
+
+
+def _seats(classes: DataFrame, crowded: DataFrame, radius: int, masks: list[int], tile_size: int) -> DataFrame:
+    """A row for each class and each ``meeting`` of two tiles that it takes part in. Most buckets are a single tile.
+
+    Seats of one centre are not compared if their rings add up to at most ``radius``. Outside its crowd's own bucket a
+    member's ring is therefore 0, and a class without a crowd lies beyond the radius. In a large bucket, the largest
+    ``core`` of seats that need not meet each other fills tiles of its own, which meet only the ``n_open`` others.
     """
-    blocks = min(radius + 2, BITS) if blocks is None else blocks
-    masks = F.lit(table_masks(radius, blocks)).cast("array<bigint>")
-    entries = spread(classes).select("*", F.explode(masks).alias("mask"))
-    entries = entries.withColumn("prefix", F.col("fingerprint").bitwiseAND(F.col("mask")))
-    bucket = ["mask", "prefix"]
-    sizes = entries.groupBy(*bucket).agg(F.ceil(F.count("*") / tile_size).alias("tiles"))
-    crowded = sizes.where(F.col("tiles") > 1).withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
-    members = entries.join(broadcast_if_few(materialize(crowded, "crowded-buckets")), bucket, "left")
-
-    tile, partner = or_zero(F.pmod(F.xxhash64("fingerprint"), F.col("tiles"))), or_zero("partner")
-    meeting = (F.least(tile, partner) * or_zero("tiles") + F.greatest(tile, partner)).alias("meeting")
-    placed = members.select(*bucket, meeting, (tile - partner).alias("side"), *classes.columns)
-    member, side = F.struct(*classes.columns), F.col("side")
-    meetings = placed.repartition(*bucket, "meeting").groupBy(*bucket, "meeting")
-    met = meetings.agg(
-        F.bool_and(side == 0).alias("at_home"),
-        F.collect_list(F.when(side < 0, member)).alias("visitors"),
-        F.collect_list(F.when(side >= 0, member)).alias("residents"),
+    centre, ring = F.col("centre"), F.col("ring")
+    in_crowds = classes.where(centre.isNotNull()).withColumns({"table": F.lit(CROWD_TABLE), "prefix": centre})
+    in_tables = _in_tables(classes, masks).withColumn("ring", F.when(centre.isNull(), radius + 1).otherwise(0))
+
+    core = F.when(2 * ring <= radius, centre)
+    large = in_tables.join(broadcast_if_few(crowded), BUCKET, "left_semi").unionByName(in_crowds)
+    cores = large.groupBy(*BUCKET, core.alias("core")).count()
+    largest = F.max(F.when(F.col("core").isNotNull(), F.struct("count", "core")))
+    sizes = cores.groupBy(*BUCKET).agg(F.sum("count").alias("size"), largest.alias("largest"))
+    tiled = sizes.where(F.col("size") > tile_size).select(
+        *BUCKET,
+        "largest.core",
+        F.ceil((F.col("size") - or_zero("largest.count")) / tile_size).alias("n_open"),
+        F.ceil(F.col("largest.count") / tile_size).alias("n_settled"),
     )
+    entries = in_tables.unionByName(in_crowds).join(broadcast_if_few(materialize(tiled, "tiles")), BUCKET, "left")
+
+    draw, settled = F.xxhash64("fingerprint"), core == F.col("core")
+    n_open, n_settled = F.coalesce("n_open", F.lit(1)), or_zero("n_settled")
+    own_tile = F.when(settled, n_open + F.pmod(draw, n_settled)).otherwise(F.pmod(draw, n_open))
+    reach = F.when(settled, n_open).otherwise(n_open + n_settled).cast("int")
+    met = entries.select("*", F.posexplode(F.array_repeat(own_tile, reach)).alias("partner", "tile"))
+    meeting = F.greatest("tile", "partner") * n_open + F.least("tile", "partner")
+    lots = classes.count() * len(masks) // LOT_ROWS + 1
+    return met.select(
+        F.pmod(F.xxhash64(*BUCKET, meeting), F.lit(lots)).alias("lot"),
+        "table",
+        meeting.alias("meeting"),
+        F.signum(F.col("tile") - F.col("partner")).cast("tinyint").alias("side"),
+        or_zero("centre").alias("centre"),
+        "ring",
+        *CLASS,
+    )
+
 
-    # Two explodes and a filter compile to a nested loop over plain numbers. Lambdas over arrays are interpreted.
-    at_home, own, theirs = F.col("at_home"), F.col("own"), F.col("theirs")
-    visitors = F.when(at_home, F.col("residents")).otherwise(F.col("visitors"))
-    visits = met.withColumn("prints", F.col("residents.fingerprint")).withColumn("one", F.explode(visitors))
-    visits = visits.withColumn("own", F.col("one.fingerprint"))
-    compared = visits.select("*", F.posexplode("prints").alias("place", "theirs"))
-    is_new = (~at_home | (own < theirs)) & _meets_first(F.col("mask"), own.bitwiseXOR(theirs), blocks)
-    near = compared.where(F.when(distance(own, theirs) <= radius, is_new))
-    return near.select("one", F.get("residents", "place").alias("other"))
+def _near_by_rings(classes: DataFrame, radius: int) -> DataFrame:
+    """Per class, the totals of itself and of the members of its crowd that the triangle inequality shows to be near."""
+    ring = F.col("ring")
+    members = classes.where(F.col("centre").isNotNull())
+    reached = _totals(members, "centre", "ring").withColumn("ring", F.explode(F.sequence(F.lit(0), radius - ring)))
+    sure = _totals(reached, "centre", "ring")
+    others = lookup_join(members.drop("n_docs", "first_id"), sure, ["centre", "ring"], "left")
+    # A member of an inner ring is already in the sum that it receives.
+    own = classes.withColumn("n_docs", F.when(2 * ring <= radius, 0).otherwise(F.col("n_docs")))
+    return own.select(*CLASS).unionByName(others.select(*CLASS))
+
+
+def _near_by_comparing(seats: DataFrame, radius: int, masks: list[int]) -> DataFrame:
+    """For each seat that finds neighbours in its meeting, their totals."""
+
+    def compute(bundle: pa.RecordBatch) -> Iterator[Columns]:
+        # With null ids last, the least row number stands for the least id, whatever its type.
+        bundle = bundle.sort_by("first_id")
+        n_docs = bundle["n_docs"].to_numpy()
+        total, first = np.zeros(len(bundle), np.int64), np.arange(len(bundle))
+        for pair in near_rows(bundle, radius, masks):
+            for own, near in (pair, pair[::-1]):
+                np.add.at(total, own, n_docs[near])
+                np.minimum.at(first, own, near)
+        found = np.flatnonzero(total)
+        yield bundle["fingerprint"].take(found), total[found], bundle["first_id"].take(first[found])
+
+    return flat_map_groups(seats, "lot", compute, seats.select(*CLASS).schema, BUNDLE_BYTES)

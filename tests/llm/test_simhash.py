@@ -31,6 +31,30 @@ def plain_vote(text, shingle_words=1):
     return signed(sum(1 << bit for bit in range(64) if votes[bit] > 0)), sum(weights.values())
 
 
+def scattered(draw, centre, count, most_flips):
+    flips = (draw.sample(range(64), draw.randint(3, most_flips)) for _ in range(count))
+    return [signed(centre ^ sum(1 << bit for bit in bits)) for bits in flips]
+
+
+def prints_of(spark, rows, id_type="BIGINT"):
+    prints = frame(spark, f"doc_id {id_type}, fingerprint BIGINT", rows)
+    return prints.withColumns({"weight": F.lit(1), "row_key": F.struct("doc_id")})
+
+
+def most_rows_of_a_step(rows):
+    def counts(node):
+        for name in ("numOutputRows", "pythonNumRowsReceived"):
+            if node.metrics().contains(name):
+                yield node.metrics().apply(name).value()
+        if node.nodeName().endswith("QueryStage"):
+            yield from counts(node.plan())
+        for at in range(node.children().size()):
+            yield from counts(node.children().apply(at))
+
+    rows.collect()
+    return max(counts(rows._jdf.queryExecution().executedPlan().executedPlan()))
+
+
 def test_fingerprints_of_odd_rows(spark):
     rows = ODD_ROWS + [(1, "a b c d e f"), (2, "spam and eggs " * 40 + prose(2, 50))]
     found = simhash.fingerprints(documents(spark, rows))
@@ -95,5 +119,46 @@ def test_fingerprints_are_compared_in_compiled_code(spark, search):
     assert comparisons and all("*(" in line and "lambda" not in line for line in comparisons)
 
 
+@pytest.mark.parametrize(("most_flips", "tile_size"), [(None, simhash.TILE_SIZE), (12, simhash.TILE_SIZE), (5, 16)])
+def test_rows_grow_in_proportion_to_the_fingerprints(spark, most_flips, tile_size):
+    def rows_for(count):
+        draw = random.Random(count)
+        unrelated = [signed(draw.getrandbits(64)) for _ in range(count)]
+        values = scattered(draw, draw.getrandbits(64), count, most_flips) if most_flips else unrelated
+        return most_rows_of_a_step(simhash.near_documents(prints_of(spark, enumerate(values)), tile_size=tile_size))
+
+    assert rows_for(3_000) <= 5.5 * rows_for(600)
+
+
+def test_few_unrelated_fingerprints_share_a_bucket():
+    assert sum(0.5 ** differing_bits(mask, 0) for mask in simhash.table_masks(simhash.RADIUS)) < 1 / 700
+
+
+@pytest.mark.parametrize("radius", [0, 1, 3, 5, 6, 10, 12, 20, 63])
+def test_some_table_avoids_the_differing_bits(radius):
+    draw, masks = random.Random(radius), simhash.table_masks(radius)
+    for _ in range(5_000):
+        differing = sum(1 << bit for bit in draw.sample(range(64), radius))
+        assert any(mask & differing == 0 for mask in masks)
+
+
+@pytest.mark.parametrize(("id_type", "as_id", "tile_size"), [("BIGINT", int, simhash.TILE_SIZE), ("STRING", str, 40)])
+def test_overlapping_crowds_keep_every_link(spark, id_type, as_id, tile_size):
+    draw = random.Random(tile_size)
+    values = [value for centre in (0, 0xFF, 2**64 - 1) for value in scattered(draw, centre, 200, 12)]
+    values += scattered(draw, 0, 300, 4) + values[::7] + [0, -1]
+    rows = [(as_id(2**60 + draw.randrange(2_000)) if n % 5 else None, value) for n, value in enumerate(values)]
+    prints = prints_of(spark, rows, id_type)
+
+    def around(doc_id, own):
+        ids = [n for n, other in rows if differing_bits(own, other) <= simhash.RADIUS]
+        return doc_id, own, len(ids) - 1, min((n for n in ids if n is not None), default=None)
+
+    found = simhash.near_documents(prints, tile_size=tile_size)
+    assert_rows(found, [around(*row) for row in rows], "doc_id", "fingerprint", "n_near", "first_near_id")
+    pairs = ((a, b, differing_bits(a, b)) for a, b in combinations(sorted(set(values)), 2))
+    assert_rows(simhash.near_pairs(prints, tile_size=tile_size), [pair for pair in pairs if pair[2] <= simhash.RADIUS])
+
+
 def test_an_empty_table(spark):
     assert simhash.near_documents(simhash.fingerprints(documents(spark, []))).isEmpty()
