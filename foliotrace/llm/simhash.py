@@ -1,30 +1,28 @@
 """SimHash fingerprints (Charikar, 2002) and their search by permuted block tables (Manku et al., 2007).
 
-Fingerprints come from built-in functions only. The search is exact:
+Both use built-in functions only. The search is exact:
 
 1. Equal fingerprints become one class, which enters one bucket of each table. Near ones share at least one.
-2. Near copies show as crowded buckets. They are gathered into crowds, each around a centre. Two members of a crowd
-   meet once, in a bucket of its own, and not in every table.
-3. A member's ring is its distance from the centre. Two whose rings add up to at most the radius must be near, so
-   they are counted by sums per ring and never compared.
-4. Large buckets are cut into tiles of bounded size. A task compares what is left and reports totals per class.
+2. Near copies show as crowded buckets. They are gathered into crowds, each around a centre. The other classes are
+   loners, and find each other by a join on their buckets.
+3. A crowd hosts its members and the classes that its buckets show to be close. They meet once, not in every table.
+4. A class's ring is its distance from the host's centre. Two whose rings add up to at most the radius must be near,
+   so they are counted by sums per ring and never compared.
+5. The rest is compared with a panel of fingerprints at a time and added up on the spot. Large buckets and rings
+   are cut into tiles of bounded size.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import combinations
+from itertools import combinations, permutations
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from foliotrace.functions.columns import let, or_zero
-from foliotrace.llm.batches import Columns, flat_map_groups
 from foliotrace.llm.documents import broadcast_if_few, keyed_texts, with_doc_id
-from foliotrace.llm.hamming import CROWD_TABLE, near_rows
-from foliotrace.operators.skew import lookup_join, spread
+from foliotrace.operators.skew import lookup_exploded, lookup_join, spread
 from foliotrace.sources.workspace import materialize, scratch_tables
 
 BITS = 64
@@ -41,11 +39,13 @@ MAX_LABEL_BITS = 6
 # A bucket is crowded with this many classes beyond a multiple of those that chance puts there.
 CROWD_SIZE = 128
 CHANCE_MARGIN = 8
-# Buckets are mostly tiny, and travel in lots of about this many rows.
-LOT_ROWS = 4096
-BUNDLE_BYTES = 1 << 20
+# Each fingerprint of a panel takes two aggregates, and Spark compiles steps of up to 100 columns.
+PANEL_SIZE = 44
+# What a class is to the crowd that hosts it. A guest is a member of another crowd.
+MEMBER, GUEST, LONER = range(3)
 BUCKET = ["table", "prefix"]
 CLASS = ["fingerprint", "n_docs", "first_id"]
+SIDES = ["one", "other"]
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = 1) -> DataFrame:
@@ -115,32 +115,31 @@ def near_pairs(
     Documents without terms are near nothing. ``blocks`` (see ``table_masks``) and ``tile_size`` affect only the speed.
     """
     masks = table_masks(radius, blocks)
-    classes, crowded = _classes(prints, radius, masks, tile_size)
-
-    def compute(bundle: pa.RecordBatch) -> Iterator[Columns]:
-        values = bundle["fingerprint"].to_numpy()
-        for one, other in near_rows(bundle, radius, masks):
-            yield np.minimum(values[one], values[other]), np.maximum(values[one], values[other])
-
-    # Sums per ring name no pairs, so all members are seated as if they were far from their centre.
-    seats = _seats(classes.withColumn("ring", F.lit(radius + 1)), crowded, radius, masks, tile_size)
-    pairs = flat_map_groups(seats, "lot", compute, "fingerprint BIGINT, other BIGINT", BUNDLE_BYTES)
+    classes, tiled = _classes(prints, radius, masks, tile_size)
+    seats, circles = _seats(classes, radius, masks, tile_size)
+    one, other = F.col("one.fingerprint"), F.col("other.fingerprint")
+    hosted = _meet(seats, seats, _circle_pairs(circles, radius)).where((distance(one, other) <= radius) & (one < other))
+    alone = _near_loners(classes, tiled, radius, masks)
+    pairs = hosted.select(one, other.alias("other")).union(alone.select(one, other))
     return pairs.withColumn("distance", distance(F.col("fingerprint"), F.col("other")))
 
 
 def near_documents(
     prints: DataFrame, radius: int = RADIUS, blocks: int | None = None, tile_size: int = TILE_SIZE
 ) -> DataFrame:
-    """Summarise ``near_pairs`` per document, without ever making a row of a pair.
+    """Summarise ``near_pairs`` per document, without storing or shuffling pairs, or listing those of a crowd.
 
     Adds ``n_near``, the number of other rows within ``radius`` bits, and ``first_near_id``, the smallest id among
     them and the row itself. Repeated rows are near each other, unless they have no terms.
     """
     masks = table_masks(radius, blocks)
-    classes, crowded = _classes(prints, radius, masks, tile_size)
-    ringed = classes.withColumn("ring", distance(F.col("fingerprint"), F.col("centre")))
-    compared = _near_by_comparing(_seats(ringed, crowded, radius, masks, tile_size), radius, masks)
-    totals = _totals(_near_by_rings(ringed, radius).unionByName(compared), "fingerprint")
+    classes, tiled = _classes(prints, radius, masks, tile_size)
+    both_ways = (
+        F.struct(f"{own}.fingerprint", f"{near}.n_docs", f"{near}.first_id") for own, near in permutations(SIDES)
+    )
+    alone = _near_loners(classes, tiled, radius, masks).select(F.inline(F.array(*both_ways)))
+    hosted = _near_in_crowds(classes, radius, masks, tile_size)
+    totals = _totals(_loners(classes).unionByName(alone).unionByName(hosted), "fingerprint")
     has_terms = F.col("weight") > 0
     return with_doc_id(
         lookup_join(prints.select("row_key", "fingerprint", "weight"), totals, ["fingerprint"], "left"),
@@ -197,10 +196,13 @@ def _in_tables(classes: DataFrame, masks: list[int]) -> DataFrame:
 
 
 def _classes(prints: DataFrame, radius: int, masks: list[int], tile_size: int) -> tuple[DataFrame, DataFrame]:
-    """Each fingerprint with its ``n_docs``, ``first_id`` and the ``centre`` of its crowd if any; the crowded buckets.
+    """Each fingerprint with its ``n_docs``, ``first_id`` and the ``centre`` of its crowd if any; the tiled buckets.
+
+    A bucket is tiled, into ``n_tiles``, if more than ``tile_size`` of its classes have no crowd.
 
     A crowded bucket offers its bitwise majority as a centre to its classes within ``radius`` bits of that. Each takes
-    the offer with the most support. Any other choice would give the same neighbours, only more slowly.
+    the offer with the most support, and a crowd forms if it fills a panel. Any other choice would give the same
+    neighbours, only more slowly.
     """
     majority = " | ".join(f"IF(avg(getbit(fingerprint, {bit})) > 0.5, shiftleft(1L, {bit}), 0L)" for bit in range(BITS))
     with scratch_tables(prints.sparkSession, "crowds") as store:
@@ -209,83 +211,143 @@ def _classes(prints: DataFrame, radius: int, masks: list[int], tile_size: int) -
         entries = _in_tables(classes, masks).select("fingerprint", *BUCKET)
         by_chance = classes.count() >> min((mask % (1 << BITS)).bit_count() for mask in masks)
         is_crowded = F.col("count") > min(tile_size, CROWD_SIZE + CHANCE_MARGIN * by_chance)
-        crowded = materialize(entries.groupBy(*BUCKET).count().where(is_crowded).drop("count"), "crowded-buckets")
+        crowded = store(entries.groupBy(*BUCKET).count().where(is_crowded).drop("count"))
 
         inside = store(entries.join(broadcast_if_few(crowded), BUCKET, "left_semi"))
         centres = inside.groupBy(*BUCKET).agg(F.expr(majority).alias("centre"), F.count("*").alias("size"))
         centres = centres.withColumn("support", F.sum("size").over(Window.partitionBy("centre")))
         offers = lookup_join(inside, centres, BUCKET).where(distance(F.col("fingerprint"), F.col("centre")) <= radius)
-        taken = offers.groupBy("fingerprint").agg(F.max(F.struct("support", "centre"))["centre"].alias("centre"))
-        return materialize(classes.join(taken, "fingerprint", "left"), "fingerprints"), crowded
+        best = F.max(F.struct("support", "centre"))["centre"]
+        taken = store(offers.groupBy("fingerprint").agg(best.alias("centre")))
+        formed = taken.groupBy("centre").count().where(F.col("count") >= min(tile_size, PANEL_SIZE))
+        members = lookup_join(taken, formed, ["centre"], "left_semi")
+        left_over = inside.join(members, "fingerprint", "left_anti").groupBy(*BUCKET)
+        tiled = left_over.agg(F.ceil(F.count("*") / tile_size).alias("n_tiles")).where(F.col("n_tiles") > 1)
+        return materialize(classes.join(members, "fingerprint", "left"), "fingerprints"), materialize(tiled, "tiles")
+
 
+def _loners(classes: DataFrame) -> DataFrame:
+    return classes.where(F.col("centre").isNull()).select(*CLASS)
 
-def _seats(classes: DataFrame, crowded: DataFrame, radius: int, masks: list[int], tile_size: int) -> DataFrame:
-    """A row for each class and each ``meeting`` of two tiles that it takes part in. Most buckets are a single tile.
 
-    Seats of one centre are not compared if their rings add up to at most ``radius``. Outside its crowd's own bucket a
-    member's ring is therefore 0, and a class without a crowd lies beyond the radius. In a large bucket, the largest
-    ``core`` of seats that need not meet each other fills tiles of its own, which meet only the ``n_open`` others.
+def _near_loners(classes: DataFrame, tiled: DataFrame, radius: int, masks: list[int]) -> DataFrame:
+    """Every two loners within ``radius`` bits, as ``one`` and ``other``. A pair counts in the first table it shares.
+
+    Every two tiles of a bucket have a ``meeting``, on opposite sides. Most buckets are a single tile.
     """
-    centre, ring = F.col("centre"), F.col("ring")
-    in_crowds = classes.where(centre.isNotNull()).withColumns({"table": F.lit(CROWD_TABLE), "prefix": centre})
-    in_tables = _in_tables(classes, masks).withColumn("ring", F.when(centre.isNull(), radius + 1).otherwise(0))
-
-    core = F.when(2 * ring <= radius, centre)
-    large = in_tables.join(broadcast_if_few(crowded), BUCKET, "left_semi").unionByName(in_crowds)
-    cores = large.groupBy(*BUCKET, core.alias("core")).count()
-    largest = F.max(F.when(F.col("core").isNotNull(), F.struct("count", "core")))
-    sizes = cores.groupBy(*BUCKET).agg(F.sum("count").alias("size"), largest.alias("largest"))
-    tiled = sizes.where(F.col("size") > tile_size).select(
+    # Without null checks, the comparison with all masks stays small enough to be compiled to machine code.
+    entries = _in_tables(_loners(classes).withColumn("fingerprint", or_zero("fingerprint")), masks)
+    entries = entries.join(broadcast_if_few(tiled), BUCKET, "left")
+
+    n_tiles = F.coalesce("n_tiles", F.lit(1))
+    copies = F.array_repeat(F.pmod(F.xxhash64("fingerprint"), n_tiles), n_tiles.cast("int"))
+    placed = entries.select("*", F.posexplode(copies).alias("partner", "tile")).select(
         *BUCKET,
-        "largest.core",
-        F.ceil((F.col("size") - or_zero("largest.count")) / tile_size).alias("n_open"),
-        F.ceil(F.col("largest.count") / tile_size).alias("n_settled"),
-    )
-    entries = in_tables.unionByName(in_crowds).join(broadcast_if_few(materialize(tiled, "tiles")), BUCKET, "left")
-
-    draw, settled = F.xxhash64("fingerprint"), core == F.col("core")
-    n_open, n_settled = F.coalesce("n_open", F.lit(1)), or_zero("n_settled")
-    own_tile = F.when(settled, n_open + F.pmod(draw, n_settled)).otherwise(F.pmod(draw, n_open))
-    reach = F.when(settled, n_open).otherwise(n_open + n_settled).cast("int")
-    met = entries.select("*", F.posexplode(F.array_repeat(own_tile, reach)).alias("partner", "tile"))
-    meeting = F.greatest("tile", "partner") * n_open + F.least("tile", "partner")
-    lots = classes.count() * len(masks) // LOT_ROWS + 1
-    return met.select(
-        F.pmod(F.xxhash64(*BUCKET, meeting), F.lit(lots)).alias("lot"),
-        "table",
-        meeting.alias("meeting"),
-        F.signum(F.col("tile") - F.col("partner")).cast("tinyint").alias("side"),
-        or_zero("centre").alias("centre"),
-        "ring",
+        (F.greatest("tile", "partner") * n_tiles + F.least("tile", "partner")).alias("meeting"),
+        (F.col("tile") - F.col("partner")).alias("side"),
         *CLASS,
     )
+    # Spark sizes exploded rows as if nothing had been exploded, and would broadcast them.
+    met = placed.alias("one").join(placed.alias("other").hint("merge"), ["prefix", "table", "meeting"])
+    one, other = F.col("one.fingerprint"), F.col("other.fingerprint")
+    is_near = (distance(one, other) <= radius) & (one < other) & (F.col("one.side") + F.col("other.side") == 0)
+    differing = F.expr(f"array({', '.join(f'(one.fingerprint ^ other.fingerprint) & {mask}L' for mask in masks)})")
+    return met.where(F.when(is_near, F.array_position(differing, 0) == F.col("table") + 1))
 
 
-def _near_by_rings(classes: DataFrame, radius: int) -> DataFrame:
-    """Per class, the totals of itself and of the members of its crowd that the triangle inequality shows to be near."""
-    ring = F.col("ring")
+def _seats(classes: DataFrame, radius: int, masks: list[int], tile_size: int) -> tuple[DataFrame, DataFrame]:
+    """A seat for each class in each crowd that may hold a neighbour of it; the totals and ``n_tiles`` of each circle.
+
+    A ``circle`` is the seats of one ``host``, ``role`` and ``ring``. A seat's ``place`` in its ``tile`` follows
+    ``first_id``. A crowd looks for hosts as a whole: its centre is the ``anchor`` of all members. A loner is its own.
+    """
+    centre, fingerprint, anchor, host = map(F.col, ("centre", "fingerprint", "anchor", "host"))
+    anchored = classes.withColumn("anchor", F.coalesce(centre, fingerprint))
+    with scratch_tables(classes.sparkSession, "hosts") as store:
+        members = _in_tables(anchored.where(centre.isNotNull()), masks).groupBy(*BUCKET, "anchor")
+        crowds = store(members.agg(F.max(distance(fingerprint, anchor)).alias("reach")))
+        loners = _in_tables(anchored.where(centre.isNull()), masks).select(*BUCKET, "anchor", F.lit(0).alias("reach"))
+        hosts = broadcast_if_few(crowds.withColumnsRenamed({"anchor": "host", "reach": "host_reach"}))
+        met = loners.unionByName(crowds).hint("merge").join(hosts, BUCKET)
+        close = met.where(distance(anchor, host) <= radius + F.col("reach") + F.col("host_reach"))
+        invited = lookup_join(anchored, store(close.select("anchor", "host").distinct()), ["anchor"])
+
+        role = F.when(centre == host, MEMBER).when(centre.isNull(), LONER).otherwise(GUEST)
+        ring = distance(fingerprint, host)
+        circle = F.struct(host, role.alias("role"), ring.alias("ring"))
+        hosted = invited.where(ring <= 2 * radius).select(circle.alias("circle"), *CLASS)
+        totals = hosted.groupBy("circle").agg(
+            F.sum("n_docs").alias("n_docs"),
+            F.min("first_id").alias("first_id"),
+            F.ceil(F.count("*") / tile_size).alias("n_tiles"),
+        )
+        circles = materialize(totals, "circles")
+        sized = lookup_join(hosted, circles.select("circle", "n_tiles"), ["circle"])
+        tiled = sized.select("circle", F.pmod(F.xxhash64(fingerprint), F.col("n_tiles")).alias("tile"), *CLASS)
+        by_id = Window.partitionBy("circle", "tile").orderBy(F.asc_nulls_last("first_id"), fingerprint)
+        return materialize(tiled.withColumn("place", F.row_number().over(by_id)), "seats"), circles
+
+
+def _circle_pairs(circles: DataFrame, radius: int) -> DataFrame:
+    """Each ``one_circle`` with each ``other_circle`` in which it looks for neighbours, and the totals of the latter.
+
+    A member finds all its neighbours in its own crowd. A loner finds those that are members in theirs.
+    """
+    one, other = F.col("one.circle"), F.col("other.circle")
+    looks = (one["role"] == MEMBER) | (one["role"] == LONER) & (other["role"] == MEMBER)
+    together = circles.alias("one").join(circles.alias("other"), one["host"] == other["host"])
+    return together.where(looks & (F.abs(one["ring"] - other["ring"]) <= radius)).select(
+        *(F.col(f"{side}.{name}").alias(f"{side}_{name}") for side in SIDES for name in ("circle", "n_tiles")),
+        "other.n_docs",
+        "other.first_id",
+    )
+
+
+def _meet(ones: DataFrame, others: DataFrame, circle_pairs: DataFrame) -> DataFrame:
+    """Join the rows of paired circles, as ``one`` and ``other``. Every two tiles have a join key of their own."""
+    meeting = [f"{side}_{name}" for side in SIDES for name in ("circle", "tile")]
+    tiles = (F.explode(F.sequence(F.lit(0), F.col(f"{side}_n_tiles") - 1)).alias(f"{side}_tile") for side in SIDES)
+    meetings = circle_pairs.select("one_circle", "other_circle", *tiles)
+
+    def copies(rows: DataFrame, side: str) -> DataFrame:
+        names = {"circle": f"{side}_circle", "tile": f"{side}_tile"}
+        return lookup_exploded(rows.withColumnsRenamed(names), meetings, list(names.values())).alias(side)
+
+    return copies(ones, "one").join(copies(others, "other").hint("merge"), meeting)
+
+
+def _near_in_crowds(classes: DataFrame, radius: int, masks: list[int], tile_size: int) -> DataFrame:
+    """Partial totals of the neighbours that classes find in crowds. A member also finds itself."""
     members = classes.where(F.col("centre").isNotNull())
-    reached = _totals(members, "centre", "ring").withColumn("ring", F.explode(F.sequence(F.lit(0), radius - ring)))
-    sure = _totals(reached, "centre", "ring")
-    others = lookup_join(members.drop("n_docs", "first_id"), sure, ["centre", "ring"], "left")
-    # A member of an inner ring is already in the sum that it receives.
-    own = classes.withColumn("n_docs", F.when(2 * ring <= radius, 0).otherwise(F.col("n_docs")))
-    return own.select(*CLASS).unionByName(others.select(*CLASS))
-
-
-def _near_by_comparing(seats: DataFrame, radius: int, masks: list[int]) -> DataFrame:
-    """For each seat that finds neighbours in its meeting, their totals."""
-
-    def compute(bundle: pa.RecordBatch) -> Iterator[Columns]:
-        # With null ids last, the least row number stands for the least id, whatever its type.
-        bundle = bundle.sort_by("first_id")
-        n_docs = bundle["n_docs"].to_numpy()
-        total, first = np.zeros(len(bundle), np.int64), np.arange(len(bundle))
-        for pair in near_rows(bundle, radius, masks):
-            for own, near in (pair, pair[::-1]):
-                np.add.at(total, own, n_docs[near])
-                np.minimum.at(first, own, near)
-        found = np.flatnonzero(total)
-        yield bundle["fingerprint"].take(found), total[found], bundle["first_id"].take(first[found])
-
-    return flat_map_groups(seats, "lot", compute, seats.select(*CLASS).schema, BUNDLE_BYTES)
+    if members.isEmpty():
+        return members.select(*CLASS)
+    seats, circles = _seats(classes, radius, masks, tile_size)
+    circle_pairs = _circle_pairs(circles, radius)
+    is_sure = F.col("one_circle.ring") + F.col("other_circle.ring") <= radius
+    by_rings = _near_by_rings(seats, circle_pairs.where(is_sure))
+    return by_rings.unionByName(_near_by_comparing(seats, circle_pairs.where(~is_sure), radius))
+
+
+def _near_by_rings(seats: DataFrame, circle_pairs: DataFrame) -> DataFrame:
+    """Per seat, the totals of the circles that the triangle inequality shows to be near as a whole."""
+    sure = _totals(circle_pairs, "one_circle").withColumnRenamed("one_circle", "circle")
+    return lookup_join(seats.select("circle", "fingerprint"), sure, ["circle"], "left").select(*CLASS)
+
+
+def _near_by_comparing(seats: DataFrame, circle_pairs: DataFrame, radius: int) -> DataFrame:
+    """Per seat and each tile in which it finds neighbours, their totals."""
+    in_panels = seats.groupBy("circle", "tile", F.ceil(F.col("place") / PANEL_SIZE).alias("number"))
+    panels = in_panels.agg(F.collect_list("fingerprint").alias("panel"))
+    slots = range(PANEL_SIZE)
+    is_near = [f"bit_count(get(panel, {slot}) ^ fingerprint) <= {radius}" for slot in slots]
+    # The least place stands for the least id, so that ids of any type are aggregated without sorting these rows.
+    met = _meet(panels, seats, circle_pairs).groupBy("other_circle", "other_tile", "panel")
+    tallied = met.agg(
+        *(F.expr(f"sum(IF({is_near[slot]}, n_docs, 0)) AS n_docs{slot}") for slot in slots),
+        *(F.expr(f"min(IF({is_near[slot]}, place, NULL)) AS place{slot}") for slot in slots),
+    )
+    results = ", ".join(f"get(panel, {slot}), n_docs{slot}, place{slot}" for slot in slots)
+    stacked = f"stack({PANEL_SIZE}, {results}) AS (fingerprint, n_docs, place)"
+    found = tallied.selectExpr("other_circle AS circle", "other_tile AS tile", stacked).where(F.col("n_docs") > 0)
+    seat = ["circle", "tile", "place"]
+    return lookup_join(found, seats.select(*seat, "first_id").hint("merge"), seat, "left").select(*CLASS)

@@ -119,6 +119,15 @@ def test_fingerprints_are_compared_in_compiled_code(spark, search):
     assert comparisons and all("*(" in line and "lambda" not in line for line in comparisons)
 
 
+@pytest.mark.parametrize("search", [simhash.near_pairs, simhash.near_documents])
+def test_the_search_needs_no_python_workers(spark, search):
+    crowd = scattered(random.Random(0), 0, 800, 12)
+    plan = executed_plan(search(prints_of(spark, enumerate(crowd))))
+    assert not any(word in plan for word in ("Python", "Arrow", "Pandas"))
+    comparisons = [line for line in plan.splitlines() if "bit_count" in line]
+    assert len(comparisons) > 1 and all("*(" in line and "lambda" not in line for line in comparisons)
+
+
 @pytest.mark.parametrize(("most_flips", "tile_size"), [(None, simhash.TILE_SIZE), (12, simhash.TILE_SIZE), (5, 16)])
 def test_rows_grow_in_proportion_to_the_fingerprints(spark, most_flips, tile_size):
     def rows_for(count):
@@ -160,5 +169,17 @@ def test_overlapping_crowds_keep_every_link(spark, id_type, as_id, tile_size):
     assert_rows(simhash.near_pairs(prints, tile_size=tile_size), [pair for pair in pairs if pair[2] <= simhash.RADIUS])
 
 
+def test_large_buckets_without_a_crowd_keep_every_link(spark):
+    draw = random.Random(0)
+    rows = list(enumerate(draw.getrandbits(32) for _ in range(400)))
+
+    def around(doc_id, own):
+        ids = [n for n, other in rows if differing_bits(own, other) <= simhash.RADIUS]
+        return doc_id, len(ids) - 1, min(ids)
+
+    found = simhash.near_documents(prints_of(spark, rows), tile_size=100)
+    assert_rows(found, [around(*row) for row in rows], "doc_id", "n_near", "first_near_id")
+
+
 def test_an_empty_table(spark):
     assert simhash.near_documents(simhash.fingerprints(documents(spark, []))).isEmpty()
